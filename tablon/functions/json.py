@@ -3,7 +3,7 @@
 On its own ``from_json`` does the opposite: it accepts trailing rubbish and the readable start of a
 cut-off text, yet drops a whole array over one element of the wrong type. Here a text is parsed inside
 an array that ends in a seal, which the parser only reaches if the text is valid as a whole. Most
-texts fit their schema and are parsed once; the others are read again element by element, so that a
+texts fit their schema and are parsed once; the others are read again level by level, so that a
 wrong type nulls nothing but itself.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
 
 _SEAL = "tablon_end_of_text"
 _MISFIT = "tablon_misfit"
@@ -28,9 +28,8 @@ def parse_document(text: Column, schema: StructType) -> Column:
     """Generator for one ``select``, giving the columns ``valid_json`` and ``document`` for each row.
 
     ``document`` is null unless the text is a valid JSON object. A repeated key keeps its last value,
-    and a string field takes any value, as JSON text if need be. Arrays in ``schema`` must hold structs
-    and sit directly in the document or in another array's element. Being a generator, the text is
-    parsed once however many filters and projections follow.
+    and a string field takes any value, as JSON text if need be. Maps in ``schema`` must hold strings.
+    Being a generator, the text is parsed once however many filters and projections follow.
     """
 
     def columns(values: Column) -> Column:
@@ -94,44 +93,52 @@ def json_type(value: Column) -> Column:
 
 def _parse_values(text: Column, schema: StructType) -> Column:
     """The comma-separated JSON values in a text, as an array of structs; null if the text is anything else."""
-    value = StructType([*schema.fields, StructField(_SEAL, BooleanType())])
-    envelope = StructType([StructField("values", ArrayType(value)), StructField(_MISFIT, StringType())])
-    sealed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    sealable = StructType([*schema.fields, StructField(_SEAL, BooleanType())])
+    seal = f'{{"{_SEAL}":true}}'
 
-    def fitted(parsed: Column) -> Column:
-        return F.when(parsed[_MISFIT].isNull(), parsed).otherwise(_parse_by_element(sealed, envelope))
+    def read_sealed(values: Column, element: DataType, is_seal: Callable[[Column], Column]) -> Column:
+        def unsealed(parsed: Column) -> Column:
+            intact = parsed[_MISFIT].isNull() & is_seal(F.try_element_at(parsed["values"], F.lit(-1)))
+            return F.when(intact, F.slice(parsed["values"], 1, F.array_size(parsed["values"]) - 1))
 
-    def unsealed(parsed: Column) -> Column:
-        values = parsed["values"]
-        intact = parsed[_MISFIT].isNull() & F.try_element_at(values, F.lit(-1))[_SEAL]
-        return F.when(intact, F.slice(values, 1, F.array_size(values) - 1))
+        envelope = StructType([StructField("values", ArrayType(element)), StructField(_MISFIT, StringType())])
+        sealed = F.concat(F.lit('{"values":['), values, F.lit(f",{seal}]}}"))
+        return _let(F.from_json(sealed, envelope, _STRICT), unsealed)
 
-    return _let(_let(F.from_json(sealed, envelope, _STRICT), fitted), unsealed)
+    at_once = read_sealed(text, sealable, lambda last: last[_SEAL])
+    texts, shapes = (read_sealed(form, StringType(), lambda last: last == seal) for form in (text, empty_strings(text)))
+    return F.coalesce(at_once, F.zip_with(texts, shapes, _reader_of(sealable)))
 
 
-def _parse_by_element(text: Column, schema: StructType) -> Column:
-    """Parse an object, reading each element of its arrays on its own."""
-    arrays = {field.name: field.dataType.elementType for field in schema if isinstance(field.dataType, ArrayType)}
-    if not arrays:
-        return F.from_json(text, schema, _STRICT)
-    shallow = StructType(
-        [StructField(field.name, ArrayType(StringType())) if field.name in arrays else field for field in schema]
-    )
-
-    def member(name: str, values: Column, shapes: Column) -> Column:
-        if name not in arrays:
-            return values[name]
-        return F.zip_with(
-            values[name],
-            shapes[name],
-            lambda element, shape: F.when(shape.startswith("{"), _parse_by_element(element, arrays[name])),
-        )
+def _reader_of(data_type: DataType) -> Callable[[Column, Column], Column]:
+    """Reads a string field as ``data_type`` one level at a time, giving null for a value of another JSON type.
 
-    def members(values: Column, shapes: Column) -> Column:
-        return F.struct(*[member(name, values, shapes).alias(name) for name in schema.names])
+    The reader takes the field and its *shape*, the same field after :func:`empty_strings`.
+    """
 
-    both = (F.array(F.from_json(variant, shallow, _STRICT)) for variant in (text, empty_strings(text)))
-    return F.get(F.zip_with(*both, members), 0)
+    def read_members(texts: Column, shapes: Column) -> Column:
+        members = {field.name: _reader_of(field.dataType) for field in data_type}
+        return F.struct(*[read(texts[name], shapes[name]).alias(name) for name, read in members.items()])
+
+    def read(text: Column, shape: Column) -> Column:
+        match data_type:
+            case StringType():
+                return text
+            case StructType():
+                as_texts = StructType([StructField(name, StringType()) for name in data_type.names])
+                texts, shapes = (F.array(F.from_json(form, as_texts, _STRICT)) for form in (text, shape))
+                return F.when(shape.startswith("{"), F.get(F.zip_with(texts, shapes, read_members), 0))
+            case ArrayType():
+                texts, shapes = (F.from_json(form, "array<string>") for form in (text, shape))
+                return F.when(shape.startswith("["), F.zip_with(texts, shapes, _reader_of(data_type.elementType)))
+            case MapType():
+                return F.when(shape.startswith("{"), F.from_json(text, data_type))
+            case BooleanType():
+                return F.when(shape.isin("true", "false"), shape == "true")
+            case _:
+                return shape.try_cast(data_type)
+
+    return read
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -21,11 +21,6 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return ratio(_as_double(part) * 100, whole)
 
 
-def exact_mean(amount: Column | str) -> Column:
-    """Aggregate: the mean of decimals, summed exactly and so the same in any order."""
-    return ratio(F.sum(amount), F.count(amount))
-
-
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact over the whole range of bigint."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -1,5 +1,7 @@
 """Rules for free text: names that compare loosely, place slugs and the words of a review."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def folded_name(text: Column | str) -> Column:
     return F.nullif(folded(text), F.lit(""))
 
 
+def look_up(table: Mapping[str, object], text: Column | str) -> Column:
+    """What a short, fixed table holds for the text, or null."""
+    return F.try_element_at(F.create_map(*[F.lit(part) for entry in table.items() for part in entry]), text)
+
+
 def place_name(line: Column | str) -> Column:
     """A line of the place list as the request log spells it: without CR and LF."""
     return F.translate(line, "\r\n", "")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablon.functions.numbers import floor_div
 
 SECONDS_PER_DAY = 86_400
+UNKNOWN_STAMP = "unknown"
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -28,8 +29,8 @@ def utc_text(instant: Column | str, layout: str = " %02d:%02d:%02d") -> Column:
 
 
 def run_stamp(started_at: Column | str) -> Column:
-    """A run's start as it appears in folder names, ``yyyy-MM-dd_HH-mm-ss``, or ``unknown``."""
-    return F.coalesce(utc_text(started_at, "_%02d-%02d-%02d"), F.lit("unknown"))
+    """A run's start as it appears in folder names, ``yyyy-MM-dd_HH-mm-ss``."""
+    return utc_text(started_at, "_%02d-%02d-%02d")
 
 
 def period_number(instant: Column | str, origin: Column | str, length: timedelta) -> Column:

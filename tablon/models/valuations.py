@@ -11,7 +11,7 @@ from tablon.models.pricing import learn_and_predict, model_inputs, value_with_ho
 from tablon.models.training import is_held_out
 from tablon.operators.quantiles import exact_quantiles
 from tablon.plans.market.holiday_lets import amenities
-from tablon.scratch import materialize, output_folder
+from tablon.scratch import output_folder
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts
 from tablon.sources.exports import current_listings
@@ -20,9 +20,8 @@ from tablon.sources.tables import read_table
 
 def property_examples(sightings: DataFrame) -> DataFrame:
     """The model inputs and price of each property advert for sale or rent that has an area."""
-    return _measured_properties(sightings).select(
-        "advert_id", "operation", is_held_out("advert_id").alias("held_out"), _price(), *_property_inputs(F.col("operation"))
-    )
+    held_out, inputs = is_held_out("advert_id").alias("held_out"), _property_inputs(F.col("operation"))
+    return _measured_properties(sightings).select("advert_id", "operation", held_out, _price(), *inputs)
 
 
 def vehicle_examples(sightings: DataFrame) -> DataFrame:
@@ -64,19 +63,19 @@ def value_by_advertiser(sightings: DataFrame, folder: str) -> DataFrame:
     Every advert is valued as if it were for sale, by a model that never sees a rent.
     """
     for_sale = F.col("operation") == "BUY"
-    rows = _measured_properties(sightings).select("advertiser_id", "operation", _price(), *_property_inputs(F.lit("BUY")))
+    inputs = _property_inputs(F.lit("BUY"))
+    rows = _measured_properties(sightings).select("advertiser_id", "operation", _price(), *inputs)
     valued, _ = learn_and_predict(rows, for_sale, folder)
-    valued = materialize(valued.where(F.col("advertiser_id").isNotNull()))
-
-    totals = valued.groupBy("advertiser_id").agg(
+    return exact_quantiles(
+        valued.dropna(subset="advertiser_id").withColumn("asking", F.when(for_sale, ratio("price", "predicted"))),
+        ["advertiser_id"],
+        "asking",
+        {"asking_ratio": 0.5},
         F.count_if(for_sale).alias("sale_adverts"),
         F.count_if(~for_sale).alias("rent_adverts"),
         F.sum(F.when(for_sale, F.col("predicted")).otherwise(0.0)).alias("sale_value"),
         F.sum(F.when(~for_sale, F.col("predicted")).otherwise(0.0)).alias("rented_value"),
     )
-    asking = valued.where(for_sale).withColumn("asking", ratio("price", "predicted"))
-    medians = exact_quantiles(asking, ["advertiser_id"], "asking", "priced", asking_ratio=0.5).drop("priced")
-    return totals.join(medians, "advertiser_id", "left")
 
 
 def _measured_properties(sightings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Cutting ordered rows into batches of a fixed size, and each batch into one JSON array."""
+"""Cutting ordered texts into batches of a fixed size, and each batch into one JSON array."""
 
 from collections.abc import Sequence
 
@@ -6,27 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablon.functions.numbers import floor_div
-from tablon.operators.running import rows_before, with_running
+from tablon.operators.ordered import OrderedGroups
+from tablon.operators.running import rows_before, running_in_slices
 
 BATCH_SIZE = 100
 
 
-def with_batch_no(rows: DataFrame, keys: Sequence[str], order: str, size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``batch_no``, from 0 within each key. Only a key's last batch can be short.
+def in_batches(texts: DataFrame, keys: Sequence[str], order: str, size: int = BATCH_SIZE) -> DataFrame:
+    """A row per batch: its ``keys``, its ``batch_no`` from 0 and its ``members``, (``order``, ``text``) in order.
 
-    ``order`` must be unique within a key, and neither may be null. Only those columns are sorted; the
-    rest, usually long texts, are joined to their numbers afterwards.
+    Only a key's last batch can be short. ``order`` must be unique and not null. Without ``keys`` all texts
+    are numbered through, for which only the column ``order`` is sorted.
     """
     if size < 1:
         raise ValueError(f"a batch holds at least one row, not {size}")
-    positions = with_running(rows.select(*keys, order), keys, [order], position=rows_before())
-    numbers = positions.select(*keys, order, floor_div(F.col("position"), size).alias("batch_no"))
-    return rows.join(numbers, [*keys, order])
 
+    def gather(numbered: DataFrame) -> DataFrame:
+        batches = numbered.groupBy(*keys, floor_div(F.col("position"), size).alias("batch_no"))
+        return batches.agg(F.sort_array(F.collect_list(F.struct(order, "text"))).alias("members"))
 
-def batch_members(order: str, text: str) -> Column:
-    """Aggregate: the rows of one batch as an array of (``order``, ``text``) structs, in order."""
-    return F.sort_array(F.collect_list(F.struct(order, text)))
+    if not keys:
+        return gather(texts.join(running_in_slices(texts.select(order), [], [order], position=rows_before()), order))
+    return OrderedGroups.of(texts, keys, [order]).with_running(position=rows_before()).transform(gather).rows()
 
 
 def json_array(texts: Column) -> Column:

@@ -1,34 +1,70 @@
 """Exact quantiles of groups of any size.
 
-Spark's exact percentile aggregates keep all of a group's distinct values in one buffer. Here equal
-values are counted first and the counts are accumulated with :mod:`tablon.operators.running`.
+Spark's exact percentile aggregates keep all of a group's distinct values in one buffer. Its sketch has a
+bounded size and a bounded error in rank, and loses nothing while a group is small. For a larger group the
+sketch only brackets each quantile, and a second pass ranks the few values inside the bracket.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablon.operators.groups import attach
-from tablon.operators.running import sum_before, with_running
+from tablon.operators.running import running_in_slices, sum_before
+from tablon.scratch import materialize
 
+# The sketch's rank is off by at most one part in this many, and exact with fewer than half as many values.
+SKETCH_ACCURACY = 50_000
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct non-null values, with their ``occurrences`` and the number of rows ``below``."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
-    return with_running(counts, keys, [value], below=sum_before(F.col("occurrences")))
 
-
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, count: str, **shares: float) -> DataFrame:
-    """Per group with non-null values: their number, named ``count``, and a column for each share.
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    *aggregates: Column,
+    accuracy: int = SKETCH_ACCURACY,
+) -> DataFrame:
+    """Per group: the given ``aggregates``, and for each named share that quantile of the non-null values.
 
     A quantile is the smallest value with at least that share of the values at or below it, so it is
-    always one of the values and the median of an even number is the lower middle one.
+    always one of the values and the median of an even number is the lower middle one. Values must fit a
+    double, as decimals of up to 15 digits do.
     """
-    ranked = ranked_values(rows, keys, value)
-    sizes = ranked.groupBy(*keys).agg(F.sum("occurrences").alias(count))
-    reached = F.col("below") + F.col("occurrences")
+    margin = 4 / accuracy
+    points = [min(max(share + offset, 0.0), 1.0) for share in shares.values() for offset in (-margin, 0, margin)]
+    sketch = F.percentile_approx(value, points, accuracy)
+    brackets = [
+        F.struct(*[sketch[3 * index + place].alias(part) for place, part in enumerate(["low", "middle", "high"])])
+        for index in range(len(shares))
+    ]
+    groups = materialize(
+        rows.groupBy(*keys).agg(*aggregates, F.count(value).alias("_values"), F.array(*brackets).alias("_brackets"))
+    )
+
+    quantiles = F.col("_brackets.middle")
+    large = groups.where(F.col("_values") * 2 >= accuracy).select(*keys, "_values", "_brackets")
+    if not large.isEmpty():
+        members = attach(rows.select(*keys, value), large, keys, "inner")
+        groups = attach(groups, _within_brackets(members, keys, value, list(shares.values())), keys)
+        quantiles = F.coalesce("_exact", quantiles)
+    named = groups.withColumns({name: quantiles[index] for index, name in enumerate(shares)})
+    return named.drop("_values", "_brackets", "_exact")
+
+
+def _within_brackets(members: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """The array of ``_exact`` quantiles per group. Values below a bracket are counted as its low end."""
+    counts = (
+        members.select(*keys, "_values", value, F.posexplode("_brackets").alias("_index", "_bracket"))
+        .where(F.col(value) <= F.col("_bracket.high"))
+        .groupBy(*keys, "_values", "_index", F.greatest(value, "_bracket.low").alias(value))
+        .agg(F.count("*").alias("_equal"))
+    )
+    ranked = running_in_slices(counts, [*keys, "_index"], [value], _below=sum_before(F.col("_equal")))
+    reached = F.col("_below") + F.col("_equal")
     quantiles = [
-        F.min(F.when(reached >= F.col(count) * share, F.col(value))).alias(name) for name, share in shares.items()
+        F.min(F.when((F.col("_index") == index) & (reached >= F.col("_values") * share), F.col(value)))
+        for index, share in enumerate(shares)
     ]
-    return attach(ranked, sizes, keys).groupBy(*keys, count).agg(*quantiles)
+    return ranked.groupBy(*keys).agg(F.array(*quantiles).alias("_exact"))

@@ -1,9 +1,9 @@
-"""Running values over ordered groups of any size.
+"""Running values over ordered rows: sums, positions, carried values and streaks.
 
-A plain window sends a whole group to one task. Here the rows are range-partitioned by key and order,
-which cuts a large group into slices of ordinary size, and the window runs inside each slice. Only a
-slice's last key can continue in the next one, so one summary row per slice is enough to carry the
-running values across the cuts.
+A plain window sends a whole group to one task. A group that is too large for that is range-partitioned
+by key and order, which cuts it into slices of ordinary size, and the window runs inside each slice. Only
+a slice's last key can continue in the next one, so one summary row per slice is enough to carry the
+values across the cuts. :mod:`tablon.operators.ordered` chooses between the two ways for each group.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,20 +24,20 @@ class Running:
 
     ``state`` describes a single row. ``fold`` accumulates states over a window frame, and ``combine``
     joins the states of two adjoining stretches, either of which may be null. ``result`` gives the
-    output from the state of everything before a row and that of the row itself.
+    output from the state of everything before a row.
     """
 
     state: Column
     fold: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
-    result: Callable[[Column, Column], Column] = lambda before, own: before
+    result: Callable[[Column], Column] = lambda before: before
 
 
 def sum_before(count: Column) -> Running:
     """The sum of a count over the group's earlier rows, 0 in its first row."""
     return Running(
         count.cast("bigint"),
-        lambda state, frame: F.sum(state).over(frame),
+        lambda state, frame: _or_zero(F.sum(state).over(frame)),
         lambda first, second: _or_zero(first) + _or_zero(second),
     )
 
@@ -57,7 +57,10 @@ def last_before(value: Column) -> Running:
 
 
 def streak(condition: Column) -> Running:
-    """How many consecutive rows meet the condition, ending with this one."""
+    """How many consecutive rows meet the condition, ending with this one.
+
+    The state of a stretch is its number of ``rows`` and the place, from 1, of the last that breaks the streak.
+    """
 
     def stretch(rows: Column, last_break: Column) -> Column:
         return F.struct(rows.cast("bigint").alias("rows"), last_break.cast("bigint").alias("last_break"))
@@ -71,41 +74,50 @@ def streak(condition: Column) -> Running:
         last_break = F.coalesce(offset + second["last_break"], first["last_break"])
         return stretch(offset + _or_zero(second["rows"]), last_break)
 
-    def result(before: Column, own: Column) -> Column:
-        return F.when(own["last_break"].isNull(), before["rows"] - _or_zero(before["last_break"]) + 1).otherwise(0)
+    def result(before: Column) -> Column:
+        return F.when(condition, before["rows"] - _or_zero(before["last_break"]) + 1).otherwise(0)
 
     return Running(stretch(F.lit(1), F.when(~condition, 1)), fold, combine, result)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
-    """Add a column for each running value. ``order`` must be unique within a key; ``keys`` may be empty.
+def running_in_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
+    """Add a column for each running value, with one task per group. ``order`` must be unique within a group."""
+    folded = _with_local_states(rows, keys, order, values)
+    return folded.select(*rows.columns, *[value.result(_local(name)).alias(name) for name, value in values.items()])
+
+
+def running_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
+    """As :func:`running_in_groups`, for groups of any size. Without ``keys`` all rows are one group.
 
     The slices are stored, because their borders come from a sample. The result is therefore cheap to
     use more than once.
     """
-    own = {name: f"_own_{name}" for name in values}
-    local = {name: f"_local_{name}" for name in values}
-    in_slice = _earlier_rows(Window.partitionBy(_SLICE, *keys).orderBy(*order))
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .withColumns({_SLICE: F.spark_partition_id(), **{own[name]: value.state for name, value in values.items()}})
-        .withColumns({local[name]: value.fold(F.col(own[name]), in_slice) for name, value in values.items()})
-    )
-    through_row = {name: value.combine(F.col(local[name]), F.col(own[name])) for name, value in values.items()}
+    in_slices = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced = materialize(_with_local_states(in_slices, [_SLICE, *keys], order, values))
     # One row per slice, so no more than there are shuffle partitions.
-    carried = F.broadcast(_carried_into_slices(sliced.withColumns(through_row), keys, order, values))
-    results = [
-        value.result(value.combine(F.col(name), F.col(local[name])), F.col(own[name])).alias(name)
-        for name, value in values.items()
-    ]
+    carried = F.broadcast(_carried_into_slices(sliced, keys, order, values))
+    results = [value.result(value.combine(F.col(name), _local(name))).alias(name) for name, value in values.items()]
     return attach(sliced, carried, [_SLICE, *keys]).select(*rows.columns, *results)
 
 
+def _with_local_states(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Running]
+) -> DataFrame:
+    """Add, for each value, the state of the earlier rows that have the same ``keys``."""
+    earlier = _earlier_rows(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumns({f"_local_{name}": value.fold(value.state, earlier) for name, value in values.items()})
+
+
+def _local(name: str) -> Column:
+    return F.col(f"_local_{name}")
+
+
 def _carried_into_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Running]
 ) -> DataFrame:
     """For the first key of each slice, the state that the slices before it have built up."""
-    row, position = F.struct(*keys, *values), F.struct(*keys, *order)
+    through_row = [value.combine(_local(name), value.state).alias(name) for name, value in values.items()]
+    row, position = F.struct(*keys, *through_row), F.struct(*keys, *order)
     ends = (
         sliced.groupBy(_SLICE)
         .agg(F.array(F.min_by(row, position), F.max_by(row, position)).alias("_ends"))

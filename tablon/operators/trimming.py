@@ -1,85 +1,61 @@
 """Removing outliers by Tukey's fences, again and again until none is left.
 
-Equal values are counted first. A group with few distinct values is then trimmed to the end inside one
-row. The rare larger groups stay spread over the cluster and take one pass per trimming.
+Equal values are counted first and become one *entry*. Trimming only ever takes entries off the two ends, so
+what remains of a group is a *span* of its sorted values. A group with few entries is trimmed to the end
+inside one row. The rare larger groups stay spread over the cluster and take one pass per trimming.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablon.operators.groups import attach
-from tablon.operators.quantiles import ranked_values
+from tablon.operators.running import running_in_groups, running_in_slices, sum_before
 from tablon.scratch import materialize
 
-VALUES_PER_ROW = 4096
+ENTRIES_PER_ROW = 16_384
 _QUARTILES = (0.25, 0.75)
 
 
-def trimmed_summary(rows: DataFrame, keys: Sequence[str], value: str, values_per_row: int = VALUES_PER_ROW) -> DataFrame:
-    """Per group: the ``total`` number of values, the ``trimmings`` that removed some, and what remains.
+def trimmed_summary(
+    rows: DataFrame, keys: Sequence[str], value: str, entries_per_row: int = ENTRIES_PER_ROW
+) -> DataFrame:
+    """Per group: the ``total`` number of non-null values, the ``trimmings`` that removed some, and what remains.
 
     What remains is given as ``kept``, ``low``, ``high`` and ``mean``. A trimming removes the values
     more than one and a half interquartile ranges outside the quartiles of those still there.
     """
-    # Numbering a group's values in order from 0, an entry stands for those from ``start`` up to ``stop``.
-    entry = F.struct(
-        F.col(value).alias("value"), F.col("below").alias("start"), (F.col("below") + F.col("occurrences")).alias("stop")
-    )
-    entries = ranked_values(rows, keys, value).select(*keys, entry.alias("entry"))
-    sizes = entries.groupBy(*keys).agg(F.max("entry.stop").alias("total"), F.count("*").alias("entries"))
-    entries = materialize(attach(entries, sizes, keys))
-    is_small = F.col("entries") <= values_per_row
-    spans = reduce(
-        DataFrame.unionByName,
-        [_trim_in_rows(entries.where(is_small), keys), *_trim_in_passes(entries.where(~is_small), keys)],
-    )
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("value")).count()
+    is_small = F.count("value") <= entries_per_row
+    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("total"), is_small.alias("is_small"))
+    counts = materialize(attach(counts, sizes, keys))
+
+    remaining = _trim_in_rows(_entries(counts.where("is_small"), keys, running_in_groups), keys)
+    large = counts.where(~F.col("is_small"))
+    if not large.isEmpty():
+        remaining = remaining.unionByName(_trim_in_passes(_entries(large, keys, running_in_slices), keys))
 
     count = F.col("entry.stop") - F.col("entry.start")
-    return (
-        attach(entries, spans, keys)
-        .where(_within(F.col("entry"), F.col("span")))
-        .groupBy(*keys, "total", F.col("span.trimmings").alias("trimmings"))
-        .agg(
-            F.sum(count).alias("kept"),
-            F.min("entry.value").alias("low"),
-            F.max("entry.value").alias("high"),
-            (F.sum(F.col("entry.value") * count).cast("double") / F.sum(count)).alias("mean"),
-        )
+    return remaining.groupBy(*keys, "total", F.col("span.trimmings").alias("trimmings")).agg(
+        F.sum(count).alias("kept"),
+        F.min("entry.value").alias("low"),
+        F.max("entry.value").alias("high"),
+        (F.sum(F.col("entry.value") * count).cast("double") / F.sum(count)).alias("mean"),
     )
 
 
-def _span(start: Column, stop: Column, trimmings: Column, settled: Column) -> Column:
-    """The numbers of the values that remain, and whether the last trimming removed nothing."""
-    return F.struct(start.alias("start"), stop.alias("stop"), trimmings.alias("trimmings"), settled.alias("settled"))
-
-
-def _whole_span() -> Column:
-    return _span(F.lit(0).cast("bigint"), F.col("total"), F.lit(0), F.lit(False))
-
-
-def _narrowed(span: Column, start: Column, stop: Column) -> Column:
-    settled = (start == span["start"]) & (stop == span["stop"])
-    return _span(start, stop, span["trimmings"] + (~settled).cast("int"), settled)
-
-
-def _within(entry: Column, span: Column) -> Column:
-    return (entry["start"] >= span["start"]) & (entry["stop"] <= span["stop"])
-
-
-def _reaches(entry: Column, span: Column, share: float) -> Column:
-    return entry["stop"] - span["start"] >= (span["stop"] - span["start"]) * share
-
-
-def _survives(entry: Column, span: Column, quartiles: Column) -> Column:
-    # Doubled, so that decimals compare exactly.
-    q1, q3, value = quartiles[0], quartiles[1], entry["value"]
-    return _within(entry, span) & (F.greatest(q1 - value, value - q3) * 2 <= (q3 - q1) * 3)
+def _entries(counts: DataFrame, keys: Sequence[str], with_running: Callable[..., DataFrame]) -> DataFrame:
+    """Numbering a group's values in order from 0, an entry stands for those from ``start`` up to ``stop``."""
+    numbered = with_running(counts, keys, ["value"], start=sum_before(F.col("count")))
+    stop = (F.col("start") + F.col("count")).alias("stop")
+    return numbered.select(*keys, "total", F.struct("value", "start", stop).alias("entry"))
 
 
 def _trim_in_rows(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The entries that remain, with their group's last ``span``."""
+
     def quantile(span: Column, share: float) -> Column:
         return F.filter("sorted", lambda entry: _reaches(entry, span, share))[0]["value"]
 
@@ -89,12 +65,18 @@ def _trim_in_rows(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         trimmed = F.transform(left, lambda kept: _narrowed(span, kept[0]["start"], F.element_at(kept, -1)["stop"]))
         return F.when(span["settled"], span).otherwise(trimmed[0])
 
-    # Each trimming removes an entry and one always stays, so a step per entry is enough.
-    groups = entries.groupBy(*keys, "total").agg(F.sort_array(F.collect_list("entry")).alias("sorted"))
-    return groups.select(*keys, F.aggregate("sorted", _whole_span(), trim).alias("span"))
+    remaining = F.filter("sorted", lambda entry: _within(entry, F.col("span")))
+    return (
+        entries.groupBy(*keys, "total")
+        .agg(F.sort_array(F.collect_list("entry")).alias("sorted"))
+        # Each trimming removes an entry and one always stays, so a step per entry is enough.
+        .withColumn("span", F.aggregate("sorted", _whole_span(), trim))
+        .select(*keys, "total", F.explode(remaining).alias("entry"), "span")
+    )
 
 
-def _trim_in_passes(entries: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+def _trim_in_passes(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As :func:`_trim_in_rows`, for at least one group."""
     entry, span = F.col("entry"), F.col("span")
     quartiles = F.array(*[F.min(F.when(_reaches(entry, span, share), entry["value"])) for share in _QUARTILES])
     finished = []
@@ -110,4 +92,32 @@ def _trim_in_passes(entries: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
         )
         finished.append(spans.where(span["settled"]))
         unsettled = spans.where(~span["settled"])
-    return finished
+    return attach(entries, reduce(DataFrame.union, finished), keys).where(_within(entry, span))
+
+
+def _span(start: Column, stop: Column, trimmings: Column, settled: Column) -> Column:
+    """The numbers of the values that remain, and whether the last trimming removed nothing."""
+    return F.struct(start.alias("start"), stop.alias("stop"), trimmings.alias("trimmings"), settled.alias("settled"))
+
+
+def _whole_span() -> Column:
+    return _span(F.lit(0).cast("bigint"), F.col("total"), F.lit(0), F.lit(False))
+
+
+def _narrowed(span: Column, start: Column, stop: Column) -> Column:
+    settled = (start == span["start"]) & (stop == span["stop"])
+    return _span(start, stop, span["trimmings"] + (~settled).cast("int"), settled)
+
+
+def _within(entry: Column, span: Column) -> Column:
+    return (entry["start"] >= span["start"]) & (entry["stop"] <= span["stop"])
+
+
+def _reaches(entry: Column, span: Column, share: float) -> Column:
+    return entry["stop"] - span["start"] >= (span["stop"] - span["start"]) * share
+
+
+def _survives(entry: Column, span: Column, quartiles: Column) -> Column:
+    # Doubled, so that decimals compare exactly.
+    q1, q3, value = quartiles[0], quartiles[1], entry["value"]
+    return _within(entry, span) & (F.greatest(q1 - value, value - q3) * 2 <= (q3 - q1) * 3)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.functions.numbers import percentage
-from tablon.operators.groups import attach
-from tablon.operators.running import last_before, rows_before, with_running
+from tablon.operators.ordered import OrderedGroups
+from tablon.operators.running import last_before, sum_before
 from tablon.sinks.versioned import publish
 from tablon.sources.tables import read_table
 
@@ -13,28 +13,32 @@ from tablon.sources.tables import read_table
 def price_periods(sightings: DataFrame) -> DataFrame:
     """A row for each series of sightings at one positive price, valid until the next series starts."""
     price = F.col("price")
-    priced = sightings.where(price > 0).select("advert_id", "seen_at", "price").distinct()
-    ordered = with_running(priced, ["advert_id"], ["seen_at"], position=rows_before(), old_price=last_before(price))
-    changes = ordered.where(~price.eqNullSafe(F.col("old_price")))
-    starts = with_running(changes, ["advert_id"], ["seen_at"], periods_before=rows_before())
-
-    # A start also ends the period before it.
-    ends = starts.select(
-        "advert_id",
-        (F.col("periods_before") - 1).alias("periods_before"),
-        F.col("seen_at").alias("valid_to"),
-        F.col("position").alias("end_position"),
-    )
-    totals = ordered.groupBy("advert_id").agg(F.count("*").alias("total"))
-    periods = starts.join(ends, ["advert_id", "periods_before"], "left")
-    return attach(periods, totals, ["advert_id"]).select(
-        "advert_id",
-        (F.col("periods_before") + 1).cast("int").alias("version"),
-        "price",
-        F.col("seen_at").alias("valid_from"),
-        "valid_to",
-        (F.coalesce("end_position", "total") - F.col("position")).alias("sightings"),
-        percentage(price - F.col("old_price"), "old_price").alias("change_pct"),
+    starts_series = ~price.eqNullSafe(F.col("old_price"))
+    own_version = F.col("series_before") + starts_series.cast("int")
+    is_own = F.col("version") == own_version
+
+    def periods(numbered: DataFrame) -> DataFrame:
+        # The sighting that starts a series also goes to the series before, which it ends.
+        versions = F.sequence(F.greatest("series_before", F.lit(1)), own_version).cast("array<int>")
+        return (
+            numbered.withColumn("version", F.explode(versions))
+            .groupBy("advert_id", "version")
+            .agg(
+                F.min_by(price, "seen_at").alias("price"),
+                F.min("seen_at").alias("valid_from"),
+                F.min(F.when(~is_own, F.col("seen_at"))).alias("valid_to"),
+                F.count_if(is_own).alias("sightings"),
+                F.min_by(percentage(price - F.col("old_price"), "old_price"), "seen_at").alias("change_pct"),
+            )
+        )
+
+    return (
+        OrderedGroups.of(sightings.where(price > 0).select("advert_id", "seen_at", price), ["advert_id"], ["seen_at"])
+        .distinct()
+        .with_running(old_price=last_before(price))
+        .with_running(series_before=sum_before(starts_series))
+        .transform(periods)
+        .rows()
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tablon.functions.numbers import percentage, ratio
 from tablon.functions.status import WORST_TIER, error_tier, is_error, is_handled_error, outcome
 from tablon.functions.utc import period_number, period_start
+from tablon.operators.ordered import OrderedGroups
+from tablon.operators.running import last_before
 from tablon.sinks.versioned import publish
 from tablon.sources.requests import distinct_requests
 from tablon.sources.tables import read_table
@@ -61,7 +63,8 @@ def health_windows(request_log: DataFrame, runs: DataFrame, length: timedelta =
     A run starts in the worst tier, so its first window is never a rise.
     """
     windows = (
-        _requests_of_known_runs(request_log, runs, "status")
+        distinct_requests(request_log, "run_id", "fetched_at", "status")
+        .join(runs, "run_id")
         .groupBy("run_id", period_start("fetched_at", "started_at", length).alias("window_start"))
         .agg(*request_counts())
     )
@@ -78,36 +81,24 @@ def health_windows(request_log: DataFrame, runs: DataFrame, length: timedelta =
 
 def epoch_summaries(request_log: DataFrame, runs: DataFrame, length: timedelta = EPOCH) -> DataFrame:
     """Requests, errors, places and the longest pause in each period between a run's planned restarts."""
-    epoch = ["run_id", "epoch_no"]
-    requests = _requests_of_known_runs(request_log, runs, "status", "region").withColumns(
-        {
-            "epoch_no": period_number("fetched_at", "started_at", length).cast("int"),
-            "epoch_start": period_start("fetched_at", "started_at", length),
-        }
-    )
-    counts = requests.groupBy(*epoch, "epoch_start").agg(*request_counts(), F.count_distinct("region").alias("places"))
-    return counts.join(_longest_pauses(requests, epoch), epoch)
-
-
-def _requests_of_known_runs(request_log: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
-    requests = distinct_requests(request_log, "run_id", "fetched_at", *columns)
-    return requests.join(runs.select("run_id", "started_at"), "run_id")
-
-
-def _longest_pauses(requests: DataFrame, epoch: list[str]) -> DataFrame:
-    """The longest gap lies within a second or between two, so an epoch's requests are never sorted as a whole.
+    epoch_no = period_number("fetched_at", "started_at", length).cast("int")
+    epoch_start = period_start("fetched_at", "started_at", length)
+    pause = F.when(F.col("previous_at") >= epoch_start, F.unix_micros("fetched_at") - F.unix_micros("previous_at"))
+
+    def summarise(requests: DataFrame) -> DataFrame:
+        return (
+            requests.join(runs, "run_id")
+            .groupBy("run_id", epoch_no.alias("epoch_no"), epoch_start.alias("epoch_start"))
+            .agg(
+                *request_counts(),
+                F.count_distinct("region").alias("places"),
+                (F.max(pause) / 1_000_000).alias("longest_pause_s"),
+            )
+        )
 
-    A second has a million instants at most, and an epoch a fixed number of seconds.
-    """
-    instants = F.col("instants")
-    seconds = requests.groupBy(*epoch, F.unix_seconds("fetched_at").alias("second")).agg(
-        F.count("*").alias("requests"), F.sort_array(F.collect_set(F.unix_micros("fetched_at"))).alias("instants")
-    )
-    within = F.array_max(F.transform(instants, lambda instant, index: instant - F.get(instants, index - 1)))
-    between = instants[0] - F.lag(F.element_at(instants, -1)).over(Window.partitionBy(*epoch).orderBy("second"))
-    simultaneous = F.when(F.col("requests") > 1, 0)
-    pauses = seconds.select(*epoch, F.greatest(within, between, simultaneous).alias("pause"))
-    return pauses.groupBy(*epoch).agg((F.max("pause") / 1_000_000).alias("longest_pause_s"))
+    order = ["fetched_at", "request_id"]
+    in_runs = OrderedGroups.of(request_log.select("run_id", *order, "status", "region"), ["run_id"], order)
+    return in_runs.distinct().with_running(previous_at=last_before(F.col("fetched_at"))).transform(summarise).rows()
 
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,29 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.functions.status import is_error
-from tablon.operators.groups import attach
-from tablon.operators.running import last_before, streak, with_running
-from tablon.sources.requests import CRAWL, PAGE_ORDER, distinct_requests
+from tablon.operators.ordered import OrderedGroups
+from tablon.operators.running import last_before, streak
+from tablon.sources.requests import CRAWL, PAGE_ORDER
 from tablon.sources.responses import parse_responses
-from tablon.sources.tables import read_documents, read_table
+from tablon.sources.tables import read_table, spread
 
 FAILURE_LIMIT = 5
 
 _PAGE = ("request_id", *CRAWL, "page_no")
 
 
-def with_failure_run(requests: DataFrame) -> DataFrame:
-    """Add ``failure_run`` to distinct requests: the number of consecutive errors that end at each."""
-    counted = with_running(requests, CRAWL, PAGE_ORDER, failure_run=streak(is_error()))
-    return counted.withColumn("failure_run", F.col("failure_run").cast("int"))
-
-
-def with_cut(pages: DataFrame, endings: DataFrame) -> DataFrame:
-    """Cut each crawl at its first page among ``endings``: ``stops`` marks it, ``kept`` all up to and with it."""
-    first_endings = endings.groupBy(*CRAWL).agg(F.min(_place_in_crawl()).alias("ending"))
-    ending = F.col("ending")
-    marks = {"stops": _place_in_crawl().eqNullSafe(ending), "kept": ending.isNull() | (_place_in_crawl() <= ending)}
-    return attach(pages, first_endings, CRAWL).withColumns(marks).drop("ending")
+def crawls_with_failure_run(requests: DataFrame) -> OrderedGroups:
+    """The distinct requests of each crawl with ``failure_run``, the number of consecutive errors that end there."""
+    return OrderedGroups.of(requests, CRAWL, PAGE_ORDER).distinct().with_running(failure_run=streak(is_error()))
 
 
 def paging_flags(responses: DataFrame) -> DataFrame:
@@ -34,34 +25,39 @@ def paging_flags(responses: DataFrame) -> DataFrame:
 
     A response without a flag leaves the last one in force, and a crawl starts with true.
     """
-    pages = parse_responses(responses).select(*_PAGE, "own_flag").distinct()
-    flagged = with_running(pages, CRAWL, PAGE_ORDER, earlier_flag=last_before(F.col("own_flag")))
+    crawls = (
+        OrderedGroups.of(responses, CRAWL, PAGE_ORDER)
+        .transform(lambda rows: parse_responses(spread(rows)).select(*_PAGE, "own_flag"))
+        .distinct()
+        .with_running(earlier_flag=last_before(F.col("own_flag")))
+    )
     has_next = F.coalesce("own_flag", "earlier_flag", F.lit(True))
-    cut = with_cut(flagged, flagged.where(~F.col("own_flag")))
-    return cut.select(*_PAGE, "own_flag", has_next.alias("has_next"), "kept")
+    return _cut(crawls, ~F.col("own_flag")).select(*_PAGE, "own_flag", has_next.alias("has_next"), "kept")
 
 
 def failure_series(request_log: DataFrame, limit: int = FAILURE_LIMIT) -> DataFrame:
     """Each request's count of consecutive errors, and the cut at the first count above ``limit``."""
-    counted = with_failure_run(distinct_requests(request_log, *CRAWL, "page_no", "status"))
-    cut = with_cut(counted, counted.where(F.col("failure_run") > limit))
-    return cut.select(*_PAGE, "failure_run", "stops", "kept")
+    crawls = crawls_with_failure_run(request_log.select(*_PAGE, "status"))
+    return _cut(crawls, F.col("failure_run") > limit).select(*_PAGE, F.col("failure_run").cast("int"), "stops", "kept")
 
 
 def followed_pages(parsed: DataFrame, limit: int = FAILURE_LIMIT) -> DataFrame:
-    """Of distinct parsed responses, those up to a crawl's last page or its fatal error, whichever is first."""
-    counted = with_failure_run(parsed.select(*_PAGE, "status", "own_flag"))
-    endings = counted.where(~F.col("own_flag") | (F.col("failure_run") > limit))
-    return with_cut(parsed, endings).where("kept").drop("stops", "kept")
+    """Of parsed responses, those up to a crawl's last page or its fatal error, whichever is first."""
+    crawls = crawls_with_failure_run(parsed.select(*_PAGE, "status", "own_flag"))
+    beyond = _cut(crawls, ~F.col("own_flag") | (F.col("failure_run") > limit)).where(~F.col("kept"))
+    return parsed.join(beyond, "request_id", "left_anti")
 
 
-def _place_in_crawl() -> Column:
-    return F.struct(*PAGE_ORDER)
+def _cut(crawls: OrderedGroups, ends_crawl: Column) -> DataFrame:
+    """Cut each crawl at its first page that ends it: ``stops`` marks that page, ``kept`` all up to and with it."""
+    place, ending = F.struct(*PAGE_ORDER), F.col("ending")
+    pages = crawls.with_aggregate("ending", F.min(F.when(ends_crawl, place))).rows()
+    return pages.withColumns({"stops": place.eqNullSafe(ending), "kept": ending.isNull() | (place <= ending)})
 
 
 def paging_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which responses lie beyond the end of their crawl's paging."""
-    return paging_flags(read_documents(spark, data_dir, "search_responses"))
+    return paging_flags(read_table(spark, data_dir, "search_responses"))
 
 
 def failure_runs(spark: SparkSession, data_dir: str, limit: int = FAILURE_LIMIT) -> DataFrame:

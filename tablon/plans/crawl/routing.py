@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.functions.status import NOT_FOUND, is_error, is_ok
+from tablon.functions.text import look_up
 from tablon.functions.utc import utc_text
-from tablon.scratch import cached, output_folder
+from tablon.scratch import output_folder
 from tablon.sinks.run_files import RunFiles, with_run_name
 from tablon.sources.tables import read_table
 
-# Where each kind of request is filed.
-FOLDERS = {"results": "results", "notfound": "results/notfound", "captcha": "results/captcha"}
+# The folder that reports name for each kind of request.
+FOLDERS = {"results": "results/", "notfound": "results/notfound/", "captcha": "results/captcha/"}
 
 
 def request_kind() -> Column:
@@ -18,31 +19,26 @@ def request_kind() -> Column:
     return F.when(is_ok(), "results").when(F.col("status") == NOT_FOUND, "notfound").when(is_error(), "captcha")
 
 
-def file_requests(request_log: DataFrame, runs: DataFrame, output: str) -> DataFrame:
-    """Add the requests that are not filed yet to their kind's folder; return all filed ones with their ``kind``."""
-    spark = request_log.sparkSession
-    named = with_run_name(request_log.where(request_kind().isNotNull()).distinct(), runs, "items")
-    filed = None
-    with cached(named):
-        for kind, folder in FOLDERS.items():
-            files = RunFiles(spark, f"{output}/{folder}", named.schema.toDDL())
-            files.append_missing(named.where(request_kind() == kind))
-            stored = files.read().withColumns({"kind": F.lit(kind), "folder": F.concat(F.lit(f"{folder}/"), "name")})
-            filed = stored if filed is None else filed.unionByName(stored)
-    return filed
+def file_requests(request_log: DataFrame, runs: DataFrame, path: str) -> DataFrame:
+    """File the requests that are not filed yet by ``kind`` and run ``name``; return all that the folders hold."""
+    requests = request_log.withColumn("kind", request_kind()).where(F.col("kind").isNotNull()).distinct()
+    named = with_run_name(requests, runs, "items")
+    files = RunFiles(request_log.sparkSession, path, named.schema.toDDL(), folders=["kind", "name"])
+    files.append_missing(named)
+    return files.read()
 
 
 def route_run_outputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """File each run's requests as results, not found or captcha, and count what the folders hold.
 
-    ``folder`` is the kind's folder and the run's name. On disk the run's id stands between the two, as
-    in ``results/captcha/run_id=7/name=items2024-05-01_09-30-00``, which keeps apart runs that started in
-    the same second.
+    The folder ``results/captcha/items2024-05-01_09-30-00`` lies in ``requests`` as the partition
+    ``kind=captcha/name=items2024-05-01_09-30-00``. Runs that started in the same second share it, and
+    their rows are told apart by ``run_id``.
     """
     request_log, runs = read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "crawl_runs")
     return (
-        file_requests(request_log, runs, output_folder(spark, output))
-        .groupBy("run_id", "kind", "folder")
+        file_requests(request_log, runs, f"{output_folder(spark, output)}/requests")
+        .groupBy("run_id", "kind", F.concat(look_up(FOLDERS, "kind"), "name").alias("folder"))
         .agg(
             F.count("*").alias("requests"),
             utc_text(F.min("fetched_at")).alias("first_fetched"),

@@ -12,7 +12,7 @@ from tablon.functions.json import parse_array
 from tablon.functions.numbers import floor_div, percentage
 from tablon.functions.status import is_ok
 from tablon.functions.text import single_line
-from tablon.operators.batching import BATCH_SIZE, batch_members, json_array, with_batch_no
+from tablon.operators.batching import BATCH_SIZE, in_batches, json_array
 from tablon.operators.groups import attach
 from tablon.scratch import cached, materialize, output_folder
 from tablon.sinks.run_files import RunFiles, with_run_name
@@ -29,19 +29,17 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
     refused = F.coalesce(F.array_size(F.array_distinct(F.array_compact("rejected_ids"))), F.lit(0))
     attempts = receipts.select("receipt_id", *BATCH, "sent_at", "status", refused.alias("refused")).distinct()
     last = F.max_by(F.struct("status", "refused"), F.struct("sent_at", "receipt_id"))
-    return attempts.groupBy(*BATCH).agg(F.count("*").alias("attempts"), last.alias("last")).select(*BATCH, "attempts", "last.*")
+    per_batch = attempts.groupBy(*BATCH).agg(F.count("*").alias("attempts"), last.alias("last"))
+    return per_batch.select(*BATCH, "attempts", "last.*")
 
 
 def run_batches(outbox: DataFrame, receipts: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Each run's texts in queue order as JSON arrays of ``size``, and whether their delivery ``failed``."""
     members = F.col("members")
-    batches = (
-        with_batch_no(queued_texts(outbox), ["run_id"], "seq", size)
-        .groupBy("run_id", F.col("batch_no").cast("int").alias("batch_no"))
-        .agg(batch_members("seq", "text").alias("members"))
-    )
+    batches = in_batches(queued_texts(outbox), ["run_id"], "seq", size)
     return batches.join(latest_receipts(receipts), list(BATCH), "left").select(
-        *BATCH,
+        "run_id",
+        F.col("batch_no").cast("int"),
         F.array_size(members).alias("adverts"),
         F.array_min(members["seq"]).alias("first_seq"),
         F.array_max(members["seq"]).alias("last_seq"),
@@ -113,29 +111,39 @@ def catalogue_batches(sightings: DataFrame, size: int = BATCH_SIZE) -> DataFrame
     adverts = current_adverts(sightings, "unit_type", "operation", "price", "address", "published_on", "description")
     texts = adverts.select("advert_id", F.to_json(document, {"ignoreNullFields": "false"}).alias("text"))
     members = F.col("members")
-    return (
-        with_batch_no(texts, [], "advert_id", size)
-        .groupBy("batch_no")
-        .agg(batch_members("advert_id", "text").alias("members"))
-        .select(
-            "batch_no",
-            F.array_size(members).alias("adverts"),
-            F.array_min(members["advert_id"]).alias("first_advert_id"),
-            F.array_max(members["advert_id"]).alias("last_advert_id"),
-            json_array(members["text"]).alias("payload"),
-        )
+    return in_batches(texts, [], "advert_id", size).select(
+        "batch_no",
+        F.array_size(members).alias("adverts"),
+        F.array_min(members["advert_id"]).alias("first_advert_id"),
+        F.array_max(members["advert_id"]).alias("last_advert_id"),
+        json_array(members["text"]).alias("payload"),
     )
 
 
-def _error_files(spark: SparkSession, folder: str) -> RunFiles:
-    """The payloads of failed batches, a line each. A folder per batch tells which batch a line was."""
-    schema = "run_id bigint, name string, batch_no int, line string"
-    return RunFiles(spark, f"{folder}/failed_batches", schema, "text", subfolders=["batch_no"])
+class ErrorFiles:
+    """Each run's failed payloads as text, a line each and nothing else.
+
+    A line does not say which batch it was, so a table beside the files keeps that by the line's digest.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._lines = RunFiles(
+            spark, f"{folder}/failed_batches", "run_id bigint, name string, line string", file_format="text"
+        )
+        self._numbers = RunFiles(
+            spark, f"{folder}/failed_batch_numbers", "run_id bigint, batch_no int, digest string", folders=[]
+        )
 
+    def keep_failed(self, batches: DataFrame, runs: DataFrame) -> None:
+        """Add the failed ones among :func:`run_batches` that are not there yet."""
+        failed = batches.where("failed").withColumn("line", single_line("payload"))
+        self._numbers.append_missing(failed.withColumn("digest", F.sha2("line", 256)))
+        self._lines.append_missing(with_run_name(failed, runs, "jsonError"))
 
-def _keep_failed(batches: DataFrame, runs: DataFrame, files: RunFiles) -> None:
-    failed = batches.where("failed").select(*BATCH, single_line("payload").alias("line"))
-    files.append_missing(with_run_name(failed, runs, "jsonError"))
+    def read(self) -> DataFrame:
+        """``run_id``, ``batch_no`` and ``line`` of every batch that was kept."""
+        lines = self._lines.read().withColumn("digest", F.sha2("line", 256)).dropDuplicates(["run_id", "digest"])
+        return lines.join(self._numbers.read(), ["run_id", "digest"]).select(*BATCH, "line")
 
 
 def deliver_advert_batches(
@@ -149,7 +157,7 @@ def deliver_advert_batches(
     outbox, receipts = read_table(spark, data_dir, "advert_outbox"), read_table(spark, data_dir, "delivery_receipts")
     publish(rows_without_text(outbox), folder, "adverts_without_text")
     batches = materialize(run_batches(outbox, receipts, batch_size))
-    _keep_failed(batches, read_table(spark, data_dir, "crawl_runs"), _error_files(spark, folder))
+    ErrorFiles(spark, folder).keep_failed(batches, read_table(spark, data_dir, "crawl_runs"))
     return batches
 
 
@@ -162,11 +170,12 @@ def replay_failed_batches(
     """
     folder = output_folder(spark, output)
     outbox, receipts = read_table(spark, data_dir, "advert_outbox"), read_table(spark, data_dir, "delivery_receipts")
-    files = _error_files(spark, folder)
-    _keep_failed(run_batches(outbox, receipts, batch_size), read_table(spark, data_dir, "crawl_runs"), files)
+    files = ErrorFiles(spark, folder)
+    with cached(run_batches(outbox, receipts, batch_size).where("failed")) as failed:
+        files.keep_failed(failed, read_table(spark, data_dir, "crawl_runs"))
 
     delivered_since = latest_receipts(receipts).where(is_ok())
-    lines = files.read().drop("name").join(delivered_since, list(BATCH), "left_anti")
+    lines = files.read().join(delivered_since, list(BATCH), "left_anti")
     with cached(split_batch_lines(lines)) as rows:
         resend = publish(rows.where("readable").drop("line"), folder, "resend")
         unreadable = publish(rows.where(~F.col("readable")).drop("advert"), folder, "unreadable_batches")

@@ -7,8 +7,9 @@ from tablon.functions.numbers import positive, ratio
 from tablon.functions.status import is_ok
 from tablon.operators.cover import irredundant_cover
 from tablon.operators.groups import attach
+from tablon.operators.ordered import OrderedGroups
 from tablon.operators.overlap import set_overlaps
-from tablon.operators.running import last_before, with_running
+from tablon.operators.running import last_before
 from tablon.scratch import materialize
 from tablon.sources.requests import CRAWL
 from tablon.sources.responses import element_schema, parse_responses, sighted_listings
@@ -79,7 +80,8 @@ def listing_changes(responses: DataFrame) -> DataFrame:
         .agg(F.min("price").alias("price"), F.min("fetched_at").alias("fetched_at"))
     )
     crawls = prices.groupBy(*CRAWL).agg(F.min("fetched_at").alias("began_at"))
-    steps = with_running(crawls, ["region"], ["began_at", "run_id"], previous_run_id=last_before(F.col("run_id")))
+    in_regions = OrderedGroups.of(crawls, ["region"], ["began_at", "run_id"])
+    steps = in_regions.with_running(previous_run_id=last_before(F.col("run_id"))).rows()
     sides = steps.where(F.col("previous_run_id").isNotNull()).select(
         "region", "run_id", "previous_run_id", F.explode(F.array("run_id", "previous_run_id")).alias("seen_in")
     )
@@ -98,8 +100,8 @@ def listing_changes(responses: DataFrame) -> DataFrame:
 
 def crawl_capture_ratio(spark: SparkSession, data_dir: str, complete_pct: int = COMPLETE_PCT) -> DataFrame:
     """Check whether each crawl captured about as many listings as the portal announced."""
-    responses, request_log = read_documents(spark, data_dir, "search_responses"), read_table(spark, data_dir, "request_log")
-    return capture_ratios(responses, request_log, complete_pct)
+    responses = read_documents(spark, data_dir, "search_responses")
+    return capture_ratios(responses, read_table(spark, data_dir, "request_log"), complete_pct)
 
 
 def place_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablon.plans.crawl.paging import FAILURE_LIMIT, followed_pages
-from tablon.scratch import materialize, output_folder, scratch_scope
+from tablon.scratch import cached, output_folder
 from tablon.sinks.run_files import EXCEL_CSV, RUN_FOLDERS, RunFiles, with_run_name
 from tablon.sources.listing_fields import FIELD_NAMES, FIELDS, HEADINGS
-from tablon.sources.responses import distinct_responses, element_schema, explode_elements, quarantined, result_cell
+from tablon.sources.responses import (
+    QUARANTINE_SCHEMA,
+    distinct_responses,
+    element_schema,
+    explode_elements,
+    quarantined,
+    result_cell,
+)
 from tablon.sources.tables import read_documents, read_table
 
 # Lines end in LF: asked for CRLF, Spark's writer would also rewrite the line breaks inside cells.
@@ -19,15 +26,12 @@ def harvest(responses: DataFrame, runs: DataFrame, output: str, limit: int = FAI
     Returns ``run_id`` and the 27 cells of all lines in the result files.
     """
     spark = responses.sparkSession
-    with scratch_scope(spark):
-        parsed = materialize(distinct_responses(responses, element_schema(FIELD_NAMES)))
-
-        unreadable = with_run_name(quarantined(parsed), runs, "responses")
-        RunFiles(spark, f"{output}/unreadable", unreadable.schema.toDDL()).append_missing(unreadable)
+    with cached(distinct_responses(responses, element_schema(FIELD_NAMES))) as parsed:
+        RunFiles(spark, f"{output}/unreadable", QUARANTINE_SCHEMA, folders=[]).append_missing(quarantined(parsed))
 
         elements = explode_elements(with_run_name(followed_pages(parsed, limit), runs, "items"))
         lines = elements.select(*RUN_FOLDERS, *[result_cell(field).alias(field.heading) for field in FIELDS])
-        results = RunFiles(spark, f"{output}/results", lines.schema.toDDL(), "csv", RESULT_CSV)
+        results = RunFiles(spark, f"{output}/results", lines.schema.toDDL(), RUN_FOLDERS, "csv", RESULT_CSV)
         results.append_missing(lines)
     return results.read().select("run_id", *HEADINGS).toDF("run_id", *FIELD_NAMES)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablon.functions.cells import cell_text
 from tablon.functions.contacts import DEMO_SALT, pseudonym
 from tablon.functions.utc import utc_month
-from tablon.operators.running import rows_before, with_running
+from tablon.operators.running import rows_before, running_in_slices
 from tablon.plans.valuation.properties import MARKET, QUARTILES
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import with_contact, with_price_m2
@@ -73,7 +73,7 @@ def shared_contacts(sketches: DataFrame) -> DataFrame:
 
     The result has a row for every two portals, so each portal looks up those before it by their number.
     """
-    numbered = with_running(sketches, [], ["portal"], number=rows_before())
+    numbered = running_in_slices(sketches, [], ["portal"], number=rows_before())
     numbered = numbered.withColumn("contacts", F.theta_sketch_estimate("sketch"))
     a, b = (numbered.toDF(*[f"{name}_{side}" for name in numbered.columns]) for side in ("a", "b"))
     earlier = F.explode(F.sequence(F.lit(0), F.col("number_b") - 1))

@@ -51,20 +51,24 @@ def ownership_by_city(exports: DataFrame) -> DataFrame:
 
 def prices_by_amenity(exports: DataFrame) -> DataFrame:
     """Per room category and amenity, the mean nightly price with it and without it."""
-    category = "room_type_category"
+    category, price = "room_type_category", F.col("price")
     listings = nightly_listings(exports, category, "preview_amenities").where(F.col(category).isNotNull())
-    totals = listings.groupBy(category).agg(F.count("*").alias("all_listings"), F.sum("price").alias("all_prices"))
-    having = (
-        listings.select(category, "price", F.explode(amenities()).alias("amenity"))
-        .groupBy(category, "amenity")
-        .agg(F.count("*").alias("listings"), F.sum("price").alias("prices"))
+    # Whole euros add up exactly, so taking a wild price back out of a total does not blur the rest.
+    sums = F.struct(
+        F.count("*").alias("listings"), F.sum(F.rint(price)).alias("euros"), F.sum(price - F.rint(price)).alias("rest")
     )
-    mean_with = ratio("prices", "listings")
-    mean_without = ratio(F.col("all_prices") - F.col("prices"), F.col("all_listings") - F.col("listings"))
+    totals = listings.groupBy(category).agg(sums.alias("all"))
+    having = listings.withColumn("amenity", F.explode(amenities())).groupBy(category, "amenity").agg(sums.alias("with"))
+
+    def without(name: str) -> Column:
+        return F.col("all")[name] - F.col("with")[name]
+
+    mean_with = ratio(F.col("with.euros") + F.col("with.rest"), "with.listings")
+    mean_without = ratio(without("euros") + without("rest"), without("listings"))
     return attach(having, totals, [category]).select(
         category,
         "amenity",
-        "listings",
+        "with.listings",
         mean_with.alias("mean_with"),
         mean_without.alias("mean_without"),
         ratio(mean_with, mean_without).alias("price_ratio"),
@@ -105,8 +109,8 @@ def break_even_nights(exports: DataFrame, sightings: DataFrame) -> DataFrame:
         .where((F.col("operation") == "RENT") & F.col("unit_type").isin(*HOME_TYPES) & (F.col("price") > 0))
         .select(folded_name("city").alias("city"), "rooms", "price")
     )
-    nightly = exact_quantiles(lets.dropna(), keys, "price", "listings", nightly_price=0.5)
-    monthly = exact_quantiles(rentals.dropna(), keys, "price", "rentals", monthly_rent=0.5)
+    nightly = exact_quantiles(lets.dropna(), keys, "price", {"nightly_price": 0.5}, F.count("*").alias("listings"))
+    monthly = exact_quantiles(rentals.dropna(), keys, "price", {"monthly_rent": 0.5}, F.count("*").alias("rentals"))
     nights = ratio("monthly_rent", "nightly_price").alias("break_even_nights")
     return nightly.join(monthly, keys).select(*keys, "listings", "rentals", "nightly_price", "monthly_rent", nights)
 

@@ -29,14 +29,16 @@ def gridded_lines(exports: DataFrame, cells_per_degree: int, *names: str) -> Dat
 
 def price_grid(exports: DataFrame, cells_per_degree: int) -> DataFrame:
     """Per cell: its listings, the entire homes among them and the median nightly price."""
+    price = cell_number(F.col("price"))
     listings = gridded_lines(exports, cells_per_degree, "room_type_category", "rate_type", "price")
-    counts = listings.groupBy(*CELL).agg(
-        F.count("*").alias("listings"), F.count_if(F.col("room_type_category") == "entire_home").alias("entire_homes")
+    return exact_quantiles(
+        listings.withColumn("nightly_price", F.when((F.col("rate_type") == "nightly") & (price > 0), price)),
+        CELL,
+        "nightly_price",
+        {"median_price": 0.5},
+        F.count("*").alias("listings"),
+        F.count_if(F.col("room_type_category") == "entire_home").alias("entire_homes"),
     )
-    priced = listings.withColumn("price", cell_number(F.col("price")))
-    nightly = priced.where((F.col("rate_type") == "nightly") & (F.col("price") > 0))
-    medians = exact_quantiles(nightly, CELL, "price", "priced", median_price=0.5).drop("priced")
-    return counts.join(medians, list(CELL), "left")
 
 
 def dense_districts(exports: DataFrame, cells_per_degree: int, least_listings: int) -> DataFrame:

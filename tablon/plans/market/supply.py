@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tablon.functions.numbers import percentage, positive, ratio
 from tablon.functions.text import folded
 from tablon.functions.utc import utc_date, utc_month
-from tablon.operators.groups import attach
+from tablon.operators.ordered import OrderedGroups
 from tablon.operators.quantiles import exact_quantiles
-from tablon.operators.running import last_before, rows_before, with_running
+from tablon.operators.running import last_before, rows_before
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts
 from tablon.sources.tables import read_table
@@ -29,8 +29,7 @@ def monthly_supply(sightings: DataFrame) -> DataFrame:
         .where(F.col("published_on").isNotNull())
         .select(*market, F.trunc("published_on", "month").alias("month"), positive("price").alias("price"))
     )
-    medians = exact_quantiles(adverts, keys, "price", "priced", median_price=0.5)
-    busy_months = attach(adverts.groupBy(*keys).agg(F.count("*").alias("adverts")), medians, keys)
+    busy_months = exact_quantiles(adverts, keys, "price", {"median_price": 0.5}, F.count("*").alias("adverts"))
 
     by_month = Window.partitionBy(*market).orderBy("month")
     months_to_next = F.coalesce(F.months_between(F.lead("month").over(by_month), "month").cast("int"), F.lit(1))
@@ -58,8 +57,9 @@ def supply_and_views(sightings: DataFrame) -> DataFrame:
     counter = F.col("counter")
     readings = sightings.select(
         "advert_id", "seen_at", "brand", F.when(F.col("view_count") >= 0, F.col("view_count")).alias("counter")
-    ).distinct()
-    ordered = with_running(readings, ["advert_id"], ["seen_at"], position=rows_before(), previous=last_before(counter))
+    )
+    adverts = OrderedGroups.of(readings, ["advert_id"], ["seen_at"]).distinct()
+    ordered = adverts.with_running(position=rows_before(), previous=last_before(counter)).rows()
     gain = F.when(counter >= F.col("previous"), counter - F.col("previous")).otherwise(F.coalesce(counter, F.lit(0)))
     return (
         ordered.groupBy(folded("brand").alias("brand"), utc_month("seen_at").alias("month"))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tablon.functions.numbers import ratio
 from tablon.functions.utc import utc_month
 from tablon.operators.groups import attach
-from tablon.operators.quantiles import ranked_values
+from tablon.operators.ordered import OrderedGroups
+from tablon.operators.running import sum_before
+from tablon.scratch import materialize
 from tablon.sources.reviews import distinct_reviews, is_favourable, valid_score
 from tablon.sources.tables import read_table
 
@@ -17,7 +19,7 @@ PRIOR_MONTHS = 3
 def establishment_scores(reviews: DataFrame) -> DataFrame:
     """Per establishment: its reviews, mean score, share of bad scores and rank among its kind in its city."""
     scored = F.count(valid_score())
-    summaries = (
+    summaries = materialize(
         distinct_reviews(reviews, "establishment_id", *PEERS, "posted_at", "score")
         .groupBy("establishment_id")
         .agg(
@@ -28,9 +30,14 @@ def establishment_scores(reviews: DataFrame) -> DataFrame:
             ratio(F.count_if(~is_favourable()), scored).alias("negative_share"),
         )
     )
-    standings = summaries.withColumn("best_first", -F.col("mean_score"))
-    ranked = attach(standings, ranked_values(standings, PEERS, "best_first"), [*PEERS, "best_first"])
-    return ranked.select(*summaries.columns, (F.col("below") + 1).cast("int").alias("peer_rank"))
+    ties = summaries.dropna(subset="mean_score").groupBy(*PEERS, "mean_score").count()
+    ranks = (
+        OrderedGroups.of(ties.withColumn("best_first", -F.col("mean_score")), PEERS, ["best_first"])
+        .with_running(better=sum_before(F.col("count")))
+        .rows()
+        .select(*PEERS, "mean_score", (F.col("better") + 1).cast("int").alias("peer_rank"))
+    )
+    return attach(summaries, ranks, [*PEERS, "mean_score"])
 
 
 def monthly_scores(reviews: DataFrame, prior_months: int = PRIOR_MONTHS) -> DataFrame:

@@ -19,7 +19,7 @@ QUARTILES = {"q1_m2": 0.25, "median_m2": 0.5, "q3_m2": 0.75}
 def valued_by_market(sightings: DataFrame) -> DataFrame:
     """Each advert beside the quartiles of price per square metre in its market, and its value at the median."""
     adverts = _adverts_in_markets(sightings)
-    markets = exact_quantiles(adverts, MARKET, "price_m2", "comparables", **QUARTILES)
+    markets = exact_quantiles(adverts, MARKET, "price_m2", QUARTILES, F.count("*").alias("comparables"))
     return attach(adverts, markets, MARKET).select(
         "advert_id",
         "price_m2",
@@ -69,13 +69,15 @@ def price_lines(sightings: DataFrame) -> DataFrame:
 def gross_yields(sightings: DataFrame) -> DataFrame:
     """Per city and unit type, a year's median rent as a percentage of the median sale price, both per square metre."""
     adverts = _adverts_in_markets(sightings).where(F.col("operation").isin(*OPERATIONS))
-    sides = {"sale": F.col("operation") == "BUY", "rent": F.col("operation") == "RENT"}
+    for_sale = F.col("operation") == "BUY"
     return (
-        exact_quantiles(adverts, MARKET, "price_m2", "adverts", median=0.5)
+        exact_quantiles(adverts, MARKET, "price_m2", {"median": 0.5}, F.count("*").alias("adverts"))
         .groupBy("city", "unit_type")
         .agg(
-            *[F.sum(F.when(rows, F.col("adverts")).otherwise(0)).alias(f"{side}_adverts") for side, rows in sides.items()],
-            *[F.max(F.when(rows, F.col("median"))).alias(f"{side}_m2") for side, rows in sides.items()],
+            F.sum(F.when(for_sale, F.col("adverts")).otherwise(0)).alias("sale_adverts"),
+            F.sum(F.when(~for_sale, F.col("adverts")).otherwise(0)).alias("rent_adverts"),
+            F.max(F.when(for_sale, F.col("median"))).alias("sale_m2"),
+            F.max(F.when(~for_sale, F.col("median"))).alias("rent_m2"),
         )
         .withColumn("gross_yield_pct", ratio(F.col("rent_m2") * 1200, "sale_m2"))
     )

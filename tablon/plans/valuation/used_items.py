@@ -1,6 +1,6 @@
 """What second-hand vehicles and goods are worth, and how fast they lose it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablon.functions.numbers import positive, ratio, snap_to_zero
@@ -8,7 +8,6 @@ from tablon.functions.utc import utc_date
 from tablon.operators.groups import attach
 from tablon.operators.quantiles import exact_quantiles
 from tablon.operators.trimming import trimmed_summary
-from tablon.scratch import materialize
 from tablon.sources.adverts import MODEL, current_adverts, first_sightings, with_model
 from tablon.sources.tables import read_table
 
@@ -23,16 +22,18 @@ GREATEST_AGE = 40
 
 def appraisals(sightings: DataFrame, least_evidence: int = LEAST_EVIDENCE) -> DataFrame:
     """Each advert beside the median price of the closest group with enough priced adverts."""
+
+    def group(basis: str) -> Column:
+        keys = [F.when(F.lit(key in APPRAISAL_BASES[basis]), F.col(key)).alias(key) for key in MODEL_YEAR]
+        return F.struct(F.lit(basis).alias("basis"), *keys)
+
     adverts = _current_items(sightings)
-    groups = [
-        F.struct(F.lit(basis).alias("basis"), *[F.when(F.lit(key in keys), F.col(key)).alias(key) for key in MODEL_YEAR])
-        for basis, keys in APPRAISAL_BASES.items()
-    ]
-    evidence = adverts.select(F.inline(F.array(*groups)), "price").where(
+    evidence = adverts.select(F.inline(F.array(*map(group, APPRAISAL_BASES))), "price").where(
         (F.col("basis") != "model_year") | F.col("made_year").isNotNull()
     )
-    medians = exact_quantiles(evidence, ["basis", *MODEL_YEAR], "price", "comparables", appraisal=0.5)
-    medians = materialize(medians.where(F.col("comparables") >= least_evidence))
+    comparables = F.count("price").alias("comparables")
+    medians = exact_quantiles(evidence, ["basis", *MODEL_YEAR], "price", {"appraisal": 0.5}, comparables)
+    medians = medians.where(F.col("comparables") >= least_evidence)
 
     for basis, keys in APPRAISAL_BASES.items():
         finding = F.struct("basis", "comparables", "appraisal").alias(f"by_{basis}")
@@ -96,12 +97,12 @@ def yearly_losses(sightings: DataFrame) -> DataFrame:
 
 def resale_curves(sightings: DataFrame) -> DataFrame:
     """Per model and age, the median price and its ratio to that at the model's youngest age."""
-    medians = exact_quantiles(_priced_items_with_age(sightings), [*MODEL, "age"], "price", "adverts", median_price=0.5)
+    items = _priced_items_with_age(sightings)
+    medians = exact_quantiles(items, [*MODEL, "age"], "price", {"median_price": 0.5}, F.count("*").alias("adverts"))
     # A model has one row per year of age.
     by_age = Window.partitionBy(*MODEL).orderBy("age")
-    return medians.withColumns(
-        {"base_age": F.first("age").over(by_age), "retained": ratio("median_price", F.first("median_price").over(by_age))}
-    )
+    base_age, base_price = (F.first(name).over(by_age) for name in ("age", "median_price"))
+    return medians.withColumns({"base_age": base_age, "retained": ratio("median_price", base_price)})
 
 
 def prices_without_outliers(sightings: DataFrame) -> DataFrame:

@@ -67,13 +67,13 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output.rstrip("/") if output else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table, and read it in ``spark`` or their own session.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
 
     This cuts the lineage and fixes nondeterministic columns. Unlike a checkpoint it also gives the
     optimizer a true size, so that estimates do not multiply up from one pass of a loop to the next.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

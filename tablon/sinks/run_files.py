@@ -1,4 +1,4 @@
-"""Plain files in one folder per run, for people and programs that know nothing of this library."""
+"""Plain files named after runs, for people and programs that know nothing of this library."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablon.functions.utc import run_stamp
+from tablon.functions.utc import UNKNOWN_STAMP, run_stamp
 from tablon.scratch import hadoop_path
 
 RUN_FOLDERS = ("run_id", "name")
@@ -27,31 +27,28 @@ EXCEL_CSV = {
 def with_run_name(rows: DataFrame, runs: DataFrame, prefix: str) -> DataFrame:
     """Add ``name``: the prefix followed by the start time of the row's run, or by ``unknown``."""
     stamps = runs.select("run_id", run_stamp("started_at").alias("name"))
-    name = F.concat(F.lit(prefix), F.coalesce("name", run_stamp(F.lit(None).cast("timestamp"))))
+    name = F.concat(F.lit(prefix), F.coalesce("name", F.lit(UNKNOWN_STAMP)))
     return rows.join(stamps, "run_id", "left").withColumn("name", name)
 
 
 @dataclass(frozen=True)
 class RunFiles:
-    """Files under ``path/run_id=.../name=...`` that only ever gain rows.
+    """Files of rows with a ``run_id`` that only ever gain rows, in a level of folders per column of ``folders``.
 
-    ``schema`` includes ``run_id``, ``name`` and any ``subfolders``. A large run is written by many
-    tasks, as many files.
+    A large run is written by many tasks, as many files.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    folders: Sequence[str] = RUN_FOLDERS
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    subfolders: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All rows in the files. CSV knows no null, so its empty cells are empty texts."""
-        if not self._has_runs():
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).options(**self.options, basePath=self.path)
-        rows = reader.load(self._run_folders, self.file_format).select(self._columns)
+        reader = self.spark.read.schema(self.schema).options(**self.options)
+        rows = reader.load(self.path, self.file_format).select(self._columns)
         return rows.fillna("") if self.file_format == "csv" else rows
 
     def append_missing(self, rows: DataFrame) -> None:
@@ -60,20 +57,13 @@ class RunFiles:
         Running a job again thus adds nothing, and after a crash it adds just the rest.
         """
         rows = rows.select(self._columns)
-        if self._has_runs():
+        file_system, location = hadoop_path(self.spark, self.path)
+        if file_system.exists(location):
             first, last = rows.agg(F.min("run_id"), F.max("run_id")).first()
             rows = rows.exceptAll(self.read().where(F.col("run_id").between(F.lit(first), F.lit(last))))
-        writer = rows.hint("rebalance", "run_id").write.options(**self.options)
-        writer.save(self.path, self.file_format, "append", [*RUN_FOLDERS, *self.subfolders])
+        writer = rows.hint("rebalance", *self.folders).write.options(**self.options)
+        writer.save(self.path, self.file_format, "append", list(self.folders) or None)
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
-
-    @property
-    def _run_folders(self) -> str:
-        return f"{self.path}/run_id=*"
-
-    def _has_runs(self) -> bool:
-        file_system, pattern = hadoop_path(self.spark, self._run_folders)
-        return bool(file_system.globStatus(pattern))

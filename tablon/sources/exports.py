@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tablon.functions.cells import cell_number, cell_text, decimal_point
 from tablon.operators.groups import latest
-from tablon.operators.running import rows_before, with_running
+from tablon.operators.running import rows_before, running_in_slices
 from tablon.sinks.run_files import EXCEL_CSV
 from tablon.sources.listing_fields import COORDINATES, FIELD_NAMES, HEADINGS, Field, fields_named
 
@@ -51,7 +51,7 @@ def read_result_files(spark: SparkSession, path: str, line_ending: str | None =
     )
     stamp = F.concat(F.regexp_extract("file_path", _RUN_STAMP, 1), F.lit("Z"))
     started_at = F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd_HH-mm-ssX"))
-    return with_running(lines, [], ["file_path", "read_order"], position=rows_before()).select(
+    return running_in_slices(lines, [], ["file_path", "read_order"], position=rows_before()).select(
         (F.col("position") + 1).alias("line_id"),
         F.regexp_extract("file_path", _RUN_FOLDER, 1).try_cast("bigint").alias("run_id"),
         F.coalesce(started_at, "file_modification_time").alias("written_at"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablon.operators.running import rows_before, with_running
+from tablon.operators.running import rows_before, running_in_slices
 
 
 def read_place_list(spark: SparkSession, path: str) -> DataFrame:
@@ -17,5 +17,5 @@ def read_place_list(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
     )
-    numbered = with_running(lines, [], ["file_path", "file_block_start", "read_order"], position=rows_before())
+    numbered = running_in_slices(lines, [], ["file_path", "file_block_start", "read_order"], position=rows_before())
     return numbered.select((F.col("position") + 1).alias("line_no"), "line")

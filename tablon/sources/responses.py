@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 from tablon.functions.cells import decimal_comma
 from tablon.functions.json import is_blank, json_number, parse_document, plain_number_text
 from tablon.functions.status import is_ok
-from tablon.sources.listing_fields import COORDINATES, LISTING_URL_PREFIX, SOURCE_NAME, Field, fields_named
+from tablon.sources.listing_fields import COORDINATES, IDENTIFIERS, LISTING_URL_PREFIX, SOURCE_NAME, Field, fields_named
 
 LINEAGE = ("request_id", "item_no", "run_id", "region", "fetched_at")
 QUARANTINE_SCHEMA = "request_id bigint, run_id bigint, region string, page_no int, reason string, body string"
@@ -53,7 +53,8 @@ def parse_responses(responses: DataFrame, element: StructType | None = None) ->
     if element is not None:
         tab.add("sections", ArrayType(StructType().add("listings", ArrayType(element))))
     body, tabs = F.col("body"), F.col("document.explore_tabs")
-    parsed = responses.select("*", parse_document(F.when(is_ok(), body), StructType().add("explore_tabs", ArrayType(tab))))
+    document = StructType().add("explore_tabs", ArrayType(tab))
+    parsed = responses.select("*", parse_document(F.when(is_ok(), body), document))
 
     unreadable = is_ok() & tabs.isNull()
     reason = F.when(F.col("valid_json"), "no_tabs").when(is_blank(body), "empty").otherwise("malformed")
@@ -115,8 +116,8 @@ def _field_text(field: Field) -> Column:
     if field.name == "source":
         return F.lit(SOURCE_NAME)
     if field.name == "url":
-        return F.concat_ws("", F.lit(LISTING_URL_PREFIX), "element.listing.id", F.lit("?"))
+        return F.concat_ws("", F.lit(LISTING_URL_PREFIX), plain_number_text(F.col("element.listing.id")), F.lit("?"))
     text = F.col(f"element.{field.path}")
     if field.name == "owner_pic":
         return F.replace(text, F.lit("profile_x_medium"), F.lit("profile_x_large"))
-    return text
+    return plain_number_text(text) if field.name in IDENTIFIERS else text

@@ -60,12 +60,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order of their names."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """As :func:`read_table`, for tables of JSON or HTML that are far more work than their file size suggests.
+    """As :func:`read_table`, for tables of JSON or HTML, which are far more work than their file size suggests."""
+    return spread(read_table(spark, data_dir, name))
+
 
-    If the files make fewer splits than there are cores, the rows are dealt out to all cores. Larger
-    inputs are not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal rows out to all cores if their files make far fewer splits. Larger inputs are not shuffled."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablon.operators.batching import BATCH_SIZE, batch_members, json_array, with_batch_no
+from tablon.operators.batching import BATCH_SIZE, in_batches, json_array
 from tablon.operators.groups import attach
 from tablon.scratch import materialize, output_folder
 from tablon.sinks.versioned import VersionedTable
@@ -35,8 +35,7 @@ class Batcher:
         self.without_text.add(rows_without_text(outbox), label)
         new = queued_texts(outbox)
         waiting = self.waiting.read().join(new.select("run_id").distinct(), "run_id", "left_semi")
-        numbered = with_batch_no(new.union(waiting.select("run_id", F.inline("members"))), ["run_id"], "seq", self.size)
-        groups = numbered.groupBy("run_id", "batch_no").agg(batch_members("seq", "text").alias("members"))
+        groups = in_batches(waiting.select("run_id", F.inline("members")).union(new), ["run_id"], "seq", self.size)
         groups = materialize(
             attach(groups, waiting.select("run_id", F.col("batch_no").alias("first_no")), ["run_id"])
             .withColumn("batch_no", (F.col("batch_no") + F.coalesce("first_no", F.lit(0))).cast("int"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tablon.functions.status import is_ok
 from tablon.operators.groups import attach, latest
-from tablon.plans.crawl.paging import FAILURE_LIMIT, with_failure_run
-from tablon.scratch import materialize, output_folder
+from tablon.plans.crawl.paging import FAILURE_LIMIT, crawls_with_failure_run
+from tablon.scratch import cached, materialize, output_folder
 from tablon.sinks.versioned import VERSION, VersionedTable
 from tablon.sources.requests import CRAWL, PAGE_ORDER
 from tablon.sources.responses import parse_responses
@@ -25,18 +25,18 @@ _PROGRESS_SCHEMA = f"{_CRAWL}, responses bigint, good_pages bigint, last_page in
 
 
 def failure_states(requests: DataFrame, limit: int = FAILURE_LIMIT) -> DataFrame:
-    """Per crawl of distinct requests: its last and longest series of errors, and the page where it has to stop."""
-    place = F.struct(*PAGE_ORDER)
-    return (
-        with_failure_run(requests)
-        .groupBy(*CRAWL)
-        .agg(
+    """Per crawl: its distinct requests, its last and longest series of errors, and the page where it has to stop."""
+    failure_run = F.col("failure_run").cast("int")
+
+    def summarise(counted: DataFrame) -> DataFrame:
+        return counted.groupBy(*CRAWL).agg(
             F.count("*").alias("requests"),
-            F.max_by("failure_run", place).alias("current_run"),
-            F.max("failure_run").alias("longest_run"),
-            F.min(F.when(F.col("failure_run") > limit, F.col("page_no"))).alias("stop_page"),
+            F.max_by(failure_run, F.struct(*PAGE_ORDER)).alias("current_run"),
+            F.max(failure_run).alias("longest_run"),
+            F.min(F.when(failure_run > limit, F.col("page_no"))).alias("stop_page"),
         )
-    )
+
+    return crawls_with_failure_run(requests).transform(summarise).rows()
 
 
 def crawl_progress(responses: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def stream_failure_runs(
         alerts.add(changed.select(*CRAWL, "stop_page"), label)
 
     log = read_stream(spark, data_dir, "request_log", files_per_batch).select("request_id", *CRAWL, "page_no", "status")
-    follow(log.dropDuplicates(["request_id"]), store, folder, interval)
+    follow(log, store, folder, interval)
     return crawls.read()
 
 
@@ -116,12 +116,13 @@ def stream_crawl_progress(
     progress = keyed_table(spark, f"{folder}/progress", _PROGRESS_SCHEMA, CRAWL)
 
     def store(responses: DataFrame, label: str) -> None:
-        history.add(responses, label)
-        history.compact()
-        progress.add(crawl_progress(_of_touched_crawls(history, responses)), label)
+        with cached(responses):
+            history.add(responses, label)
+            history.compact()
+            progress.add(crawl_progress(_of_touched_crawls(history, responses).distinct()), label)
 
     good = (is_ok() & F.col("reason").isNull()).alias("good")
     parsed = parse_responses(read_stream(spark, data_dir, "search_responses", files_per_batch))
     pages = parsed.select("request_id", *CRAWL, "page_no", good, "own_flag")
-    follow(pages.dropDuplicates(["request_id"]), store, folder, interval)
+    follow(pages, store, folder, interval)
     return progress.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablon.functions.status import is_ok
 from tablon.functions.utc import period_start
 from tablon.plans.crawl.health import HEALTH_WINDOW, error_rating, request_counts
-from tablon.scratch import output_folder
+from tablon.scratch import cached, output_folder
 from tablon.sinks.versioned import VersionedTable
 from tablon.sources.tables import SCHEMAS
 from tablon.streaming.runner import follow, keyed_table, read_stream
@@ -40,10 +40,11 @@ def stream_health_windows(
     in_time = delay <= LATENESS_LIMIT // timedelta(microseconds=1)
     window_start = period_start("fetched_at", F.timestamp_seconds(F.lit(0)), HEALTH_WINDOW).alias("window_start")
 
-    def store(requests: DataFrame, label: str) -> None:
-        too_late.add(requests.where(~in_time), label)
-        counts = requests.where(in_time).groupBy("run_id", window_start).agg(*request_counts())
-        health.add(counts.withColumns(error_rating()), label)
+    def store(batch: DataFrame, label: str) -> None:
+        with cached(batch) as requests:
+            too_late.add(requests.where(~in_time), label)
+            counts = requests.where(in_time).groupBy("run_id", window_start).agg(*request_counts())
+            health.add(counts.withColumns(error_rating()), label)
 
     log = read_stream(spark, data_dir, "request_log", files_per_batch).withWatermark("landed_at", LANDING_DISORDER)
     follow(log.dropDuplicates(["request_id", "landed_at"]), store, folder, interval)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablon.operators.groups import latest
-from tablon.scratch import hadoop_path, materialize, scratch_scope
+from tablon.scratch import hadoop_path, scratch_scope
 from tablon.sinks.versioned import VERSION, VersionedTable
 from tablon.sources.tables import SCHEMAS, table_path
 
@@ -34,14 +34,13 @@ def follow(
     """Run the stream, calling ``store(rows, label)`` for each micro-batch.
 
     A batch that is replayed after a stop comes with the same label, by which a versioned table knows to
-    skip it. The rows are handed over as a stored table in the caller's session: they can be read several
-    times, and adaptive execution, which a stateful stream turns off, applies to what is done with them.
+    skip it.
     """
     spark = stream.sparkSession
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            store(materialize(batch, spark), f"batch{batch_id}")
+            store(batch, f"batch{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")

@@ -13,13 +13,13 @@ from tests.support.awkward_json import TEXTS, AwkwardJson
 from tests.support.rows import Rows, after
 
 LARGEST_INT = 2**31 - 1
-REGIONS = ("Centro Ñu", "Centro Ñu", "Peña  Alta", "", " ", "Río Güell\x1c", "ｚona", "😀", "a/b=c%")
+REGIONS = ("Centro Ñu", "Centro Ñu", "Peña  Alta", "", " ", "Río\u00a0Güell\x1c", "ｚona", "😀", "a/b=c%")
 STATUSES = (200, 200, 200, 200, 200, 200, 204, 302, 399, 400, 404, 429, 503, None)
 CITIES = ("Lora", "Lora", "Lora", " lora", "LORA ", "Ñora", "Alba", "", " ", "None", None)
 PRICES = (None, "0", "-5", "0.01", "1", "100", "100", "110", "90", "120.50", "131", "500", "9999999999.99")
 ASSETS = (None, None, "", " ", "ab1", " AB1 ", "cd2", "CD2", "ef3", "ñ4", "Ñ4")
 POSITIONS = ((40.0, -3.0), (40.0, -3.0), (0.0, 0.0), (89.9999, 10.0), (-10.0, 179.9999), (-10.0, -179.9999))
-WORDS = ("limpio", "SUCIO", "sucio", "ruido", "caro", "no", "niño", "niños", "bien😀bien", "año2024", "ａｂｃｄ")
+WORDS = ("limpio", "SUCIO", "sucio", "ruido", "caro", "no", "niño", "nin\u0303os", "bien😀bien", "año2024", "ａｂｃｄ")
 
 
 class AwkwardTables:
@@ -31,7 +31,7 @@ class AwkwardTables:
         self.json = AwkwardJson(self.random)
 
     def places(self) -> Rows:
-        lines = [*REGIONS, "Á　é\x85í", "Pena  Alta", "ú​"]
+        lines = [*REGIONS, "Á\u3000é\x85í", "Pena  Alta", "u\u0301\u200b"]
         return [{"line_no": no * 3, "line": self.pick(lines) + self.pick(["", "\r\n", "\n"])} for no in range(40)]
 
     def crawl_runs(self) -> Rows:
@@ -106,7 +106,7 @@ class AwkwardTables:
         )
 
     def property_adverts(self) -> Rows:
-        addresses = (None, "", "  ", "C/ Mayor", "c/Mayor", "\tAVDA. Sur", "Vía 2", "via", "Callejón\x1cX")
+        addresses = (None, "", " \u00a0", "C/ Mayor", "c/Mayor", "\tAVDA.\u00a0Sur", "Vía 2", "via", "Callejón\x1cX")
         rows = []
         for sighting in self._sightings():
             lat, lng = self.pick(POSITIONS)
@@ -126,7 +126,7 @@ class AwkwardTables:
                 "lat": self.pick([lat] * 20 + [None, float("nan"), float("inf")]),
                 "lng": lng,
                 "photos": self.pick([None, [], [None], ["stock.jpg", f"{sighting['advert_id']}.jpg"]]),
-                "description": self.pick([None, *TEXTS, "line break\x00"]),
+                "description": self.pick([None, *TEXTS, "line\u2028break\x00"]),
             }
             rows.append(sighting | characteristics)
         return self._with_repeats(rows)
@@ -187,7 +187,7 @@ class AwkwardTables:
                     "city": self.pick([None, "Lora"]),
                     "posted_at": self._day(),
                     "score": self.pick([None, 0, 1, 2, 3, 4, 5, 5, 6, LARGEST_INT]),
-                    "text": self.pick([None, *[self.pick("  ,").join(self._words()) for _ in range(6)]]),
+                    "text": self.pick([None, *[self.pick(" \u00a0,").join(self._words()) for _ in range(6)]]),
                 }
                 for review_id in range(-20, 300)
             ]
