@@ -10,6 +10,11 @@ WHOLE_NUMBER = r"\A-?[0-9]+\z"
 DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
+def is_missing(cell: Column) -> Column:
+    """Whether the cell is null or a placeholder. Never null."""
+    return cell.isNull() | cell.isin(*PLACEHOLDERS)
+
+
 def cell_text(cell: Column) -> Column:
     """The cell as written, or null for a placeholder."""
     return F.when(~cell.isin(*PLACEHOLDERS), cell)

@@ -1,85 +1,84 @@
-"""Picking the text of an element out of stored HTML.
+"""Picking the text of elements out of stored HTML.
 
-Pages are searched in the JVM. Only the short texts that were found go to Python, for the HTML
-standard's table of character references.
+A page is scanned once, in the JVM, for the tags that the selectors name. Only the short texts that were
+found go to Python, for the HTML standard's table of character references.
 """
 
 import html
 import re
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SELECTOR_PART = re.compile(r"([A-Za-z][A-Za-z0-9]*)(?:\.([\w-]+))?")
-
 _NAME_END = r"(?=[\s/>])"
-_TAG_REST = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+>"""
+_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _COMMENT = r"<!--.*?(?:-->|\z)"
 _TEXT = rf"(?:[^<]++|{_COMMENT}|<(?![a-z/!?]))*+"
-_SKIPPED = "|".join(
-    [
-        _COMMENT,
-        *(rf"<{tag}{_NAME_END}.*?(?:</{tag}{_NAME_END}|\z)" for tag in ("script", "style")),
-        rf"<[a-z]{_TAG_REST}",
-    ]
-)
+_RAW_TEXT_ELEMENT = "|".join(rf"<{tag}{_NAME_END}.*?(?:</{tag}{_NAME_END}|\z)" for tag in ("script", "style"))
+
+
+class _Element(NamedTuple):
+    """One step of a selector: ``tag`` or ``tag.class``."""
+
+    name: str
+    css_class: str | None = None
+
+    def opened_by(self, tag: Column) -> Column:
+        pattern = rf"(?is)\A<{self.name}{_NAME_END}"
+        if self.css_class:
+            word = f"(?-i:{self.css_class})"
+            quoted = "|".join(rf"{quote}(?:[^{quote}]*\s)?{word}[\s{quote}]" for quote in "\"'")
+            pattern += rf"(?:[\s/]*+(?!class[\s=/>]){_ATTRIBUTE})*+[\s/]*+class\s*=\s*(?:{quoted}|{word}[\s>])"
+        return tag.rlike(pattern)
+
+    def closed_by(self, tag: Column) -> Column:
+        return tag.rlike(rf"(?i)\A</{self.name}{_NAME_END}")
 
 
-def first_text(page: Column, selector: str) -> Column:
-    """The text between the start tag of the first matching element and the next tag; null if empty.
+def tags_for(page: Column | str, selectors: Iterable[str]) -> Column:
+    """The page's start and end tags that matter to the selectors, each with the text up to the next tag.
 
     A selector is ``tag`` or ``tag.class``, optionally after one ancestor of the same form, as in
     ``div.price h3``. Markup inside comments, scripts, styles and attribute values is not markup.
     """
-    parts = [_SELECTOR_PART.fullmatch(part) for part in selector.split()]
+    names = "|".join(sorted({element.name for selector in selectors for element in _elements(selector)}))
+    wanted = rf"</?(?:{names}){_NAME_END}{_TAG_REST}"
+    skipped = rf"(?:[^<]++|(?!{wanted})(?:{_COMMENT}|{_RAW_TEXT_ELEMENT}|<[a-z]{_TAG_REST}|<))*+"
+    return F.regexp_extract_all(page, F.lit(rf"(?is)\G{skipped}({wanted}{_TEXT})"), 1)
+
+
+def first_text(tags: Column | str, selector: str) -> Column:
+    """From :func:`tags_for`, the text after the start tag of the selector's first match; null if it is empty."""
+
+    @F.pandas_udf("string")
+    def decode_references(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: html.unescape(text) or None, na_action="ignore")
+
+    *ancestors, target = _elements(selector)
+    found = _first_inside(tags, ancestors[0], target) if ancestors else F.get(F.filter(tags, target.opened_by), 0)
+    return decode_references(F.regexp_replace(found, rf"(?is)\A<{_TAG_REST}|{_COMMENT}", ""))
+
+
+def _elements(selector: str) -> list[_Element]:
+    parts = [re.fullmatch(r"([A-Za-z][A-Za-z0-9]*)(?:\.([\w-]+))?", part) for part in selector.split()]
     if len(parts) not in (1, 2) or not all(parts):
         raise ValueError(f"unsupported selector: {selector!r}")
-    *ancestor, target = (part.groups() for part in parts)
-
-    names = "|".join(part.group(1) for part in parts)
-    wanted = rf"</?(?:{names}){_NAME_END}{_TAG_REST}{_TEXT}"
-    tags = F.array_remove(F.regexp_extract_all(page, F.lit(rf"(?is)(?=<)(?:({wanted})|{_SKIPPED})"), 1), "")
-    if ancestor:
-        found = _first_inside(tags, ancestor[0], target)
-    else:
-        found = F.get(F.filter(tags, lambda tag: _opens(tag, *target)), 0)
-    text = F.regexp_replace(found, rf"(?is)\A<{_TAG_REST}|{_COMMENT}", "")
-    return _decode_references(text)
-
-
-def _opens(tag: Column, name: str, css_class: str | None = None) -> Column:
-    """Whether ``tag`` is a start tag of that name and, if one is given, class."""
-    pattern = rf"(?is)\A<{name}{_NAME_END}"
-    if css_class:
-        word = f"(?-i:{css_class})"
-        quoted = "|".join(rf"{quote}(?:[^{quote}]*\s)?{word}[\s{quote}]" for quote in "\"'")
-        pattern += rf"(?:[\s/]*+(?!class[\s=/>]){_ATTRIBUTE})*+[\s/]*+class\s*=\s*(?:{quoted}|{word}[\s>])"
-    return tag.rlike(pattern)
-
-
-def _first_inside(tags: Column, ancestor: tuple[str, str | None], target: tuple[str, str | None]) -> Column:
+    return [_Element(*part.groups()) for part in parts]
+
+
+def _first_inside(tags: Column | str, ancestor: _Element, target: _Element) -> Column:
     """The first start tag of ``target`` that comes while an ``ancestor`` is open."""
-    name = ancestor[0]
 
     def step(state: Column, tag: Column) -> Column:
         inside = state["depth"] > 0
-        change = (
-            F.when(_opens(tag, *ancestor) | (inside & _opens(tag, name)), 1)
-            .when(inside & tag.rlike(rf"(?i)\A</{name}{_NAME_END}"), -1)
-            .otherwise(0)
-        )
-        found = F.coalesce(state["found"], F.when(inside & _opens(tag, *target), tag))
-        return F.struct((state["depth"] + change).alias("depth"), found.alias("found"))
+        opens = ancestor.opened_by(tag) | (inside & _Element(ancestor.name).opened_by(tag))
+        depth = state["depth"] + F.when(opens, 1).when(inside & ancestor.closed_by(tag), -1).otherwise(0)
+        onward = F.struct(depth.alias("depth"), F.when(inside & target.opened_by(tag), tag).alias("found"))
+        return F.when(state["found"].isNull(), onward).otherwise(state)
 
     start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("found"))
     return F.aggregate(tags, start, step)["found"]
-
-
-def _decode_references(text: Column) -> Column:
-    @F.pandas_udf("string")
-    def decode_references(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda value: html.unescape(value) or None, na_action="ignore")
-
-    return decode_references(text)

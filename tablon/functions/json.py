@@ -1,60 +1,19 @@
-"""JSON that is checked strictly and read forgivingly.
-
-On its own ``from_json`` does the opposite: it accepts trailing rubbish and the readable start of a
-cut-off text, yet drops a whole array over one element of the wrong type. Here a text is parsed inside
-an array that ends in a seal, which the parser only reaches if the text is valid as a whole. Most
-texts fit their schema and are parsed once; the others are read again level by level, so that a
-wrong type nulls nothing but itself.
-"""
-
-from collections.abc import Callable
+"""Numbers and types of JSON values that were read as text. :mod:`tablon.operators.documents` does the reading."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
 
-_SEAL = "tablon_end_of_text"
-_MISFIT = "tablon_misfit"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISFIT}
+WHITE_SPACE = " \t\r\n"
 
-_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _JAVA_EXPONENT_FORM = r"\A-?[1-9]\.[0-9]+E(-[4-6]|[7-9]|1[0-9])\z"
-_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-_KEY_OR_STRING = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
-_WHITE_SPACE = " \t\r\n"
-
-
-def parse_document(text: Column, schema: StructType) -> Column:
-    """Generator for one ``select``, giving the columns ``valid_json`` and ``document`` for each row.
-
-    ``document`` is null unless the text is a valid JSON object. A repeated key keeps its last value,
-    and a string field takes any value, as JSON text if need be. Maps in ``schema`` must hold strings.
-    Being a generator, the text is parsed once however many filters and projections follow.
-    """
-
-    def columns(values: Column) -> Column:
-        valid = F.array_size(values).eqNullSafe(1)
-        return F.struct(valid.alias("valid_json"), F.when(valid, F.get(values, 0)).alias("document"))
-
-    return F.inline(F.transform(F.array(_parse_values(text, schema)), columns))
-
-
-def parse_array(text: Column, element: StructType) -> Column:
-    """The elements of a JSON array, null where they are no objects; null if the text is no valid array."""
-
-    def elements(inner: Column) -> Column:
-        return F.when(is_blank(inner), F.array()).otherwise(_parse_values(inner, element))
-
-    def unwrap(array: Column) -> Column:
-        inner = array.substr(F.lit(2), F.length(array) - 2)
-        return F.when(array.startswith("[") & array.endswith("]"), _let(inner, elements))
-
-    return _let(F.btrim(text, F.lit(_WHITE_SPACE)), unwrap)
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 
 
 def is_blank(text: Column) -> Column:
     """Whether a text is null or holds nothing but JSON's white space."""
-    return text.isNull() | ~text.rlike(f"[^{_WHITE_SPACE}]")
+    return text.isNull() | ~text.rlike(f"[^{WHITE_SPACE}]")
 
 
 def json_number(text: Column, data_type: str = "double") -> Column:
@@ -76,7 +35,7 @@ def empty_strings(text: Column) -> Column:
 
     A string field cannot tell ``"7"`` from ``7``; after this step it can, see :func:`json_type`.
     """
-    return F.regexp_replace(text, _KEY_OR_STRING, "$1$2$3")
+    return F.regexp_replace(text, _UP_TO_STRING_VALUE, '$1""')
 
 
 def json_type(value: Column) -> Column:
@@ -89,58 +48,3 @@ def json_type(value: Column) -> Column:
         .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
-
-
-def _parse_values(text: Column, schema: StructType) -> Column:
-    """The comma-separated JSON values in a text, as an array of structs; null if the text is anything else."""
-    sealable = StructType([*schema.fields, StructField(_SEAL, BooleanType())])
-    seal = f'{{"{_SEAL}":true}}'
-
-    def read_sealed(values: Column, element: DataType, is_seal: Callable[[Column], Column]) -> Column:
-        def unsealed(parsed: Column) -> Column:
-            intact = parsed[_MISFIT].isNull() & is_seal(F.try_element_at(parsed["values"], F.lit(-1)))
-            return F.when(intact, F.slice(parsed["values"], 1, F.array_size(parsed["values"]) - 1))
-
-        envelope = StructType([StructField("values", ArrayType(element)), StructField(_MISFIT, StringType())])
-        sealed = F.concat(F.lit('{"values":['), values, F.lit(f",{seal}]}}"))
-        return _let(F.from_json(sealed, envelope, _STRICT), unsealed)
-
-    at_once = read_sealed(text, sealable, lambda last: last[_SEAL])
-    texts, shapes = (read_sealed(form, StringType(), lambda last: last == seal) for form in (text, empty_strings(text)))
-    return F.coalesce(at_once, F.zip_with(texts, shapes, _reader_of(sealable)))
-
-
-def _reader_of(data_type: DataType) -> Callable[[Column, Column], Column]:
-    """Reads a string field as ``data_type`` one level at a time, giving null for a value of another JSON type.
-
-    The reader takes the field and its *shape*, the same field after :func:`empty_strings`.
-    """
-
-    def read_members(texts: Column, shapes: Column) -> Column:
-        members = {field.name: _reader_of(field.dataType) for field in data_type}
-        return F.struct(*[read(texts[name], shapes[name]).alias(name) for name, read in members.items()])
-
-    def read(text: Column, shape: Column) -> Column:
-        match data_type:
-            case StringType():
-                return text
-            case StructType():
-                as_texts = StructType([StructField(name, StringType()) for name in data_type.names])
-                texts, shapes = (F.array(F.from_json(form, as_texts, _STRICT)) for form in (text, shape))
-                return F.when(shape.startswith("{"), F.get(F.zip_with(texts, shapes, read_members), 0))
-            case ArrayType():
-                texts, shapes = (F.from_json(form, "array<string>") for form in (text, shape))
-                return F.when(shape.startswith("["), F.zip_with(texts, shapes, _reader_of(data_type.elementType)))
-            case MapType():
-                return F.when(shape.startswith("{"), F.from_json(text, data_type))
-            case BooleanType():
-                return F.when(shape.isin("true", "false"), shape == "true")
-            case _:
-                return shape.try_cast(data_type)
-
-    return read
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), 0)

@@ -38,8 +38,8 @@ from tablon.plans.listings.coverage import (
 from tablon.plans.listings.current import upsert_current_listings
 from tablon.plans.listings.exports import export_field_completeness, pseudonymous_listings, reload_listing_exports
 from tablon.plans.listings.harvest import harvest_listings_csv
-from tablon.plans.listings.keys import listing_key_census, loose_key_conflicts, loose_key_listings
-from tablon.plans.listings.load import load_listings_table, load_new_responses, resume_listings_load
+from tablon.plans.listings.keys import listing_key_census, loose_key_conflicts, loose_key_listings, loose_key_quotes
+from tablon.plans.listings.load import load_listings_table, load_new_responses
 from tablon.plans.listings.quarantine import unreadable_responses
 from tablon.plans.market.estimates import (
     approx_distinct_listings,
@@ -98,10 +98,10 @@ JOBS_BY_SUBJECT = {
         pseudonymous_listings,
         harvest_listings_csv,
         loose_key_listings,
+        loose_key_quotes,
         loose_key_conflicts,
         listing_key_census,
         load_listings_table,
-        resume_listings_load,
         load_new_responses,
         unreadable_responses,
     ],

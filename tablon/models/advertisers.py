@@ -11,7 +11,7 @@ from tablon.models.training import classify, is_held_out
 from tablon.scratch import materialize, output_folder
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_table, read_tables
 
 OFFER_COUNTS = ("for_sale", "for_rent", "vehicles", "goods")
 
@@ -101,7 +101,7 @@ def professional_advertiser_model(spark: SparkSession, data_dir: str, output: st
 
 def advertiser_segments(spark: SparkSession, data_dir: str, output: str | None = None, segments: int = 6) -> DataFrame:
     """Segment advertisers by what and how much they offer, and store the ``segment_centres``."""
-    counts = offer_counts(*[read_table(spark, data_dir, name) for name in ("property_adverts", "used_adverts")])
+    counts = offer_counts(*read_tables(spark, data_dir, "property_adverts", "used_adverts"))
     segmented = with_segment(counts, segments)
     publish(segment_centres(segmented), output, "segment_centres")
     return segmented

@@ -19,6 +19,9 @@ _PHRASE_BUCKETS = 2**16
 # The topic model is a matrix of topics by words, so this bounds its size.
 _MOST_TOPIC_WORDS = 20_000
 _LEAST_REVIEWS_PER_WORD = 3
+# Topics are learned online, from batches that add up to the whole corpus, or to several times a small one.
+_TOPIC_STEPS = 20
+_LEAST_REVIEWS_PER_STEP = 2000
 _WORDS_PER_LABEL = 6
 _TOPIC_SCHEMA = "establishment_id bigint, topic int, top_terms string, reviews bigint, share double"
 
@@ -32,9 +35,8 @@ def sentiment_scores(reviews: DataFrame, folder: str) -> DataFrame:
     examples = (
         distinct_reviews(reviews.where(F.col("text") != ""), "text", is_favourable().alias("label"))
         .withColumn("words", terms("text", min_length=1))
-        .select(
-            "review_id", "label", is_held_out("review_id").alias("held_out"), F.array_union("words", pairs).alias("phrases")
-        )
+        .withColumns({"held_out": is_held_out("review_id"), "phrases": F.array_union("words", pairs)})
+        .drop("text", "words")
     )
     features = [
         HashingTF(inputCol="phrases", outputCol="phrase_vector", numFeatures=_PHRASE_BUCKETS, binary=True),
@@ -63,8 +65,8 @@ def topic_mixes(reviews: DataFrame, topics: int) -> DataFrame:
         if not vocabulary:
             return spark.createDataFrame([], _TOPIC_SCHEMA)
         counts = vectorizer.transform(words)
-        # Every pass sees every review, so a pass may move the topics a long way.
-        allocation = LDA(k=topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, seed=1)
+        batch_share = min(max(1 / _TOPIC_STEPS, _LEAST_REVIEWS_PER_STEP / words.count()), 1.0)
+        allocation = LDA(k=topics, maxIter=_TOPIC_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=1)
         model = allocation.setOptimizeDocConcentration(False).fit(counts)
         shares = materialize(
             model.transform(counts)

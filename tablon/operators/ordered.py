@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablon.operators.groups import attach
 from tablon.operators.running import Running, running_in_groups, running_in_slices
+from tablon.session import shuffle_partitions
 
 # A group is hot if it has more rows than this session setting says, and more than a task's share of all rows.
 HOT_ROWS_SETTING = "spark.tablon.hotGroupRows"
@@ -76,9 +77,8 @@ class OrderedGroups:
 
 def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     """The values of a non-null column that make a hot group. There are fewer of them than shuffle partitions."""
-    settings = rows.sparkSession.conf
-    hot_rows = int(settings.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    tasks = shuffle_partitions(rows.sparkSession)
     fraction = min(_SAMPLED_ROWS / hot_rows, 1.0)
     sampled = rows.select(value.alias("value")).sample(fraction, seed=0)
     sizes = dict(sampled.rollup("value").count().orderBy(F.desc("count")).take(tasks + 1))

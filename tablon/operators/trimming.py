@@ -37,12 +37,12 @@ def trimmed_summary(
     if not large.isEmpty():
         remaining = remaining.unionByName(_trim_in_passes(_entries(large, keys, running_in_slices), keys))
 
-    count = F.col("entry.stop") - F.col("entry.start")
-    return remaining.groupBy(*keys, "total", F.col("span.trimmings").alias("trimmings")).agg(
+    count = F.col("stop") - F.col("start")
+    return remaining.groupBy(*keys, "total", "trimmings").agg(
         F.sum(count).alias("kept"),
-        F.min("entry.value").alias("low"),
-        F.max("entry.value").alias("high"),
-        (F.sum(F.col("entry.value") * count).cast("double") / F.sum(count)).alias("mean"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        (F.sum(F.col("value") * count).cast("double") / F.sum(count)).alias("mean"),
     )
 
 
@@ -54,7 +54,7 @@ def _entries(counts: DataFrame, keys: Sequence[str], with_running: Callable[...,
 
 
 def _trim_in_rows(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The entries that remain, with their group's last ``span``."""
+    """The fields of the entries that remain, with their group's ``total`` and ``trimmings``."""
 
     def quantile(span: Column, share: float) -> Column:
         return F.filter("sorted", lambda entry: _reaches(entry, span, share))[0]["value"]
@@ -71,7 +71,7 @@ def _trim_in_rows(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.sort_array(F.collect_list("entry")).alias("sorted"))
         # Each trimming removes an entry and one always stays, so a step per entry is enough.
         .withColumn("span", F.aggregate("sorted", _whole_span(), trim))
-        .select(*keys, "total", F.explode(remaining).alias("entry"), "span")
+        .select(*keys, "total", "span.trimmings", F.inline(remaining))
     )
 
 
@@ -92,7 +92,8 @@ def _trim_in_passes(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         finished.append(spans.where(span["settled"]))
         unsettled = spans.where(~span["settled"])
-    return attach(entries, reduce(DataFrame.union, finished), keys).where(_within(entry, span))
+    remaining = attach(entries, reduce(DataFrame.union, finished), keys).where(_within(entry, span))
+    return remaining.select(*keys, "total", "span.trimmings", "entry.*")
 
 
 def _span(start: Column, stop: Column, trimmings: Column, settled: Column) -> Column:

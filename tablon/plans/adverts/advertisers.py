@@ -9,7 +9,7 @@ from tablon.operators.components import with_component
 from tablon.operators.groups import attach
 from tablon.scratch import materialize
 from tablon.sources.adverts import current_adverts
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_tables
 
 
 def account_profiles(property_sightings: DataFrame, used_sightings: DataFrame) -> DataFrame:
@@ -86,9 +86,9 @@ def identity_groups(property_sightings: DataFrame, used_sightings: DataFrame) ->
 
 def advertiser_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every advertiser across its property and second-hand adverts."""
-    return account_profiles(*[read_table(spark, data_dir, name) for name in ("property_adverts", "used_adverts")])
+    return account_profiles(*read_tables(spark, data_dir, "property_adverts", "used_adverts"))
 
 
 def advertiser_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that share phones, so that an advertiser with many accounts is seen as one."""
-    return identity_groups(*[read_table(spark, data_dir, name) for name in ("property_adverts", "used_adverts")])
+    return identity_groups(*read_tables(spark, data_dir, "property_adverts", "used_adverts"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts
 from tablon.sources.exports import current_listings
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_tables
 
 
 def all_items(
@@ -43,7 +43,7 @@ def _item(table: str, item_id: str, vertical: Column, observed_at: str, category
 
 def combine_verticals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store everything that was collected as one table, ``items``, split by vertical."""
-    tables = ("property_adverts", "used_adverts", "listing_exports", "reviews")
-    items = all_items(*[read_table(spark, data_dir, name) for name in tables])
+    tables = read_tables(spark, data_dir, "property_adverts", "used_adverts", "listing_exports", "reviews")
+    items = all_items(*tables)
     # A vertical is never null, but an empty one comes back from its folder name as null.
     return publish(items, output, "items", partition_by=["vertical"]).fillna({"vertical": ""})

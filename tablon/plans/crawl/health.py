@@ -12,7 +12,7 @@ from tablon.operators.ordered import OrderedGroups
 from tablon.operators.running import last_before
 from tablon.sinks.versioned import publish
 from tablon.sources.requests import distinct_requests
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_table, read_tables
 
 HEALTH_WINDOW = timedelta(minutes=15)
 EPOCH = timedelta(hours=8)
@@ -103,7 +103,7 @@ def epoch_summaries(request_log: DataFrame, runs: DataFrame, length: timedelta =
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each portal's requests down by status, and mark the errors that the fetcher handles."""
-    return outcomes_by_portal(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "crawl_runs"))
+    return outcomes_by_portal(*read_tables(spark, data_dir, "request_log", "crawl_runs"))
 
 
 def place_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +113,10 @@ def place_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_crawl_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rate each run's cumulative error rate every 15 minutes and store it as ``crawl_health``."""
-    windows = health_windows(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "crawl_runs"))
+    windows = health_windows(*read_tables(spark, data_dir, "request_log", "crawl_runs"))
     return publish(windows, output, "crawl_health")
 
 
 def run_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each run in periods of 8 hours, the time between its planned restarts."""
-    return epoch_summaries(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "crawl_runs"))
+    return epoch_summaries(*read_tables(spark, data_dir, "request_log", "crawl_runs"))

@@ -3,9 +3,8 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablon.functions.html import first_text
+from tablon.functions.html import first_text, tags_for
 from tablon.sources.tables import read_documents
 
 SELECTORS = {"title": "title", "heading": "article h1", "advert_text": "div.ad"}
@@ -13,7 +12,8 @@ SELECTORS = {"title": "title", "heading": "article h1", "advert_text": "div.ad"}
 
 def selected_texts(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
     """Per page, a column for each selector with the text of its first match."""
-    return pages.select("page_id", *[first_text(F.col("html"), css).alias(name) for name, css in selectors.items()])
+    scanned = pages.select("page_id", tags_for("html", selectors.values()).alias("tags"))
+    return scanned.select("page_id", *[first_text("tags", css).alias(name) for name, css in selectors.items()])
 
 
 def page_first_text(spark: SparkSession, data_dir: str) -> DataFrame:

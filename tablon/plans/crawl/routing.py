@@ -8,7 +8,7 @@ from tablon.functions.text import look_up
 from tablon.functions.utc import utc_text
 from tablon.scratch import output_folder
 from tablon.sinks.run_files import RunFiles, with_run_name
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_tables
 
 # The folder that reports name for each kind of request.
 FOLDERS = {"results": "results/", "notfound": "results/notfound/", "captcha": "results/captcha/"}
@@ -35,7 +35,7 @@ def route_run_outputs(spark: SparkSession, data_dir: str, output: str | None = N
     ``kind=captcha/name=items2024-05-01_09-30-00``. Runs that started in the same second share it, and
     their rows are told apart by ``run_id``.
     """
-    request_log, runs = read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "crawl_runs")
+    request_log, runs = read_tables(spark, data_dir, "request_log", "crawl_runs")
     return (
         file_requests(request_log, runs, f"{output_folder(spark, output)}/requests")
         .groupBy("run_id", "kind", F.concat(look_up(FOLDERS, "kind"), "name").alias("folder"))

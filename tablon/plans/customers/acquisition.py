@@ -8,7 +8,7 @@ from tablon.operators.bloom import build_filter, with_membership
 from tablon.operators.groups import top_per_group
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts, with_contact
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_table, read_tables
 
 
 def leads(property_sightings: DataFrame, used_sightings: DataFrame, customers: DataFrame, salt: str) -> DataFrame:
@@ -64,16 +64,16 @@ def _contacts_of(customers: DataFrame) -> DataFrame:
 
 def acquisition_leads(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
     """List the landlords and second-hand sellers who are nobody's customers yet."""
-    tables = ("property_adverts", "used_adverts", "crm_customers")
-    return leads(*[read_table(spark, data_dir, name) for name in tables], salt)
+    tables = read_tables(spark, data_dir, "property_adverts", "used_adverts", "crm_customers")
+    return leads(*tables, salt)
 
 
 def top_leads_by_city(
     spark: SparkSession, data_dir: str, sector: str = "insurer", top: int = 10, salt: str = DEMO_SALT
 ) -> DataFrame:
     """Rank each city's most valuable landlords among those whom one sector has not won yet."""
-    tables = ("property_adverts", "crm_customers")
-    return top_landlords(*[read_table(spark, data_dir, name) for name in tables], sector, top, salt)
+    tables = read_tables(spark, data_dir, "property_adverts", "crm_customers")
+    return top_landlords(*tables, sector, top, salt)
 
 
 def customer_prescreen(

@@ -11,7 +11,7 @@ from tablon.functions.contacts import DEMO_SALT, pseudonym
 from tablon.operators.groups import latest
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts, with_contact
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_table, read_tables
 
 TOLERANCE_PCT = 10
 
@@ -65,6 +65,6 @@ def declaration_gaps(
     salt: str = DEMO_SALT,
 ) -> DataFrame:
     """Compare advertised rents and sales with tax declarations, and store the differences as ``review_list``."""
-    advertised = advertised_income(*[read_table(spark, data_dir, name) for name in ("property_adverts", "used_adverts")])
+    advertised = advertised_income(*read_tables(spark, data_dir, "property_adverts", "used_adverts"))
     declared = declared_income(read_table(spark, data_dir, "tax_declarations"))
     return publish(income_gaps(advertised, declared, tolerance_pct, salt), output, "review_list")

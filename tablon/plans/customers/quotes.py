@@ -17,7 +17,7 @@ from tablon.operators.groups import attach, latest
 from tablon.plans.customers.retention import match_unknown
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts, with_contact
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_tables
 
 
 @dataclass(frozen=True)
@@ -88,5 +88,5 @@ def _priced(homes: DataFrame, tariff: Tariff) -> DataFrame:
 
 def photo_adjusted_quote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quote home insurance for newly discovered dwellings, lower where photographs vouch for them."""
-    quotes = insurance_quotes(*[read_table(spark, data_dir, name) for name in ("crm_customers", "property_adverts")])
+    quotes = insurance_quotes(*read_tables(spark, data_dir, "crm_customers", "property_adverts"))
     return publish(quotes, output, "insurance_quotes")

@@ -10,7 +10,7 @@ from tablon.functions.domains import HOME_TYPES
 from tablon.functions.text import folded, folded_name
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts, with_contact
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_tables
 
 # What a company of each sector offers for a second home.
 SECTOR_OFFERS = {
@@ -87,16 +87,16 @@ def second_home_routes(customers: DataFrame, sightings: DataFrame) -> DataFrame:
 
 def unknown_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the properties, vehicles and goods that customers advertise but that are not on record."""
-    tables = ("crm_customers", "property_adverts", "used_adverts")
-    return unrecorded_assets(*[read_table(spark, data_dir, name) for name in tables])
+    tables = read_tables(spark, data_dir, "crm_customers", "property_adverts", "used_adverts")
+    return unrecorded_assets(*tables)
 
 
 def retention_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find customers who let a home that is not on record, and store ``retention_offers`` split by sector."""
-    offers = offers_for_let_homes(*[read_table(spark, data_dir, name) for name in ("crm_customers", "property_adverts")])
+    offers = offers_for_let_homes(*read_tables(spark, data_dir, "crm_customers", "property_adverts"))
     return publish(offers, output, "retention_offers", partition_by=["sector"])
 
 
 def travel_offer_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size travel promotions by the routes from where customers live to where they have another home."""
-    return second_home_routes(*[read_table(spark, data_dir, name) for name in ("crm_customers", "property_adverts")])
+    return second_home_routes(*read_tables(spark, data_dir, "crm_customers", "property_adverts"))

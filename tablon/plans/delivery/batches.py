@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tablon.functions.json import parse_array
 from tablon.functions.numbers import floor_div, percentage
 from tablon.functions.status import is_ok
 from tablon.functions.text import single_line
 from tablon.operators.batching import BATCH_SIZE, in_batches, json_array
+from tablon.operators.documents import with_elements
 from tablon.operators.groups import attach
 from tablon.scratch import cached, materialize, output_folder
 from tablon.sinks.run_files import RunFiles, with_run_name
 from tablon.sinks.versioned import VersionedTable, publish
 from tablon.sources.adverts import current_adverts
 from tablon.sources.outbox import queued_texts, rows_without_text
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_table, read_tables
 
 BATCH = ("run_id", "batch_no")
 
@@ -55,9 +55,7 @@ def split_batch_lines(lines: DataFrame) -> DataFrame:
     A line that is no valid array keeps one row, at position 0, which is not ``readable``; only there
     does ``line`` stay.
     """
-    element = StructType().add("id", StringType())
-    # As a generator's input the line is parsed once, however many filters follow.
-    parsed = lines.select("*", F.explode(F.array(parse_array(F.col("line"), element))).alias("elements"))
+    parsed = with_elements(lines, F.col("line"), StructType().add("id", StringType()))
     readable = F.col("elements").isNotNull()
     adverts = F.zip_with(
         F.from_json("line", "array<string>"),
@@ -154,7 +152,7 @@ def deliver_advert_batches(
     Rows without a text go to the table ``adverts_without_text``.
     """
     folder = output_folder(spark, output)
-    outbox, receipts = read_table(spark, data_dir, "advert_outbox"), read_table(spark, data_dir, "delivery_receipts")
+    outbox, receipts = read_tables(spark, data_dir, "advert_outbox", "delivery_receipts")
     publish(rows_without_text(outbox), folder, "adverts_without_text")
     batches = materialize(run_batches(outbox, receipts, batch_size))
     ErrorFiles(spark, folder).keep_failed(batches, read_table(spark, data_dir, "crawl_runs"))
@@ -169,7 +167,7 @@ def replay_failed_batches(
     A line that is no valid JSON goes whole to the table ``unreadable_batches``.
     """
     folder = output_folder(spark, output)
-    outbox, receipts = read_table(spark, data_dir, "advert_outbox"), read_table(spark, data_dir, "delivery_receipts")
+    outbox, receipts = read_tables(spark, data_dir, "advert_outbox", "delivery_receipts")
     files = ErrorFiles(spark, folder)
     with cached(run_batches(outbox, receipts, batch_size).where("failed")) as failed:
         files.keep_failed(failed, read_table(spark, data_dir, "crawl_runs"))
@@ -185,7 +183,7 @@ def replay_failed_batches(
 
 def delivery_efficiency(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Report the percentage of each run's queued adverts that the receiver took in."""
-    outbox, receipts = read_table(spark, data_dir, "advert_outbox"), read_table(spark, data_dir, "delivery_receipts")
+    outbox, receipts = read_tables(spark, data_dir, "advert_outbox", "delivery_receipts")
     return efficiency_by_run(outbox, receipts, batch_size)
 
 

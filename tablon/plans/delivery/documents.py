@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from tablon.functions.domains import ADVERT_KEYS, OPERATIONS, UNIT_TYPES
-from tablon.functions.json import parse_document
+from tablon.operators.documents import with_document
 from tablon.scratch import cached, output_folder
 from tablon.sinks.versioned import publish
 from tablon.sources.outbox import advert_text
@@ -43,7 +43,7 @@ def judge_documents(outbox: DataFrame) -> DataFrame:
     loaded = [document["id"], document["typeId"], document["address"]["city"], lowest_price("BUY"), lowest_price("RENT")]
     is_good = F.col("verdict") == "ok"
     return (
-        _with_document(outbox, _LOADED_PARTS)
+        _with_document_and_keys(outbox, _LOADED_PARTS)
         .withColumn("verdict", verdict)
         .select(
             "seq",
@@ -68,14 +68,14 @@ def key_gaps(outbox: DataFrame) -> DataFrame:
             F.count_if(present & F.col("document")[key].isNull()).alias("null_valued"),
         )
 
-    documents = _with_document(outbox, all_keys).where(F.col("document").isNotNull())
+    documents = _with_document_and_keys(outbox, all_keys).where(F.col("document").isNotNull())
     per_run = documents.groupBy("run_id").agg(F.array(*[counts(key) for key in ADVERT_KEYS]).alias("gaps"))
     return per_run.select("run_id", F.inline("gaps"))
 
 
-def _with_document(outbox: DataFrame, schema: StructType) -> DataFrame:
+def _with_document_and_keys(outbox: DataFrame, schema: StructType) -> DataFrame:
     """Add ``document``, null unless the text is a valid JSON object, and its top-level ``keys``."""
-    parsed = outbox.select("*", parse_document(advert_text(), schema))
+    parsed = with_document(outbox, advert_text(), schema)
     return parsed.withColumn("keys", F.when(F.col("document").isNotNull(), F.json_object_keys(advert_text())))
 
 

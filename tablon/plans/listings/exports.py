@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablon.functions.cells import cell_text
+from tablon.functions.cells import is_missing
 from tablon.functions.contacts import DEMO_SALT, pseudonym
 from tablon.functions.numbers import percentage
 from tablon.scratch import materialize
@@ -17,8 +17,11 @@ _ANALYST_FIELDS = ("city", "neighborhood", "room_type_category", "rate_type", "b
 
 def typed_lines(exports: DataFrame) -> DataFrame:
     """Each line with its cells in their types, and ``bad_cells``: the numeric ones that held something else."""
-    numeric = sorted(field for field in FIELDS if field.data_type != "string")
-    bad = [F.when(cell_text(F.col(field.name)).isNotNull() & typed_cell(field).isNull(), field.name) for field in numeric]
+    bad = [
+        F.when(~is_missing(F.col(field.name)) & typed_cell(field).isNull(), field.name)
+        for field in sorted(FIELDS)
+        if field.data_type != "string"
+    ]
     return exports.distinct().select(
         "line_id",
         "run_id",
@@ -30,13 +33,16 @@ def typed_lines(exports: DataFrame) -> DataFrame:
 
 def field_completeness(exports: DataFrame) -> DataFrame:
     """Per run and column, the percentage of filled cells beside that over all runs."""
-    # A bit per cell is all that has to be shuffled to drop repeated lines.
-    gaps = sum(F.when(cell_text(F.col(name)).isNull(), 1 << bit).otherwise(0) for bit, name in enumerate(FIELD_NAMES))
-    missing = [F.sum(F.getbit("gaps", F.lit(bit))).alias(name) for bit, name in enumerate(FIELD_NAMES)]
-    lines = exports.select("line_id", "run_id", gaps.alias("gaps")).distinct()
-    per_run = materialize(lines.groupBy("run_id").agg(F.count("*").alias("lines"), *missing))
-    counts = per_run.unpivot(["run_id", "lines"], list(FIELD_NAMES), "column_name", "missing")
-
+    # Only a flag per cell is shuffled, and lines with the same gaps are counted before their flags become rows.
+    counts = materialize(
+        exports.select("line_id", "run_id", F.transform(F.array(*FIELD_NAMES), is_missing).alias("gaps"))
+        .distinct()
+        .groupBy("run_id", "gaps")
+        .count()
+        .select("run_id", "count", F.posexplode("gaps").alias("index", "is_missing"))
+        .groupBy("run_id", F.get(F.lit(list(FIELD_NAMES)), "index").alias("column_name"))
+        .agg(F.sum("count").alias("lines"), F.sum(F.col("count") * F.col("is_missing").cast("int")).alias("missing"))
+    )
     filled = F.col("lines") - F.col("missing")
     overall = counts.groupBy("column_name").agg(percentage(F.sum(filled), F.sum("lines")).alias("overall_pct"))
     # ``overall`` has 27 rows.

@@ -2,122 +2,121 @@
 
 Matching keys by substring finds a field under a new name, but also lets ``cancellation_policy`` pass
 for ``lat``. These jobs apply that loose rule, audit it, and take stock of the keys that really occur.
+Nearly all objects have one of a few layouts of keys, so the audits count layouts and examine only those.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from tablon.functions.json import empty_strings, json_type, plain_number_text
+from tablon.functions.loose_keys import LISTING_KEYS, OWNER_KEYS, QUOTE_KEYS
 from tablon.functions.status import is_ok
-from tablon.sources.responses import distinct_responses, explode_elements
+from tablon.sources.responses import explode_elements, parse_responses
 from tablon.sources.tables import read_documents
 
-# The listing keys in order of precedence: a key belongs to the first of them that it contains.
-PATTERNS = (
-    "bathrooms",
-    "bathroom_label",
-    "bedrooms",
-    "beds",
-    "id",
-    "lat",
-    "lng",
-    "localized_city",
-    "localized_neighborhood",
-    "public_address",
-    "guest_label",
-    "person_capacity",
-    "preview_amenities",
-    "room_and_property_type",
-    "room_type_category",
-    "room_type",
-    "space_type",
-    "host_thumbnail_url",
-)
-# Patterns that occur inside too many other keys to be matched loosely.
-WHOLE_KEY_PATTERNS = ("id",)
-
-CENSUS_PARENTS = ("listing", "pricing_quote")
-
-
-def pattern_of(key: Column) -> Column:
-    """The pattern that a key belongs to, or null."""
-    return F.coalesce(
-        *[F.when(key == name if name in WHOLE_KEY_PATTERNS else key.contains(name), name) for name in PATTERNS]
-    )
+# Parsed as a map, an object keeps all its keys in document order, repeated ones too.
+_ANY_OBJECT = MapType(StringType(), StringType())
+_LISTING = StructType().add("listing", _ANY_OBJECT)
 
 
-def loosely_matched(responses: DataFrame) -> DataFrame:
+def loose_listing_fields(responses: DataFrame) -> DataFrame:
     """Per listings element, a column for each pattern with the value of the last key that belongs to it."""
-    elements = _elements_last_key_first(responses)
-    values = F.reverse(F.map_values("element.listing"))
-    picked = elements.withColumn("values", values).select(
-        "request_id",
-        "item_no",
-        *[F.get("values", F.array_position("patterns", name).cast("int") - 1).alias(name) for name in PATTERNS],
+    picked = _from_each_element(responses, _LISTING, lambda element: LISTING_KEYS.pick(element["listing"]))
+    values = [F.col("element")[index].alias(name) for index, name in enumerate(LISTING_KEYS.names)]
+    return picked.select("request_id", "item_no", *values)
+
+
+def loose_quote_fields(responses: DataFrame) -> DataFrame:
+    """As :func:`loose_listing_fields`, for the element's price quote and owner. A rate is given by its amount."""
+
+    def pick(element: Column) -> Column:
+        return F.concat(QUOTE_KEYS.pick(element["pricing_quote"]), OWNER_KEYS.pick(element["listing"]["user"]))
+
+    def amount(rate: str) -> Column:
+        return plain_number_text(F.from_json(rate, "amount string")["amount"])
+
+    schema = StructType().add("pricing_quote", _ANY_OBJECT).add("listing", StructType().add("user", _ANY_OBJECT))
+    names = [*QUOTE_KEYS.names, *(f"user_{name}" for name in OWNER_KEYS.names)]
+    return (
+        _from_each_element(responses, schema, pick)
+        .select("request_id", "item_no", *[F.col("element")[index].alias(name) for index, name in enumerate(names)])
+        .withColumns({rate: amount(rate) for rate in ("rate", "rate_with_service_fee")})
     )
-    return picked.withColumns({name: plain_number_text(F.col(name)) for name in PATTERNS})
 
 
 def key_conflicts(responses: DataFrame) -> DataFrame:
     """How often a key other than the exact one wins a pattern, and how often it hides the exact one."""
-    pattern = F.get("patterns", F.col("index"))
-    wins = F.array_position("patterns", pattern) == F.col("index") + 1
+    layouts = _layouts(responses, _LISTING, lambda element: F.reverse(F.map_keys(element["listing"])))
+    pattern, elements = F.col("pattern"), F.col("elements")
+    wins = F.array_position(F.transform("layout", LISTING_KEYS.pattern_of), pattern) == F.col("index") + 1
     return (
-        _elements_last_key_first(responses)
-        .select("fetched_at", "keys", "patterns", F.posexplode("keys").alias("index", "winning_key"))
+        layouts.select("*", F.posexplode("layout").alias("index", "winning_key"))
+        .withColumn("pattern", LISTING_KEYS.pattern_of(F.col("winning_key")))
         .where((pattern != F.col("winning_key")) & wins)
-        .withColumn("pattern", pattern)
         .groupBy("pattern", "winning_key")
         .agg(
-            F.count("*").alias("elements"),
-            F.count_if(F.array_contains("keys", F.col("pattern"))).alias("shadowed"),
-            F.min("fetched_at").alias("first_seen"),
+            F.sum(elements).alias("elements"),
+            F.sum(F.when(F.array_contains("layout", pattern), elements).otherwise(0)).alias("shadowed"),
+            F.min("first_seen").alias("first_seen"),
         )
     )
 
 
 def key_census(responses: DataFrame) -> DataFrame:
     """Per object, key and JSON type: in how many elements it occurs, and from when until when."""
-    shapes = responses.where(is_ok()).withColumn("body", empty_strings(F.col("body")))
-    objects = [
-        F.struct(
-            F.lit(parent).alias("parent"),
-            F.reverse(F.map_keys(f"element.{parent}")).alias("keys"),
-            F.reverse(F.map_values(f"element.{parent}")).alias("values"),
-        )
-        for parent in CENSUS_PARENTS
-    ]
+
+    def layout(parent: str, members: Column) -> Column:
+        keys, types = F.map_keys(members), F.transform(F.map_values(members), json_type)
+        return F.struct(F.lit(parent).alias("parent"), F.reverse(keys).alias("keys"), F.reverse(types).alias("types"))
+
+    shapes = responses.withColumn("body", empty_strings(F.col("body")))
+    schema = StructType().add("listing", _ANY_OBJECT).add("pricing_quote", _ANY_OBJECT)
     is_last_of_its_name = F.array_position("keys", F.col("key_name")) == F.col("index") + 1
     return (
-        explode_elements(distinct_responses(shapes, _objects_as_maps(*CENSUS_PARENTS)))
-        .select("fetched_at", F.inline(F.array(*objects)))
+        _layouts(shapes, schema, lambda element: F.array(*[layout(name, element[name]) for name in schema.names]))
+        .select("*", F.inline("layout"))
         .select("*", F.posexplode("keys").alias("index", "key_name"))
         .where(is_last_of_its_name)
-        .groupBy("parent", "key_name", json_type(F.get("values", F.col("index"))).alias("json_type"))
+        .groupBy("parent", "key_name", F.get("types", F.col("index")).alias("json_type"))
         .agg(
-            F.count("*").alias("elements"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
+            F.sum("elements").alias("elements"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 
 
-def _objects_as_maps(*names: str) -> StructType:
-    """Parsed as a map, an object keeps all its keys in document order, repeated ones too."""
-    return StructType([StructField(name, MapType(StringType(), StringType())) for name in names])
+def _from_each_element(responses: DataFrame, schema: StructType, extract: Callable[[Column], Column]) -> DataFrame:
+    """A row per element of the distinct responses, with what ``extract`` makes of it as ``element``."""
+    parsed = parse_responses(responses.where(is_ok()), schema)
+    extracts = parsed.select("request_id", "fetched_at", F.transform("elements", extract).alias("elements"))
+    return explode_elements(extracts.dropDuplicates(["request_id"]))
 
 
-def _elements_last_key_first(responses: DataFrame) -> DataFrame:
-    """Elements with their listing's ``keys`` and the ``patterns`` of these, backwards so that a search finds the last."""
-    elements = explode_elements(distinct_responses(responses.where(is_ok()), _objects_as_maps("listing")))
-    keys = F.reverse(F.map_keys("element.listing"))
-    return elements.withColumn("keys", keys).withColumn("patterns", F.transform("keys", pattern_of))
+def _layouts(responses: DataFrame, schema: StructType, layout: Callable[[Column], Column]) -> DataFrame:
+    """Each ``layout`` that occurs, with its number of ``elements`` and when it was first and last seen."""
+    return (
+        _from_each_element(responses, schema, layout)
+        .groupBy(F.col("element").alias("layout"))
+        .agg(
+            F.count("*").alias("elements"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
 
 
 def loose_key_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the listing fields by substring of their keys, so that renamed keys are still found."""
-    return loosely_matched(read_documents(spark, data_dir, "search_responses"))
+    return loose_listing_fields(read_documents(spark, data_dir, "search_responses"))
+
+
+def loose_key_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each listing's prices and owner by substring of their keys, so that renamed keys are still found."""
+    return loose_quote_fields(read_documents(spark, data_dir, "search_responses"))
 
 
 def loose_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

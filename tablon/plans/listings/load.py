@@ -9,9 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablon.operators.groups import latest
 from tablon.scratch import cached, output_folder
-from tablon.sinks.versioned import VERSION, VersionedTable
+from tablon.sinks.versioned import VersionedTable, keyed_table
 from tablon.sources.listing_fields import FIELD_NAMES
 from tablon.sources.responses import (
     QUARANTINE_SCHEMA,
@@ -28,9 +27,7 @@ class RunLoader:
     """A listings table in which loading a run again replaces that run's rows, and no others."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._loads = VersionedTable(
-            spark, f"{folder}/loads", "run_id bigint, load_id string", merge=lambda rows: latest(rows, ["run_id"], [VERSION])
-        )
+        self._loads = keyed_table(spark, f"{folder}/loads", "run_id bigint, load_id string", ["run_id"])
         self._listings = VersionedTable(spark, f"{folder}/listings", f"{listings_schema(FIELD_NAMES)}, load_id string")
         self._quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{QUARANTINE_SCHEMA}, load_id string")
 
@@ -114,18 +111,3 @@ def load_new_responses(spark: SparkSession, data_dir: str, output: str | None =
     loader = IncrementalLoader(spark, output_folder(spark, output))
     loader.load(read_documents(spark, data_dir, "search_responses"))
     return loader.progress()
-
-
-def resume_listings_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, first_delivery_before: str = "2024-07-01"
-) -> DataFrame:
-    """Rehearse recovery: load in two deliveries, break the second off half way, restart it and report progress.
-
-    The report must equal that of :func:`load_new_responses`, which is the job for every day.
-    """
-    folder = output_folder(spark, output)
-    responses = read_documents(spark, data_dir, "search_responses")
-    stopped = IncrementalLoader(spark, folder)
-    stopped.load(responses.where(F.col("landed_at") < F.to_timestamp(F.lit(f"{first_delivery_before}T00:00:00Z"))))
-    stopped.write_rows(stopped.unprocessed(responses))
-    return load_new_responses(spark, data_dir, folder)

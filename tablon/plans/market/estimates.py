@@ -10,7 +10,7 @@ from tablon.operators.running import rows_before, running_in_slices
 from tablon.plans.valuation.properties import MARKET, QUARTILES
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import with_contact, with_price_m2
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_table, read_tables
 
 # 2^14 registers or hashes give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -21,6 +21,8 @@ FREQUENCY_COUNTERS = 10_000
 # Half way between the 0.5% of all rows that must be reported and the 0.4% that need not be.
 HEAVY_SHARE = 0.0045
 
+# Sketches of very few groups are merged in this many parts first, so that no task has to take them all.
+_MERGE_PARTS = 1024
 _DISTINCT_CELLS = {"listings": "id", "owners": "owner_id"}
 
 
@@ -53,10 +55,14 @@ def heavy_advertisers(sightings: DataFrame, share: float = HEAVY_SHARE) -> DataF
     """The advertisers with an estimated ``share`` or more of all rows that name one."""
     # Twice as many as can have that share, to leave room for overestimates.
     places = min(int(2 / share), FREQUENCY_COUNTERS)
-    frequent = F.call_function("approx_top_k", F.col("advertiser_id"), F.lit(places), F.lit(FREQUENCY_COUNTERS))
+    sketch = F.expr(f"approx_top_k_accumulate(advertiser_id, {FREQUENCY_COUNTERS})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {FREQUENCY_COUNTERS}), {places})")
     return (
-        sightings.where(F.col("advertiser_id").isNotNull())
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
+        _with_merge_part(sightings.dropna(subset="advertiser_id"))
+        .groupBy("part")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all parts"))
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
         .select(F.inline("frequent").alias("advertiser_id", "row_estimate"), "total_rows")
         .where(F.col("row_estimate") >= F.col("total_rows") * share)
     )
@@ -64,8 +70,13 @@ def heavy_advertisers(sightings: DataFrame, share: float = HEAVY_SHARE) -> DataF
 
 def contact_sketches(sightings: DataFrame, salt: str) -> DataFrame:
     """Per portal, a theta sketch of its contact keys."""
-    keys = with_contact(sightings).select("portal", pseudonym("contact", salt).alias("contact_key"))
-    return keys.groupBy("portal").agg(F.theta_sketch_agg("contact_key", SKETCH_BITS).alias("sketch"))
+    return (
+        _with_merge_part(with_contact(sightings))
+        .groupBy("portal", "part")
+        .agg(F.theta_sketch_agg(pseudonym("contact", salt), SKETCH_BITS).alias("sketch"))
+        .groupBy("portal")
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+    )
 
 
 def shared_contacts(sketches: DataFrame) -> DataFrame:
@@ -86,8 +97,12 @@ def shared_contacts(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _with_merge_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.spark_partition_id() % _MERGE_PARTS)
+
+
 def _all_sightings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    properties, used = (read_table(spark, data_dir, name) for name in ("property_adverts", "used_adverts"))
+    properties, used = read_tables(spark, data_dir, "property_adverts", "used_adverts")
     return properties.select(*columns).union(used.select(*columns))
 
 

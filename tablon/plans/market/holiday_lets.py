@@ -10,7 +10,7 @@ from tablon.operators.groups import attach
 from tablon.operators.quantiles import exact_quantiles
 from tablon.sources.adverts import current_adverts
 from tablon.sources.exports import current_listings
-from tablon.sources.tables import read_table
+from tablon.sources.tables import read_table, read_tables
 
 
 def nightly_listings(exports: DataFrame, *names: str) -> DataFrame:
@@ -132,4 +132,4 @@ def stay_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_vs_long_let(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many nights of holiday letting earn a month's ordinary rent."""
-    return break_even_nights(*[read_table(spark, data_dir, name) for name in ("listing_exports", "property_adverts")])
+    return break_even_nights(*read_tables(spark, data_dir, "listing_exports", "property_adverts"))

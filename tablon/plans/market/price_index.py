@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablon.functions.cells import cell_number, cell_text
+from tablon.functions.cells import cell_number, is_missing
 from tablon.functions.utc import utc_month
 from tablon.sources.tables import read_table
 
@@ -24,7 +24,7 @@ _SCHEMA = pa.schema(
 def monthly_observations(exports: DataFrame) -> DataFrame:
     """The mean ``log_price`` per listing and month, over its distinct lines with a nightly price."""
     return (
-        exports.where((F.col("rate_type") == "nightly") & cell_text(F.col("id")).isNotNull())
+        exports.where((F.col("rate_type") == "nightly") & ~is_missing(F.col("id")))
         .select("line_id", "id", utc_month("written_at").alias("month"), cell_number(F.col("price")).alias("price"))
         .where(F.col("price") > 0)
         .distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablon.functions.cells import cell_number, cell_text, decimal_point
+from tablon.functions.cells import cell_number, cell_text, decimal_point, is_missing
 from tablon.operators.groups import latest
 from tablon.operators.running import rows_before, running_in_slices
 from tablon.sinks.run_files import EXCEL_CSV
@@ -24,7 +24,7 @@ def typed_cell(field: Field) -> Column:
 
 def latest_lines(exports: DataFrame, *names: str) -> DataFrame:
     """``id``, ``written_at``, ``line_id`` and the named cells, as written, of each listing's latest line."""
-    identified = exports.where(cell_text(F.col("id")).isNotNull())
+    identified = exports.where(~is_missing(F.col("id")))
     return latest(identified.select("id", "written_at", "line_id", *names), ["id"], ["written_at", "line_id"])
 
 
@@ -33,16 +33,16 @@ def current_listings(exports: DataFrame, *names: str) -> DataFrame:
     return latest_lines(exports, *names).withColumns({field.name: typed_cell(field) for field in fields_named(names)})
 
 
-def read_result_files(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
+def read_result_files(spark: SparkSession, path: str) -> DataFrame:
     """All CSV files under ``path``, which must have the 27 headings, in the shape of ``listing_exports``.
 
     Lines are numbered from 1 in the order of the file names. ``run_id`` comes from a ``run_id=`` folder,
-    if any; ``written_at`` is the start time in the path or else the file's modification time. Line
-    endings are detected unless given; giving ``"\\r\\n"`` also keeps a CRLF inside a quoted cell whole.
+    if any; ``written_at`` is the start time in the path or else the file's modification time. The
+    lines of all files must end alike, in LF or in CRLF.
     """
     schema = StructType([StructField(heading, StringType()) for heading in HEADINGS])
     reader = spark.read.schema(schema).options(**EXCEL_CSV)
-    files = reader.csv(path, enforceSchema=False, recursiveFileLookup=True, lineSep=line_ending)
+    files = reader.csv(path, enforceSchema=False, recursiveFileLookup=True, lineSep=_line_ending(spark, path))
     lines = files.select(
         *[F.col(heading).alias(name) for heading, name in zip(HEADINGS, FIELD_NAMES)],
         "_metadata.file_path",
@@ -57,3 +57,9 @@ def read_result_files(spark: SparkSession, path: str, line_ending: str | None =
         F.coalesce(started_at, "file_modification_time").alias("written_at"),
         *FIELD_NAMES,
     )
+
+
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """How a heading ends. If the CSV reader finds out by itself, it drops the CR of a CRLF inside a cell."""
+    heading = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0").first()
+    return "\r\n" if heading and heading.value.endswith("\r") else "\n"

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from tablon.functions.cells import decimal_comma
-from tablon.functions.json import is_blank, json_number, parse_document, plain_number_text
+from tablon.functions.json import is_blank, json_number, plain_number_text
 from tablon.functions.status import is_ok
+from tablon.operators.documents import with_document
 from tablon.sources.listing_fields import COORDINATES, IDENTIFIERS, LISTING_URL_PREFIX, SOURCE_NAME, Field, fields_named
 
 LINEAGE = ("request_id", "item_no", "run_id", "region", "fetched_at")
@@ -53,8 +54,7 @@ def parse_responses(responses: DataFrame, element: StructType | None = None) ->
     if element is not None:
         tab.add("sections", ArrayType(StructType().add("listings", ArrayType(element))))
     body, tabs = F.col("body"), F.col("document.explore_tabs")
-    document = StructType().add("explore_tabs", ArrayType(tab))
-    parsed = responses.select("*", parse_document(F.when(is_ok(), body), document))
+    parsed = with_document(responses, F.when(is_ok(), body), StructType().add("explore_tabs", ArrayType(tab)))
 
     unreadable = is_ok() & tabs.isNull()
     reason = F.when(F.col("valid_json"), "no_tabs").when(is_blank(body), "empty").otherwise("malformed")

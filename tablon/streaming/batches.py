@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tablon.operators.batching import BATCH_SIZE, in_batches, json_array
 from tablon.operators.groups import attach
 from tablon.scratch import materialize, output_folder
-from tablon.sinks.versioned import VersionedTable
+from tablon.sinks.versioned import VersionedTable, keyed_table
 from tablon.sources.outbox import queued_texts, rows_without_text
 from tablon.sources.tables import SCHEMAS
-from tablon.streaming.runner import follow, keyed_table, read_stream
+from tablon.streaming.runner import follow, read_stream
 
 _BATCH_SCHEMA = "run_id bigint, batch_no int, adverts int, seqs array<bigint>, payload string"
 _WAITING_SCHEMA = "run_id bigint, batch_no int, members array<struct<seq: bigint, text: string>>"

@@ -12,10 +12,10 @@ from tablon.functions.status import is_ok
 from tablon.operators.groups import attach, latest
 from tablon.plans.crawl.paging import FAILURE_LIMIT, crawls_with_failure_run
 from tablon.scratch import cached, materialize, output_folder
-from tablon.sinks.versioned import VERSION, VersionedTable
+from tablon.sinks.versioned import VERSION, VersionedTable, keyed_table
 from tablon.sources.requests import CRAWL, PAGE_ORDER
 from tablon.sources.responses import parse_responses
-from tablon.streaming.runner import follow, keyed_table, read_stream
+from tablon.streaming.runner import follow, read_stream
 
 _CRAWL = "run_id bigint, region string"
 _REQUEST_SCHEMA = f"request_id bigint, {_CRAWL}, page_no int, status int"

@@ -9,12 +9,11 @@ from tablon.functions.status import is_ok
 from tablon.functions.utc import period_start
 from tablon.plans.crawl.health import HEALTH_WINDOW, error_rating, request_counts
 from tablon.scratch import cached, output_folder
-from tablon.sinks.versioned import VersionedTable
+from tablon.sinks.versioned import VersionedTable, keyed_table
 from tablon.sources.tables import SCHEMAS
-from tablon.streaming.runner import follow, keyed_table, read_stream
+from tablon.streaming.runner import follow, read_stream
 
 LATENESS_LIMIT = timedelta(hours=24)
-# How far out of their landing order the log's files may be read.
 LANDING_DISORDER = "7 days"
 
 _HEALTH_SCHEMA = "run_id bigint, window_start timestamp, requests bigint, errors bigint, error_pct double, tier int"
@@ -27,11 +26,13 @@ def stream_health_windows(
     output: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    disorder: str = LANDING_DISORDER,
 ) -> DataFrame:
     """Keep each run's error rate per UTC quarter hour in ``health``; requests that land a day late go to ``too_late``.
 
     Lateness is a row's own landing time against its fetch time, so it does not depend on where batches are
     cut. Copies share their landing time, so a watermark on that lets the stream forget old request ids.
+    Files that are read further than ``disorder`` out of their landing order stop the job with an error.
     """
     folder = output_folder(spark, output)
     health = VersionedTable(spark, f"{folder}/health", _HEALTH_SCHEMA, merge=_add_up_windows)
@@ -46,7 +47,7 @@ def stream_health_windows(
             counts = requests.where(in_time).groupBy("run_id", window_start).agg(*request_counts())
             health.add(counts.withColumns(error_rating()), label)
 
-    log = read_stream(spark, data_dir, "request_log", files_per_batch).withWatermark("landed_at", LANDING_DISORDER)
+    log = read_stream(spark, data_dir, "request_log", files_per_batch).withWatermark("landed_at", disorder)
     follow(log.dropDuplicates(["request_id", "landed_at"]), store, folder, interval)
     return health.read()
 
@@ -66,7 +67,8 @@ def stream_response_reconciliation(
     folder = output_folder(spark, output)
     key = ["run_id", "request_id"]
     requests = keyed_table(spark, f"{folder}/requests", _MATCH_SCHEMA, key)
-    log, responses = (read_stream(spark, data_dir, name, files_per_batch) for name in ("request_log", "search_responses"))
+    log = read_stream(spark, data_dir, "request_log", files_per_batch)
+    responses = read_stream(spark, data_dir, "search_responses", files_per_batch)
     events = log.select(*key, F.lit(True).alias("logged"), is_ok().alias("answered")).union(
         responses.select(*key, F.lit(False), F.lit(False))
     )

@@ -1,17 +1,18 @@
 """Reading a table as a stream, and handing each micro-batch to the code that stores it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tablon.operators.groups import latest
 from tablon.scratch import hadoop_path, scratch_scope
-from tablon.sinks.versioned import VERSION, VersionedTable
 from tablon.sources.tables import SCHEMAS, table_path
 
 # Without a limit, the first micro-batch would be the whole backlog.
 BYTES_PER_BATCH = 256 * 2**30
 
+_SECONDS_BETWEEN_CHECKS = 10
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files."""
@@ -46,11 +47,16 @@ def follow(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     query = writer.foreachBatch(each_batch).trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        finished = False
+        while not finished:
+            finished = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
+            _refuse_dropped_rows(query)
     finally:
         query.stop()
 
 
-def keyed_table(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> VersionedTable:
-    """A table in which an added row replaces the older row with its key."""
-    return VersionedTable(spark, path, schema, merge=lambda rows: latest(rows, key, [VERSION]))
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
+    """Spark silently drops rows that are behind a watermark, which would leave the stored tables short."""
+    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if dropped:
+        raise RuntimeError(f"{dropped} rows came too far out of order; allow more disorder and use a new output folder")

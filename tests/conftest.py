@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tablon.operators.ordered import HOT_ROWS_SETTING
 from tablon.session import build_session
 from tablon.sources.tables import SCHEMAS
 from tests.support.awkward_tables import AwkwardTables
@@ -16,7 +17,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        # Tests are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result which depends on the session's time zone is wrong.
@@ -28,6 +31,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_huge(spark):
+    """Makes small tables take the ways of huge ones: hot groups are split, nothing is merged or broadcast."""
+    settings = {
+        HOT_ROWS_SETTING: "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables like those of everyday work."""

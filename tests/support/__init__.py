@@ -1 +1,5 @@
 """What the tests share: input tables, brute-force versions of the jobs and row comparison."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.rows")

@@ -1,7 +1,7 @@
 """Small random input tables full of nulls, ties, repeats and extreme values.
 
-Values come from few choices, so that they meet in joins and groups. Names, phones and everything else
-here are made up for the tests.
+Values come from few choices, so that they meet in joins and groups, and one crawl and one advert hold a
+third of their tables. Names, phones and everything else here are made up for the tests.
 """
 
 from datetime import date, datetime, timezone
@@ -13,7 +13,9 @@ from tests.support.awkward_json import TEXTS, AwkwardJson
 from tests.support.rows import Rows, after
 
 LARGEST_INT = 2**31 - 1
-REGIONS = ("Centro Ñu", "Centro Ñu", "Peña  Alta", "", " ", "Río\u00a0Güell\x1c", "ｚona", "😀", "a/b=c%")
+HOT_ADVERT = 7
+REGIONS = ("Centro Ñu", "Peña  Alta", "", " ", "Río\u00a0Güell\x1c", "ｚona", "😀", "a/b=c%")
+HOT_CRAWL = (1, "Centro Ñu")
 STATUSES = (200, 200, 200, 200, 200, 200, 204, 302, 399, 400, 404, 429, 503, None)
 CITIES = ("Lora", "Lora", "Lora", " lora", "LORA ", "Ñora", "Alba", "", " ", "None", None)
 PRICES = (None, "0", "-5", "0.01", "1", "100", "100", "110", "90", "120.50", "131", "500", "9999999999.99")
@@ -194,7 +196,7 @@ class AwkwardTables:
         )
 
     def _request(self, request_id: int) -> dict:
-        run_id, region = self.pick([-1, 0, 1, 2]), self.pick(REGIONS)
+        run_id, region = HOT_CRAWL if request_id % 3 == 0 else (self.pick([-1, 0, 1, 2]), self.pick(REGIONS))
         minutes = self.pick([-1, 0, 0, 14.999, 15, 16.5, 16.501, 480, 700, 100_000])
         late_minutes = self.pick([0, 1, 1440, 1440.001, 5000])
         return {
@@ -203,13 +205,14 @@ class AwkwardTables:
             "region": region,
             "page_no": self.pick([0, 1, 1, 1, 2, 2, 3, 4, 9, LARGEST_INT]),
             "item_offset": self.pick([-50, 0, 0, 25, 50, 100, 150]),
-            "status": self.pick(STATUSES + (403,) * 25 if run_id == 1 else STATUSES),
+            "status": self.pick(STATUSES + (403,) * 12 if run_id == 1 else STATUSES),
             "fetched_at": after(minutes=minutes),
             "landed_at": after(minutes=minutes + late_minutes),
         }
 
     def _sightings(self) -> Rows:
-        keys = {(self.pick([7] * 20 + list(range(-10, 450))), self._day()) for _ in range(1000)}
+        keys = {(self.random.randrange(-10, 450), self._day()) for _ in range(1000)}
+        keys |= {(HOT_ADVERT, after(hours=-7 * step)) for step in range(500)}
         published = (None, date(2023, 11, 30), date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 29), date(2024, 6, 1))
         return [
             {

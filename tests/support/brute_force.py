@@ -13,7 +13,7 @@ from operator import itemgetter
 import numpy as np
 
 from tablon.functions.domains import ADVERT_KEYS, OPERATIONS, UNIT_TYPES
-from tablon.plans.listings.keys import PATTERNS
+from tablon.functions.loose_keys import LISTING_KEYS, OWNER_KEYS, QUOTE_KEYS, KeyPatterns
 from tablon.sources.listing_fields import FIELDS
 from tablon.streaming.listings import LIVE_FIELDS
 from tests.support.rows import Rows, landed
@@ -56,6 +56,22 @@ def quantile(values: list, share: float):
     return sorted(values)[math.ceil(len(values) * share) - 1]
 
 
+def components(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The smallest connected node for each node of the edges."""
+    groups = {}
+    for src, dst in edges:
+        if dst not in groups.get(src, ()):
+            merged = groups.get(src, {src}) | groups.get(dst, {dst})
+            groups |= dict.fromkeys(merged, merged)
+    return {node: min(group) for node, group in groups.items()}
+
+
+def is_irredundant_cover(chosen: list[str], sets: dict[str, set]) -> bool:
+    holders = Counter(item for name in chosen for item in sets[name])
+    all_needed = all(any(holders[item] == 1 for item in sets[name]) for name in chosen)
+    return all_needed and set(holders) == set().union(*sets.values())
+
+
 def parse(text: str | None):
     """A text's JSON value, or ``INVALID``. Of a repeated key, the last value and the last position count."""
 
@@ -191,22 +207,34 @@ def unreadable_responses(data_dir: str) -> Rows:
     return rows
 
 
-def winning_keys(element) -> dict[str, str]:
-    """For each pattern, the last key of the element's listing that belongs to it."""
-    listing = dig(element, "listing")
+def winning_keys(members, patterns: KeyPatterns) -> dict[str, str]:
+    """For each pattern, the last key of an object that belongs to it."""
     winners = {}
-    for key in listing if isinstance(listing, dict) else ():
-        for pattern in [pattern for pattern in PATTERNS if (key == "id" if pattern == "id" else pattern in key)][:1]:
-            winners[pattern] = key
+    for key in members if isinstance(members, dict) else ():
+        matching = [name for name in patterns.names if (key == name if name in patterns.whole else name in key)]
+        winners |= dict.fromkeys(matching[:1], key)
     return winners
 
 
+def loose_values(members, patterns: KeyPatterns) -> dict:
+    winners = winning_keys(members, patterns)
+    return {name: as_text(dig(members, winners.get(name))) for name in patterns.names}
+
+
 def loose_key_listings(data_dir: str) -> Rows:
+    return [
+        only(lineage, "request_id", "item_no") | loose_values(dig(element, "listing"), LISTING_KEYS)
+        for lineage, element in elements(data_dir)
+    ]
+
+
+def loose_key_quotes(data_dir: str) -> Rows:
     rows = []
     for lineage, element in elements(data_dir):
-        winners = winning_keys(element)
-        values = {pattern: as_text(dig(element, "listing", winners.get(pattern))) for pattern in PATTERNS}
-        rows.append(only(lineage, "request_id", "item_no") | values)
+        quote = loose_values(dig(element, "pricing_quote"), QUOTE_KEYS)
+        quote |= {rate: as_text(dig(parse(quote[rate]), "amount")) for rate in ("rate", "rate_with_service_fee")}
+        owner = loose_values(dig(element, "listing", "user"), OWNER_KEYS)
+        rows.append(only(lineage, "request_id", "item_no") | quote | {f"user_{name}": owner[name] for name in owner})
     return rows
 
 
@@ -214,7 +242,7 @@ def loose_key_conflicts(data_dir: str) -> Rows:
     conflicts = [
         (pattern, key, pattern in element["listing"], lineage["fetched_at"])
         for lineage, element in elements(data_dir)
-        for pattern, key in winning_keys(element).items()
+        for pattern, key in winning_keys(dig(element, "listing"), LISTING_KEYS).items()
         if key != pattern
     ]
     return [

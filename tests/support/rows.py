@@ -1,5 +1,6 @@
 """Building small tables and comparing results, both as lists of dictionaries."""
 
+import json
 import math
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -22,6 +23,19 @@ def after(**elapsed: float) -> datetime:
     return START + timedelta(**elapsed)
 
 
+def request(request_id: int, **columns) -> dict:
+    """A successful request of run 1 for the page with its own number, unless ``columns`` say otherwise."""
+    page = {"run_id": 1, "region": "Sol", "page_no": request_id, "item_offset": 50 * (request_id - 1)}
+    return {"request_id": request_id, **page, "status": 200, "fetched_at": START, "landed_at": START, **columns}
+
+
+def response(request_id: int, listings: Rows = (), has_next: bool = True, **columns) -> dict:
+    """As :func:`request`, with a body that holds these listing objects."""
+    section = {"listings": [{"listing": listing} for listing in listings]}
+    tab = {"pagination_metadata": {"has_next_page": has_next}, "sections": [section]}
+    return request(request_id, body=json.dumps({"explore_tabs": [tab]})) | columns
+
+
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """Rows in the schema of an input table; columns that a row leaves out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
