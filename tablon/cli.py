@@ -16,7 +16,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder that holds each input table as NAME.parquet")
         command.add_argument("--save", metavar="FOLDER", help="store the returned rows as a table named after the job")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")

@@ -155,7 +155,8 @@ def _with_effect(rows: DataFrame, effects: DataFrame) -> DataFrame:
 
 def _held_out_errors(predictions: DataFrame, baseline_by: Sequence[str]) -> DataFrame:
     priced = predictions.where(F.col("price").isNotNull())
-    medians = priced.where(~F.col("held_out")).groupBy(*baseline_by).agg(F.percentile_approx("price", 0.5).alias("median"))
+    training = priced.where(~F.col("held_out"))
+    medians = training.groupBy(*baseline_by).agg(F.percentile_approx("price", 0.5).alias("median"))
     compared = attach(priced, medians, baseline_by) if baseline_by else priced.withColumn("median", medians.scalar())
 
     def median_error(estimate: str) -> Column:

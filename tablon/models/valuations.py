@@ -135,4 +135,5 @@ def nightly_rate_model(spark: SparkSession, data_dir: str, output: str | None =
 def advertiser_value_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile advertisers by the worth of all their properties, and store that as ``value_profiles``."""
     folder = output_folder(spark, output)
-    return publish(value_by_advertiser(read_table(spark, data_dir, "property_adverts"), folder), folder, "value_profiles")
+    profiles = value_by_advertiser(read_table(spark, data_dir, "property_adverts"), folder)
+    return publish(profiles, folder, "value_profiles")

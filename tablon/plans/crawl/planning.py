@@ -54,7 +54,8 @@ def unanswered_pages(request_log: DataFrame, page_size: int = PAGE_SIZE) -> Data
         _planned_pages(totals, page_size)
         .join(tried, [*CRAWL, "item_offset"], "left")
         .where(~F.col("answered").eqNullSafe(True))
-        .select(*CRAWL, "item_offset", F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_status", "planned_pages")
+        .select(*CRAWL, "item_offset", "attempts", "last_status", "planned_pages")
+        .fillna({"attempts": 0})
     )
     planned = F.max("planned_pages")
     coverage = missing.groupBy(*CRAWL).agg(ratio(planned - F.count("*"), planned).alias("coverage"))
@@ -72,7 +73,8 @@ def _planned_pages(totals: DataFrame, page_size: int) -> DataFrame:
         totals.withColumn("planned_pages", planned)
         .withColumn("first_page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGES_PER_ARRAY))))
         .withColumn("page", F.explode(F.sequence(first, F.least(first + _PAGES_PER_ARRAY - 1, last))))
-        .withColumns({"page_no": F.col("page").cast("int"), "item_offset": ((F.col("page") - 1) * page_size).cast("int")})
+        .withColumn("page_no", F.col("page").cast("int"))
+        .withColumn("item_offset", (F.col("page_no") - 1) * page_size)
     )
 
 

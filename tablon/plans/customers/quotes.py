@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.functions.domains import HOME_TYPES
-from tablon.functions.text import folded, folded_name
+from tablon.functions.text import folded, folded_name, look_up
 from tablon.functions.utc import utc_date
 from tablon.operators.groups import attach, latest
 from tablon.plans.customers.retention import match_unknown
@@ -62,7 +62,7 @@ def _own_photos(adverts: DataFrame) -> DataFrame:
 
 
 def _priced(homes: DataFrame, tariff: Tariff) -> DataFrame:
-    cost_m2 = F.coalesce(*[F.when(F.col("unit_type") == kind, cost) for kind, cost in tariff.rebuild_cost_m2.items()])
+    cost_m2 = look_up(tariff.rebuild_cost_m2, "unit_type")
     stated_age = F.year(utc_date("seen_at")) - F.col("built_year").cast("bigint")
     age = F.when(stated_age >= 0, F.least(stated_age, F.lit(tariff.greatest_age))).otherwise(tariff.assumed_age)
     features = F.transform("features", lambda feature: folded(feature))

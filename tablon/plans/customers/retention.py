@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablon.functions.contacts import folded_assets, is_unknown_asset
 from tablon.functions.domains import HOME_TYPES
-from tablon.functions.text import folded, folded_name
+from tablon.functions.text import folded, folded_name, look_up
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts, with_contact
 from tablon.sources.tables import read_tables
@@ -28,19 +28,21 @@ def match_unknown(adverts: DataFrame, customers: DataFrame) -> DataFrame:
 
     The contact itself is dropped.
     """
-    owners = with_contact(customers).select("contact", "customer_id", "sector", folded_assets("known_assets").alias("known"))
+    known = folded_assets("known_assets").alias("known")
+    owners = with_contact(customers).select("contact", "customer_id", "sector", known)
     matches = adverts.withColumn("asset", folded("asset_ref")).join(owners, "contact")
     return matches.where(is_unknown_asset("asset", "known")).drop("contact", "asset", "known")
 
 
 def unrecorded_assets(customers: DataFrame, property_sightings: DataFrame, used_sightings: DataFrame) -> DataFrame:
     """Each current advert of a customer for something that is not among their known assets."""
-    columns = ("phone", "asset_ref", "city", "price")
-    properties, used = (
-        current_adverts(sightings, *columns, kind).withColumnRenamed(kind, "kind").withColumn("source", F.lit(source))
-        for source, sightings, kind in [("property", property_sightings, "unit_type"), ("used", used_sightings, "category")]
-    )
-    matches = match_unknown(with_contact(properties.unionByName(used)), customers)
+
+    def adverts(source: str, sightings: DataFrame, kind: str) -> DataFrame:
+        current = current_adverts(sightings, "phone", "asset_ref", "city", "price", kind)
+        return current.withColumnRenamed(kind, "kind").withColumn("source", F.lit(source))
+
+    both = adverts("property", property_sightings, "unit_type").union(adverts("used", used_sightings, "category"))
+    matches = match_unknown(with_contact(both), customers)
     return matches.select("customer_id", "source", "advert_id", "kind", "city", "price")
 
 
@@ -48,17 +50,14 @@ def offers_for_let_homes(
     customers: DataFrame, sightings: DataFrame, offers: Mapping[str, str] = SECTOR_OFFERS
 ) -> DataFrame:
     """The offer of a customer's sector for each flat or house that they let and that is not on record."""
-    adverts = current_adverts(
-        sightings.withColumn("photo_count", F.coalesce(F.array_size("photos"), F.lit(0))),
-        *("phone", "asset_ref", "operation", "unit_type", "city", "price", "photo_count"),
-    )
+    counted = sightings.withColumn("photo_count", F.coalesce(F.array_size("photos"), F.lit(0)))
+    adverts = current_adverts(counted, "phone", "asset_ref", "operation", "unit_type", "city", "price", "photo_count")
     homes = adverts.where((F.col("operation") == "RENT") & F.col("unit_type").isin(*HOME_TYPES))
-    offer = F.coalesce(*[F.when(F.col("sector") == sector, name) for sector, name in offers.items()])
     return match_unknown(with_contact(homes), customers.where(F.col("sector").isin(*offers))).select(
         "customer_id",
         "advert_id",
         "sector",
-        offer.alias("offer"),
+        look_up(offers, "sector").alias("offer"),
         "city",
         F.col("price").alias("monthly_rent"),
         "photo_count",

@@ -40,7 +40,7 @@ def judge_documents(outbox: DataFrame) -> DataFrame:
     def lowest_price(operation: str) -> Column:
         return F.array_min(F.filter(transactions, lambda transaction: transaction["operation"] == operation)["price"])
 
-    loaded = [document["id"], document["typeId"], document["address"]["city"], lowest_price("BUY"), lowest_price("RENT")]
+    loaded = [document["id"], document["typeId"], document["address"]["city"], *map(lowest_price, OPERATIONS)]
     is_good = F.col("verdict") == "ok"
     return (
         _with_document_and_keys(outbox, _LOADED_PARTS)

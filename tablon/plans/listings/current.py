@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.functions.cells import cell_text
+from tablon.operators.increments import unseen
 from tablon.scratch import output_folder
 from tablon.sinks.versioned import VersionedTable
 from tablon.sources.exports import typed_cell
@@ -64,7 +65,7 @@ class CurrentListings:
 
     def _unmerged(self, rows: DataFrame, origin: int, source_id: str) -> DataFrame:
         merged = self._merged.read().where(F.col("origin") == origin).select(F.col("source_id").alias(source_id))
-        return rows.join(merged, source_id, "left_anti")
+        return unseen(rows, merged, source_id)
 
     def _commit(self, sightings: DataFrame, origin: int, source_ids: DataFrame) -> None:
         singles = sightings.where(F.col("id").isNotNull()).select(

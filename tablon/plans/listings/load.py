@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablon.operators.increments import unseen
 from tablon.scratch import cached, output_folder
 from tablon.sinks.versioned import VersionedTable, keyed_table
 from tablon.sources.listing_fields import FIELD_NAMES
@@ -72,7 +73,7 @@ class IncrementalLoader:
 
     def unprocessed(self, responses: DataFrame) -> DataFrame:
         """The responses that are not on record now."""
-        return responses.join(self.processed.read(), "request_id", "left_anti")
+        return unseen(responses, self.processed.read(), "request_id")
 
     def write_rows(self, new: DataFrame) -> str:
         """First half of a load: write the listings, as yet unseen by readers, and return the load's id."""

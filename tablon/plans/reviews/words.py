@@ -1,6 +1,6 @@
 """The words of reviews. A term is a run of at least four letters, which leaves out most function words."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.functions.numbers import ratio
@@ -14,15 +14,15 @@ LEAST_BAD_REVIEWS = 3
 
 def frequent_terms(reviews: DataFrame, top: int) -> DataFrame:
     """Each establishment's ``top`` terms by mentions, with the number of reviews that use them."""
-    # With a review's terms in order, a term's first mention is the one that differs from the term before.
-    mentions = F.transform(
-        "terms",
-        lambda term, index: F.struct(term.alias("term"), (~term.eqNullSafe(F.get("terms", index - 1))).alias("is_first")),
-    )
+
+    def mention(term: Column, index: Column) -> Column:
+        # With a review's terms sorted, a term's first mention is the one that differs from the term before.
+        return F.struct(term.alias("term"), (~term.eqNullSafe(F.get("terms", index - 1))).alias("is_first"))
+
     counts = (
         distinct_reviews(reviews, "establishment_id", "text")
         .withColumn("terms", F.sort_array(terms("text")))
-        .select("establishment_id", F.inline(mentions))
+        .select("establishment_id", F.inline(F.transform("terms", mention)))
         .groupBy("establishment_id", "term")
         .agg(F.count("*").alias("mentions"), F.count_if("is_first").alias("reviews"))
     )

@@ -1,5 +1,6 @@
 """Plain files named after runs, for people and programs that know nothing of this library."""
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablon.functions.utc import UNKNOWN_STAMP, run_stamp
+from tablon.operators.increments import within_range_of
 from tablon.scratch import hadoop_path
 
 RUN_FOLDERS = ("run_id", "name")
@@ -59,9 +61,10 @@ class RunFiles:
         rows = rows.select(self._columns)
         file_system, location = hadoop_path(self.spark, self.path)
         if file_system.exists(location):
-            first, last = rows.agg(F.min("run_id"), F.max("run_id")).first()
-            rows = rows.exceptAll(self.read().where(F.col("run_id").between(F.lit(first), F.lit(last))))
+            rows = rows.exceptAll(within_range_of(self.read(), rows, "run_id"))
         writer = rows.hint("rebalance", *self.folders).write.options(**self.options)
+        # Under the usual attempt number, the commit would also take in what a killed write had prepared.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.save(self.path, self.file_format, "append", list(self.folders) or None)
 
     @property

@@ -99,7 +99,7 @@ class VersionedTable:
         return {version.label for version in self._finished()}
 
     def superseded(self) -> list[str]:
-        """The folders before the last whole version, which no new reader needs."""
+        """The folders whose data files no new reader needs. Their ``_SUCCESS`` markers record labels and must stay."""
         current = self._current()
         return [self._path_of(version) for version in self._started() if current and version < current[0]]
 

@@ -61,5 +61,6 @@ def read_result_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _line_ending(spark: SparkSession, path: str) -> str:
     """How a heading ends. If the CSV reader finds out by itself, it drops the CR of a CRLF inside a cell."""
-    heading = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0").first()
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    heading = lines.where("_metadata.file_block_start = 0").first()
     return "\r\n" if heading and heading.value.endswith("\r") else "\n"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablon.functions.status import is_ok
 from tablon.operators.groups import attach, latest
+from tablon.operators.increments import within_range_of
 from tablon.plans.crawl.paging import FAILURE_LIMIT, crawls_with_failure_run
 from tablon.scratch import cached, materialize, output_folder
 from tablon.sinks.versioned import VERSION, VersionedTable, keyed_table
@@ -69,9 +70,8 @@ def stop_alerts(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def _of_touched_crawls(history: VersionedTable, batch: DataFrame) -> DataFrame:
-    """The history of the crawls in a batch. The range of run ids lets the scan skip the files of older runs."""
-    first, last = batch.agg(F.min("run_id"), F.max("run_id")).first()
-    recent = history.read().where(F.col("run_id").between(F.lit(first), F.lit(last)))
+    """The history of the crawls that occur in a batch."""
+    recent = within_range_of(history.read(), batch, "run_id")
     return attach(recent, batch.select(*CRAWL).distinct(), CRAWL, "left_semi")
 
 

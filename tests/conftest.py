@@ -11,15 +11,23 @@ from tablon.sources.tables import SCHEMAS
 from tests.support.awkward_tables import AwkwardTables
 from tests.support.rows import land
 
+# Tests run many tiny jobs, for which large buffers and the JVM's optimizing compiler do not pay off.
+SETTINGS_FOR_SMALL_DATA = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "3g",
-        # Tests are too short for the JVM's optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        **SETTINGS_FOR_SMALL_DATA,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result which depends on the session's time zone is wrong.

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from tablon.operators.documents import with_document, with_elements
 from tests.support.rows import tuples
 
-INVALID = ('{"a":"1"} x', '{"a":"1"}]}', '{"a":"1"', "{'a':1}", '{"a":NaN}', '{"a":1,}', "{},{}", '{"z":"\t"}', "", None)
+INVALID = ('{"a":1} x', '{"a":1}]}', '{"a":"1"', "{'a':1}", '{"a":NaN}', '{"a":1,}', "{},{}", '{"z":"\t"}', "", None)
 
 
 def texts(spark, values):

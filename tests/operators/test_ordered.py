@@ -34,8 +34,15 @@ def test_running_values_equal_those_of_a_loop(spark, with_running):
     random.shuffle(rows)
 
     value = F.col("value")
-    values = {"no": rows_before(), "sum": sum_before(value), "last": last_before(value), "nulls": streak(value.isNull())}
-    result = with_running(spark.createDataFrame(rows, "key string, place int, value int"), ["key"], ["place"], **values)
+    result = with_running(
+        spark.createDataFrame(rows, "key string, place int, value int"),
+        ["key"],
+        ["place"],
+        position=rows_before(),
+        total=sum_before(value),
+        last=last_before(value),
+        nulls=streak(value.isNull()),
+    )
     assert tuples(result) == expected
 
 

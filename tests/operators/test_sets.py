@@ -51,7 +51,7 @@ def test_a_cover_does_not_depend_on_the_partitions(spark):
 @pytest.mark.parametrize("sets", SETS.values(), ids=SETS)
 def test_overlaps_are_exact_across_tiles(spark, sets):
     pairs = itertools.combinations(sorted(sets), 2)
-    expected = [(first, second, len(sets[first] & sets[second])) for first, second in pairs if sets[first] & sets[second]]
+    expected = [(first, second, len(shared)) for first, second in pairs if (shared := sets[first] & sets[second])]
     assert tuples(set_overlaps(memberships(spark, sets), "name", "item", sets_per_tile=2)) == expected
 
 

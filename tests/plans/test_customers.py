@@ -70,7 +70,8 @@ def test_only_a_dwellings_own_photographs_lower_its_premium(spark):
     ]
     customers = [{"customer_id": 1, "sector": "insurer", "phone": "+34 000 000 001", "known_assets": ["Insured"]}]
     tariff = Tariff(rebuild_cost_m2={"FLAT": 1000.0}, yearly_rate=0.001, unseen_loading=0.2, photos_to_see_all=2)
-    quotes = insurance_quotes(table(spark, "crm_customers", customers), table(spark, "property_adverts", adverts), tariff)
+    sightings = table(spark, "property_adverts", adverts)
+    quotes = insurance_quotes(table(spark, "crm_customers", customers), sightings, tariff)
     assert tuples(quotes, "advert_id", "own_photos", "yearly_premium") == [
         (1, 0, Decimal(120)),
         (2, 0, Decimal(120)),

@@ -67,7 +67,8 @@ def test_the_quarantine_keeps_bodies_unchanged_and_split_by_reason(spark, awkwar
 def test_the_chosen_places_find_every_listing_with_none_to_spare(spark, data_dir):
     found = brute_force.region_sets(data_dir)
     rows = rows_of(minimal_place_cover(spark, data_dir))
-    assert sorted(row["region"] for row in rows) == sorted({row["region"] for row in landed(data_dir, "search_responses")})
+    searched = {row["region"] for row in landed(data_dir, "search_responses")}
+    assert sorted(row["region"] for row in rows) == sorted(searched)
     assert brute_force.is_irredundant_cover([row["region"] for row in rows if row["chosen"]], found)
     for row in rows:
         own = found.get(row["region"], set())

@@ -6,12 +6,22 @@ from random import Random
 
 WRONG_VALUES = ("null", "7", "-2.5", "true", '"dos"', '""', "[]", "{}", '[1,"a"]', '{"id":3}', '"{\\"id\\":4}"')
 TEXTS = ("Sol", " Sol ", "None", "", "a,b", 'say "hi"', "two\nlines", "cr\rlf\r\n", "ñ😀", "#1", "back\\slash\\", '"')
-NUMBERS = ("1", "2", "2.0", "2.5", "0", "-3.75", "0.0005", "12345678.5", '"4"', '"4.5"', '"04"', '" 4"', '"1e2"', '"NaN"')
+QUOTED_NUMBERS = ('"4"', '"4.5"', '"04"', '" 4"', '"1e2"', '"NaN"')
+NUMBERS = ("1", "2", "2.0", "2.5", "0", "-3.75", "0.0005", "12345678.5", *QUOTED_NUMBERS)
 BROKEN_BODIES = (None, "", " \t\r\n", "<html>busy</html>", "null", "[]", "7", '"text"', "{}", '{"explore_tabs":{}}')
 
 _LISTING_TEXTS = (
-    *("bathroom_label", "localized_city", "localized_neighborhood", "public_address", "guest_label", "space_type"),
-    *("preview_amenities", "room_and_property_type", "room_type_category", "room_type", "cancellation_policy"),
+    "bathroom_label",
+    "localized_city",
+    "localized_neighborhood",
+    "public_address",
+    "guest_label",
+    "space_type",
+    "preview_amenities",
+    "room_and_property_type",
+    "room_type_category",
+    "room_type",
+    "cancellation_policy",
 )
 _LISTING_NUMBERS = ("bathrooms", "bedrooms", "beds", "lat", "lng", "person_capacity", "extra_beds", "room_type_id")
 

@@ -19,9 +19,28 @@ HOT_CRAWL = (1, "Centro Ñu")
 STATUSES = (200, 200, 200, 200, 200, 200, 204, 302, 399, 400, 404, 429, 503, None)
 CITIES = ("Lora", "Lora", "Lora", " lora", "LORA ", "Ñora", "Alba", "", " ", "None", None)
 PRICES = (None, "0", "-5", "0.01", "1", "100", "100", "110", "90", "120.50", "131", "500", "9999999999.99")
+CELLS = (None, "", "None", "1", "1", "2", "2.0", "2.5", "0", "-1", "0.9", "1,5", " 1", "1\n", "1e2", "٣", "9" * 12)
+SECTORS = ("insurer", "insurer", "transport", "transport", "bank", "telecom", "energy", "security", "Bank", None)
 ASSETS = (None, None, "", " ", "ab1", " AB1 ", "cd2", "CD2", "ef3", "ñ4", "Ñ4")
 POSITIONS = ((40.0, -3.0), (40.0, -3.0), (0.0, 0.0), (89.9999, 10.0), (-10.0, 179.9999), (-10.0, -179.9999))
 WORDS = ("limpio", "SUCIO", "sucio", "ruido", "caro", "no", "niño", "nin\u0303os", "bien😀bien", "año2024", "ａｂｃｄ")
+HTML_PARTS = (
+    "<title>Uno &amp;amp; dos</title>",
+    "<TITLE lang='a>b'> tres </TITLE>",
+    "<title></title>",
+    "<h1>out</h1>",
+    "<article><p>a</p><H1>in &amp</H1></article>",
+    "<article></article>",
+    "<article><h1><b>x</b></h1></article>",
+    '<div class="big ad">A&eacute;&#233;\n</div>',
+    "<div class=ad>bare</div>",
+    "<div class='ads'>no</div>",
+    '<div data-class="ad" class="AD">no</div>',
+    "<!-- <title>c</title> -->",
+    "<p>1 < 2</p>",
+    '<script>"<div class=ad>s</div>"</script>',
+    "<style>/* <article><h1>s</h1> */</style>",
+)
 
 
 class AwkwardTables:
@@ -48,25 +67,17 @@ class AwkwardTables:
         return self._with_repeats([{**self._request(no), "body": self.json.response_body()} for no in range(600, 1000)])
 
     def pages(self) -> Rows:
-        parts = (
-            *("<title>Uno &amp;amp; dos</title>", "<TITLE lang='a>b'> tres </TITLE>", "<title></title>", "<h1>out</h1>"),
-            *("<article><p>a</p><H1>in &amp</H1></article>", "<article></article>", "<article><h1><b>x</b></h1></article>"),
-            *('<div class="big ad">A&eacute;&#233;\n</div>', "<div class=ad>bare</div>", "<div class='ads'>no</div>"),
-            *('<div data-class="ad" class="AD">no</div>', "<!-- <title>c</title> -->", "<p>1 < 2</p>"),
-            *('<script>"<div class=ad>s</div>"</script>', "<style>/* <article><h1>s</h1> */</style>"),
-        )
-        texts = [None, "", *("".join(self.random.choices(parts, k=6)) for _ in range(80))]
+        texts = [None, "", *("".join(self.random.choices(HTML_PARTS, k=6)) for _ in range(80))]
         return [{"page_id": page_id, "html": html} for page_id, html in enumerate(texts)]
 
     def listing_exports(self) -> Rows:
-        numbers = (None, "", "None", "1", "1", "2", "2.0", "2.5", "0", "-1", "0.9", "1,5", " 1", "1\n", "1e2", "٣", "9" * 12)
-        choices = {field.name: (None, *TEXTS) if field.data_type == "string" else numbers for field in FIELDS}
+        choices = {field.name: (None, *TEXTS) if field.data_type == "string" else CELLS for field in FIELDS}
         choices.update(
             id=(None, "", "None", " 1", *map(str, range(500))),
             city=CITIES,
             rate_type=("nightly",) * 6 + ("Nightly", None),
             room_type_category=("entire_home", "entire_home", "private_room", "None", " "),
-            price=(*numbers, *map(str, range(40, 90))),
+            price=(*CELLS, *map(str, range(40, 90))),
             preview_amenities=(None, "None", "Wifi · Cocina", "['Wifi', 'TV']", " WIFI,wifi ,, ·", "none", "[]"),
             owner_id=(None, "None", "7", "7", "7", *map(str, range(200))),
             lat=("0,29", "0.29", "0,295", "0,31", "-0,001", "0", "0", "90", "90,0001", "x"),
@@ -152,11 +163,10 @@ class AwkwardTables:
         )
 
     def crm_customers(self) -> Rows:
-        sectors = ("insurer", "insurer", "transport", "transport", "bank", "telecom", "energy", "security", "Bank", None)
         return [
             {
                 "customer_id": customer_id,
-                "sector": self.pick(sectors),
+                "sector": self.pick(SECTORS),
                 "full_name": "Nombre Inventado",
                 "phone": self._phone(),
                 "city": self.pick(CITIES),

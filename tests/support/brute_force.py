@@ -128,7 +128,8 @@ def elements(data_dir: str) -> Iterator[tuple[dict, object]]:
 def field_texts(element) -> dict:
     texts = {field.name: field.path and as_text(dig(element, *field.path.split("."))) for field in FIELDS}
     picture = texts["owner_pic"] and texts["owner_pic"].replace("profile_x_medium", "profile_x_large")
-    return texts | {"source": "PORTAL", "owner_pic": picture, "url": f"https://portal.example/rooms/{texts['id'] or ''}?"}
+    url = f"https://portal.example/rooms/{texts['id'] or ''}?"
+    return texts | {"source": "PORTAL", "owner_pic": picture, "url": url}
 
 
 def load_listings_table(data_dir: str) -> Rows:
@@ -166,7 +167,8 @@ def harvest_listings_csv(data_dir: str) -> Rows:
         for page in sorted(pages, key=PAGE_ORDER):
             for element in page["elements"]:
                 cells = {name: text or "" for name, text in field_texts(element).items()}
-                rows.append({"run_id": run_id} | cells | {name: cells[name].replace(".", ",") for name in ("lat", "lng")})
+                cells |= {name: cells[name].replace(".", ",") for name in ("lat", "lng")}
+                rows.append({"run_id": run_id} | cells)
             errors = errors + 1 if page["status"] is None or page["status"] >= 400 else 0
             if page["own_flag"] is False or errors == 6:
                 break
@@ -336,9 +338,10 @@ def crawl_listing_changes(data_dir: str) -> Rows:
 
 def upsert_current_listings(data_dir: str) -> Rows:
     lines = {row["line_id"]: row for row in landed(data_dir, "listing_exports")}.values()
+    listings = stream_listings(data_dir)
     sightings = [
         *(row | {"rank": (row["written_at"], 0, row["line_id"]), "price": cell_number(row["price"])} for row in lines),
-        *(row | {"rank": (row["fetched_at"], 1, row["request_id"], row["item_no"])} for row in stream_listings(data_dir)),
+        *(row | {"rank": (row["fetched_at"], 1, row["request_id"], row["item_no"])} for row in listings),
     ]
     return [
         {"id": listing, "first_seen": seen[0]["rank"][0], "last_seen": seen[-1]["rank"][0], "sightings": len(seen)}

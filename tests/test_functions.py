@@ -38,7 +38,7 @@ def test_place_slug_replaces_exactly_what_python_calls_white_space(check):
 
 
 def test_every_spelling_of_a_street_type(check):
-    examples = {f" {spelling.upper()} Mayor": name for name, spellings in STREET_TYPES.items() for spelling in spellings}
+    examples = {f" {spelling.upper()} Mayor": name for name in STREET_TYPES for spelling in STREET_TYPES[name]}
     assert (len(examples), len(STREET_TYPES)) == (25, 9)
     check(lambda address: street_type(first_token(address)), examples | {"c/Mayor": None, "": None, None: None})
 

@@ -64,7 +64,7 @@ def test_held_out_prices_change_no_prediction_and_the_saved_model_gives_the_same
     predictions = value_with_hold_out(examples, f"{tmp_path}/true")
     value_with_hold_out(altered, f"{tmp_path}/altered")
     saved = PriceModel.load(spark, read_published(spark, f"{tmp_path}/altered", "quality").first()["model"])
-    assert_same_rows(*(rows_of(rows.select("advert_id", "predicted")) for rows in (saved.predict(examples), predictions)))
+    assert_same_rows(rows_of(saved.predict(examples)), rows_of(predictions.drop("residual")))
 
 
 def test_asking_prices_are_mostly_near_the_learned_values(spark, large_sample_dir):
@@ -89,7 +89,8 @@ class TestClassifiers:
         positives, negatives = (np.array([score for _, score in scores[label]]) for label in (True, False))
         area = (np.sign(positives[:, None] - negatives).mean() + 1) / 2
         assert area >= 0.8
-        assert read_published(spark, str(tmp_path), "quality").first()["area_under_roc"] == pytest.approx(area, abs=0.01)
+        report = read_published(spark, str(tmp_path), "quality").first()
+        assert report["area_under_roc"] == pytest.approx(area, abs=0.01)
 
     def test_every_odd_row_gets_a_probability(self, spark, awkward_dir, job):
         result = JOBS[job](spark, awkward_dir)

@@ -9,6 +9,8 @@ from tablon.sinks.run_files import RunFiles
 from tablon.sinks.versioned import VersionedTable, keyed_table, publish, read_published
 from tests.support.rows import tuples
 
+LINES = "run_id bigint, name string, line string"
+
 
 def test_publishing_replaces_the_table_but_not_what_a_reader_holds(spark, tmp_path):
     before = publish(spark.range(2), str(tmp_path), "numbers")
@@ -58,11 +60,19 @@ def test_many_upserts_are_compacted_without_changing_the_table(spark, tmp_path):
     assert len(table.superseded()) == 16
 
 
+def test_run_files_ignore_what_a_killed_write_left_behind(spark, tmp_path):
+    left_behind = tmp_path / "_temporary/0/task_1_0001_m_000000/run_id=1/name=x/part-00000.txt"
+    left_behind.parent.mkdir(parents=True)
+    left_behind.write_text("a\n")
+    files = RunFiles(spark, str(tmp_path), LINES, file_format="text")
+    files.append_missing(spark.createDataFrame([(1, "x", "a")], LINES))
+    assert tuples(files.read()) == [(1, "x", "a")]
+
+
 def test_run_files_gain_only_the_rows_that_they_lack(spark, tmp_path):
-    schema = "run_id bigint, name string, line string"
-    files = RunFiles(spark, f"{tmp_path}/lines", schema, file_format="text")
+    files = RunFiles(spark, f"{tmp_path}/lines", LINES, file_format="text")
     first = [(1, "x", "a"), (1, "x", "a"), (2, "y", "b")]
     second = [(1, "x", "a")] * 3 + [(1, "x", "c")]
     for rows in (first, second, second, []):
-        files.append_missing(spark.createDataFrame(rows, schema))
+        files.append_missing(spark.createDataFrame(rows, LINES))
     assert tuples(files.read()) == [*second, (2, "y", "b")]
