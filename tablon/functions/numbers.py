@@ -23,7 +23,7 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
 
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact over the whole range of bigint."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", number.cast("bigint") - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
 def snap_to_zero(value: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablon.functions.text import terms
 from tablon.models.training import classify, is_held_out
 from tablon.scratch import cached, materialize, output_folder
+from tablon.session import no_rows
 from tablon.sinks.versioned import publish
 from tablon.sources.reviews import distinct_reviews, is_favourable
 from tablon.sources.tables import read_table
@@ -51,7 +52,6 @@ def topic_mixes(reviews: DataFrame, topics: int) -> DataFrame:
     Topics come from latent Dirichlet allocation over all reviews. ``reviews`` counts those of the
     establishment that use any word of the vocabulary; an establishment's shares sum to 1.
     """
-    spark = reviews.sparkSession
     stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
     texts = distinct_reviews(reviews.where(F.col("text") != ""), "establishment_id", "text")
     remover = StopWordsRemover(inputCol="terms", outputCol="words", stopWords=stop_words, caseSensitive=True)
@@ -63,7 +63,7 @@ def topic_mixes(reviews: DataFrame, topics: int) -> DataFrame:
         ).fit(words)
         vocabulary = vectorizer.vocabulary
         if not vocabulary:
-            return spark.createDataFrame([], _TOPIC_SCHEMA)
+            return no_rows(reviews.sparkSession, _TOPIC_SCHEMA)
         counts = vectorizer.transform(words)
         batch_share = min(max(1 / _TOPIC_STEPS, _LEAST_REVIEWS_PER_STEP / words.count()), 1.0)
         allocation = LDA(k=topics, maxIter=_TOPIC_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=1)

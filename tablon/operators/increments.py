@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from tablon.scratch import materialize
 
 
-def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose number in ``column`` lies between the least and greatest of ``others``.
+def within_range_of(rows: DataFrame, others: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose numbers in ``columns`` lie between the least and the greatest that ``others`` have there.
 
     Ids grow with time, so the scan can skip the files of other periods by their statistics.
     """
-    least, greatest = others.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+    ranges = others.agg(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
+    for name, (least, greatest) in zip(columns, ranges):
+        rows = rows.where(F.col(name).between(F.lit(least), F.lit(greatest)))
+    return rows
 
 
 def unseen(rows: DataFrame, seen: DataFrame, row_id: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tablon.session import shuffle_partitions
 
 # A group is hot if it has more rows than this session setting says, and more than a task's share of all rows.
 HOT_ROWS_SETTING = "spark.tablon.hotGroupRows"
-HOT_ROWS = 50_000
+HOT_ROWS = 10_000
 
 # Sizes are estimated from a sample in which the smallest hot group has about this many rows.
 _SAMPLED_ROWS = 100

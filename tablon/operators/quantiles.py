@@ -43,13 +43,12 @@ def exact_quantiles(
         rows.groupBy(*keys).agg(*aggregates, F.count(value).alias("_values"), F.array(*brackets).alias("_brackets"))
     )
 
-    quantiles = F.col("_brackets.middle")
-    large = groups.where(F.col("_values") * 2 >= accuracy).select(*keys, "_values", "_brackets")
+    is_large = F.col("_values") * 2 >= accuracy
+    finished, large = groups.where(~is_large).withColumn("_exact", F.col("_brackets.middle")), groups.where(is_large)
     if not large.isEmpty():
-        members = attach(rows.select(*keys, value), large, keys, "inner")
-        groups = attach(groups, _within_brackets(members, keys, value, list(shares.values())), keys)
-        quantiles = F.coalesce("_exact", quantiles)
-    named = groups.withColumns({name: quantiles[index] for index, name in enumerate(shares)})
+        members = attach(rows.select(*keys, value), large.select(*keys, "_values", "_brackets"), keys, "inner")
+        finished = finished.union(attach(large, _within_brackets(members, keys, value, list(shares.values())), keys))
+    named = finished.withColumns({name: F.col("_exact")[index] for index, name in enumerate(shares)})
     return named.drop("_values", "_brackets", "_exact")
 
 

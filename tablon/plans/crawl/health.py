@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablon.functions.numbers import percentage, ratio
 from tablon.functions.status import WORST_TIER, error_tier, is_error, is_handled_error, outcome
 from tablon.functions.utc import period_number, period_start
+from tablon.operators.groups import attach
 from tablon.operators.ordered import OrderedGroups
 from tablon.operators.running import last_before
 from tablon.sinks.versioned import publish
@@ -63,8 +64,7 @@ def health_windows(request_log: DataFrame, runs: DataFrame, length: timedelta =
     A run starts in the worst tier, so its first window is never a rise.
     """
     windows = (
-        distinct_requests(request_log, "run_id", "fetched_at", "status")
-        .join(runs, "run_id")
+        _with_run_start(distinct_requests(request_log, "run_id", "fetched_at", "status"), runs)
         .groupBy("run_id", period_start("fetched_at", "started_at", length).alias("window_start"))
         .agg(*request_counts())
     )
@@ -86,19 +86,26 @@ def epoch_summaries(request_log: DataFrame, runs: DataFrame, length: timedelta =
     pause = F.when(F.col("previous_at") >= epoch_start, F.unix_micros("fetched_at") - F.unix_micros("previous_at"))
 
     def summarise(requests: DataFrame) -> DataFrame:
-        return (
-            requests.join(runs, "run_id")
-            .groupBy("run_id", epoch_no.alias("epoch_no"), epoch_start.alias("epoch_start"))
-            .agg(
-                *request_counts(),
-                F.count_distinct("region").alias("places"),
-                (F.max(pause) / 1_000_000).alias("longest_pause_s"),
-            )
+        return requests.groupBy("run_id", epoch_no.alias("epoch_no"), epoch_start.alias("epoch_start")).agg(
+            *request_counts(),
+            F.count_distinct("region").alias("places"),
+            (F.max(pause) / 1_000_000).alias("longest_pause_s"),
         )
 
     order = ["fetched_at", "request_id"]
-    in_runs = OrderedGroups.of(request_log.select("run_id", *order, "status", "region"), ["run_id"], order)
-    return in_runs.distinct().with_running(previous_at=last_before(F.col("fetched_at"))).transform(summarise).rows()
+    return (
+        OrderedGroups.of(request_log.select("run_id", *order, "status", "region"), ["run_id"], order)
+        .transform(lambda requests: _with_run_start(requests, runs))
+        .distinct()
+        .with_running(previous_at=last_before(F.col("fetched_at")))
+        .transform(summarise)
+        .rows()
+    )
+
+
+def _with_run_start(requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """The requests of known runs, with ``started_at``."""
+    return attach(requests, runs.select("run_id", "started_at"), ["run_id"], "inner")
 
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

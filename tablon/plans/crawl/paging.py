@@ -15,11 +15,6 @@ FAILURE_LIMIT = 5
 _PAGE = ("request_id", *CRAWL, "page_no")
 
 
-def crawls_with_failure_run(requests: DataFrame) -> OrderedGroups:
-    """The distinct requests of each crawl with ``failure_run``, the number of consecutive errors that end there."""
-    return OrderedGroups.of(requests, CRAWL, PAGE_ORDER).distinct().with_running(failure_run=streak(is_error()))
-
-
 def paging_flags(responses: DataFrame) -> DataFrame:
     """Each response's own has-next flag, the one in force, and whether paging had not ended before it.
 
@@ -37,17 +32,22 @@ def paging_flags(responses: DataFrame) -> DataFrame:
 
 def failure_series(request_log: DataFrame, limit: int = FAILURE_LIMIT) -> DataFrame:
     """Each request's count of consecutive errors, and the cut at the first count above ``limit``."""
-    crawls = crawls_with_failure_run(request_log.select(*_PAGE, "status"))
+    crawls = _crawls_with_failure_run(request_log.select(*_PAGE, "status"))
     return _cut(crawls, F.col("failure_run") > limit).select(*_PAGE, F.col("failure_run").cast("int"), "stops", "kept")
 
 
 def followed_pages(parsed: DataFrame, limit: int = FAILURE_LIMIT) -> DataFrame:
     """Of parsed responses, those up to a crawl's last page or its fatal error, whichever is first."""
-    crawls = crawls_with_failure_run(parsed.select(*_PAGE, "status", "own_flag"))
+    crawls = _crawls_with_failure_run(parsed.select(*_PAGE, "status", "own_flag"))
     beyond = _cut(crawls, ~F.col("own_flag") | (F.col("failure_run") > limit)).where(~F.col("kept"))
     return parsed.join(beyond, "request_id", "left_anti")
 
 
+def _crawls_with_failure_run(requests: DataFrame) -> OrderedGroups:
+    """The distinct requests of each crawl with ``failure_run``, the number of consecutive errors that end there."""
+    return OrderedGroups.of(requests, CRAWL, PAGE_ORDER).distinct().with_running(failure_run=streak(is_error()))
+
+
 def _cut(crawls: OrderedGroups, ends_crawl: Column) -> DataFrame:
     """Cut each crawl at its first page that ends it: ``stops`` marks that page, ``kept`` all up to and with it."""
     place, ending = F.struct(*PAGE_ORDER), F.col("ending")

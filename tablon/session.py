@@ -5,7 +5,7 @@ Results do not depend on these settings: every job also runs in a session that t
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,3 +37,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which a shuffle divides its rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

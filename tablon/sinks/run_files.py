@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tablon.functions.utc import UNKNOWN_STAMP, run_stamp
 from tablon.operators.increments import within_range_of
 from tablon.scratch import hadoop_path
+from tablon.session import no_rows
 
 RUN_FOLDERS = ("run_id", "name")
 
@@ -49,6 +50,8 @@ class RunFiles:
 
     def read(self) -> DataFrame:
         """All rows in the files. CSV knows no null, so its empty cells are empty texts."""
+        if self._is_empty():
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(**self.options)
         rows = reader.load(self.path, self.file_format).select(self._columns)
         return rows.fillna("") if self.file_format == "csv" else rows
@@ -59,8 +62,7 @@ class RunFiles:
         Running a job again thus adds nothing, and after a crash it adds just the rest.
         """
         rows = rows.select(self._columns)
-        file_system, location = hadoop_path(self.spark, self.path)
-        if file_system.exists(location):
+        if not self._is_empty():
             rows = rows.exceptAll(within_range_of(self.read(), rows, "run_id"))
         writer = rows.hint("rebalance", *self.folders).write.options(**self.options)
         # Under the usual attempt number, the commit would also take in what a killed write had prepared.
@@ -70,3 +72,7 @@ class RunFiles:
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
+
+    def _is_empty(self) -> bool:
+        file_system, not_hidden = hadoop_path(self.spark, f"{self.path}/[^_.]*")
+        return not file_system.globStatus(not_hidden)

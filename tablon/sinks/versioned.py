@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tablon.operators.groups import latest
 from tablon.scratch import hadoop_path, output_folder
+from tablon.session import no_rows
 
 VERSION = "table_version"
 WHOLE, ADDED = "whole", "added"
@@ -63,7 +64,7 @@ class VersionedTable:
         if not current:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is not None:
             reader = reader.schema(f"{self.schema}, {VERSION} string")

@@ -1,61 +1,140 @@
 """The live state of each crawl.
 
-A late row takes its place in page order and can change what every later page means, so a crawl's state is
-its whole history. That is kept as a table, not as one value in the state store, where a huge crawl would
-be one task's burden. Each micro-batch works out afresh the crawls that it touches.
+A late row takes its place in page order and can change what every later page means, so no row of a crawl
+can be forgotten. The rows are kept in a table, not as one value in the state store, where a huge crawl
+would be one task's burden. A crawl is summarised in *stretches* of a fixed number of pages: a micro-batch
+works out afresh only the stretches that it touches, and a crawl's state follows from their summaries.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablon.functions.status import is_ok
+from tablon.functions.numbers import floor_div
+from tablon.functions.status import is_error, is_ok
 from tablon.operators.groups import attach, latest
 from tablon.operators.increments import within_range_of
-from tablon.plans.crawl.paging import FAILURE_LIMIT, crawls_with_failure_run
+from tablon.operators.ordered import OrderedGroups
+from tablon.operators.running import rows_before, streak
+from tablon.plans.crawl.paging import FAILURE_LIMIT
 from tablon.scratch import cached, materialize, output_folder
 from tablon.sinks.versioned import VERSION, VersionedTable, keyed_table
 from tablon.sources.requests import CRAWL, PAGE_ORDER
 from tablon.sources.responses import parse_responses
 from tablon.streaming.runner import follow, read_stream
 
+PAGES_PER_STRETCH = 10_000
+
+_STRETCH = (*CRAWL, "stretch")
 _CRAWL = "run_id bigint, region string"
-_REQUEST_SCHEMA = f"request_id bigint, {_CRAWL}, page_no int, status int"
-_FAILURE_SCHEMA = f"{_CRAWL}, requests bigint, current_run int, longest_run int, stop_page int"
-_PAGE_SCHEMA = f"request_id bigint, {_CRAWL}, page_no int, good boolean, own_flag boolean"
-_PROGRESS_SCHEMA = f"{_CRAWL}, responses bigint, good_pages bigint, last_page int, complete boolean"
+_PAGE = f"{_CRAWL}, stretch bigint, page_no int, request_id bigint"
+_FAILURES = "requests bigint, current_run int, longest_run int, stop_page int"
+_PROGRESS = "responses bigint, good_pages bigint, last_page int"
+
+
+class CrawlHistory:
+    """All pages that have arrived, and the summary that ``summarise`` makes of each stretch of them."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        page_columns: str,
+        summary_columns: str,
+        summarise: Callable[[DataFrame], DataFrame],
+    ):
+        self._pages = VersionedTable(spark, f"{folder}/pages", f"{_PAGE}, {page_columns}")
+        self._stretches = keyed_table(
+            spark, f"{folder}/stretches", f"{_CRAWL}, stretch bigint, {summary_columns}", _STRETCH
+        )
+        self._summarise = summarise
 
+    def update(self, pages: DataFrame, label: str) -> DataFrame:
+        """Take in a micro-batch, and return the summaries of all stretches of the crawls in it."""
+        with cached(pages.withColumn("stretch", floor_div(F.col("page_no"), PAGES_PER_STRETCH))) as batch:
+            self._pages.add(batch, label)
+            touched = materialize(batch.select(*_STRETCH).distinct())
+        self._pages.compact()
+        self._stretches.add(self._summarise(_matching(self._pages, touched, _STRETCH)), label)
+        return _matching(self._stretches, touched, CRAWL)
+
+
+def _matching(table: VersionedTable, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    numbers = [key for key in keys if key != "region"]
+    return attach(within_range_of(table.read(), touched, *numbers), touched.select(*keys), keys, "left_semi")
 
-def failure_states(requests: DataFrame, limit: int = FAILURE_LIMIT) -> DataFrame:
-    """Per crawl: its distinct requests, its last and longest series of errors, and the page where it has to stop."""
-    failure_run = F.col("failure_run").cast("int")
+
+def failures_by_stretch(requests: DataFrame, limit: int = FAILURE_LIMIT) -> DataFrame:
+    """The series of errors in each stretch, as if it were a whole crawl.
+
+    The ``opening_run`` of errors may continue a series of the stretch before, so the first few of its pages are kept.
+    """
+    failure_run, page_no = F.col("failure_run").cast("int"), F.col("page_no")
+    in_opening_run = failure_run > F.col("position")
 
     def summarise(counted: DataFrame) -> DataFrame:
-        return counted.groupBy(*CRAWL).agg(
+        return counted.groupBy(*_STRETCH).agg(
             F.count("*").alias("requests"),
-            F.max_by(failure_run, F.struct(*PAGE_ORDER)).alias("current_run"),
+            F.max_by(failure_run, "position").alias("current_run"),
             F.max(failure_run).alias("longest_run"),
-            F.min(F.when(failure_run > limit, F.col("page_no"))).alias("stop_page"),
+            F.min(F.when(failure_run > limit, page_no)).alias("stop_page"),
+            F.count_if(in_opening_run).cast("int").alias("opening_run"),
+            F.collect_list(F.when(in_opening_run & (F.col("position") <= limit), page_no)).alias("opening_pages"),
         )
 
-    return crawls_with_failure_run(requests).transform(summarise).rows()
+    stretches = OrderedGroups.of(requests, _STRETCH, PAGE_ORDER).distinct()
+    return stretches.with_running(position=rows_before(), failure_run=streak(is_error())).transform(summarise).rows()
 
 
-def crawl_progress(responses: DataFrame) -> DataFrame:
-    """Per crawl: its good pages, the first that says it is the last, and whether all up to that one are good."""
+def failures_by_crawl(stretches: DataFrame, limit: int = FAILURE_LIMIT) -> DataFrame:
+    """Per crawl: its distinct requests, its last and longest series of errors, and the page where it has to stop."""
+    requests, current_run, carried = F.col("requests"), F.col("current_run"), F.col("carried")
+    all_failed, joined_run = current_run == requests, carried + F.col("opening_run")
+    joined_stop = F.get(F.sort_array("opening_pages"), (limit - carried).cast("int"))
+
+    def before(aggregate: Column) -> Column:
+        earlier = Window.partitionBy(*CRAWL).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(aggregate.over(earlier), F.lit(0))
+
+    last_success = F.when(~all_failed, F.col("requests_before") + requests - current_run)
+    return (
+        stretches.withColumn("requests_before", before(F.sum(requests)))
+        .withColumn("carried", F.col("requests_before") - before(F.max(last_success)))
+        .groupBy(*CRAWL)
+        .agg(
+            F.sum(requests).alias("requests"),
+            F.max_by(F.when(all_failed, joined_run).otherwise(current_run), "stretch").cast("int").alias("current_run"),
+            F.max(F.greatest("longest_run", joined_run)).cast("int").alias("longest_run"),
+            F.min(F.least("stop_page", joined_stop)).alias("stop_page"),
+        )
+    )
+
+
+def progress_by_stretch(responses: DataFrame) -> DataFrame:
+    """Each stretch's distinct responses, good pages, first last page and good pages from page 1 up to that one."""
     page_no = F.col("page_no")
-    pages = responses.groupBy(*CRAWL, "page_no").agg(
-        F.count("*").alias("responses"), F.bool_or("good").alias("good"), F.bool_or(~F.col("own_flag")).alias("is_last")
+    counted = responses.groupBy(*_STRETCH).agg(
+        F.count_distinct("request_id").alias("responses"),
+        F.collect_set(F.when(F.col("good"), page_no)).alias("good"),
+        F.min(F.when(~F.col("own_flag"), page_no)).alias("last_page"),
     )
-    ends = pages.groupBy(*CRAWL).agg(F.min(F.when(F.col("is_last"), page_no)).alias("last_page"))
-    needed_and_good = F.count_if(F.col("good") & page_no.between(1, F.col("last_page")))
+    needed = F.filter("good", lambda page: page.between(1, F.coalesce("last_page", page)))
+    return counted.withColumns({"good_pages": F.array_size("good"), "needed_pages": F.array_size(needed)}).drop("good")
+
+
+def progress_by_crawl(stretches: DataFrame) -> DataFrame:
+    """Per crawl: its good pages, the first that says it is the last, and whether all up to that one are good."""
+    last_page = F.col("last_page")
+    is_needed = F.col("stretch") <= floor_div(last_page, PAGES_PER_STRETCH)
     return (
-        attach(pages, ends, CRAWL)
+        stretches.withColumn("last_page", F.min(last_page).over(Window.partitionBy(*CRAWL)))
         .groupBy(*CRAWL)
         .agg(
             F.sum("responses").alias("responses"),
-            F.count_if("good").alias("good_pages"),
-            F.min("last_page").alias("last_page"),
-            (needed_and_good >= F.min("last_page")).eqNullSafe(True).alias("complete"),
+            F.sum("good_pages").alias("good_pages"),
+            F.min(last_page).alias("last_page"),
+            (F.sum(F.when(is_needed, F.col("needed_pages"))) >= F.min(last_page)).eqNullSafe(True).alias("complete"),
         )
     )
 
@@ -69,12 +148,6 @@ def stop_alerts(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/alerts", f"{_CRAWL}, stop_page int", merge=standing)
 
 
-def _of_touched_crawls(history: VersionedTable, batch: DataFrame) -> DataFrame:
-    """The history of the crawls that occur in a batch."""
-    recent = within_range_of(history.read(), batch, "run_id")
-    return attach(recent, batch.select(*CRAWL).distinct(), CRAWL, "left_semi")
-
-
 def stream_failure_runs(
     spark: SparkSession,
     data_dir: str,
@@ -85,21 +158,20 @@ def stream_failure_runs(
 ) -> DataFrame:
     """Keep each crawl's series of errors in ``crawls``, and one row in ``alerts`` for each that has to stop."""
     folder = output_folder(spark, output)
-    history = VersionedTable(spark, f"{folder}/requests", _REQUEST_SCHEMA)
-    crawls = keyed_table(spark, f"{folder}/crawls", _FAILURE_SCHEMA, CRAWL)
+    summary = f"{_FAILURES}, opening_run int, opening_pages array<int>"
+    history = CrawlHistory(spark, folder, "status int", summary, lambda pages: failures_by_stretch(pages, limit))
+    crawls = keyed_table(spark, f"{folder}/crawls", f"{_CRAWL}, {_FAILURES}", CRAWL)
     alerts = stop_alerts(spark, folder)
 
     def store(requests: DataFrame, label: str) -> None:
-        history.add(requests, label)
-        history.compact()
-        states = materialize(failure_states(_of_touched_crawls(history, requests), limit))
-        crawls.add(states, label)
-        compared = states.join(alerts.read().withColumnRenamed("stop_page", "alerted_page"), list(CRAWL), "left")
-        changed = compared.where(~F.col("stop_page").eqNullSafe(F.col("alerted_page")))
-        alerts.add(changed.select(*CRAWL, "stop_page"), label)
-
-    log = read_stream(spark, data_dir, "request_log", files_per_batch).select("request_id", *CRAWL, "page_no", "status")
-    follow(log, store, folder, interval)
+        with cached(failures_by_crawl(history.update(requests, label), limit)) as states:
+            crawls.add(states, label)
+            compared = states.join(alerts.read().withColumnRenamed("stop_page", "alerted_page"), list(CRAWL), "left")
+            changed = compared.where(~F.col("stop_page").eqNullSafe(F.col("alerted_page")))
+            alerts.add(changed.select(*CRAWL, "stop_page"), label)
+
+    log = read_stream(spark, data_dir, "request_log", files_per_batch)
+    follow(log.select(*CRAWL, *PAGE_ORDER, "status"), store, folder, interval)
     return crawls.read()
 
 
@@ -112,17 +184,14 @@ def stream_crawl_progress(
 ) -> DataFrame:
     """Keep in ``progress`` which crawls have landed completely, so that later jobs can start on those."""
     folder = output_folder(spark, output)
-    history = VersionedTable(spark, f"{folder}/responses", _PAGE_SCHEMA)
-    progress = keyed_table(spark, f"{folder}/progress", _PROGRESS_SCHEMA, CRAWL)
+    summary = f"{_PROGRESS}, needed_pages int"
+    history = CrawlHistory(spark, folder, "good boolean, own_flag boolean", summary, progress_by_stretch)
+    progress = keyed_table(spark, f"{folder}/progress", f"{_CRAWL}, {_PROGRESS}, complete boolean", CRAWL)
 
     def store(responses: DataFrame, label: str) -> None:
-        with cached(responses):
-            history.add(responses, label)
-            history.compact()
-            progress.add(crawl_progress(_of_touched_crawls(history, responses).distinct()), label)
+        progress.add(progress_by_crawl(history.update(responses, label)), label)
 
     good = (is_ok() & F.col("reason").isNull()).alias("good")
     parsed = parse_responses(read_stream(spark, data_dir, "search_responses", files_per_batch))
-    pages = parsed.select("request_id", *CRAWL, "page_no", good, "own_flag")
-    follow(pages, store, folder, interval)
+    follow(parsed.select(*CRAWL, *PAGE_ORDER, good, "own_flag"), store, folder, interval)
     return progress.read()

@@ -1,13 +1,14 @@
 """Streams give the same result however their input is cut, and wherever they are stopped."""
 
 from operator import itemgetter
+from random import Random
 
 import pytest
 
 from tablon.jobs import JOBS
 from tablon.sinks.versioned import read_published
 from tablon.streaming.batches import stream_advert_batches
-from tablon.streaming.crawls import stop_alerts, stream_crawl_progress, stream_failure_runs
+from tablon.streaming.crawls import PAGES_PER_STRETCH, stop_alerts, stream_crawl_progress, stream_failure_runs
 from tablon.streaming.health import stream_health_windows
 from tablon.streaming.listings import stream_listings
 from tests.support import brute_force
@@ -64,11 +65,31 @@ def test_an_alert_is_withdrawn_when_a_late_success_splits_the_series(spark, tmp_
         assert tuples(stop_alerts(spark, f"{tmp_path}/out").read(), "stop_page") == alerts
 
 
+def test_series_of_errors_continue_across_stretches(spark, tmp_path):
+    random = Random(1)
+    for first_id in (0, 600):
+        log = [
+            request(
+                request_id,
+                run_id=request_id % 60,
+                page_no=random.randrange(8 * PAGES_PER_STRETCH),
+                status=random.choice([200, 503, 503, None]),
+            )
+            for request_id in range(first_id, first_id + 600)
+        ]
+        land(tmp_path, "request_log", log)
+        crawls = stream_failure_runs(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(rows_of(crawls), expected_rows("stream_failure_runs", str(tmp_path)))
+
+
 def test_a_crawl_is_complete_once_its_last_gap_is_filled(spark, tmp_path):
-    for responses, complete in [([response(1), response(3, has_next=False)], False), ([response(2)], True)]:
+    last = PAGES_PER_STRETCH + 2
+    beyond = [response(last + 1), response(3 * PAGES_PER_STRETCH, has_next=False)]
+    all_but_one = [response(page_no, has_next=page_no < last) for page_no in range(last + 1) if page_no != 2]
+    for responses, complete in [(all_but_one + beyond, False), ([response(2)], True)]:
         land(tmp_path, "search_responses", responses)
         progress = stream_crawl_progress(spark, str(tmp_path), f"{tmp_path}/out")
-        assert tuples(progress, "last_page", "complete") == [(3, complete)]
+        assert tuples(progress, "last_page", "complete") == [(last, complete)]
 
 
 def test_an_unreadable_body_does_not_stop_the_listings(spark, tmp_path):
