@@ -25,7 +25,7 @@ def pseudonym(identifier: Column | str, salt: str) -> Column:
 
 def folded_assets(known_assets: Column | str) -> Column:
     """A customer's asset references in the form in which they compare."""
-    return F.transform(known_assets, lambda asset_ref: folded(asset_ref))
+    return F.transform(known_assets, folded)
 
 
 def is_unknown_asset(asset: str, known: str) -> Column:

@@ -21,6 +21,11 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return ratio(_as_double(part) * 100, whole)
 
 
+def array_mean(numbers: Column | str) -> Column:
+    """The mean of an array of doubles, null for an empty one."""
+    return ratio(F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number), F.array_size(numbers))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact over the whole range of bigint."""
     return F.call_function("div", number.cast("bigint") - F.pmod(number, F.lit(divisor)), F.lit(divisor))

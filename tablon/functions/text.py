@@ -1,4 +1,4 @@
-"""Rules for free text: names that compare loosely, place slugs and the words of a review."""
+"""Rules for free text: names that compare loosely, place slugs, amenities and the words of a review."""
 
 from collections.abc import Mapping
 
@@ -49,6 +49,12 @@ def terms(text: Column | str, min_length: int = 4) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{{min_length},}}+"), 0)
 
 
+def amenities(cell: Column | str = "preview_amenities") -> Column:
+    """The distinct amenities, in lower case, of a cell like ``Wifi · Cocina`` or ``['Wifi', 'Cocina']``."""
+    pieces = F.split(F.translate(F.coalesce(cell, F.lit("")), "[]'", ""), "[,·]")
+    return F.array_remove(F.array_distinct(F.transform(pieces, folded)), "")
+
+
 def single_line(text: Column | str) -> Column:
     """The text with a space for each CR and LF."""
     return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))

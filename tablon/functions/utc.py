@@ -33,6 +33,11 @@ def run_stamp(started_at: Column | str) -> Column:
     return utc_text(started_at, "_%02d-%02d-%02d")
 
 
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """The time from one instant to another in days, with fractions."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / _microseconds(timedelta(days=1))
+
+
 def period_number(instant: Column | str, origin: Column | str, length: timedelta) -> Column:
     """How many whole periods have elapsed from ``origin`` to ``instant``; negative before the origin."""
     return floor_div(F.unix_micros(instant) - F.unix_micros(origin), _microseconds(length))

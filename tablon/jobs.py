@@ -4,6 +4,7 @@ from tablon.models.advertisers import advertiser_segments, professional_advertis
 from tablon.models.reviews import review_sentiment_model, review_topics
 from tablon.models.valuations import (
     advertiser_value_profiles,
+    explained_property_values,
     nightly_rate_model,
     property_valuation_model,
     vehicle_valuation_model,
@@ -19,6 +20,7 @@ from tablon.plans.crawl.paging import failure_runs, paging_cut
 from tablon.plans.crawl.planning import missing_pages, place_slugs, plan_place_requests
 from tablon.plans.crawl.routing import route_run_outputs
 from tablon.plans.customers.acquisition import acquisition_leads, customer_prescreen, top_leads_by_city
+from tablon.plans.customers.churn import churn_warnings
 from tablon.plans.customers.declarations import declaration_gaps
 from tablon.plans.customers.quotes import photo_adjusted_quote
 from tablon.plans.customers.retention import retention_offers, travel_offer_routes, unknown_assets
@@ -29,18 +31,15 @@ from tablon.plans.delivery.batches import (
     replay_failed_batches,
 )
 from tablon.plans.delivery.documents import advert_missing_keys, load_advert_documents
-from tablon.plans.listings.coverage import (
-    crawl_capture_ratio,
-    crawl_listing_changes,
-    minimal_place_cover,
-    place_overlap,
-)
+from tablon.plans.listings.changes import crawl_listing_changes, recrawl_priorities
+from tablon.plans.listings.coverage import crawl_capture_ratio, minimal_place_cover, place_overlap
 from tablon.plans.listings.current import upsert_current_listings
 from tablon.plans.listings.exports import export_field_completeness, pseudonymous_listings, reload_listing_exports
 from tablon.plans.listings.harvest import harvest_listings_csv
 from tablon.plans.listings.keys import listing_key_census, loose_key_conflicts, loose_key_listings, loose_key_quotes
 from tablon.plans.listings.load import load_listings_table, load_new_responses
 from tablon.plans.listings.quarantine import unreadable_responses
+from tablon.plans.market.demand import price_cut_response, used_supply_demand
 from tablon.plans.market.estimates import (
     approx_distinct_listings,
     approx_heavy_advertisers,
@@ -50,15 +49,10 @@ from tablon.plans.market.estimates import (
 from tablon.plans.market.holiday_lets import amenity_premiums, holiday_vs_long_let, owner_concentration, stay_costs
 from tablon.plans.market.maps import listing_hotspots, listing_price_map
 from tablon.plans.market.price_index import repeat_price_index
-from tablon.plans.market.supply import (
-    daily_active_supply,
-    kpi_rollup,
-    market_by_month,
-    time_on_market,
-    used_supply_demand,
-)
+from tablon.plans.market.supply import daily_active_supply, kpi_rollup, market_by_month, time_on_market
 from tablon.plans.reviews.scores import review_score_trend, review_summary
 from tablon.plans.reviews.words import complaint_terms, review_top_terms
+from tablon.plans.valuation.holiday_lets import holiday_let_comparables
 from tablon.plans.valuation.properties import nearest_comparables, property_comparables, rental_yields, valuation_linear
 from tablon.plans.valuation.used_items import (
     depreciation_curves,
@@ -75,91 +69,95 @@ from tablon.streaming.listings import stream_listings
 
 JOBS_BY_SUBJECT = {
     "Crawl planning and health": [
-        monitor_crawl_health,
-        response_outcomes,
-        place_error_rates,
-        run_epochs,
-        page_first_text,
+        place_slugs,
+        plan_place_requests,
         paging_cut,
         failure_runs,
-        plan_place_requests,
-        place_slugs,
         missing_pages,
         route_run_outputs,
+        response_outcomes,
+        place_error_rates,
+        monitor_crawl_health,
+        run_epochs,
+        page_first_text,
     ],
     "Holiday listings": [
-        crawl_capture_ratio,
-        place_overlap,
-        crawl_listing_changes,
-        minimal_place_cover,
+        harvest_listings_csv,
+        load_listings_table,
+        load_new_responses,
+        unreadable_responses,
         upsert_current_listings,
         reload_listing_exports,
         export_field_completeness,
         pseudonymous_listings,
-        harvest_listings_csv,
         loose_key_listings,
         loose_key_quotes,
         loose_key_conflicts,
         listing_key_census,
-        load_listings_table,
-        load_new_responses,
-        unreadable_responses,
+        crawl_capture_ratio,
+        place_overlap,
+        minimal_place_cover,
+        crawl_listing_changes,
+        recrawl_priorities,
     ],
     "Delivery": [
+        load_advert_documents,
+        advert_missing_keys,
         deliver_advert_batches,
         replay_failed_batches,
-        advert_json_batches,
         delivery_efficiency,
-        load_advert_documents,
-        advert_missing_keys,
+        advert_json_batches,
     ],
     "Adverts and advertisers": [
-        advertiser_profiles,
-        advertiser_identity_groups,
-        same_dwelling_groups,
-        advert_price_history,
         advert_domain_check,
         street_types,
         combine_verticals,
+        advert_price_history,
+        same_dwelling_groups,
+        advertiser_profiles,
+        advertiser_identity_groups,
     ],
     "Customers": [
+        unknown_assets,
+        retention_offers,
+        churn_warnings,
+        travel_offer_routes,
+        photo_adjusted_quote,
         acquisition_leads,
         top_leads_by_city,
         customer_prescreen,
         declaration_gaps,
-        photo_adjusted_quote,
-        retention_offers,
-        unknown_assets,
-        travel_offer_routes,
     ],
     "Valuation": [
         property_comparables,
         nearest_comparables,
         valuation_linear,
         rental_yields,
+        holiday_let_comparables,
         used_item_appraisal,
+        trimmed_reference_prices,
         launch_price_check,
         depreciation_slopes,
         depreciation_curves,
-        trimmed_reference_prices,
     ],
     "Markets": [
-        approx_distinct_listings,
-        approx_price_quartiles,
-        approx_heavy_advertisers,
-        approx_portal_overlap,
+        kpi_rollup,
+        market_by_month,
+        daily_active_supply,
+        time_on_market,
+        used_supply_demand,
+        price_cut_response,
+        stay_costs,
+        amenity_premiums,
         owner_concentration,
         holiday_vs_long_let,
-        amenity_premiums,
-        stay_costs,
         listing_price_map,
         listing_hotspots,
         repeat_price_index,
-        market_by_month,
-        used_supply_demand,
-        daily_active_supply,
-        time_on_market,
-        kpi_rollup,
+        approx_distinct_listings,
+        approx_price_quartiles,
+        approx_heavy_advertisers,
+        approx_portal_overlap,
     ],
     "Reviews": [
         review_summary,
@@ -168,24 +166,25 @@ JOBS_BY_SUBJECT = {
         complaint_terms,
     ],
     "Learned models": [
-        professional_advertiser_model,
-        advertiser_segments,
-        review_sentiment_model,
-        review_topics,
         property_valuation_model,
+        explained_property_values,
         vehicle_valuation_model,
         nightly_rate_model,
         advertiser_value_profiles,
+        professional_advertiser_model,
+        advertiser_segments,
+        review_sentiment_model,
+        review_topics,
     ],
     "Streams": [
-        stream_current_adverts,
-        stream_retention_alerts,
-        stream_advert_batches,
+        stream_listings,
+        stream_health_windows,
         stream_failure_runs,
         stream_crawl_progress,
-        stream_health_windows,
         stream_response_reconciliation,
-        stream_listings,
+        stream_advert_batches,
+        stream_current_adverts,
+        stream_retention_alerts,
     ],
 }
 

@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablon.functions.text import look_up
 from tablon.models.training import new_model_path
 from tablon.operators.groups import attach
 from tablon.scratch import cached, materialize
@@ -30,6 +31,7 @@ _SHRINKAGE_ROWS = 1.0
 # Per pass, the error in log price at which a row's weight is halved.
 _HALF_WEIGHT_ERRORS = (1.0, 0.4)
 _LOG_PRICE_RANGE = (-5.0, 25.0)
+_TAG = "has "
 
 
 def model_inputs(
@@ -45,7 +47,7 @@ def model_inputs(
         *[F.when(value.isNull(), f"no {name}") for name, value in numbers.items()],
     )
     if tags is not None:
-        traits = F.concat(traits, F.coalesce(F.transform(tags, lambda tag: F.concat(F.lit("has "), tag)), F.array()))
+        traits = F.concat(traits, F.coalesce(F.transform(tags, lambda tag: F.concat(F.lit(_TAG), tag)), F.array()))
     return [
         F.array(*[F.coalesce(value.cast("double"), F.lit(0.0)) for value in numbers.values()]).alias("numbers"),
         F.array_compact(traits).alias("traits"),
@@ -93,10 +95,38 @@ class PriceModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the columns of :data:`INPUTS` by ``predicted``, which is always finite and positive."""
+        return self._score(rows)
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`predict`, with the factors that lead from a ``base`` price to the predicted one.
+
+        These are ``broad_factor``, ``fine_factor`` and ``tag_factors``, an array of (``name``, ``factor``).
+        """
+        encoder, _, regression = self.pipeline.stages
+        coefficients = regression.coefficients.toArray()[-len(encoder.vocabulary) :].tolist()
+        trait_effects = dict(zip(encoder.vocabulary, coefficients))
+
+        def tag_factor(trait: Column) -> Column:
+            effect = F.coalesce(look_up(trait_effects, trait), F.lit(0.0))
+            return F.struct(F.substr(trait, F.lit(len(_TAG) + 1)).alias("name"), F.exp(effect).alias("factor"))
+
+        tags = F.sort_array(F.array_distinct(F.filter("traits", lambda trait: trait.startswith(_TAG))))
+        factors = self._score(
+            rows,
+            F.exp("broad_effect").alias("broad_factor"),
+            F.exp("fine_effect").alias("fine_factor"),
+            F.transform(tags, tag_factor).alias("tag_factors"),
+        )
+        of_groups = F.col("broad_factor") * F.col("fine_factor")
+        of_all = F.aggregate("tag_factors.factor", of_groups, lambda product, factor: product * factor)
+        return factors.withColumn("base", F.col("predicted") / of_all)
+
+    def _score(self, rows: DataFrame, *details: Column) -> DataFrame:
         scored = _with_effect(self.pipeline.transform(_with_vector(rows)), self.effects)
         lowest, highest = map(F.lit, _LOG_PRICE_RANGE)
         predicted = F.exp(F.least(F.greatest(F.col("prediction") + F.col("effect"), lowest), highest))
-        return scored.select(*[name for name in rows.columns if name not in INPUTS], predicted.alias("predicted"))
+        kept = [name for name in rows.columns if name not in INPUTS]
+        return scored.select(*kept, predicted.alias("predicted"), *details)
 
 
 def learn_and_predict(rows: DataFrame, is_example: Column, folder: str) -> tuple[DataFrame, str | None]:
@@ -146,11 +176,11 @@ def _group_effects(fitted: DataFrame) -> DataFrame:
 
 
 def _with_effect(rows: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add ``effect``; a group that training did not see has none."""
+    """Add ``broad_effect``, ``fine_effect`` and their sum ``effect``; a group that training did not see has none."""
     broad = effects.groupBy("broad_group").agg(F.max("broad_effect").alias("broad_effect"))
     found = attach(attach(rows, broad, ["broad_group"]), effects.drop("broad_effect"), ["broad_group", "fine_group"])
-    effect = F.coalesce("broad_effect", F.lit(0.0)) + F.coalesce("fine_effect", F.lit(0.0))
-    return found.select(*rows.columns, effect.alias("effect"))
+    effect = F.col("broad_effect") + F.col("fine_effect")
+    return found.fillna(0.0, ["broad_effect", "fine_effect"]).withColumn("effect", effect)
 
 
 def _held_out_errors(predictions: DataFrame, baseline_by: Sequence[str]) -> DataFrame:

@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from tablon.functions.domains import OPERATIONS
 from tablon.functions.numbers import positive, ratio
-from tablon.functions.text import folded, folded_name
+from tablon.functions.text import amenities, folded, folded_name
 from tablon.functions.utc import utc_date
-from tablon.models.pricing import learn_and_predict, model_inputs, value_with_hold_out
+from tablon.models.pricing import PriceModel, learn_and_predict, model_inputs, value_with_hold_out
 from tablon.models.training import is_held_out
 from tablon.operators.quantiles import exact_quantiles
-from tablon.plans.market.holiday_lets import amenities
-from tablon.scratch import output_folder
+from tablon.scratch import materialize, output_folder
+from tablon.session import no_rows
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts
 from tablon.sources.exports import current_listings
 from tablon.sources.tables import read_table
 
+_BREAKDOWN_SCHEMA = (
+    "advert_id bigint, operation string, price double, base_value double, city_factor double, "
+    "neighborhood_factor double, feature_factors array<struct<name: string, factor: double>>, value double"
+)
+
 
 def property_examples(sightings: DataFrame) -> DataFrame:
     """The model inputs and price of each property advert for sale or rent that has an area."""
@@ -78,6 +83,28 @@ def value_by_advertiser(sightings: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def value_breakdowns(sightings: DataFrame) -> DataFrame:
+    """Each property's learned value as a product: that of its type, size and age, times its place and features.
+
+    Without any priced advert there is nothing to learn, and so no row.
+    """
+    rows = materialize(property_examples(sightings))
+    priced = rows.dropna(subset="price")
+    if priced.isEmpty():
+        return no_rows(sightings.sparkSession, _BREAKDOWN_SCHEMA)
+    model = PriceModel.fit(priced)
+    return model.explain(rows).select(
+        "advert_id",
+        "operation",
+        "price",
+        F.col("base").alias("base_value"),
+        F.col("broad_factor").alias("city_factor"),
+        F.col("fine_factor").alias("neighborhood_factor"),
+        F.col("tag_factors").alias("feature_factors"),
+        F.col("predicted").alias("value"),
+    )
+
+
 def _measured_properties(sightings: DataFrame) -> DataFrame:
     characteristics = ("unit_type", "area_m2", "rooms", "bathrooms", "built_year", "features", "city", "neighborhood")
     adverts = current_adverts(sightings, "advertiser_id", "operation", "price", *characteristics)
@@ -95,7 +122,7 @@ def _property_inputs(operation: Column) -> list[Column]:
             "age": _within(_age("built_year"), -5, 200) / 100,
         },
         categories={"operation": operation, "kind": F.concat_ws(" ", operation, folded("unit_type"))},
-        tags=F.transform("features", lambda feature: folded(feature)),
+        tags=F.transform("features", folded),
         broad_group=folded_name("city"),
         fine_group=folded_name("neighborhood"),
     )
@@ -120,6 +147,11 @@ def property_valuation_model(spark: SparkSession, data_dir: str, output: str | N
     return value_with_hold_out(examples, output_folder(spark, output), baseline_by=["operation"])
 
 
+def explained_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Justify each learned property value by what its city, its neighbourhood and each of its features add."""
+    return value_breakdowns(read_table(spark, data_dir, "property_adverts"))
+
+
 def vehicle_valuation_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn second-hand prices from model, age, mileage and wear, and value every vehicle advert."""
     examples = vehicle_examples(read_table(spark, data_dir, "used_adverts"))

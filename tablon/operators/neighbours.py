@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablon.functions.geo import AXES, cartesian, chord_m, great_circle_m, z_order
-from tablon.operators.groups import attach, top_per_group
+from tablon.operators.groups import attach, top_per_group, with_slice
 from tablon.scratch import materialize
 
 _GRID_STEP = 4
@@ -58,19 +58,18 @@ def _whole_metres(a: Column, b: Column) -> Column:
 def _with_reach(members: DataFrame, keys: Sequence[str], wanted: int, radius_m: int) -> DataFrame:
     """Add ``position`` and ``reach``, a distance that is sure to hold the ``wanted`` nearest points.
 
-    Any ``wanted`` points give such a bound, so it does no harm that the curve is cut into partitions.
+    Any ``wanted`` points give such a bound, so it does no harm that the curve is cut into slices.
     """
     lat, lng = F.col("lat"), F.col("lng")
     position = F.struct(*[metres.alias(axis) for axis, metres in cartesian(lat, lng).items()])
-    beside = Window.partitionBy("stretch", *keys).orderBy("curve").rowsBetween(-wanted, wanted)
+    beside = Window.partitionBy("slice", *keys).orderBy("curve").rowsBetween(-wanted, wanted)
     distances = F.sort_array(F.transform("beside", lambda other: _whole_metres(F.col("position"), other)))
     return (
-        members.withColumn("curve", z_order(lat, lng))
-        .repartitionByRange(*keys, "curve")
-        .withColumns({"stretch": F.spark_partition_id(), "position": position})
+        with_slice(members.withColumn("curve", z_order(lat, lng)), [*keys, "curve"], "slice")
+        .withColumn("position", position)
         .withColumn("beside", F.collect_list("position").over(beside))
         .withColumn("reach", F.least(F.get(distances, wanted - 1), F.lit(radius_m)) + _ROUNDING_MARGIN_M)
-        .drop("curve", "stretch", "beside")
+        .drop("curve", "slice", "beside")
     )
 
 

@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablon.operators.groups import attach
+from tablon.operators.groups import attach, with_slice
 from tablon.scratch import materialize
-from tablon.session import shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -93,12 +92,7 @@ def running_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     The slices are stored, because their borders come from a sample. The result is therefore cheap to
     use more than once.
     """
-    in_slices = (
-        rows.repartitionByRange(*keys, *order)
-        .withColumn(_SLICE, F.spark_partition_id())
-        # Left to itself, the window would hash the slices and give some tasks several.
-        .repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
-    )
+    in_slices = with_slice(rows, [*keys, *order], _SLICE)
     sliced = materialize(_with_local_states(in_slices, [_SLICE, *keys], order, values))
     # One row per slice, so no more than there are shuffle partitions.
     carried = F.broadcast(_carried_into_slices(sliced, keys, order, values))

@@ -15,8 +15,8 @@ from tablon.sinks.versioned import publish
 from tablon.sources.requests import distinct_requests
 from tablon.sources.tables import read_table, read_tables
 
-HEALTH_WINDOW = timedelta(minutes=15)
-EPOCH = timedelta(hours=8)
+WINDOW_MINUTES = 15
+EPOCH_HOURS = 8
 
 
 def request_counts() -> list[Column]:
@@ -58,7 +58,7 @@ def error_rates_by_place(request_log: DataFrame) -> DataFrame:
     )
 
 
-def health_windows(request_log: DataFrame, runs: DataFrame, length: timedelta = HEALTH_WINDOW) -> DataFrame:
+def health_windows(request_log: DataFrame, runs: DataFrame, length: timedelta) -> DataFrame:
     """Errors per window from a run's start, their running totals, the tier of those and whether it rose.
 
     A run starts in the worst tier, so its first window is never a rise.
@@ -79,7 +79,7 @@ def health_windows(request_log: DataFrame, runs: DataFrame, length: timedelta =
     )
 
 
-def epoch_summaries(request_log: DataFrame, runs: DataFrame, length: timedelta = EPOCH) -> DataFrame:
+def epoch_summaries(request_log: DataFrame, runs: DataFrame, length: timedelta) -> DataFrame:
     """Requests, errors, places and the longest pause in each period between a run's planned restarts."""
     epoch_no = period_number("fetched_at", "started_at", length).cast("int")
     epoch_start = period_start("fetched_at", "started_at", length)
@@ -118,12 +118,14 @@ def place_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_rates_by_place(read_table(spark, data_dir, "request_log"))
 
 
-def monitor_crawl_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def monitor_crawl_health(
+    spark: SparkSession, data_dir: str, output: str | None = None, window_minutes: int = WINDOW_MINUTES
+) -> DataFrame:
     """Rate each run's cumulative error rate every 15 minutes and store it as ``crawl_health``."""
-    windows = health_windows(*read_tables(spark, data_dir, "request_log", "crawl_runs"))
-    return publish(windows, output, "crawl_health")
+    request_log, runs = read_tables(spark, data_dir, "request_log", "crawl_runs")
+    return publish(health_windows(request_log, runs, timedelta(minutes=window_minutes)), output, "crawl_health")
 
 
-def run_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_epochs(spark: SparkSession, data_dir: str, epoch_hours: int = EPOCH_HOURS) -> DataFrame:
     """Summarise each run in periods of 8 hours, the time between its planned restarts."""
-    return epoch_summaries(*read_tables(spark, data_dir, "request_log", "crawl_runs"))
+    return epoch_summaries(*read_tables(spark, data_dir, "request_log", "crawl_runs"), timedelta(hours=epoch_hours))

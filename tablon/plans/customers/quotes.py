@@ -65,7 +65,7 @@ def _priced(homes: DataFrame, tariff: Tariff) -> DataFrame:
     cost_m2 = look_up(tariff.rebuild_cost_m2, "unit_type")
     stated_age = F.year(utc_date("seen_at")) - F.col("built_year").cast("bigint")
     age = F.when(stated_age >= 0, F.least(stated_age, F.lit(tariff.greatest_age))).otherwise(tariff.assumed_age)
-    features = F.transform("features", lambda feature: folded(feature))
+    features = F.transform("features", folded)
     risk_loading = age * tariff.loading_per_year_of_age + sum(
         F.when(F.array_contains(features, name), loading).otherwise(0.0)
         for name, loading in tariff.feature_loadings.items()

@@ -1,4 +1,4 @@
-"""Which listings the searched places find: how many, how redundantly, and what changes between crawls."""
+"""Which listings the searched places find: how many of those on offer, and how many twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,7 @@ from tablon.functions.numbers import positive, ratio
 from tablon.functions.status import is_ok
 from tablon.operators.cover import irredundant_cover
 from tablon.operators.groups import attach
-from tablon.operators.ordered import OrderedGroups
 from tablon.operators.overlap import set_overlaps
-from tablon.operators.running import last_before
 from tablon.scratch import materialize
 from tablon.sources.requests import CRAWL
 from tablon.sources.responses import element_schema, parse_responses, sighted_listings
@@ -72,32 +70,6 @@ def region_cover(responses: DataFrame) -> DataFrame:
     return regions.fillna({"listings": 0, "exclusive_listings": 0, "chosen": False})
 
 
-def listing_changes(responses: DataFrame) -> DataFrame:
-    """The listings that are ``new``, ``gone`` or ``repriced`` in a crawl, against the region's crawl before."""
-    prices = materialize(
-        sighted_listings(responses, ["price"])
-        .groupBy(*CRAWL, "id")
-        .agg(F.min("price").alias("price"), F.min("fetched_at").alias("fetched_at"))
-    )
-    crawls = prices.groupBy(*CRAWL).agg(F.min("fetched_at").alias("began_at"))
-    in_regions = OrderedGroups.of(crawls, ["region"], ["began_at", "run_id"])
-    steps = in_regions.with_running(previous_run_id=last_before(F.col("run_id"))).rows()
-    sides = steps.where(F.col("previous_run_id").isNotNull()).select(
-        "region", "run_id", "previous_run_id", F.explode(F.array("run_id", "previous_run_id")).alias("seen_in")
-    )
-
-    now, before = F.col("seen_in") == F.col("run_id"), F.col("seen_in") == F.col("previous_run_id")
-    old_price, new_price = (F.min(F.when(side, F.col("price"))) for side in (before, now))
-    change = F.when(~F.bool_or(before), "new").when(~F.bool_or(now), "gone").when(old_price != new_price, "repriced")
-    return (
-        prices.withColumnRenamed("run_id", "seen_in")
-        .join(sides, ["region", "seen_in"])
-        .groupBy("region", "run_id", "id", "previous_run_id")
-        .agg(change.alias("change"), old_price.alias("old_price"), new_price.alias("new_price"))
-        .where(F.col("change").isNotNull())
-    )
-
-
 def crawl_capture_ratio(spark: SparkSession, data_dir: str, complete_pct: int = COMPLETE_PCT) -> DataFrame:
     """Check whether each crawl captured about as many listings as the portal announced."""
     responses = read_documents(spark, data_dir, "search_responses")
@@ -112,8 +84,3 @@ def place_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def minimal_place_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shorten the place list to places that still find every listing, none of which can be spared."""
     return region_cover(read_documents(spark, data_dir, "search_responses"))
-
-
-def crawl_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what appeared, vanished or changed its price from one crawl of a place to the next."""
-    return listing_changes(read_documents(spark, data_dir, "search_responses"))

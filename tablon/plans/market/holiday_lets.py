@@ -5,26 +5,14 @@ from pyspark.sql import functions as F
 
 from tablon.functions.domains import HOME_TYPES
 from tablon.functions.numbers import positive, ratio
-from tablon.functions.text import folded, folded_name
+from tablon.functions.text import amenities, folded_name
 from tablon.operators.groups import attach
 from tablon.operators.quantiles import exact_quantiles
 from tablon.sources.adverts import current_adverts
-from tablon.sources.exports import current_listings
+from tablon.sources.exports import current_listings, nightly_listings
 from tablon.sources.tables import read_table, read_tables
 
 
-def nightly_listings(exports: DataFrame, *names: str) -> DataFrame:
-    """The current listings that have a positive ``price`` per night, with the named fields."""
-    listings = current_listings(exports, "rate_type", "price", *names)
-    return listings.where((F.col("rate_type") == "nightly") & (F.col("price") > 0))
-
-
-def amenities(cell: Column | str = "preview_amenities") -> Column:
-    """The distinct amenities, in lower case, of a cell like ``Wifi · Cocina`` or ``['Wifi', 'Cocina']``."""
-    pieces = F.split(F.translate(F.coalesce(cell, F.lit("")), "[]'", ""), "[,·]")
-    return F.array_remove(F.array_distinct(F.transform(pieces, lambda piece: folded(piece))), "")
-
-
 def ownership_by_city(exports: DataFrame) -> DataFrame:
     """Per city: the shares of owners with several listings and of the largest owner, and the Herfindahl index."""
     held = F.col("held")

@@ -1,4 +1,4 @@
-"""How much is on offer, how much interest it draws and how long it stays.
+"""How much is on offer and how long it stays.
 
 The windows here run over totals per day or month, whose number is bounded by the calendar.
 """
@@ -7,11 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablon.functions.numbers import percentage, positive, ratio
-from tablon.functions.text import folded
-from tablon.functions.utc import utc_date, utc_month
-from tablon.operators.ordered import OrderedGroups
+from tablon.functions.utc import utc_date
 from tablon.operators.quantiles import exact_quantiles
-from tablon.operators.running import last_before, rows_before
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts
 from tablon.sources.tables import read_table
@@ -49,29 +46,6 @@ def monthly_supply(sightings: DataFrame) -> DataFrame:
     return months.withColumns({"change": change, "change_pct": percentage(change, previous)})
 
 
-def supply_and_views(sightings: DataFrame) -> DataFrame:
-    """Per brand and month: the adverts seen, the new ones, and the views that their counters gained.
-
-    A counter that has fallen was restarted, so all that it shows is gain.
-    """
-    counter = F.col("counter")
-    readings = sightings.select(
-        "advert_id", "seen_at", "brand", F.when(F.col("view_count") >= 0, F.col("view_count")).alias("counter")
-    )
-    adverts = OrderedGroups.of(readings, ["advert_id"], ["seen_at"]).distinct()
-    ordered = adverts.with_running(position=rows_before(), previous=last_before(counter)).rows()
-    gain = F.when(counter >= F.col("previous"), counter - F.col("previous")).otherwise(F.coalesce(counter, F.lit(0)))
-    return (
-        ordered.groupBy(folded("brand").alias("brand"), utc_month("seen_at").alias("month"))
-        .agg(
-            F.count_distinct("advert_id").alias("adverts"),
-            F.count_if(F.col("position") == 0).alias("new_adverts"),
-            F.sum(gain).alias("views"),
-        )
-        .withColumn("views_per_advert", ratio("views", "adverts"))
-    )
-
-
 def daily_stock(sightings: DataFrame) -> DataFrame:
     """Per city and day: the adverts between their first and last sighting, and those that open or close.
 
@@ -155,11 +129,6 @@ def market_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_supply(read_table(spark, data_dir, "property_adverts"))
 
 
-def used_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each brand's monthly second-hand supply against the views that it draws."""
-    return supply_and_views(read_table(spark, data_dir, "used_adverts"))
-
-
 def daily_active_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the property adverts that are on the market in each city on each day."""
     return daily_stock(read_table(spark, data_dir, "property_adverts"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablon.functions.domains import OPERATIONS
 from tablon.functions.geo import is_valid_position
-from tablon.functions.numbers import ratio, snap_to_zero
+from tablon.functions.numbers import array_mean, ratio, snap_to_zero
 from tablon.operators.groups import attach
 from tablon.operators.neighbours import with_nearest
 from tablon.operators.quantiles import exact_quantiles
@@ -38,12 +38,11 @@ def valued_by_neighbours(sightings: DataFrame, comparables: int, radius_m: int)
         .dropna(subset=kind)
         .where(is_valid_position(F.col("lat"), F.col("lng")))
     )
-    total_m2 = F.aggregate("nearest.value", F.lit(0.0), lambda total, price_m2: total + price_m2)
     return with_nearest(adverts, "advert_id", kind, "price_m2", comparables, radius_m).select(
         "advert_id",
         F.col("nearest.id").alias("comparable_ids"),
         F.array_max("nearest.metres").alias("farthest_m"),
-        (F.col("area_m2") * ratio(total_m2, F.array_size("nearest"))).alias("estimate"),
+        (F.col("area_m2") * array_mean("nearest.value")).alias("estimate"),
     )
 
 

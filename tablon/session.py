@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM compiles no longer method, and the 27 fields of a listing make long ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch of response bodies is held in memory as a whole.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # The streams remember every request id, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,7 +6,7 @@ new. Nothing is overwritten or removed; :meth:`VersionedTable.superseded` lists
 may clear. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,10 +21,11 @@ VERSION = "table_version"
 WHOLE, ADDED = "whole", "added"
 
 _MIN_VERSIONS_TO_COMPACT = 16
+_MAX_VERSIONS = 500
 
 
 class Version(NamedTuple):
-    """One write: the ``whole`` table or rows ``added`` to it, under a label of the writer's choice."""
+    """One write: the ``whole`` table or rows ``added`` to it, under a label of letters and digits."""
 
     number: int
     kind: str
@@ -60,18 +61,11 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
-        current = self._current()
-        if not current:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is not None:
-            reader = reader.schema(f"{self.schema}, {VERSION} string")
-        rows = reader.load([self._path_of(version) for version in current], self.file_format)
-        if self.merge and len(current) > 1:
-            rows = self.merge(rows)
-        return rows.drop(VERSION) if self.schema is None else rows.select(StructType.fromDDL(self.schema).names)
+        return self._read(self._current())
+
+    def read_added(self, label: str) -> DataFrame:
+        """The rows that were added under a label."""
+        return self._read([next(self._finished(f"*-{ADDED}-{label}"))])
 
     def replace(self, rows: DataFrame, label: str = "table") -> None:
         """Make ``rows`` the whole table."""
@@ -79,57 +73,72 @@ class VersionedTable:
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a write with this label is done. With ``merge``, give one row per key."""
-        if label not in self.labels():
+        if not self._has(label):
             self._write(rows, ADDED, label)
             if self.merge:
                 self.compact()
 
     def compact(self) -> None:
-        """Fold the additions into a whole version once they outweigh the last one.
+        """Fold the additions into a whole version once they outweigh the last one, or are very many.
 
-        Waiting that long keeps all the rewriting in proportion to what was added.
+        Waiting that long keeps the rewriting in proportion to what was added.
         """
         current = self._current()
         if len(current) >= _MIN_VERSIONS_TO_COMPACT:
             first, *later = (self._bytes_of(version) for version in current)
-            if sum(later) >= first:
+            if sum(later) >= first or len(current) >= _MAX_VERSIONS:
                 self.replace(self.read(), current[-1].label)
 
-    def labels(self) -> set[str]:
-        """The labels of all finished writes."""
-        return {version.label for version in self._finished()}
-
     def superseded(self) -> list[str]:
         """The folders whose data files no new reader needs. Their ``_SUCCESS`` markers record labels and must stay."""
         current = self._current()
         return [self._path_of(version) for version in self._started() if current and version < current[0]]
 
+    def _read(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            if self.schema is None:
+                raise FileNotFoundError(f"no table has been written to {self.path}")
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema is not None:
+            reader = reader.schema(f"{self.schema}, {VERSION} string")
+        rows = reader.load([self._path_of(version) for version in versions], self.file_format)
+        if self.merge and len(versions) > 1:
+            rows = self.merge(rows)
+        return rows.drop(VERSION) if self.schema is None else rows.select(StructType.fromDDL(self.schema).names)
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((version.number for version in self._started()), default=0) + 1
+        number = next((version.number for version in self._started()), 0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         path = self._path_of(Version(number, kind, label))
         writer.save(path, self.file_format, partitionBy=list(self.partition_by) or None)
 
+    def _has(self, label: str) -> bool:
+        return any(self._finished(f"*-{label}")) and (self.confirmed_by is None or self.confirmed_by._has(label))
+
     def _current(self) -> list[Version]:
-        finished = self._finished()
-        start = max((index for index, version in enumerate(finished) if version.kind == WHOLE), default=0)
-        return finished[start:]
-
-    def _started(self) -> list[Version]:
-        return sorted(Version.parse(path.getName()) for path in self._glob(f"{VERSION}=*"))
-
-    def _finished(self) -> list[Version]:
-        marked = sorted(Version.parse(path.getParent().getName()) for path in self._glob(f"{VERSION}=*/_SUCCESS"))
-        if self.confirmed_by is None:
-            return marked
-        confirmed = self.confirmed_by.labels()
-        # A write that was stopped before its confirmation is done again under the same label.
-        last_tries = {(version.kind, version.label): version for version in marked if version.label in confirmed}
+        """The versions that make up the table, the oldest first."""
+        confirmed = self.confirmed_by and {version.label for version in self.confirmed_by._finished()}
+        last_tries = {}
+        for version in self._finished():
+            if self.confirmed_by is None or version.label in confirmed:
+                # A write that was stopped before its confirmation is done again under the same label.
+                last_tries.setdefault((version.kind, version.label), version)
+                if version.kind == WHOLE:
+                    break
         return sorted(last_tries.values())
 
-    def _glob(self, pattern: str) -> list:
-        file_system, location = hadoop_path(self.spark, f"{self.path}/{pattern}")
-        return [status.getPath() for status in file_system.globStatus(location) or ()]
+    def _started(self, pattern: str = "*") -> Iterator[Version]:
+        """The newest first, and one at a time, so that a write to a table with a long past need not look at it all."""
+        file_system, location = hadoop_path(self.spark, f"{self.path}/{VERSION}={pattern}")
+        for folder in reversed(file_system.globStatus(location) or ()):
+            yield Version.parse(folder.getPath().getName())
+
+    def _finished(self, pattern: str = "*") -> Iterator[Version]:
+        for version in self._started(pattern):
+            file_system, marker = hadoop_path(self.spark, f"{self._path_of(version)}/_SUCCESS")
+            if file_system.exists(marker):
+                yield version
 
     def _bytes_of(self, version: Version) -> int:
         file_system, location = hadoop_path(self.spark, self._path_of(version))

@@ -52,10 +52,9 @@ class CrawlHistory:
 
     def update(self, pages: DataFrame, label: str) -> DataFrame:
         """Take in a micro-batch, and return the summaries of all stretches of the crawls in it."""
-        with cached(pages.withColumn("stretch", floor_div(F.col("page_no"), PAGES_PER_STRETCH))) as batch:
-            self._pages.add(batch, label)
-            touched = materialize(batch.select(*_STRETCH).distinct())
+        self._pages.add(pages.withColumn("stretch", floor_div(F.col("page_no"), PAGES_PER_STRETCH)), label)
         self._pages.compact()
+        touched = materialize(self._pages.read_added(label).select(*_STRETCH).distinct())
         self._stretches.add(self._summarise(_matching(self._pages, touched, _STRETCH)), label)
         return _matching(self._stretches, touched, CRAWL)
 

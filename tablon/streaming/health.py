@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.functions.status import is_ok
-from tablon.functions.utc import period_start
-from tablon.plans.crawl.health import HEALTH_WINDOW, error_rating, request_counts
+from tablon.plans.crawl.health import WINDOW_MINUTES, error_rating, request_counts
 from tablon.scratch import cached, output_folder
 from tablon.sinks.versioned import VersionedTable, keyed_table
 from tablon.sources.tables import SCHEMAS
@@ -39,7 +38,7 @@ def stream_health_windows(
     too_late = VersionedTable(spark, f"{folder}/too_late", SCHEMAS["request_log"])
     delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
     in_time = delay <= LATENESS_LIMIT // timedelta(microseconds=1)
-    window_start = period_start("fetched_at", F.timestamp_seconds(F.lit(0)), HEALTH_WINDOW).alias("window_start")
+    window_start = F.window("fetched_at", f"{WINDOW_MINUTES} minutes")["start"].alias("window_start")
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(batch) as requests:

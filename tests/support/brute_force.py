@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from datetime import timedelta
 from decimal import Decimal
 from html.parser import HTMLParser
 from operator import itemgetter
@@ -336,6 +337,22 @@ def crawl_listing_changes(data_dir: str) -> Rows:
     return rows
 
 
+def recrawl_priorities(data_dir: str) -> Rows:
+    changes = Counter(row["region"] for row in crawl_listing_changes(data_dir))
+    starts = defaultdict(list)
+    for (_, region), listings in grouped(identified_listings(data_dir), CRAWL).items():
+        starts[region].append(min(row["fetched_at"] for row in listings))
+    now, day = max(map(max, starts.values())), timedelta(days=1)
+    rows = []
+    for region, times in starts.items():
+        first, last = min(times), max(times)
+        rate = changes[region] / ((last - first) / day) if first < last else None
+        seen = {"region": region, "crawls": len(times), "first_crawled": first, "last_crawled": last}
+        pace = {"changes": changes[region], "changes_per_day": rate, "idle_days": (now - last) / day}
+        rows.append(seen | pace | {"expected_changes": rate and rate * pace["idle_days"]})
+    return rows
+
+
 def upsert_current_listings(data_dir: str) -> Rows:
     lines = {row["line_id"]: row for row in landed(data_dir, "listing_exports")}.values()
     listings = stream_listings(data_dir)

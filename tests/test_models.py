@@ -1,7 +1,9 @@
 """The learned models: held-out quality, no leaks from held-out rows, and an answer for every odd row."""
 
+import itertools
 import math
 import statistics
+from decimal import Decimal
 from operator import itemgetter
 
 import numpy as np
@@ -12,12 +14,12 @@ from tablon.jobs import JOBS
 from tablon.models.advertisers import OFFER_COUNTS, advertiser_segments, with_segment
 from tablon.models.pricing import PriceModel, value_with_hold_out
 from tablon.models.reviews import review_topics, sentiment_scores, topic_mixes
-from tablon.models.valuations import advertiser_value_profiles, value_by_advertiser, vehicle_examples
+from tablon.models.valuations import advertiser_value_profiles, value_breakdowns, value_by_advertiser, vehicle_examples
 from tablon.sinks.versioned import read_published
 from tablon.sources.tables import read_table
 from tests.support.brute_force import grouped, latest_sightings
 from tests.support.expected import expected_rows
-from tests.support.rows import assert_same_rows, landed, rows_of, table, tuples
+from tests.support.rows import after, assert_same_rows, landed, rows_of, table, tuples
 
 CLASSIFIERS = {"professional_advertiser_model": "p_professional", "review_sentiment_model": "p_positive"}
 
@@ -67,6 +69,23 @@ def test_held_out_prices_change_no_prediction_and_the_saved_model_gives_the_same
     assert_same_rows(rows_of(saved.predict(examples)), rows_of(predictions.drop("residual")))
 
 
+def test_a_breakdown_recovers_planted_factors_and_multiplies_to_the_value(spark):
+    adverts = []
+    for advert_id, (area, in_city, has_pool) in enumerate(itertools.product(range(40, 140), [0, 1], [0, 1])):
+        price = Decimal(round(area * 2000 * 1.5**in_city * 1.2**has_pool))
+        offer = {"advert_id": advert_id, "seen_at": after(), "operation": "BUY", "price": price, "area_m2": area}
+        adverts.append(offer | {"city": ["Pueblo", "Ciudad"][in_city], "features": ["Piscina"] * has_pool})
+    rows = sorted(rows_of(value_breakdowns(table(spark, "property_adverts", adverts))), key=itemgetter("advert_id"))
+
+    assert len(rows) == len(adverts)
+    assert rows[2]["city_factor"] / rows[0]["city_factor"] == pytest.approx(1.5, rel=0.02)
+    assert rows[1]["feature_factors"] == [{"name": "piscina", "factor": pytest.approx(1.2, rel=0.02)}]
+    for row in rows:
+        factors = [row["city_factor"], row["neighborhood_factor"], *map(itemgetter("factor"), row["feature_factors"])]
+        assert row["base_value"] * math.prod(factors) == pytest.approx(row["value"])
+        assert row["value"] == pytest.approx(row["price"], rel=0.03)
+
+
 def test_asking_prices_are_mostly_near_the_learned_values(spark, large_sample_dir):
     profiles = rows_of(advertiser_value_profiles(spark, large_sample_dir))
     ratios = [row["asking_ratio"] for row in profiles if row["asking_ratio"] is not None]

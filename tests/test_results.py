@@ -1,10 +1,12 @@
 """Every job with a fixed result against an independent statement of it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tablon.jobs import JOBS
 from tests.support.expected import EXACT_JOBS, STATEMENTS, expected_rows
-from tests.support.rows import assert_same_rows, rows_of
+from tests.support.rows import Rows, assert_same_rows, rows_of
 
 JOBS_ON_ORDERED_GROUPS = [
     "advert_price_history",
@@ -13,6 +15,7 @@ JOBS_ON_ORDERED_GROUPS = [
     "failure_runs",
     "harvest_listings_csv",
     "paging_cut",
+    "price_cut_response",
     "review_summary",
     "run_epochs",
     "stream_failure_runs",
@@ -20,11 +23,34 @@ JOBS_ON_ORDERED_GROUPS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Gives a job's rows on some tables. Small jobs leave most cores idle, so the selected ones run side by side."""
+
+    def run(job: str, data_dir: str) -> Rows:
+        return rows_of(JOBS[job](spark, data_dir))
+
+    cases = [test.callspec.params for test in request.session.items if "result_of" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        runs = {
+            (case["job"], case["tables"]): pool.submit(run, case["job"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+    return lambda job, tables: runs[job, tables].result()
+
+
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_job_returns_the_expected_rows(spark, data_dir, job):
-    expected = expected_rows(job, data_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_job_returns_the_expected_rows(request, result_of, job, tables):
+    expected = expected_rows(job, request.getfixturevalue(tables))
     assert expected
-    assert_same_rows(rows_of(JOBS[job](spark, data_dir)), expected)
+    assert_same_rows(result_of(job, tables), expected)
+
+
+@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_empty_tables_give_no_rows(result_of, job, tables):
+    assert result_of(job, tables) == []
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -33,10 +59,5 @@ def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, job):
     assert_same_rows(rows_of(JOBS[job](spark, awkward_dir)), expected_rows(job, awkward_dir))
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, job):
-    assert rows_of(JOBS[job](spark, empty_dir)) == []
-
-
 def test_every_statement_belongs_to_a_job():
     assert set(STATEMENTS) <= set(JOBS)
