@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 
@@ -9,6 +10,39 @@ from tablon.jobs import JOBS
 from tablon.session import build_session
 from tablon.sinks.versioned import publish
 
+OPTION_HELP = {
+    "area_gap_m2": "greatest difference in area between adverts for one dwelling",
+    "batch_size": "adverts per batch",
+    "cells_per_degree": "fineness of the grid",
+    "close": "write the waiting adverts as last, shorter batches",
+    "comparables": "number of neighbours to value from",
+    "complete_pct": "percentage of the announced listings that makes a crawl complete",
+    "deep_cut_pct": "percentage off the first price from which a cut is deep",
+    "disorder": "how far out of their landing order files may be read",
+    "ended_after_days": "days unseen after which an advert has ended",
+    "epoch_hours": "hours between a run's planned restarts",
+    "files_per_batch": "most input files per micro-batch",
+    "interval": "keep running and look for new files this often, such as '1 minute'",
+    "least_evidence": "priced adverts that a group needs to be a basis",
+    "least_listings": "listings that make a grid square dense",
+    "limit": "errors in a row that a crawl survives",
+    "market_days": "days before a launch that make its market",
+    "output": "folder for what the job writes",
+    "page_size": "listings per page",
+    "place_list": "text file with one place per line, in place of the places table",
+    "prior_months": "months that each month is compared with",
+    "radius_m": "greatest distance in metres",
+    "result_files": "CSV file or folder, in place of the listing_exports table",
+    "salt": "secret that is hashed together with each phone or owner id",
+    "search_url": "address of the portal's search",
+    "sector": "sector whose customers are no leads",
+    "segments": "most segments to form",
+    "top": "ranks to report per group",
+    "topics": "number of topics",
+    "tolerance_pct": "percentage by which a declaration may differ from the adverts",
+    "window_minutes": "minutes between ratings",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for ``tablon JOB DATA_DIR [options]``."""
@@ -29,6 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tablon").setLevel(logging.INFO)
     name, save, show = (options.pop(key) for key in ("job", "save", "show"))
     result = JOBS[name](build_session(), **options)
     if save:
@@ -40,8 +76,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
     kind = {"action": argparse.BooleanOptionalAction} if value_type is bool else {"type": value_type}
-    if parameter.name == "output":
-        details = {"required": True, "help": "folder for what the job writes"}
-    else:
-        details = {"default": parameter.default, "help": "default: %(default)s"}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **kind, **details)
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        **kind,
+        # Without an output folder a job writes to scratch space, which is gone when the command ends.
+        required=parameter.name == "output",
+        default=parameter.default,
+        help=OPTION_HELP[parameter.name] + ("" if parameter.default is None else " (default: %(default)s)"),
+    )

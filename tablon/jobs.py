@@ -64,8 +64,9 @@ from tablon.plans.valuation.used_items import (
 from tablon.streaming.adverts import stream_current_adverts, stream_retention_alerts
 from tablon.streaming.batches import stream_advert_batches
 from tablon.streaming.crawls import stream_crawl_progress, stream_failure_runs
-from tablon.streaming.health import stream_health_windows, stream_response_reconciliation
+from tablon.streaming.health import stream_health_windows
 from tablon.streaming.listings import stream_listings
+from tablon.streaming.reconciliation import stream_response_reconciliation
 
 JOBS_BY_SUBJECT = {
     "Crawl planning and health": [

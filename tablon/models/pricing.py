@@ -6,6 +6,7 @@ data, so their effects are a table, not coefficients; they are shrunk towards ze
 Rows far from the fit weigh less, which disarms bait prices. Training is a fixed handful of passes.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from tablon.operators.groups import attach
 from tablon.scratch import cached, materialize
 from tablon.sinks.versioned import publish
 
+logger = logging.getLogger(__name__)
+
 INPUTS = ("numbers", "traits", "broad_group", "fine_group")
 
 # The regression is solved in one pass, at a cost that grows with the square of this number.
@@ -137,6 +140,7 @@ def learn_and_predict(rows: DataFrame, is_example: Column, folder: str) -> tuple
     rows = materialize(rows)
     examples = rows.where(is_example & F.col("price").isNotNull())
     if examples.isEmpty():
+        logger.warning("there are no priced examples to learn from, so all predictions are 1")
         return rows.drop(*INPUTS).withColumn("predicted", F.lit(1.0)), None
     path = new_model_path(folder)
     PriceModel.fit(examples).save(path)

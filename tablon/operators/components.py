@@ -8,6 +8,7 @@ graph, long chains included, by a constant factor per pass in expectation (Böge
 """
 
 import itertools
+import logging
 import math
 from collections.abc import Iterator
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tablon.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 EDGES_PER_TASK = 1_000_000
 
 
@@ -38,6 +41,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for seed in itertools.count():
         edges = materialize(_undirected(edges))
         tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+        logger.info("pass %d merges edges in %d tasks", seed + 1, tasks)
         offers = _merge_within_tasks(edges.repartitionByRange(tasks, "src", "dst"), seed)
         if tasks == 1:
             moves.append(materialize(offers.select("node", F.col("least").alias("root"))))

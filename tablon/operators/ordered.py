@@ -5,6 +5,7 @@ which would each hold up a task, are kept apart and spread over the cluster in e
 the same rows.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,6 +16,8 @@ from tablon.operators.groups import attach
 from tablon.operators.running import Running, running_in_groups, running_in_slices
 from tablon.session import shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 # A group is hot if it has more rows than this session setting says, and more than a task's share of all rows.
 HOT_ROWS_SETTING = "spark.tablon.hotGroupRows"
 HOT_ROWS = 10_000
@@ -41,6 +44,7 @@ class OrderedGroups:
         hot_digests = _hot_values(rows, digest)
         if not hot_digests:
             return cls(keys, order, rows, None)
+        logger.info("spreading %d hot groups of %s", len(hot_digests), ", ".join(keys))
         is_hot = digest.isin(hot_digests)
         return cls(keys, order, rows.where(~is_hot), rows.where(is_hot))
 

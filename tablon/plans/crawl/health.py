@@ -12,16 +12,16 @@ from tablon.operators.groups import attach
 from tablon.operators.ordered import OrderedGroups
 from tablon.operators.running import last_before
 from tablon.sinks.versioned import publish
-from tablon.sources.requests import distinct_requests
+from tablon.sources.requests import tally_requests
 from tablon.sources.tables import read_table, read_tables
 
 WINDOW_MINUTES = 15
 EPOCH_HOURS = 8
 
 
-def request_counts() -> list[Column]:
-    """Aggregates over distinct requests: ``requests`` and ``errors``."""
-    return [F.count("*").alias("requests"), F.count_if(is_error()).alias("errors")]
+def request_counts(weight: Column | int = 1) -> list[Column]:
+    """Aggregates over rows that stand for ``weight`` distinct requests each: ``requests`` and ``errors``."""
+    return [F.sum(F.lit(weight)).alias("requests"), F.sum(F.when(is_error(), weight).otherwise(0)).alias("errors")]
 
 
 def error_rating() -> dict[str, Column]:
@@ -31,11 +31,11 @@ def error_rating() -> dict[str, Column]:
 
 def outcomes_by_portal(request_log: DataFrame, runs: DataFrame) -> DataFrame:
     """Requests and runs per portal and status, with what the status means and its share of the portal."""
-    per_run = distinct_requests(request_log, "run_id", "status").groupBy("run_id", "status").count()
+    per_run = tally_requests(request_log, "run_id").groupBy("run_id", "status").agg(F.sum("requests").alias("requests"))
     counts = (
         per_run.join(runs.select("run_id", "portal"), "run_id", "left")
         .groupBy("portal", "status")
-        .agg(F.sum("count").alias("requests"), F.count("*").alias("runs"))
+        .agg(F.sum("requests").alias("requests"), F.count("*").alias("runs"))
     )
     # A portal has one row per HTTP status.
     share = ratio("requests", F.sum("requests").over(Window.partitionBy("portal")))
@@ -46,12 +46,12 @@ def outcomes_by_portal(request_log: DataFrame, runs: DataFrame) -> DataFrame:
 def error_rates_by_place(request_log: DataFrame) -> DataFrame:
     """Each region's error percentage and tier over all runs, and the time of its last error."""
     return (
-        distinct_requests(request_log, "run_id", "region", "status", "fetched_at")
+        tally_requests(request_log, "run_id", "region")
         .groupBy("region")
         .agg(
             F.count_distinct("run_id").alias("runs"),
-            *request_counts(),
-            F.max(F.when(is_error(), F.col("fetched_at"))).alias("last_error_at"),
+            *request_counts(F.col("requests")),
+            F.max(F.when(is_error(), F.col("last_fetched"))).alias("last_error_at"),
         )
         .withColumns(error_rating())
         .select("region", "runs", "requests", "errors", "error_pct", "tier", "last_error_at")
@@ -63,10 +63,11 @@ def health_windows(request_log: DataFrame, runs: DataFrame, length: timedelta) -
 
     A run starts in the worst tier, so its first window is never a rise.
     """
+    window_start = period_start("fetched_at", "started_at", length).alias("window_start")
     windows = (
-        _with_run_start(distinct_requests(request_log, "run_id", "fetched_at", "status"), runs)
-        .groupBy("run_id", period_start("fetched_at", "started_at", length).alias("window_start"))
-        .agg(*request_counts())
+        tally_requests(_with_run_start(request_log, runs), "run_id", window_start)
+        .groupBy("run_id", "window_start")
+        .agg(*request_counts(F.col("requests")))
     )
     # A run's rows are bounded by its duration here, however many requests it made.
     in_run = Window.partitionBy("run_id").orderBy("window_start")

@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablon.functions.numbers import ratio
+from tablon.functions.bitmaps import block_of, numbers_in, word_holds, word_of
+from tablon.functions.numbers import floor_div, ratio
 from tablon.functions.status import is_ok
 from tablon.functions.text import place_name, place_slug
 from tablon.operators.groups import attach, latest
 from tablon.scratch import materialize
 from tablon.sinks.versioned import publish
 from tablon.sources.places import read_place_list
-from tablon.sources.requests import CRAWL, distinct_requests
+from tablon.sources.requests import CRAWL
 from tablon.sources.tables import read_table
 
 PAGE_SIZE = 50
 SEARCH_URL = "https://portal.example/api/search"
 
-_PAGES_PER_ARRAY = 10_000
-
 
 def slug_groups(places: DataFrame) -> DataFrame:
     """Each line's slug, with the number of lines that share it and the first of them."""
@@ -37,23 +36,31 @@ def request_plan(
     url = F.concat(
         F.lit(f"{search_url}?query="), "slug", F.lit(f"&items_per_grid={page_size}&items_offset="), "item_offset"
     )
-    pages = _planned_pages(attach(named, totals, ["region"]), page_size)
+    pages = _pages_of(_planned_blocks(attach(named, totals, ["region"]), page_size), page_size)
     return pages.select("line_no", "page_no", "item_offset", "slug", url.alias("url"))
 
 
 def unanswered_pages(request_log: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The offsets below a crawl's announced total that never got status 200, with the crawl's coverage."""
-    requests = distinct_requests(request_log, *CRAWL, "item_offset", "status", "fetched_at")
-    tried = requests.groupBy(*CRAWL, "item_offset").agg(
-        F.count("*").alias("attempts"),
-        F.max_by("status", F.struct("fetched_at", "request_id")).alias("last_status"),
-        F.bool_or(is_ok()).alias("answered"),
+    successes = request_log.where(is_ok()).withColumn("index", floor_div(F.col("item_offset"), page_size))
+    answered = (
+        successes.where(F.col("item_offset") % page_size == 0)
+        .groupBy(*CRAWL, block_of("index"))
+        .agg(word_of("index").alias("answered"))
+    )
+    tried_in_vain = (
+        request_log.where(~is_ok())
+        .groupBy(*CRAWL, "item_offset")
+        .agg(
+            F.count_distinct("request_id").alias("attempts"),
+            F.max_by("status", F.struct("fetched_at", "request_id")).alias("last_status"),
+        )
     )
     totals = request_log.groupBy(*CRAWL).agg(F.max(F.when(is_ok(), F.col("total_items"))).alias("total_items"))
     missing = materialize(
-        _planned_pages(totals, page_size)
-        .join(tried, [*CRAWL, "item_offset"], "left")
-        .where(~F.col("answered").eqNullSafe(True))
+        _pages_of(_planned_blocks(totals, page_size).join(answered, [*CRAWL, "block"], "left"), page_size)
+        .where(~word_holds("answered", "index"))
+        .join(tried_in_vain, [*CRAWL, "item_offset"], "left")
         .select(*CRAWL, "item_offset", "attempts", "last_status", "planned_pages")
         .fillna({"attempts": 0})
     )
@@ -62,20 +69,20 @@ def unanswered_pages(request_log: DataFrame, page_size: int = PAGE_SIZE) -> Data
     return attach(missing, coverage, CRAWL)
 
 
-def _planned_pages(totals: DataFrame, page_size: int) -> DataFrame:
-    """A row per page that ``total_items`` calls for; the first page is always planned.
+def _planned_blocks(totals: DataFrame, page_size: int) -> DataFrame:
+    """A row per block of the ``planned_pages`` that ``total_items`` calls for; the first page is always planned.
 
-    Pages are generated in two steps, so that a wild total does not become one huge array.
+    Going by way of blocks keeps a wild total from becoming one huge array of pages.
     """
-    planned = F.greatest(F.ceil(F.col("total_items") / page_size), F.lit(1))
-    first, last = F.col("first_page"), F.col("planned_pages")
-    return (
-        totals.withColumn("planned_pages", planned)
-        .withColumn("first_page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGES_PER_ARRAY))))
-        .withColumn("page", F.explode(F.sequence(first, F.least(first + _PAGES_PER_ARRAY - 1, last))))
-        .withColumn("page_no", F.col("page").cast("int"))
-        .withColumn("item_offset", (F.col("page_no") - 1) * page_size)
-    )
+    planned = totals.withColumn("planned_pages", F.greatest(F.ceil(F.col("total_items") / page_size), F.lit(1)))
+    return planned.withColumn("block", F.explode(F.sequence(F.lit(0), block_of(F.col("planned_pages") - 1))))
+
+
+def _pages_of(blocks: DataFrame, page_size: int) -> DataFrame:
+    """A row per planned page, with its ``index`` from 0, ``page_no`` and ``item_offset``."""
+    pages = blocks.withColumn("index", F.explode(numbers_in(F.col("block"), F.col("planned_pages") - 1)))
+    index = F.col("index").cast("int")
+    return pages.withColumns({"page_no": index + 1, "item_offset": index * page_size})
 
 
 def place_slugs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablon.functions.bitmaps import block_of, word_of
 from tablon.functions.cells import is_missing
 from tablon.functions.contacts import DEMO_SALT, pseudonym
 from tablon.functions.numbers import percentage
@@ -33,12 +34,11 @@ def typed_lines(exports: DataFrame) -> DataFrame:
 
 def field_completeness(exports: DataFrame) -> DataFrame:
     """Per run and column, the percentage of filled cells beside that over all runs."""
-    # Only a flag per cell is shuffled, and lines with the same gaps are counted before their flags become rows.
+    # The distinct lines with the same gaps are counted before their cells become rows.
     counts = materialize(
-        exports.select("line_id", "run_id", F.transform(F.array(*FIELD_NAMES), is_missing).alias("gaps"))
-        .distinct()
-        .groupBy("run_id", "gaps")
-        .count()
+        exports.withColumn("gaps", F.transform(F.array(*FIELD_NAMES), is_missing))
+        .groupBy("run_id", "gaps", block_of("line_id"))
+        .agg(F.bit_count(word_of("line_id")).alias("count"))
         .select("run_id", "count", F.posexplode("gaps").alias("index", "is_missing"))
         .groupBy("run_id", F.get(F.lit(list(FIELD_NAMES)), "index").alias("column_name"))
         .agg(F.sum("count").alias("lines"), F.sum(F.col("count") * F.col("is_missing").cast("int")).alias("missing"))

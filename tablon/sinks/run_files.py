@@ -1,5 +1,6 @@
 """Plain files named after runs, for people and programs that know nothing of this library."""
 
+import logging
 import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -13,6 +14,8 @@ from tablon.operators.increments import within_range_of
 from tablon.scratch import hadoop_path
 from tablon.session import no_rows
 
+logger = logging.getLogger(__name__)
+
 RUN_FOLDERS = ("run_id", "name")
 
 # Commas, minimal quoting and doubled quotes; outer spaces belong to the value.
@@ -68,6 +71,7 @@ class RunFiles:
         # Under the usual attempt number, the commit would also take in what a killed write had prepared.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.save(self.path, self.file_format, "append", list(self.folders) or None)
+        logger.info("brought %s up to date", self.path)
 
     @property
     def _columns(self) -> list[str]:

@@ -6,6 +6,7 @@ new. Nothing is overwritten or removed; :meth:`VersionedTable.superseded` lists
 may clear. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from tablon.operators.groups import latest
 from tablon.scratch import hadoop_path, output_folder
 from tablon.session import no_rows
 
+logger = logging.getLogger(__name__)
+
 VERSION = "table_version"
 WHOLE, ADDED = "whole", "added"
 
@@ -112,6 +115,7 @@ class VersionedTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         path = self._path_of(Version(number, kind, label))
         writer.save(path, self.file_format, partitionBy=list(self.partition_by) or None)
+        logger.info("wrote %s", path)
 
     def _has(self, label: str) -> bool:
         return any(self._finished(f"*-{label}")) and (self.confirmed_by is None or self.confirmed_by._has(label))

@@ -1,12 +1,17 @@
-"""The request log."""
+"""The request log. Rows with one ``request_id`` are copies of each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablon.functions.bitmaps import block_of, word_of
 
 # A crawl is what one run requested for one place, page by page.
 CRAWL = ("run_id", "region")
 PAGE_ORDER = ("page_no", "request_id")
 
 
-def distinct_requests(request_log: DataFrame, *columns: str) -> DataFrame:
-    """``request_id`` and the given columns, once per request. Rows with one id are copies of each other."""
-    return request_log.select("request_id", *columns).distinct()
+def tally_requests(request_log: DataFrame, *keys: Column | str) -> DataFrame:
+    """Subtotals per ``keys`` and ``status``: distinct ``requests``, which can be added up, and ``last_fetched``."""
+    return request_log.groupBy(*keys, "status", block_of("request_id")).agg(
+        F.bit_count(word_of("request_id")).alias("requests"), F.max("fetched_at").alias("last_fetched")
+    )

@@ -1,14 +1,13 @@
-"""Watching the request log live: error rates, and answers that were fetched but never stored."""
+"""Watching the error rates of the request log live."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablon.functions.status import is_ok
 from tablon.plans.crawl.health import WINDOW_MINUTES, error_rating, request_counts
 from tablon.scratch import cached, output_folder
-from tablon.sinks.versioned import VersionedTable, keyed_table
+from tablon.sinks.versioned import VersionedTable
 from tablon.sources.tables import SCHEMAS
 from tablon.streaming.runner import follow, read_stream
 
@@ -16,7 +15,6 @@ LATENESS_LIMIT = timedelta(hours=24)
 LANDING_DISORDER = "7 days"
 
 _HEALTH_SCHEMA = "run_id bigint, window_start timestamp, requests bigint, errors bigint, error_pct double, tier int"
-_MATCH_SCHEMA = "run_id bigint, request_id bigint, logged boolean, answered boolean, landed boolean"
 
 
 def stream_health_windows(
@@ -51,44 +49,6 @@ def stream_health_windows(
     return health.read()
 
 
-def stream_response_reconciliation(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
-    """Keep in ``requests`` whether each request was logged and whether its response landed; count both per run.
-
-    Either side may come first by any length of time, which an outer join of two streams cannot wait for.
-    The streams are therefore united and aggregated by request. Runs that store no responses are left out.
-    """
-    folder = output_folder(spark, output)
-    key = ["run_id", "request_id"]
-    requests = keyed_table(spark, f"{folder}/requests", _MATCH_SCHEMA, key)
-    log = read_stream(spark, data_dir, "request_log", files_per_batch)
-    responses = read_stream(spark, data_dir, "search_responses", files_per_batch)
-    events = log.select(*key, F.lit(True).alias("logged"), is_ok().alias("answered")).union(
-        responses.select(*key, F.lit(False), F.lit(False))
-    )
-    logged, answered, landed = F.col("logged"), F.col("answered"), F.col("landed")
-    matches = events.groupBy(*key).agg(
-        F.bool_or(logged).alias("logged"), F.bool_or(answered).alias("answered"), F.bool_or(~logged).alias("landed")
-    )
-    follow(matches, requests.add, folder, interval, output_mode="update")
-    return (
-        requests.read()
-        .groupBy("run_id")
-        .agg(
-            F.count_if(logged & landed).alias("matched"),
-            F.count_if(~landed).alias("not_landed"),
-            F.count_if(~logged).alias("not_logged"),
-            F.count_if(answered & ~landed).alias("lost_pages"),
-        )
-        .where(F.col("matched") + F.col("not_logged") > 0)
-    )
-
-
 def _add_up_windows(parts: DataFrame) -> DataFrame:
     totals = parts.groupBy("run_id", "window_start").agg(*[F.sum(name).alias(name) for name in ("requests", "errors")])
     return totals.withColumns(error_rating())

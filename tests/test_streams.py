@@ -11,6 +11,7 @@ from tablon.streaming.batches import stream_advert_batches
 from tablon.streaming.crawls import PAGES_PER_STRETCH, stop_alerts, stream_crawl_progress, stream_failure_runs
 from tablon.streaming.health import stream_health_windows
 from tablon.streaming.listings import stream_listings
+from tablon.streaming.reconciliation import lost_requests, stream_response_reconciliation
 from tests.support import brute_force
 from tests.support.crashes import crash_at_write
 from tests.support.expected import expected_rows
@@ -22,7 +23,7 @@ STREAMS = {
     "stream_health_windows": (["request_log"], "health"),
     "stream_failure_runs": (["request_log"], "alerts"),
     "stream_crawl_progress": (["search_responses"], "progress"),
-    "stream_response_reconciliation": (["request_log", "search_responses"], "requests"),
+    "stream_response_reconciliation": (["request_log", "search_responses"], "request_marks"),
     "stream_current_adverts": (["property_adverts"], "current_adverts"),
     "stream_retention_alerts": (["used_adverts"], "alerts"),
 }
@@ -114,6 +115,15 @@ def test_rows_behind_the_watermark_are_not_dropped_in_silence(spark, tmp_path):
         stream_health_windows(spark, str(tmp_path), f"{tmp_path}/out")
 
 
+def test_the_lost_pages_can_be_listed(spark, tmp_path):
+    ids = [-(2**63), -65, -1, 0, 31, 63, 64, 2**63 - 1]
+    log = [request(1) | {"request_id": request_id} for request_id in ids]
+    land(tmp_path, "request_log", [*log, request(5), request(6, status=500), request(7, run_id=2)])
+    land(tmp_path, "search_responses", [response(5), response(8)])
+    assert tuples(stream_response_reconciliation(spark, str(tmp_path), f"{tmp_path}/out")) == [(1, 1, 9, 1, 8)]
+    assert tuples(lost_requests(spark, f"{tmp_path}/out")) == [(1, request_id) for request_id in ids]
+
+
 def test_every_advert_joins_one_batch_across_crashes(spark, awkward_dir, tmp_path):
     def run(close: bool):
         return rows_of(stream_advert_batches(spark, str(tmp_path), f"{tmp_path}/out", batch_size=30, close=close))
