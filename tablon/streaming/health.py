@@ -1,22 +1,60 @@
-"""Watching the error rates of the request log live."""
+"""Watching the error rates of the request log live.
+
+Lateness is a row's own landing time against its fetch time, so it does not depend on where batches are cut.
+Copies of a request share their landing time, so a watermark on that lets the stream forget old requests.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablon.functions.bitmaps import block_of, word_of
+from tablon.functions.numbers import floor_div
+from tablon.operators.increments import within_range_of
 from tablon.plans.crawl.health import WINDOW_MINUTES, error_rating, request_counts
 from tablon.scratch import cached, output_folder
-from tablon.sinks.versioned import VersionedTable
+from tablon.sinks.versioned import keyed_table
 from tablon.sources.tables import SCHEMAS
 from tablon.streaming.runner import follow, read_stream
 
 LATENESS_LIMIT = timedelta(hours=24)
 LANDING_DISORDER = "7 days"
 
+_WINDOW_SECONDS = WINDOW_MINUTES * 60
+_SUBTOTAL = ("run_id", "window_no", "status", "block", "landing_day")
+_SUBTOTAL_SCHEMA = (
+    "run_id bigint, window_no bigint, status int, block bigint, "
+    "landing_day struct<start: timestamp, end: timestamp>, requests int"
+)
 _HEALTH_SCHEMA = "run_id bigint, window_start timestamp, requests bigint, errors bigint, error_pct double, tier int"
 
 
+def request_subtotals(request_log: DataFrame, disorder: str) -> DataFrame:
+    """Distinct ``requests`` per run, window of the fetch, status, block of ids and day of landing.
+
+    A request that landed too late gets a row of its own, which holds it whole as ``late_request``.
+    """
+    delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
+    keys = {
+        "window_no": floor_div(F.unix_seconds("fetched_at"), _WINDOW_SECONDS),
+        "block": block_of("request_id"),
+        "landing_day": F.window("landed_at", "1 day"),
+        "late_request": F.when(delay > LATENESS_LIMIT // timedelta(microseconds=1), F.struct(*request_log.columns)),
+    }
+    return (
+        request_log.withWatermark("landed_at", disorder)
+        .groupBy("run_id", "status", *[key.alias(name) for name, key in keys.items()])
+        .agg(F.bit_count(word_of("request_id")).alias("requests"))
+    )
+
+
+def window_ratings(subtotals: DataFrame) -> DataFrame:
+    """Requests, errors, their percentage and its tier per run and window."""
+    window_start = F.timestamp_seconds(F.col("window_no") * _WINDOW_SECONDS).alias("window_start")
+    return subtotals.groupBy("run_id", window_start).agg(*request_counts(F.col("requests"))).withColumns(error_rating())
+
+
 def stream_health_windows(
     spark: SparkSession,
     data_dir: str,
@@ -27,28 +65,23 @@ def stream_health_windows(
 ) -> DataFrame:
     """Keep each run's error rate per UTC quarter hour in ``health``; requests that land a day late go to ``too_late``.
 
-    Lateness is a row's own landing time against its fetch time, so it does not depend on where batches are
-    cut. Copies share their landing time, so a watermark on that lets the stream forget old request ids.
     Files that are read further than ``disorder`` out of their landing order stop the job with an error.
     """
     folder = output_folder(spark, output)
-    health = VersionedTable(spark, f"{folder}/health", _HEALTH_SCHEMA, merge=_add_up_windows)
-    too_late = VersionedTable(spark, f"{folder}/too_late", SCHEMAS["request_log"])
-    delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
-    in_time = delay <= LATENESS_LIMIT // timedelta(microseconds=1)
-    window_start = F.window("fetched_at", f"{WINDOW_MINUTES} minutes")["start"].alias("window_start")
+    subtotals = keyed_table(spark, f"{folder}/subtotals", _SUBTOTAL_SCHEMA, _SUBTOTAL)
+    health = keyed_table(spark, f"{folder}/health", _HEALTH_SCHEMA, ["run_id", "window_start"])
+    too_late = keyed_table(spark, f"{folder}/too_late", SCHEMAS["request_log"], ["request_id"])
+    is_late = F.col("late_request").isNotNull()
 
     def store(batch: DataFrame, label: str) -> None:
-        with cached(batch) as requests:
-            too_late.add(requests.where(~in_time), label)
-            counts = requests.where(in_time).groupBy("run_id", window_start).agg(*request_counts())
-            health.add(counts.withColumns(error_rating()), label)
+        with cached(batch) as changed:
+            # Spark also runs batches without data, just to move the watermark on.
+            if changed.count() > 0:
+                too_late.add(changed.where(is_late).select("late_request.*"), label)
+                subtotals.add(changed.where(~is_late).drop("late_request"), label)
+                touched = within_range_of(subtotals.read(), changed.where(~is_late), "window_no")
+                health.add(window_ratings(touched), label)
 
-    log = read_stream(spark, data_dir, "request_log", files_per_batch).withWatermark("landed_at", disorder)
-    follow(log.dropDuplicates(["request_id", "landed_at"]), store, folder, interval)
+    log = read_stream(spark, data_dir, "request_log", files_per_batch)
+    follow(request_subtotals(log, disorder), store, folder, interval, output_mode="update")
     return health.read()
-
-
-def _add_up_windows(parts: DataFrame) -> DataFrame:
-    totals = parts.groupBy("run_id", "window_start").agg(*[F.sum(name).alias(name) for name in ("requests", "errors")])
-    return totals.withColumns(error_rating())

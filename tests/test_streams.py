@@ -9,9 +9,10 @@ from tablon.jobs import JOBS
 from tablon.sinks.versioned import read_published
 from tablon.streaming.batches import stream_advert_batches
 from tablon.streaming.crawls import PAGES_PER_STRETCH, stop_alerts, stream_crawl_progress, stream_failure_runs
-from tablon.streaming.health import stream_health_windows
+from tablon.streaming.health import request_subtotals, stream_health_windows
 from tablon.streaming.listings import stream_listings
 from tablon.streaming.reconciliation import lost_requests, stream_response_reconciliation
+from tablon.streaming.runner import read_stream
 from tests.support import brute_force
 from tests.support.crashes import crash_at_write
 from tests.support.expected import expected_rows
@@ -107,6 +108,16 @@ def test_requests_that_land_over_a_day_late_are_stored_apart(spark, tmp_path):
     assert tuples(read_published(spark, f"{tmp_path}/out", "too_late"), "request_id") == [(2,)]
 
 
+def test_the_health_stream_forgets_old_requests(spark, tmp_path):
+    days = range(1, 100)
+    land(tmp_path, "request_log", [request(day, fetched_at=after(days=day), landed_at=after(days=day)) for day in days])
+    subtotals = request_subtotals(read_stream(spark, str(tmp_path), "request_log"), disorder="2 days")
+    writer = subtotals.writeStream.outputMode("update").option("checkpointLocation", f"{tmp_path}/checkpoint")
+    query = writer.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+
+
 def test_rows_behind_the_watermark_are_not_dropped_in_silence(spark, tmp_path):
     land(tmp_path, "request_log", [request(1, fetched_at=after(days=30), landed_at=after(days=30))])
     stream_health_windows(spark, str(tmp_path), f"{tmp_path}/out")
