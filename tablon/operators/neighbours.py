@@ -1,9 +1,10 @@
-"""Exact nearest neighbours on the globe, at a cost that does not grow with density.
+"""Exact nearest neighbours on the globe, as cheap in a city centre as in the country.
 
 A grid as wide as the search radius would compare everything in a city centre with everything else.
 Instead, points at one position are searched for once, and each such *site* first learns how far it has
 to look at most, from the points beside it on a space-filling curve. It then probes the one grid, out
-of several of different widths, whose cells just cover that reach.
+of several of different widths, whose cells just cover that reach. Distances count in whole metres, so
+the different sites within about a metre of each other are all compared.
 """
 
 import math

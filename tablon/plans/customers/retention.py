@@ -26,7 +26,8 @@ SECTOR_OFFERS = {
 def match_unknown(adverts: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``customer_id`` and ``sector`` for each customer with the advert's ``contact`` but not its ``asset_ref``.
 
-    The contact itself is dropped.
+    The contact itself is dropped. Neither side is grouped by it before or after, which leaves adaptive execution
+    free to split the join for an agency's phone with very many adverts.
     """
     known = folded_assets("known_assets").alias("known")
     owners = with_contact(customers).select("contact", "customer_id", "sector", known)

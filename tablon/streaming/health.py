@@ -13,10 +13,10 @@ from tablon.functions.bitmaps import block_of, word_of
 from tablon.functions.numbers import floor_div
 from tablon.operators.increments import within_range_of
 from tablon.plans.crawl.health import WINDOW_MINUTES, error_rating, request_counts
-from tablon.scratch import cached, output_folder
+from tablon.scratch import output_folder
 from tablon.sinks.versioned import keyed_table
 from tablon.sources.tables import SCHEMAS
-from tablon.streaming.runner import follow, read_stream
+from tablon.streaming.runner import follow_stateful, read_stream
 
 LATENESS_LIMIT = timedelta(hours=24)
 LANDING_DISORDER = "7 days"
@@ -73,15 +73,12 @@ def stream_health_windows(
     too_late = keyed_table(spark, f"{folder}/too_late", SCHEMAS["request_log"], ["request_id"])
     is_late = F.col("late_request").isNotNull()
 
-    def store(batch: DataFrame, label: str) -> None:
-        with cached(batch) as changed:
-            # Spark also runs batches without data, just to move the watermark on.
-            if changed.count() > 0:
-                too_late.add(changed.where(is_late).select("late_request.*"), label)
-                subtotals.add(changed.where(~is_late).drop("late_request"), label)
-                touched = within_range_of(subtotals.read(), changed.where(~is_late), "window_no")
-                health.add(window_ratings(touched), label)
+    def store(changed: DataFrame, label: str) -> None:
+        in_time = changed.where(~is_late).drop("late_request")
+        too_late.add(changed.where(is_late).select("late_request.*"), label)
+        subtotals.add(in_time, label)
+        health.add(window_ratings(within_range_of(subtotals.read(), in_time, "window_no")), label)
 
     log = read_stream(spark, data_dir, "request_log", files_per_batch)
-    follow(request_subtotals(log, disorder), store, folder, interval, output_mode="update")
+    follow_stateful(request_subtotals(log, disorder), store, folder, interval, output_mode="update")
     return health.read()

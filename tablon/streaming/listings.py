@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablon.functions.status import is_ok
-from tablon.scratch import cached, output_folder
+from tablon.scratch import output_folder
 from tablon.sinks.versioned import VersionedTable
 from tablon.sources.responses import (
     QUARANTINE_SCHEMA,
@@ -13,7 +13,7 @@ from tablon.sources.responses import (
     quarantined,
     typed_listings,
 )
-from tablon.streaming.runner import follow, read_stream
+from tablon.streaming.runner import follow_stateful, read_stream
 
 LIVE_FIELDS = (
     "id",
@@ -45,11 +45,10 @@ def stream_listings(
     listings = VersionedTable(spark, f"{folder}/listings", listings_schema(LIVE_FIELDS))
     quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
-    def store(batch: DataFrame, label: str) -> None:
-        with cached(batch) as parsed:
-            listings.add(typed_listings(parsed, LIVE_FIELDS), label)
-            quarantine.add(quarantined(parsed), label)
+    def store(parsed: DataFrame, label: str) -> None:
+        listings.add(typed_listings(parsed, LIVE_FIELDS), label)
+        quarantine.add(quarantined(parsed), label)
 
     responses = read_stream(spark, data_dir, "search_responses", files_per_batch).where(is_ok())
-    follow(distinct_responses(responses, element_schema(LIVE_FIELDS)), store, folder, interval)
+    follow_stateful(distinct_responses(responses, element_schema(LIVE_FIELDS)), store, folder, interval)
     return listings.read()

@@ -13,7 +13,7 @@ from tablon.functions.status import is_ok
 from tablon.operators.groups import attach
 from tablon.scratch import output_folder
 from tablon.sinks.versioned import VersionedTable, keyed_table
-from tablon.streaming.runner import follow, read_stream
+from tablon.streaming.runner import follow_stateful, read_stream
 
 _MARKS_SCHEMA = "run_id bigint, block bigint, logged bigint, answered bigint, landed bigint"
 
@@ -82,5 +82,5 @@ def stream_response_reconciliation(
     marks = _marks_table(spark, folder)
     log = read_stream(spark, data_dir, "request_log", files_per_batch)
     responses = read_stream(spark, data_dir, "search_responses", files_per_batch)
-    follow(request_marks(log, responses), marks.add, folder, interval, output_mode="update")
+    follow_stateful(request_marks(log, responses), marks.add, folder, interval, output_mode="update")
     return matches_by_run(marks.read())

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablon.scratch import hadoop_path, scratch_scope
+from tablon.scratch import cached, hadoop_path, scratch_scope
 from tablon.sources.tables import SCHEMAS, table_path
 
 # Without a limit, the first micro-batch would be the whole backlog.
@@ -13,6 +13,8 @@ BYTES_PER_BATCH = 256 * 2**30
 
 _SECONDS_BETWEEN_CHECKS = 10
 
+Store = Callable[[DataFrame, str], None]
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files."""
@@ -26,11 +28,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def follow(
-    stream: DataFrame,
-    store: Callable[[DataFrame, str], None],
-    folder: str,
-    interval: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, folder: str, interval: str | None = None, output_mode: str = "append"
 ) -> None:
     """Run the stream, calling ``store(rows, label)`` for each micro-batch.
 
@@ -55,6 +53,23 @@ def follow(
         query.stop()
 
 
+def follow_stateful(
+    stream: DataFrame, store: Store, folder: str, interval: str | None = None, output_mode: str = "append"
+) -> None:
+    """As :func:`follow`, for a stream that keeps state. ``store`` may read its rows any number of times.
+
+    State is saved as a batch is computed, so each is computed in full even if ``store`` then skips a replay.
+    Batches without rows, which Spark runs to move a watermark on, are not stored.
+    """
+
+    def compute_and_store(batch: DataFrame, label: str) -> None:
+        with cached(batch) as rows:
+            if rows.count() > 0:
+                store(rows, label)
+
+    follow(stream, compute_and_store, folder, interval, output_mode)
+
+
 def _refuse_dropped_rows(query: StreamingQuery) -> None:
     """Spark silently drops rows that are behind a watermark, which would leave the stored tables short."""
     dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

@@ -45,6 +45,8 @@ def as_if_huge(spark):
     settings = {
         HOT_ROWS_SETTING: "1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     for name, value in settings.items():

@@ -10,14 +10,16 @@ from tablon.sinks.versioned import VersionedTable
 
 
 @contextmanager
-def crash_at_write(table_name: str, number: int = 1) -> Iterator[None]:
-    """Expect the block to die just before it adds to the named table for the ``number``-th time."""
+def crash_at_write(table_name: str, number: int = 1, after_it: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just after, it adds to the named table for the ``number``-th time."""
     add, additions = VersionedTable.add, itertools.count(1)
 
     def add_or_crash(table, rows, label):
-        if table.path.endswith(f"/{table_name}") and next(additions) == number:
+        crashes = table.path.endswith(f"/{table_name}") and next(additions) == number
+        if after_it or not crashes:
+            add(table, rows, label)
+        if crashes:
             raise OSError("staged crash")
-        add(table, rows, label)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
         patch.setattr(VersionedTable, "add", add_or_crash)

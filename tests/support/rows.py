@@ -47,10 +47,12 @@ def table(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
 
 
 def land(data_dir: Path, name: str, rows: Rows) -> None:
-    """Add a file with these rows to an input table."""
+    """Add a file with these rows to an input table. It is hidden from running streams until it is complete."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    landing = folder / ".landing"
+    pq.write_table(arrow_table(name, rows), landing)
+    landing.rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
 def landed(data_dir: str, name: str) -> Rows:

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablon.jobs import JOBS
+from tablon.plans.customers.retention import match_unknown
+from tests.support.rows import table
 
 
 @pytest.fixture
@@ -43,6 +46,19 @@ def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of("review_top_terms"))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_join_on_an_agencys_phone_is_split(spark, capsys):
+    contact = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    adverts = spark.range(20_000, numPartitions=8).select(
+        F.format_string("%09d", contact).alias("contact"), F.sha2(F.col("id").cast("string"), 256).alias("asset_ref")
+    )
+    # The phone is made up for the test.
+    matches = match_unknown(adverts, table(spark, "crm_customers", [{"customer_id": 1, "phone": "000 000 000"}]))
+    assert len(matches.collect()) == 10_000
+    matches.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("job", ["nearest_comparables", "place_overlap", "approx_portal_overlap", "launch_price_check"])
 def test_pairs_are_found_by_equi_joins(plan_of, job):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan_of(job)))

@@ -1,5 +1,7 @@
 """Streams give the same result however their input is cut, and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 from random import Random
 
@@ -7,6 +9,7 @@ import pytest
 
 from tablon.jobs import JOBS
 from tablon.sinks.versioned import read_published
+from tablon.streaming.adverts import stream_current_adverts
 from tablon.streaming.batches import stream_advert_batches
 from tablon.streaming.crawls import PAGES_PER_STRETCH, stop_alerts, stream_crawl_progress, stream_failure_runs
 from tablon.streaming.health import request_subtotals, stream_health_windows
@@ -36,7 +39,7 @@ def in_thirds(rows: list[dict]) -> list[list[dict]]:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_batches_restarts_and_a_crash_change_no_result(spark, awkward_dir, tmp_path, job):
+def test_batches_restarts_and_crashes_change_no_result(spark, awkward_dir, tmp_path, job):
     names, last_table = STREAMS[job]
     tables = {name: landed(awkward_dir, name) for name in names}
     if job == "stream_health_windows":
@@ -52,9 +55,28 @@ def test_batches_restarts_and_a_crash_change_no_result(spark, awkward_dir, tmp_p
     land_and_run(0)
     with crash_at_write(last_table):
         land_and_run(1)
+    with crash_at_write(last_table, after_it=True):
+        land_and_run()
     assert_same_rows(rows_of(land_and_run(2)), expected_rows(job, awkward_dir))
 
 
+def test_with_an_interval_a_stream_follows_new_files_until_it_is_stopped(spark, tmp_path):
+    land(tmp_path, "property_adverts", [{"advert_id": 1, "seen_at": after(), "city": "before"}])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_current_adverts, spark, str(tmp_path), interval="100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(tmp_path, "property_adverts", [{"advert_id": 1, "seen_at": after(days=1), "city": "after"}])
+            while query.isActive and sum(batch.numInputRows for batch in query.recentProgress) < 2:
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert tuples(job.result(), "first_seen", "city") == [(after(), "after")]
+
+
 def test_an_alert_is_withdrawn_when_a_late_success_splits_the_series(spark, tmp_path):
     arrivals = [
         ([request(no, status=503) for no in (1, 2, 3, 5, 6, 7)], [(7,)]),
