@@ -84,8 +84,9 @@ def with_segment(advertisers: DataFrame, segments: int) -> DataFrame:
         .sortWithinPartitions(*OFFER_COUNTS)
         .withColumn("point", point)
     )
-    clustering = KMeans(featuresCol="point", weightCol="count", predictionCol="segment", k=segments, seed=1)
-    return clustering.fit(points).transform(advertisers.withColumn("point", point)).drop("point")
+    # The default solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(featuresCol="point", weightCol="count", predictionCol="segment", k=segments, solver="row", seed=1)
+    return k_means.fit(points).transform(advertisers.withColumn("point", point)).drop("point")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

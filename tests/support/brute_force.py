@@ -342,7 +342,7 @@ def recrawl_priorities(data_dir: str) -> Rows:
     starts = defaultdict(list)
     for (_, region), listings in grouped(identified_listings(data_dir), CRAWL).items():
         starts[region].append(min(row["fetched_at"] for row in listings))
-    now, day = max(map(max, starts.values())), timedelta(days=1)
+    now, day = max(map(max, starts.values()), default=None), timedelta(days=1)
     rows = []
     for region, times in starts.items():
         first, last = min(times), max(times)

@@ -139,6 +139,11 @@ def test_segments_are_tight_and_repeatable(spark, large_sample_dir, tmp_path):
     assert tuples(with_segment(segmented.drop("segment").repartition(3), 6)) == tuples(segmented)
 
 
+def test_fewer_kinds_of_advertisers_than_segments(spark):
+    counts = spark.createDataFrame([(1, 0, 0, 0), (1, 0, 0, 0), (0, 0, 9, 0)], OFFER_COUNTS)
+    assert tuples(with_segment(counts, 6).groupBy("segment").count(), "count") == [(1,), (2,)]
+
+
 def test_topics_separate_unrelated_subjects(spark):
     subjects = {1: "cama ducha toalla para almohada", 2: "paella postre camarero para carta"}
     reviews = [{"review_id": no, "establishment_id": 1 + no % 2, "text": subjects[1 + no % 2]} for no in range(200)]
