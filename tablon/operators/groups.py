@@ -39,6 +39,14 @@ def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str
     return rows.join(per_group.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Divide rows among all tasks by ``keys``, however few they are, because each is about to become many.
+
+    Spark sizes tasks by their input, and would leave all that work to one.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def with_slice(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Cut the rows, in ``order``, into slices of about equal size, and add the number of each row's slice.
 

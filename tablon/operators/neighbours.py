@@ -3,27 +3,41 @@
 A grid as wide as the search radius would compare everything in a city centre with everything else.
 Instead, points at one position are searched for once, and each such *site* first learns how far it has
 to look at most, from the points beside it on a space-filling curve. It then probes the one grid, out
-of several of different widths, whose cells just cover that reach. Distances count in whole metres, so
-the different sites within about a metre of each other are all compared.
+of several of different widths, whose cells just cover that reach.
+
+Distances count in whole metres, so no reach is below half a metre. The sites of a *crowd*, which has
+hundreds of them within such a reach, search by :func:`_search_crowds` instead.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablon.functions.geo import AXES, cartesian, chord_m, great_circle_m, z_order
-from tablon.operators.groups import attach, top_per_group, with_slice
+from tablon.operators.groups import attach, before_fan_out, top_per_group, with_slice
 from tablon.scratch import materialize
 
+# More sites than this in a cell of the finest grid are a crowd.
+SITES_PER_CELL = 128
+
 _GRID_STEP = 4
-# Distances are rounded to whole metres, so whatever rounds to the same metre has to be seen as well.
+# Whatever rounds to the same metre has to be seen as well.
 _ROUNDING_MARGIN_M = 0.501
-_CELL = tuple(f"cell_{axis}" for axis in AXES)
 
 
-def with_nearest(points: DataFrame, point_id: str, keys: Sequence[str], value: str, k: int, radius_m: int) -> DataFrame:
+def with_nearest(
+    points: DataFrame,
+    point_id: str,
+    keys: Sequence[str],
+    value: str,
+    k: int,
+    radius_m: int,
+    sites_per_cell: int = SITES_PER_CELL,
+) -> DataFrame:
     """Add ``nearest``: the ``k`` or fewer closest other points with equal ``keys`` within the radius.
 
     ``points`` has valid ``lat`` and ``lng`` and non-null keys. ``nearest`` is an array of structs
@@ -34,26 +48,21 @@ def with_nearest(points: DataFrame, point_id: str, keys: Sequence[str], value: s
     site = [*keys, "lat", "lng"]
     # A site's list has room for the point that asks. Beyond that many, a site's points lose every tie.
     wanted = k + 1
-    members = top_per_group(points.select(*site, point_id, value), site, [point_id], wanted, "member_no")
+    members = points.select(*site, F.col(point_id).alias("id"), F.col(value).alias("value"))
+    members = top_per_group(members, site, ["id"], wanted, "member_no")
     members = materialize(_with_reach(members, keys, wanted, radius_m))
 
     widths = _grid_widths(radius_m)
-    pairs = _probes(members.where(F.col("member_no") == 1), site, widths).join(
-        _residents(members.select(*keys, point_id, value, "position"), widths), [*keys, "width", *_CELL]
-    )
-    in_reach = pairs.where(chord_m(F.col("origin"), F.col("position")) <= F.col("reach")).select(
-        *site, _whole_metres(F.col("origin"), F.col("position")).alias("metres"), point_id, value
-    )
-    closest = top_per_group(in_reach.where(F.col("metres") <= radius_m), site, ["metres", point_id], wanted, "place")
-    entry = F.struct("metres", F.col(point_id).alias("id"), F.col(value).alias("value"))
-    lists = closest.groupBy(*site).agg(F.sort_array(F.collect_list(entry)).alias("nearest"))
-
-    others = F.filter("nearest", lambda neighbour: neighbour["id"] != F.col(point_id))
-    return attach(points, lists, site).withColumn("nearest", F.slice(others, 1, k))
-
+    sites = members.where(F.col("member_no") == 1).withColumn("home", F.when(F.col("reach") < 1, _cell(widths[0])))
+    crowds = sites.dropna(subset="home").groupBy(*keys, "home").count().where(F.col("count") > sites_per_cell)
+    lists = []
+    if not crowds.isEmpty():
+        crowded, sites = (attach(sites, crowds, [*keys, "home"], how) for how in ("left_semi", "left_anti"))
+        lists += _search_crowds(_probes(crowded, site, widths), members, keys, wanted, widths[0])
+    lists.append(_search_grids(_probes(sites, site, widths), members, keys, wanted, widths))
 
-def _whole_metres(a: Column, b: Column) -> Column:
-    return F.floor(great_circle_m(a, b) + 0.5).cast("int")
+    others = F.filter("nearest", lambda entry: (entry["id"] != F.col(point_id)) & (entry["metres"] <= radius_m))
+    return attach(points, reduce(DataFrame.union, lists), site).withColumn("nearest", F.slice(others, 1, k))
 
 
 def _with_reach(members: DataFrame, keys: Sequence[str], wanted: int, radius_m: int) -> DataFrame:
@@ -62,12 +71,11 @@ def _with_reach(members: DataFrame, keys: Sequence[str], wanted: int, radius_m:
     Any ``wanted`` points give such a bound, so it does no harm that the curve is cut into slices.
     """
     lat, lng = F.col("lat"), F.col("lng")
-    position = F.struct(*[metres.alias(axis) for axis, metres in cartesian(lat, lng).items()])
     beside = Window.partitionBy("slice", *keys).orderBy("curve").rowsBetween(-wanted, wanted)
     distances = F.sort_array(F.transform("beside", lambda other: _whole_metres(F.col("position"), other)))
     return (
         with_slice(members.withColumn("curve", z_order(lat, lng)), [*keys, "curve"], "slice")
-        .withColumn("position", position)
+        .withColumn("position", _by_axis(cartesian(lat, lng)))
         .withColumn("beside", F.collect_list("position").over(beside))
         .withColumn("reach", F.least(F.get(distances, wanted - 1), F.lit(radius_m)) + _ROUNDING_MARGIN_M)
         .drop("curve", "slice", "beside")
@@ -82,18 +90,102 @@ def _grid_widths(radius_m: int) -> list[float]:
 
 
 def _probes(sites: DataFrame, site: Sequence[str], widths: list[float]) -> DataFrame:
-    """The cells, eight at most, that a site's reach touches in the finest grid that is wide enough."""
+    """Each ``cell``, eight at most, that a site's reach touches in the finest grid that is wide enough."""
     reach, width = F.col("reach"), F.col("width")
     fitting = F.coalesce(*[F.when(reach * 2 <= candidate, candidate) for candidate in widths], F.lit(widths[-1]))
     probes = sites.select(*site, F.col("position").alias("origin"), "reach", fitting.alias("width"))
-    for axis, cell in zip(AXES, _CELL):
+    for axis in AXES:
         centre = F.col("origin")[axis]
         touched = F.sequence(F.floor((centre - reach) / width), F.floor((centre + reach) / width))
-        probes = probes.withColumn(cell, F.explode(touched))
-    return probes
+        probes = probes.withColumn(axis, F.explode(touched))
+    return probes.withColumn("cell", F.struct(*AXES))
+
+
+def _search_grids(
+    probes: DataFrame, members: DataFrame, keys: Sequence[str], wanted: int, widths: list[float]
+) -> DataFrame:
+    """Each site's ``nearest``, by measuring the distance to every member of the cells that it probes."""
+    site = [*keys, "lat", "lng"]
+    residents = members.select(*keys, "id", "value", "position", F.explode(F.lit(widths)).alias("width"))
+    in_reach = (
+        probes.join(residents.withColumn("cell", _cell(F.col("width"))), [*keys, "width", "cell"])
+        .where(chord_m(F.col("origin"), F.col("position")) <= F.col("reach"))
+        .select(*site, _whole_metres(F.col("origin"), F.col("position")).alias("metres"), "id", "value")
+    )
+    closest = top_per_group(in_reach, site, ["metres", "id"], wanted, "place")
+    return closest.groupBy(*site).agg(F.sort_array(F.collect_list(F.struct("metres", "id", "value"))).alias("nearest"))
 
 
-def _residents(members: DataFrame, widths: list[float]) -> DataFrame:
-    """Each point with its cell in every grid."""
-    cells = {cell: F.floor(F.col("position")[axis] / F.col("width")) for axis, cell in zip(AXES, _CELL)}
-    return members.withColumn("width", F.explode(F.lit(widths))).withColumns(cells)
+def _search_crowds(
+    probes: DataFrame, members: DataFrame, keys: Sequence[str], wanted: int, width: float
+) -> list[DataFrame]:
+    """The ``nearest`` of sites that all probe the grid of one ``width``, in a part for each pass.
+
+    In a crowd most distances tie and the id decides, so a site measures only the first few members of a
+    cell. It goes on into the cell's subcells only if the others could beat the last entry of its list.
+    """
+    site, origin = [*keys, "lat", "lng"], F.col("origin")
+    probed = probes.select(*keys, "cell").distinct()
+    members = materialize(attach(members.withColumn("cell", _cell(width)), probed, [*keys, "cell"], "left_semi"))
+
+    def entry(member: Column) -> Column:
+        metres = _whole_metres(origin, member["position"]).alias("metres")
+        return F.struct(metres, member["id"].alias("id"), member["value"].alias("value"))
+
+    def could_improve(rest: Column) -> Column:
+        last = F.get("nearest", wanted - 1)
+        ties = rest["metres"] == last["metres"]
+        return F.coalesce((rest["metres"] < last["metres"]) | (ties & (rest["id"] < last["id"])), F.lit(True))
+
+    low, high = F.col("low"), F.col("high")
+    closest_in_box = _by_axis({axis: F.least(F.greatest(origin[axis], low[axis]), high[axis]) for axis in AXES})
+    rest_of_box = F.struct(_whole_metres(origin, closest_in_box).alias("metres"), F.col("next_id").alias("id"), "box")
+    finished = []
+    for depth in itertools.count(1):
+        boxes = _boxes(members, keys, wanted, width / _GRID_STEP**depth)
+        visits = before_fan_out(probes, *site).join(boxes, [*keys, "cell"])
+        entries = F.flatten(F.collect_list(F.transform("first", entry)))
+        if depth == 1:
+            visits = visits.where(chord_m(origin, closest_in_box) <= F.col("reach"))
+        else:
+            entries = F.array_union(entries, F.first("nearest"))
+        searches = materialize(
+            visits.groupBy(*site, "origin")
+            .agg(
+                F.slice(F.sort_array(entries), 1, wanted).alias("nearest"),
+                F.collect_list(F.when(F.col("next_id").isNotNull(), rest_of_box)).alias("open"),
+            )
+            .withColumn("open", F.filter("open", could_improve))
+        )
+        finished.append(searches.where(F.array_size("open") == 0).select(*site, "nearest"))
+        probes = searches.select(*site, "origin", "nearest", F.explode("open.box").alias("cell"))
+        if probes.isEmpty():
+            break
+    return finished
+
+
+def _boxes(members: DataFrame, keys: Sequence[str], wanted: int, width: float) -> DataFrame:
+    """Each ``box`` of a grid with the ``cell`` one step coarser, its bounds, ``first`` members and ``next_id``."""
+    placed = members.withColumns({"cell": _cell(width * _GRID_STEP), "box": _cell(width)})
+    box, position = [*keys, "cell", "box"], F.col("position")
+    by_id = F.sort_array(F.collect_list(F.struct("id", "value", position)))
+    firsts = top_per_group(placed, box, ["id"], wanted + 1, "place").groupBy(*box)
+    bounds = placed.groupBy(*box).agg(
+        _by_axis({axis: F.min(position[axis]) for axis in AXES}).alias("low"),
+        _by_axis({axis: F.max(position[axis]) for axis in AXES}).alias("high"),
+    )
+    return bounds.join(
+        firsts.agg(F.slice(by_id, 1, wanted).alias("first"), F.get(by_id, wanted)["id"].alias("next_id")), box
+    )
+
+
+def _cell(width: Column | float) -> Column:
+    return _by_axis({axis: F.floor(F.col("position")[axis] / width) for axis in AXES})
+
+
+def _by_axis(coordinates: dict[str, Column]) -> Column:
+    return F.struct(*[coordinate.alias(axis) for axis, coordinate in coordinates.items()])
+
+
+def _whole_metres(a: Column, b: Column) -> Column:
+    return F.floor(great_circle_m(a, b) + 0.5).cast("int")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablon.operators.groups import before_fan_out
+
 SETS_PER_TILE = 512
 
 
@@ -27,10 +29,12 @@ def set_overlaps(memberships: DataFrame, set_name: str, item: str, sets_per_tile
     members = memberships.join(classes, item)
     own_tile = F.pmod(F.xxhash64(set_name), F.col("tiles"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    firsts = members.select(item, "items", F.col(set_name).alias("first"), own_tile.alias("i"), every_tile.alias("j"))
-    seconds = members.select(item, F.col(set_name).alias("second"), every_tile.alias("i"), own_tile.alias("j"))
+    tile = [item, "tile_of_first", "tile_of_second"]
+    firsts = members.select(item, own_tile, every_tile, set_name, "items").toDF(*tile, "first", "items")
+    seconds = members.select(item, every_tile, own_tile, set_name).toDF(*tile, "second")
     return (
-        firsts.join(seconds, [item, "i", "j"])
+        before_fan_out(firsts, *tile)
+        .join(seconds, tile)
         .where(F.col("first") < F.col("second"))
         .groupBy("first", "second")
         .agg(F.sum("items").alias("shared"))

@@ -9,14 +9,18 @@ and tried again. A thousand adverts in one building so cost a thousand edges, no
 import itertools
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablon.functions.geo import AXES, cartesian, chord_m, chord_of_arc
-from tablon.operators.groups import attach
+from tablon.operators.components import connected_components
+from tablon.operators.groups import attach, before_fan_out
 from tablon.scratch import materialize
+from tablon.session import no_rows
+
+# With more undecided pairs of boxes than this, it pays to find the components so far.
+MANY_PAIRS = 5000
 
 _MEASURES = (*AXES, "size")
 _SPLIT = 4
@@ -24,7 +28,13 @@ _CLUMPS_PER_BLOCK = 8
 
 
 def proximity_edges(
-    points: DataFrame, point_id: str, keys: Sequence[str], size: str, radius_m: float, size_gap: int
+    points: DataFrame,
+    point_id: str,
+    keys: Sequence[str],
+    size: str,
+    radius_m: float,
+    size_gap: int,
+    many_pairs: int = MANY_PAIRS,
 ) -> DataFrame:
     """Edges (``src``, ``dst``) with the same connected components as all the links between points.
 
@@ -44,7 +54,7 @@ def proximity_edges(
     clumps = materialize(placed.groupBy("cell").agg(_box(F.min("id"), F.min("id")).alias("box")))
     members = attach(placed, clumps.select("cell", "box.clump"), ["cell"]).drop("cell")
 
-    edges = [members.select("id", "clump")]
+    in_clumps, between_clumps = members.select("id", "clump"), no_rows(points.sparkSession, "src bigint, dst bigint")
     pairs = _nearby_clumps(clumps, keys, reach, width)
     members = members.withColumn("parent", F.col("clump"))
     for depth in itertools.count(1):
@@ -58,12 +68,24 @@ def proximity_edges(
                 _linked(a["sample"], b["sample"], reach, size_gap).alias("linked"),
             )
         )
-        edges.append(tried.where("linked").select("src", "dst"))
-        undecided = tried.where(~F.col("linked")).join(edges[-1], ["src", "dst"], "left_anti")
-        if undecided.isEmpty():
+        between_clumps = between_clumps.union(tried.where("linked").select("src", "dst"))
+        undecided = tried.where(~F.col("linked")).join(between_clumps, ["src", "dst"], "left_anti")
+        open_pairs = undecided.count()
+        if open_pairs == 0:
             break
+        if open_pairs > many_pairs:
+            undecided = _not_yet_connected(undecided, between_clumps)
         members, pairs = _split(members, undecided, width / _SPLIT**depth)
-    return reduce(DataFrame.union, edges).toDF("src", "dst")
+    return between_clumps.union(in_clumps)
+
+
+def _not_yet_connected(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """In a dense district nearly all clumps are already connected by way of others, and need no closer look."""
+    components = connected_components(edges)
+    for end in ("src", "dst"):
+        pairs = pairs.join(components.toDF(end, f"{end}_component"), end, "left")
+    connected = (F.col("src_component") == F.col("dst_component")).eqNullSafe(True)
+    return materialize(pairs.where(~connected).select("parent_a", "parent_b"))
 
 
 def _cell(width: float) -> list[Column]:
@@ -116,7 +138,7 @@ def _split(members: DataFrame, undecided: DataFrame, width: float) -> tuple[Data
     inside = materialize(inside.withColumn("cell", F.struct("parent", "size", *_cell(width))).drop("parent"))
     parts = inside.groupBy("cell").agg(_box(F.min("id"), F.min("clump")).alias("box"))
 
-    pairs = undecided
+    pairs = before_fan_out(undecided, "parent_a")
     for side in ("a", "b"):
         pairs = pairs.join(parts.select("cell.parent", "box").toDF(f"parent_{side}", side), f"parent_{side}")
     return attach(inside, parts.select("cell", F.col("box.id").alias("parent")), ["cell"]).drop("cell"), pairs

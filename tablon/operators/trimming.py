@@ -15,7 +15,7 @@ from tablon.operators.groups import attach
 from tablon.operators.running import running_in_groups, running_in_slices, sum_before
 from tablon.scratch import materialize
 
-ENTRIES_PER_ROW = 16_384
+ENTRIES_PER_ROW = 131_072
 _QUARTILES = (0.25, 0.75)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablon.functions.cells import cell_text
 from tablon.functions.contacts import DEMO_SALT, pseudonym
 from tablon.functions.utc import utc_month
+from tablon.operators.groups import before_fan_out
 from tablon.operators.running import rows_before, running_in_slices
 from tablon.plans.valuation.properties import MARKET, QUARTILES
 from tablon.sinks.versioned import publish
@@ -90,7 +91,7 @@ def shared_contacts(sketches: DataFrame) -> DataFrame:
     earlier = F.explode(F.sequence(F.lit(0), F.col("number_b") - 1))
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), "contacts_a", "contacts_b")
     return (
-        b.where(F.col("number_b") > 0)
+        before_fan_out(b.where(F.col("number_b") > 0), "number_b")
         .withColumn("number_a", earlier)
         .join(a, "number_a")
         .select("portal_a", "portal_b", "contacts_a", "contacts_b", shared.alias("shared"))

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tablon.operators.neighbours import with_nearest
-from tablon.operators.proximity import proximity_edges
+from tablon.operators.proximity import MANY_PAIRS, proximity_edges
 from tests.support.brute_force import components
 from tests.support.rows import tuples
 
@@ -34,28 +34,38 @@ def metres(one: tuple, other: tuple) -> float:
     return 2 * 6_371_000 * math.asin(math.sqrt(math.sin((lat_a - lat_b) / 2) ** 2 + across))
 
 
-@pytest.mark.parametrize(("k", "radius_m"), [(5, 1000), (1, 0), (12, 40)])
-def test_the_nearest_points_are_exact_at_any_density(spark, k, radius_m):
-    points = scattered(700, [0.0, 0.00001, 0.001, 0.05])
+def assert_nearest_are_exact(spark, points: list[tuple], k: int, radius_m: int, **options) -> None:
     expected = []
     for point in sorted(points):
         alike = [other for other in points if other[1] == point[1] and other != point]
         ranked = sorted((math.floor(metres(point, other) + 0.5), other[0]) for other in alike)
         nearest = [entry for entry in ranked[:k] if entry[0] <= radius_m]
         expected.append((point[0], [distance for distance, _ in nearest], [other for _, other in nearest]))
-    result = with_nearest(spark.createDataFrame(points, SCHEMA), "id", ["kind"], "size", k, radius_m)
+    result = with_nearest(spark.createDataFrame(points, SCHEMA), "id", ["kind"], "size", k, radius_m, **options)
     assert tuples(result.selectExpr("id", "nearest.metres", "nearest.id AS others")) == expected
 
 
-@pytest.mark.parametrize(("radius_m", "size_gap"), [(30, 2), (60, 0)])
-def test_proximity_edges_connect_what_all_close_pairs_connect(spark, radius_m, size_gap):
+@pytest.mark.parametrize(("k", "radius_m"), [(5, 1000), (1, 0), (12, 40)])
+def test_the_nearest_points_are_exact_at_any_density(spark, k, radius_m):
+    assert_nearest_are_exact(spark, scattered(700, [0.0, 0.00001, 0.001, 0.05]), k, radius_m)
+
+
+def test_the_nearest_points_are_exact_in_crowds(spark):
+    # Where ids rise along a line, the least ones in reach lie at its very edge.
+    line = [(-no, "a", 50, 10 + no * 3.1e-8, 20.0) for no in range(1, 600)]
+    assert_nearest_are_exact(spark, line + scattered(1000, [0.0, 0.000003, 0.00001, 0.001]), 3, 1000, sites_per_cell=8)
+
+
+@pytest.mark.parametrize(("radius_m", "size_gap", "many_pairs"), [(30, 2, 20), (60, 0, MANY_PAIRS)])
+def test_proximity_edges_connect_what_all_close_pairs_connect(spark, radius_m, size_gap, many_pairs):
     points = scattered(1200, [0.0, 0.002, 0.003, 0.004])
     links = [
         (one[0], other[0])
         for one, other in itertools.combinations(points, 2)
         if one[1] == other[1] and abs(one[2] - other[2]) <= size_gap and metres(one, other) <= radius_m
     ]
-    edges = tuples(proximity_edges(spark.createDataFrame(points, SCHEMA), "id", ["kind"], "size", radius_m, size_gap))
+    rows = spark.createDataFrame(points, SCHEMA)
+    edges = tuples(proximity_edges(rows, "id", ["kind"], "size", radius_m, size_gap, many_pairs))
     assert components([(src, dst) for src, dst in edges if src != dst]) == components(links)
 
 
