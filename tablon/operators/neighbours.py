@@ -121,42 +121,17 @@ def _search_crowds(
 ) -> list[DataFrame]:
     """The ``nearest`` of sites that all probe the grid of one ``width``, in a part for each pass.
 
-    In a crowd most distances tie and the id decides, so a site measures only the first few members of a
-    cell. It goes on into the cell's subcells only if the others could beat the last entry of its list.
+    In a crowd most distances tie and the id decides. A probed cell is therefore divided into boxes, and the
+    site measures only the first few members of each. It probes a box in turn if the rest could still matter.
     """
-    site, origin = [*keys, "lat", "lng"], F.col("origin")
+    site = [*keys, "lat", "lng"]
     probed = probes.select(*keys, "cell").distinct()
     members = materialize(attach(members.withColumn("cell", _cell(width)), probed, [*keys, "cell"], "left_semi"))
-
-    def entry(member: Column) -> Column:
-        metres = _whole_metres(origin, member["position"]).alias("metres")
-        return F.struct(metres, member["id"].alias("id"), member["value"].alias("value"))
-
-    def could_improve(rest: Column) -> Column:
-        last = F.get("nearest", wanted - 1)
-        ties = rest["metres"] == last["metres"]
-        return F.coalesce((rest["metres"] < last["metres"]) | (ties & (rest["id"] < last["id"])), F.lit(True))
-
-    low, high = F.col("low"), F.col("high")
-    closest_in_box = _by_axis({axis: F.least(F.greatest(origin[axis], low[axis]), high[axis]) for axis in AXES})
-    rest_of_box = F.struct(_whole_metres(origin, closest_in_box).alias("metres"), F.col("next_id").alias("id"), "box")
     finished = []
     for depth in itertools.count(1):
         boxes = _boxes(members, keys, wanted, width / _GRID_STEP**depth)
         visits = before_fan_out(probes, *site).join(boxes, [*keys, "cell"])
-        entries = F.flatten(F.collect_list(F.transform("first", entry)))
-        if depth == 1:
-            visits = visits.where(chord_m(origin, closest_in_box) <= F.col("reach"))
-        else:
-            entries = F.array_union(entries, F.first("nearest"))
-        searches = materialize(
-            visits.groupBy(*site, "origin")
-            .agg(
-                F.slice(F.sort_array(entries), 1, wanted).alias("nearest"),
-                F.collect_list(F.when(F.col("next_id").isNotNull(), rest_of_box)).alias("open"),
-            )
-            .withColumn("open", F.filter("open", could_improve))
-        )
+        searches = materialize(_after_visits(visits, site, wanted, is_first_pass=depth == 1))
         finished.append(searches.where(F.array_size("open") == 0).select(*site, "nearest"))
         probes = searches.select(*site, "origin", "nearest", F.explode("open.box").alias("cell"))
         if probes.isEmpty():
@@ -164,6 +139,33 @@ def _search_crowds(
     return finished
 
 
+def _after_visits(visits: DataFrame, site: Sequence[str], wanted: int, is_first_pass: bool) -> DataFrame:
+    """Per site: its ``nearest`` so far, and the ``open`` boxes whose other members could beat the last of those."""
+    origin, low, high = F.col("origin"), F.col("low"), F.col("high")
+    closest_in_box = _by_axis({axis: F.least(F.greatest(origin[axis], low[axis]), high[axis]) for axis in AXES})
+    rest_at_best = F.struct(_whole_metres(origin, closest_in_box).alias("metres"), F.col("next_id").alias("id"), "box")
+
+    def entry(member: Column) -> Column:
+        metres = _whole_metres(origin, member["position"]).alias("metres")
+        return F.struct(metres, member["id"].alias("id"), member["value"].alias("value"))
+
+    def could_improve(rest: Column) -> Column:
+        last = F.get("nearest", wanted - 1)
+        ties = rest["metres"] == last["metres"]
+        return last.isNull() | (rest["metres"] < last["metres"]) | (ties & (rest["id"] < last["id"]))
+
+    entries = F.flatten(F.collect_list(F.transform("first", entry)))
+    if is_first_pass:
+        visits = visits.where(chord_m(origin, closest_in_box) <= F.col("reach"))
+    else:
+        entries = F.array_union(entries, F.first("nearest"))
+    searches = visits.groupBy(*site, "origin").agg(
+        F.slice(F.sort_array(entries), 1, wanted).alias("nearest"),
+        F.collect_list(F.when(F.col("next_id").isNotNull(), rest_at_best)).alias("open"),
+    )
+    return searches.withColumn("open", F.filter("open", could_improve))
+
+
 def _boxes(members: DataFrame, keys: Sequence[str], wanted: int, width: float) -> DataFrame:
     """Each ``box`` of a grid with the ``cell`` one step coarser, its bounds, ``first`` members and ``next_id``."""
     placed = members.withColumns({"cell": _cell(width * _GRID_STEP), "box": _cell(width)})

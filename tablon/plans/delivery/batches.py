@@ -134,14 +134,14 @@ class ErrorFiles:
 
     def keep_failed(self, batches: DataFrame, runs: DataFrame) -> None:
         """Add the failed ones among :func:`run_batches` that are not there yet."""
-        failed = batches.where("failed").withColumn("line", single_line("payload"))
-        self._numbers.append_missing(failed.withColumn("digest", F.sha2("line", 256)))
-        self._lines.append_missing(with_run_name(failed, runs, "jsonError"))
+        with cached(batches.where("failed").select(*BATCH, single_line("payload").alias("line"))) as failed:
+            self._numbers.append_missing(failed.withColumn("digest", F.sha2("line", 256)))
+            self._lines.append_missing(with_run_name(failed, runs, "jsonError"))
 
     def read(self) -> DataFrame:
-        """``run_id``, ``batch_no`` and ``line`` of every batch that was kept."""
+        """``run_id``, ``batch_no`` and ``line`` of every batch. Lines from another program have no number."""
         lines = self._lines.read().withColumn("digest", F.sha2("line", 256)).dropDuplicates(["run_id", "digest"])
-        return lines.join(self._numbers.read(), ["run_id", "digest"]).select(*BATCH, "line")
+        return lines.join(self._numbers.read(), ["run_id", "digest"], "left").select(*BATCH, "line")
 
 
 def deliver_advert_batches(
@@ -154,7 +154,7 @@ def deliver_advert_batches(
     folder = output_folder(spark, output)
     outbox, receipts = read_tables(spark, data_dir, "advert_outbox", "delivery_receipts")
     publish(rows_without_text(outbox), folder, "adverts_without_text")
-    batches = materialize(run_batches(outbox, receipts, batch_size))
+    batches = run_batches(outbox, receipts, batch_size)
     ErrorFiles(spark, folder).keep_failed(batches, read_table(spark, data_dir, "crawl_runs"))
     return batches
 
@@ -169,8 +169,7 @@ def replay_failed_batches(
     folder = output_folder(spark, output)
     outbox, receipts = read_tables(spark, data_dir, "advert_outbox", "delivery_receipts")
     files = ErrorFiles(spark, folder)
-    with cached(run_batches(outbox, receipts, batch_size).where("failed")) as failed:
-        files.keep_failed(failed, read_table(spark, data_dir, "crawl_runs"))
+    files.keep_failed(run_batches(outbox, receipts, batch_size), read_table(spark, data_dir, "crawl_runs"))
 
     delivered_since = latest_receipts(receipts).where(is_ok())
     lines = files.read().join(delivered_since, list(BATCH), "left_anti")

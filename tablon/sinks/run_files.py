@@ -66,7 +66,8 @@ class RunFiles:
         """
         rows = rows.select(self._columns)
         if not self._is_empty():
-            rows = rows.exceptAll(within_range_of(self.read(), rows, "run_id"))
+            of_these_runs = within_range_of(self.read(), rows, "run_id")
+            rows = rows if of_these_runs.isEmpty() else rows.exceptAll(of_these_runs)
         writer = rows.hint("rebalance", *self.folders).write.options(**self.options)
         # Under the usual attempt number, the commit would also take in what a killed write had prepared.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))

@@ -42,6 +42,16 @@ def test_equal_batches_are_replayed_until_they_are_delivered(spark, tmp_path):
         assert tuples(resend, "batch_no", "advert_key", "advert") == [(no, "7", '{"id":7}') for no in waiting]
 
 
+def test_error_files_of_other_programs_are_replayed_too(spark, empty_dir, tmp_path):
+    folder = tmp_path / "failed_batches/run_id=4/name=jsonError2023-01-01_00-00-00"
+    folder.mkdir(parents=True)
+    # The cut-off line is made up for the test.
+    (folder / "old.csv").write_text('[{"id":"a"},5]\n[{"id":\n', "utf-8")
+    replayed = replay_failed_batches(spark, empty_dir, str(tmp_path))
+    assert tuples(replayed) == [(4, None, 0, False, None), (4, None, 1, True, "a"), (4, None, 2, True, None)]
+    assert tuples(read_published(spark, str(tmp_path), "unreadable_batches"), "line") == [('[{"id":',)]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_catalogue_export_gives_every_advert_back(spark, data_dir, tmp_path):
     batches = sorted(rows_of(advert_json_batches(spark, data_dir, str(tmp_path))), key=itemgetter("batch_no"))
