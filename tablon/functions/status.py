@@ -9,7 +9,9 @@ OK = 200
 NOT_FOUND = 404
 
 # The error statuses that the fetcher recovers from.
-HANDLED_ERRORS = (*range(400, 404), *range(405, 418), 500, 501, 503, 504, 505)
+HANDLED_ERRORS = (
+    400, 401, 402, 403, 405, 406, 407, 408, 409, 410, 411, 412, 413, 414, 415, 416, 417, 500, 501, 503, 504, 505
+)
 
 # The error percentages at which tiers 2 and 3 begin.
 TIER_LIMITS_PCT = (Decimal("0.01"), Decimal("0.04"))

@@ -19,8 +19,8 @@ from tablon.operators.groups import attach, before_fan_out
 from tablon.scratch import materialize
 from tablon.session import no_rows
 
-# With more undecided pairs of boxes than this, it pays to find the components so far.
-MANY_PAIRS = 5000
+# If the undecided boxes hold more pairs of points than this, it pays to find the components so far.
+MANY_PAIRS = 2_000_000
 
 _MEASURES = (*AXES, "size")
 _SPLIT = 4
@@ -65,13 +65,14 @@ def proximity_edges(
                 b["clump"].alias("dst"),
                 a["id"].alias("parent_a"),
                 b["id"].alias("parent_b"),
+                (a["points"] * b["points"]).alias("point_pairs"),
                 _linked(a["sample"], b["sample"], reach, size_gap).alias("linked"),
             )
         )
         between_clumps = between_clumps.union(tried.where("linked").select("src", "dst"))
         undecided = tried.where(~F.col("linked")).join(between_clumps, ["src", "dst"], "left_anti")
-        open_pairs = undecided.count()
-        if open_pairs == 0:
+        (open_pairs,) = undecided.agg(F.sum("point_pairs")).first()
+        if open_pairs is None:
             break
         if open_pairs > many_pairs:
             undecided = _not_yet_connected(undecided, between_clumps)
@@ -93,10 +94,11 @@ def _cell(width: float) -> list[Column]:
 
 
 def _box(box_id: Column, clump: Column) -> Column:
-    """Aggregate: the bounds of a set of points, and one of them as a sample."""
+    """Aggregate: the number and bounds of a set of points, and one of them as a sample."""
     return F.struct(
         box_id.alias("id"),
         clump.alias("clump"),
+        F.count("*").cast("double").alias("points"),
         F.struct(*[F.min(name).alias(name) for name in _MEASURES]).alias("low"),
         F.struct(*[F.max(name).alias(name) for name in _MEASURES]).alias("high"),
         F.struct(*[F.min_by(name, "id").alias(name) for name in _MEASURES]).alias("sample"),

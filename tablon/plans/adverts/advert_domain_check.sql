@@ -1,4 +1,4 @@
--- Each portal's values in the two coded fields, judged against the code lists.
+-- Each portal's values in the two coded fields, checked against the code lists.
 WITH fields AS (
     SELECT advert_id, seen_at, portal, 'operation' AS field, operation AS raw_value, ['BUY', 'RENT'] AS codes
     FROM property_adverts

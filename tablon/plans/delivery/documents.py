@@ -22,7 +22,7 @@ _LOADED_PARTS = (
 _LOADED_COLUMNS = ("advert_key", "unit_type", "city", "buy_price", "rent_price")
 
 
-def judge_documents(outbox: DataFrame) -> DataFrame:
+def with_verdict(outbox: DataFrame) -> DataFrame:
     """Each queued row with a ``verdict``: ``ok``, or the first check that it fails.
 
     Good rows gain the typed columns of an advert; only the others keep their text and bytes.
@@ -83,9 +83,9 @@ def load_advert_documents(spark: SparkSession, data_dir: str, output: str | None
     """Load the valid documents into the table ``adverts`` and all others into ``quarantine``; return the verdicts."""
     folder = output_folder(spark, output)
     is_good = F.col("verdict") == "ok"
-    with cached(judge_documents(read_documents(spark, data_dir, "advert_outbox"))) as judged:
-        adverts = publish(judged.where(is_good).select("seq", "run_id", *_LOADED_COLUMNS), folder, "adverts")
-        quarantine = publish(judged.where(~is_good).drop(*_LOADED_COLUMNS), folder, "quarantine")
+    with cached(with_verdict(read_documents(spark, data_dir, "advert_outbox"))) as checked:
+        adverts = publish(checked.where(is_good).select("seq", "run_id", *_LOADED_COLUMNS), folder, "adverts")
+        quarantine = publish(checked.where(~is_good).drop(*_LOADED_COLUMNS), folder, "quarantine")
     stored = adverts.withColumn("verdict", F.lit("ok")).unionByName(quarantine, allowMissingColumns=True)
     return stored.select("seq", "verdict", *_LOADED_COLUMNS)
 

@@ -1,5 +1,5 @@
 -- Per kind, the twenty terms that are most typical of bad reviews.
-WITH judged AS (
+WITH rated AS (
     SELECT kind, text, score <= 2 AS bad,
            count(*) FILTER (score <= 2) OVER (PARTITION BY kind) AS all_bad,
            count(*) FILTER (score >= 4) OVER (PARTITION BY kind) AS all_good
@@ -8,7 +8,7 @@ WITH judged AS (
 ), counts AS (
     SELECT kind, term, all_bad, all_good,
            count(*) FILTER (bad) AS bad_reviews, count(*) FILTER (NOT bad) AS good_reviews
-    FROM (SELECT *, unnest(list_distinct(regexp_extract_all(lower(text), '\pL+'))) AS term FROM judged)
+    FROM (SELECT *, unnest(list_distinct(regexp_extract_all(lower(text), '\pL+'))) AS term FROM rated)
     WHERE length(term) >= 4
     GROUP BY ALL
 )

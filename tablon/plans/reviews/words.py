@@ -33,10 +33,10 @@ def frequent_terms(reviews: DataFrame, top: int) -> DataFrame:
 def terms_of_bad_reviews(reviews: DataFrame, top: int, least_bad_reviews: int = LEAST_BAD_REVIEWS) -> DataFrame:
     """Per kind, the ``top`` terms by lift: their smoothed share of bad reviews over that of good ones."""
     good = F.col("good")
-    judged = distinct_reviews(reviews, "kind", "text", is_favourable().alias("good")).where(good.isNotNull())
-    totals = judged.groupBy("kind").agg(F.count_if(~good).alias("all_bad"), F.count_if(good).alias("all_good"))
+    rated = distinct_reviews(reviews, "kind", "text", is_favourable().alias("good")).where(good.isNotNull())
+    totals = rated.groupBy("kind").agg(F.count_if(~good).alias("all_bad"), F.count_if(good).alias("all_good"))
     counts = (
-        judged.select("kind", "good", F.explode(F.array_distinct(terms("text"))).alias("term"))
+        rated.select("kind", "good", F.explode(F.array_distinct(terms("text"))).alias("term"))
         .groupBy("kind", "term")
         .agg(F.count_if(~good).alias("bad_reviews"), F.count_if(good).alias("good_reviews"))
         .where(F.col("bad_reviews") >= least_bad_reviews)
