@@ -1,5 +1,6 @@
 """Learning from the text of reviews: whether it is favourable, and what it is about."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -75,11 +76,17 @@ def topic_mixes(reviews: DataFrame, topics: int) -> DataFrame:
             .groupBy("establishment_id", "topic")
             .agg(F.count("*").alias("reviews"), F.avg("share").alias("share"))
         )
-    described = sorted(model.describeTopics(_WORDS_PER_LABEL).collect())
-    labels = F.lit([", ".join(vocabulary[index] for index in topic.termIndices) for topic in described])
+    labels = F.lit(_topic_labels(model.topicsMatrix().toArray(), vocabulary))
     return shares.select("establishment_id", "topic", labels[F.col("topic")].alias("top_terms"), "reviews", "share")
 
 
+def _topic_labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """From a matrix of words by topics, each topic's leading words. A word that all topics use leads none."""
+    distinctive = weights * weights / weights.sum(axis=1, keepdims=True)
+    leading = np.argsort(-distinctive, axis=0)[:_WORDS_PER_LABEL]
+    return [", ".join(vocabulary[index] for index in topic) for topic in leading.T]
+
+
 def review_topics(spark: SparkSession, data_dir: str, output: str | None = None, topics: int = 8) -> DataFrame:
     """Discover what reviews talk about, and store each establishment's mix of topics as ``establishment_topics``."""
     return publish(topic_mixes(read_table(spark, data_dir, "reviews"), topics), output, "establishment_topics")

@@ -15,21 +15,30 @@ BATCH_SIZE = 100
 def in_batches(texts: DataFrame, keys: Sequence[str], order: str, size: int = BATCH_SIZE) -> DataFrame:
     """A row per batch: its ``keys``, its ``batch_no`` from 0 and its ``members``, (``order``, ``text``) in order.
 
-    Only a key's last batch can be short. ``order`` must be unique and not null. Without ``keys`` all texts
-    are numbered through, for which only the column ``order`` is sorted.
+    Only a key's last batch can be short. ``order`` must be unique and not null; null texts are left out.
     """
-    if size < 1:
-        raise ValueError(f"a batch holds at least one row, not {size}")
+    return (
+        OrderedGroups.of(texts, keys, [order])
+        .transform(lambda rows: rows.dropna(subset="text"))
+        .with_running(position=rows_before())
+        .transform(lambda numbered: _gather(numbered, keys, order, size))
+        .rows()
+    )
 
-    def gather(numbered: DataFrame) -> DataFrame:
-        batches = numbered.groupBy(*keys, floor_div(F.col("position"), size).alias("batch_no"))
-        return batches.agg(F.sort_array(F.collect_list(F.struct(order, "text"))).alias("members"))
 
-    if not keys:
-        return gather(texts.join(running_in_slices(texts.select(order), [], [order], position=rows_before()), order))
-    return OrderedGroups.of(texts, keys, [order]).with_running(position=rows_before()).transform(gather).rows()
+def all_in_batches(texts: DataFrame, order: str, size: int = BATCH_SIZE) -> DataFrame:
+    """As :func:`in_batches`, for texts that are never null and are numbered through. Only ``order`` is sorted."""
+    positions = running_in_slices(texts.select(order), [], [order], position=rows_before())
+    return _gather(texts.join(positions, order), [], order, size)
 
 
 def json_array(texts: Column) -> Column:
     """An array of texts as one JSON array. The texts are neither parsed nor changed."""
     return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
+
+
+def _gather(numbered: DataFrame, keys: Sequence[str], order: str, size: int) -> DataFrame:
+    if size < 1:
+        raise ValueError(f"a batch holds at least one row, not {size}")
+    batches = numbered.groupBy(*keys, floor_div(F.col("position"), size).alias("batch_no"))
+    return batches.agg(F.sort_array(F.collect_list(F.struct(order, "text"))).alias("members"))

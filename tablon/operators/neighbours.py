@@ -48,6 +48,7 @@ def with_nearest(
     site = [*keys, "lat", "lng"]
     # A site's list has room for the point that asks. Beyond that many, a site's points lose every tie.
     wanted = k + 1
+    points = materialize(points)
     members = points.select(*site, F.col(point_id).alias("id"), F.col(value).alias("value"))
     members = top_per_group(members, site, ["id"], wanted, "member_no")
     members = materialize(_with_reach(members, keys, wanted, radius_m))

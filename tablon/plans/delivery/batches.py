@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructType
 from tablon.functions.numbers import floor_div, percentage
 from tablon.functions.status import is_ok
 from tablon.functions.text import single_line
-from tablon.operators.batching import BATCH_SIZE, in_batches, json_array
+from tablon.operators.batching import BATCH_SIZE, all_in_batches, in_batches, json_array
 from tablon.operators.documents import with_elements
 from tablon.operators.groups import attach
 from tablon.scratch import cached, materialize, output_folder
@@ -77,7 +77,7 @@ def efficiency_by_run(outbox: DataFrame, receipts: DataFrame, size: int = BATCH_
     The sizes of a run's batches follow from its number of adverts, so no batch is built.
     """
     adverts = F.col("adverts")
-    queued = queued_texts(outbox).groupBy("run_id").agg(F.count("*").alias("adverts"))
+    queued = queued_texts(outbox).dropna(subset="text").groupBy("run_id").agg(F.count("*").alias("adverts"))
     queued = queued.withColumn("batches", floor_div(adverts + size - 1, size))
     in_batch = F.least(F.lit(size), adverts - F.col("batch_no").cast("bigint") * size)
     rejected = F.least("refused", in_batch)
@@ -109,7 +109,7 @@ def catalogue_batches(sightings: DataFrame, size: int = BATCH_SIZE) -> DataFrame
     adverts = current_adverts(sightings, "unit_type", "operation", "price", "address", "published_on", "description")
     texts = adverts.select("advert_id", F.to_json(document, {"ignoreNullFields": "false"}).alias("text"))
     members = F.col("members")
-    return in_batches(texts, [], "advert_id", size).select(
+    return all_in_batches(texts, "advert_id", size).select(
         "batch_no",
         F.array_size(members).alias("adverts"),
         F.array_min(members["advert_id"]).alias("first_advert_id"),

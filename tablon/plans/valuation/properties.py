@@ -9,6 +9,7 @@ from tablon.functions.numbers import array_mean, ratio, snap_to_zero
 from tablon.operators.groups import attach
 from tablon.operators.neighbours import with_nearest
 from tablon.operators.quantiles import exact_quantiles
+from tablon.scratch import materialize
 from tablon.sources.adverts import current_adverts, with_price_m2
 from tablon.sources.tables import read_table
 
@@ -18,7 +19,7 @@ QUARTILES = {"q1_m2": 0.25, "median_m2": 0.5, "q3_m2": 0.75}
 
 def valued_by_market(sightings: DataFrame) -> DataFrame:
     """Each advert beside the quartiles of price per square metre in its market, and its value at the median."""
-    adverts = _adverts_in_markets(sightings)
+    adverts = materialize(_adverts_in_markets(sightings).drop("seen_at", "price"))
     markets = exact_quantiles(adverts, MARKET, "price_m2", QUARTILES, F.count("*").alias("comparables"))
     return attach(adverts, markets, MARKET).select(
         "advert_id",

@@ -8,6 +8,7 @@ from tablon.functions.utc import utc_date
 from tablon.operators.groups import attach
 from tablon.operators.quantiles import exact_quantiles
 from tablon.operators.trimming import trimmed_summary
+from tablon.scratch import materialize
 from tablon.sources.adverts import MODEL, current_adverts, first_sightings, with_model
 from tablon.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def appraisals(sightings: DataFrame, least_evidence: int = LEAST_EVIDENCE) -> Da
         keys = [F.when(F.lit(key in APPRAISAL_BASES[basis]), F.col(key)).alias(key) for key in MODEL_YEAR]
         return F.struct(F.lit(basis).alias("basis"), *keys)
 
-    adverts = _current_items(sightings)
+    adverts = materialize(_current_items(sightings).drop("seen_at"))
     evidence = adverts.select(F.inline(F.array(*map(group, APPRAISAL_BASES))), "price").where(
         (F.col("basis") != "model_year") | F.col("made_year").isNotNull()
     )

@@ -10,8 +10,8 @@ def advert_text() -> Column:
 
 
 def queued_texts(outbox: DataFrame) -> DataFrame:
-    """``run_id``, ``seq`` and ``text`` of the rows that have a text."""
-    return outbox.select("run_id", "seq", advert_text().alias("text")).where(F.col("text").isNotNull())
+    """``run_id``, ``seq`` and ``text`` of each row."""
+    return outbox.select("run_id", "seq", advert_text().alias("text"))
 
 
 def rows_without_text(outbox: DataFrame) -> DataFrame:

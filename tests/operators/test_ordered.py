@@ -72,4 +72,4 @@ def test_batches_lose_no_text_and_none_is_empty(spark):
 
 def test_a_batch_size_below_one_is_refused(spark):
     with pytest.raises(ValueError, match="at least one row"):
-        in_batches(spark.range(1), [], "id", size=0)
+        in_batches(spark.sql("SELECT 1 AS run, 1 AS seq, '{}' AS text"), ["run"], "seq", size=0)
