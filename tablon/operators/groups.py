@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablon.session import shuffle_partitions
-
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``. As an aggregate, it is reduced before the shuffle."""
@@ -39,24 +37,6 @@ def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str
     return rows.join(per_group.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Divide rows among all tasks by ``keys``, however few they are, because each is about to become many.
-
-    Spark sizes tasks by their input, and would leave all that work to one.
-    """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
-def with_slice(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Cut the rows, in ``order``, into slices of about equal size, and add the number of each row's slice.
-
-    A window over that column runs each slice in a task of its own; hashing the numbers would give some tasks
-    several. The borders come from a sample, so the result must be stored before it is used twice.
-    """
-    numbered = rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
-    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), name)
-
-
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], by: Callable[..., Column]) -> DataFrame:
     values = F.struct(*[name for name in rows.columns if name not in keys])
     rank = F.struct(*order) if len(order) > 1 else order[0]

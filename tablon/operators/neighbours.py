@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablon.functions.geo import AXES, cartesian, chord_m, great_circle_m, z_order
-from tablon.operators.groups import attach, before_fan_out, top_per_group, with_slice
+from tablon.operators.groups import attach, top_per_group
+from tablon.operators.partitioning import before_fan_out, with_slice
 from tablon.scratch import materialize
 
 # More sites than this in a cell of the finest grid are a crowd.

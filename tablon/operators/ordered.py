@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablon.operators.groups import attach
+from tablon.operators.partitioning import shuffle_partitions
 from tablon.operators.running import Running, running_in_groups, running_in_slices
-from tablon.session import shuffle_partitions
 
 logger = logging.getLogger(__name__)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablon.operators.groups import before_fan_out
+from tablon.operators.partitioning import before_fan_out
 
 SETS_PER_TILE = 512
 

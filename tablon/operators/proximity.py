@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tablon.functions.geo import AXES, cartesian, chord_m, chord_of_arc
 from tablon.operators.components import connected_components
-from tablon.operators.groups import attach, before_fan_out
+from tablon.operators.groups import attach
+from tablon.operators.partitioning import before_fan_out
 from tablon.scratch import materialize
 from tablon.session import no_rows
 

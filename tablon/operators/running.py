@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablon.operators.groups import attach, with_slice
+from tablon.operators.groups import attach
+from tablon.operators.partitioning import with_slice
 from tablon.scratch import materialize
 
 _SLICE = "_slice"

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tablon.functions.status import is_error
 from tablon.operators.ordered import OrderedGroups
+from tablon.operators.partitioning import spread
 from tablon.operators.running import last_before, streak
 from tablon.sources.requests import CRAWL, PAGE_ORDER
 from tablon.sources.responses import parse_responses
-from tablon.sources.tables import read_table, spread
+from tablon.sources.tables import read_table
 
 FAILURE_LIMIT = 5
 

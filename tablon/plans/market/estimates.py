@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablon.functions.cells import cell_text
 from tablon.functions.contacts import DEMO_SALT, pseudonym
 from tablon.functions.utc import utc_month
-from tablon.operators.groups import before_fan_out
+from tablon.operators.partitioning import before_fan_out
 from tablon.operators.running import rows_before, running_in_slices
 from tablon.plans.valuation.properties import MARKET, QUARTILES
 from tablon.sinks.versioned import publish

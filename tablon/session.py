@@ -14,11 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM compiles no longer method, and the 27 fields of a listing make long ones.
+    # The JVM only interprets methods above this size, and the 27 fields of a listing make long ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A batch of response bodies is held in memory as a whole.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # The streams remember every request id, which is too much for the heap.
+    # Some streams remember every request id, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,18 +29,16 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    ``settings`` take precedence over :data:`SETTINGS`, and those over the cluster's own.
+    """
     builder = SparkSession.builder.appName("tablon").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks among which a shuffle divides its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

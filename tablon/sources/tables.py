@@ -5,6 +5,7 @@ Schemas are declared, so that no job starts by inspecting files and a stream can
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablon.operators.partitioning import spread
 from tablon.sources.listing_fields import FIELD_NAMES
 
 _REQUEST = (
@@ -68,9 +69,3 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """As :func:`read_table`, for tables of JSON or HTML, which are far more work than their file size suggests."""
     return spread(read_table(spark, data_dir, name))
-
-
-def spread(scanned: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their files make far fewer splits. Larger inputs are not shuffled."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned
