@@ -1,29 +1,23 @@
 """Running numpy code in Spark's tasks, on batches of a bounded size."""
 
-import io
 import itertools
 import pickle
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from operator import itemgetter
-from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import tablon
 from tablon.llm.arrays import offsets_of, run_lengths, run_starts
-from tablon.scratch import hadoop_path, materialize, shared_folder
+from tablon.scratch import materialize
+from tablon.shipping import ship_library
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 Result = TypeVar("Result")
@@ -31,7 +25,6 @@ Result = TypeVar("Result")
 TEXT_BYTES_AT_ONCE = 2 << 20
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def valid_text() -> Column:
@@ -137,23 +130,3 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, even if it is installed only where the application starts."""
-    context = spark.sparkContext
-    package = Path(tablon.__file__).parent
-    if context in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{shared_folder(spark)}/tablon-{uuid.uuid4().hex}.zip"
-    file_system, location = hadoop_path(spark, path)
-    stream = file_system.create(location, False)
-    stream.write(content.getvalue())
-    stream.close()
-    file_system.deleteOnExit(location)
-    context.addPyFile(path)
-    _supplied.add(context)
