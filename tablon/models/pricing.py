@@ -3,38 +3,45 @@
 The logarithm of the price is a linear function of the characteristics plus the effects of a broad group
 (a city, a brand) and of a fine one within it (a neighbourhood, a model). Groups grow in number with the
 data, so their effects are a table, not coefficients; they are shrunk towards zero where evidence is thin.
-Rows far from the fit weigh less, which disarms bait prices. Training is a fixed handful of passes.
+So are the effects of free-text tags, which are hashed apart from the categories. Every category and every tag counts,
+however rare. Rows far from the fit weigh less, which disarms bait prices.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablon.functions.text import look_up
-from tablon.models.training import new_model_path
+from tablon.models.training import new_model_path, term_bucket
 from tablon.operators.groups import attach
 from tablon.scratch import cached, materialize
 from tablon.sinks.versioned import publish
 
 logger = logging.getLogger(__name__)
 
-INPUTS = ("numbers", "traits", "broad_group", "fine_group")
+INPUTS = ("numbers", "traits", "tags", "broad_group", "fine_group")
 
-# The regression is solved in one pass, at a cost that grows with the square of this number.
-_MOST_TRAITS = 512
-# A group's effect is estimated as if it also had this many rows without any.
+_BUCKETS = 2**20
+# Up to this many columns the regression is solved in one pass, at a cost that grows with their square.
+# Beyond, L-BFGS finds the same optimum.
+_MOST_COLUMNS_FOR_ONE_PASS = 1024
+# Numbers and categories are scaled up by this, so that the penalty which shrinks rare tags hardly touches them.
+_UNSHRUNK_SCALE = 10.0
+# A group's or a tag's effect is estimated as if it also had this many rows without any.
 _SHRINKAGE_ROWS = 1.0
 # Per pass, the error in log price at which a row's weight is halved.
 _HALF_WEIGHT_ERRORS = (1.0, 0.4)
 _LOG_PRICE_RANGE = (-5.0, 25.0)
-_TAG = "has "
 
 
 def model_inputs(
@@ -49,11 +56,11 @@ def model_inputs(
         *[F.concat_ws("=", F.lit(name), value) for name, value in categories.items()],
         *[F.when(value.isNull(), f"no {name}") for name, value in numbers.items()],
     )
-    if tags is not None:
-        traits = F.concat(traits, F.coalesce(F.transform(tags, lambda tag: F.concat(F.lit(_TAG), tag)), F.array()))
+    no_tags = F.array().cast("array<string>")
     return [
         F.array(*[F.coalesce(value.cast("double"), F.lit(0.0)) for value in numbers.values()]).alias("numbers"),
         F.array_compact(traits).alias("traits"),
+        (no_tags if tags is None else F.coalesce(F.array_compact(tags), no_tags)).alias("tags"),
         broad_group.alias("broad_group"),
         fine_group.alias("fine_group"),
     ]
@@ -69,20 +76,20 @@ class PriceModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "PriceModel":
         """Learn from at least one row with :data:`INPUTS` and a positive ``price``."""
-        rows = _with_vector(examples.select(*INPUTS, F.log("price").alias("log_price")))
-        vocabulary = CountVectorizer(inputCol="traits", outputCol="trait_vector", vocabSize=_MOST_TRAITS, binary=True)
-        assembler = VectorAssembler(inputCols=["number_vector", "trait_vector"], outputCol="features")
-        encoder = Pipeline(stages=[vocabulary, assembler]).fit(rows)
-        estimator = LinearRegression(labelCol="target", weightCol="weight", solver="normal", regParam=1e-3)
+        rows = _encodable(examples.select(*INPUTS, F.log("price").alias("log_price")))
+        encoder = _fit_encoder(rows)
+        columns = len(encoder.stages[-1].getScalingVec())
 
-        with cached(encoder.transform(rows).select("features", "log_price", "broad_group", "fine_group")) as encoded:
+        with ExitStack() as caches:
+            encoded = encoder.transform(rows).select("features", "log_price", "broad_group", "fine_group")
             weighted = encoded.withColumns({"effect": F.lit(0.0), "weight": F.lit(1.0)})
             for half_weight_error in _HALF_WEIGHT_ERRORS:
-                regression = estimator.fit(weighted.withColumn("target", F.col("log_price") - F.col("effect")))
+                weighted = caches.enter_context(cached(weighted))
+                regression = _fit_ridge(weighted.withColumn("target", F.col("log_price") - F.col("effect")), columns)
                 error = F.col("log_price") - F.col("prediction") - F.col("effect")
                 weight = 1 / (1 + (error / half_weight_error) ** 4)
                 effects = materialize(_group_effects(regression.transform(weighted).withColumn("weight", weight)))
-                refitted = regression.transform(_with_effect(encoded, effects))
+                refitted = regression.transform(_with_effect(weighted.select(encoded.columns), effects))
                 weighted = refitted.withColumn("weight", weight).drop("prediction")
         return cls(PipelineModel([*encoder.stages, regression]), effects)
 
@@ -105,27 +112,31 @@ class PriceModel:
 
         These are ``broad_factor``, ``fine_factor`` and ``tag_factors``, an array of (``name``, ``factor``).
         """
-        encoder, _, regression = self.pipeline.stages
-        coefficients = regression.coefficients.toArray()[-len(encoder.vocabulary) :].tolist()
-        trait_effects = dict(zip(encoder.vocabulary, coefficients))
-
-        def tag_factor(trait: Column) -> Column:
-            effect = F.coalesce(look_up(trait_effects, trait), F.lit(0.0))
-            return F.struct(F.substr(trait, F.lit(len(_TAG) + 1)).alias("name"), F.exp(effect).alias("factor"))
-
-        tags = F.sort_array(F.array_distinct(F.filter("traits", lambda trait: trait.startswith(_TAG))))
+        vocabulary, *_, regression = self.pipeline.stages
+        by_bucket = np.ones(_BUCKETS)
+        for term, effect in zip(vocabulary.vocabulary, regression.coefficients.toArray()):
+            if term.isdigit():
+                by_bucket[int(term)] = np.exp(effect)
+
+        @F.arrow_udf("array<double>")
+        def factors_of(buckets: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(buckets.offsets, by_bucket[buckets.values.to_numpy()])
+
+        tags = F.sort_array(F.array_distinct("tags"))
+        of_tags = factors_of(F.transform(tags, lambda tag: term_bucket(tag, _BUCKETS).cast("int")))
+        named = F.zip_with(tags, of_tags, lambda name, factor: F.struct(name.alias("name"), factor.alias("factor")))
         factors = self._score(
             rows,
             F.exp("broad_effect").alias("broad_factor"),
             F.exp("fine_effect").alias("fine_factor"),
-            F.transform(tags, tag_factor).alias("tag_factors"),
+            named.alias("tag_factors"),
         )
         of_groups = F.col("broad_factor") * F.col("fine_factor")
         of_all = F.aggregate("tag_factors.factor", of_groups, lambda product, factor: product * factor)
         return factors.withColumn("base", F.col("predicted") / of_all)
 
     def _score(self, rows: DataFrame, *details: Column) -> DataFrame:
-        scored = _with_effect(self.pipeline.transform(_with_vector(rows)), self.effects)
+        scored = _with_effect(self.pipeline.transform(_encodable(rows)), self.effects)
         lowest, highest = map(F.lit, _LOG_PRICE_RANGE)
         predicted = F.exp(F.least(F.greatest(F.col("prediction") + F.col("effect"), lowest), highest))
         kept = [name for name in rows.columns if name not in INPUTS]
@@ -160,8 +171,37 @@ def value_with_hold_out(rows: DataFrame, folder: str, baseline_by: Sequence[str]
     return predictions
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("number_vector", array_to_vector("numbers"))
+def _encodable(rows: DataFrame) -> DataFrame:
+    """Add ``number_vector``, and ``terms``: a plain number for each tag, and one behind a letter for each trait."""
+    traits = F.transform("traits", lambda trait: F.concat(F.lit("t"), term_bucket(trait, _BUCKETS)))
+    tags = F.transform("tags", lambda tag: term_bucket(tag, _BUCKETS))
+    return rows.withColumns({"number_vector": array_to_vector("numbers"), "terms": F.concat(traits, tags)})
+
+
+def _fit_encoder(rows: DataFrame) -> PipelineModel:
+    counter = CountVectorizer(inputCol="terms", outputCol="term_vector", vocabSize=2 * _BUCKETS, binary=True)
+    vocabulary = counter.fit(rows)
+    scales = [1.0 if term.isdigit() else _UNSHRUNK_SCALE for term in vocabulary.vocabulary]
+    scales += [_UNSHRUNK_SCALE] * rows.select(F.size("numbers")).first()[0]
+    assembler = VectorAssembler(inputCols=["term_vector", "number_vector"], outputCol="unscaled")
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="unscaled", outputCol="features")
+    return PipelineModel([vocabulary, assembler, scaler])
+
+
+def _fit_ridge(rows: DataFrame, columns: int) -> LinearRegressionModel:
+    """Spark measures its penalty per unit of weight and of the target's spread, so both are divided out."""
+    target, weight = F.col("target"), F.col("weight")
+    total, linear, square = rows.agg(*(F.sum(weight * target**power) for power in range(3))).first()
+    spread = max(square / total - (linear / total) ** 2, 0.0) ** 0.5
+    return LinearRegression(
+        labelCol="target",
+        weightCol="weight",
+        solver="normal" if columns <= _MOST_COLUMNS_FOR_ONE_PASS else "l-bfgs",
+        regParam=_SHRINKAGE_ROWS * spread / total,
+        standardization=False,
+        maxIter=200,
+        tol=1e-8,
+    ).fit(rows)
 
 
 def _group_effects(fitted: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.functions.text import terms
-from tablon.models.training import classify, is_held_out
+from tablon.models.training import classify, is_held_out, term_bucket
 from tablon.scratch import cached, materialize, output_folder
 from tablon.session import no_rows
 from tablon.sinks.versioned import publish
@@ -18,12 +18,11 @@ from tablon.sources.tables import read_table
 STOP_WORD_LANGUAGES = ("spanish", "english")
 
 _PHRASE_BUCKETS = 2**16
-# The topic model is a matrix of topics by words, so this bounds its size.
-_MOST_TOPIC_WORDS = 20_000
-_LEAST_REVIEWS_PER_WORD = 3
-# Topics are learned online, from batches that add up to the whole corpus, or to several times a small one.
-_TOPIC_STEPS = 20
-_LEAST_REVIEWS_PER_STEP = 2000
+# The topic model is a matrix of topics by hashed words, so this bounds its size.
+_WORD_BUCKETS = 2**18
+_TOPIC_PASSES = 20
+# Just above 1, which is the least that the optimizer takes: reviews keep to few topics, and topics to few words.
+_CONCENTRATION = 1.01
 _WORDS_PER_LABEL = 6
 _TOPIC_SCHEMA = "establishment_id bigint, topic int, top_terms string, reviews bigint, share double"
 
@@ -50,25 +49,24 @@ def sentiment_scores(reviews: DataFrame, folder: str) -> DataFrame:
 def topic_mixes(reviews: DataFrame, topics: int) -> DataFrame:
     """Per establishment and topic: the topic's leading words and its mean ``share`` in the reviews.
 
-    Topics come from latent Dirichlet allocation over all reviews. ``reviews`` counts those of the
-    establishment that use any word of the vocabulary; an establishment's shares sum to 1.
+    Topics come from latent Dirichlet allocation, each pass of which takes in every word of every review. ``reviews``
+    counts those of the establishment that have any word but stop words; an establishment's shares sum to 1.
     """
     stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
     texts = distinct_reviews(reviews.where(F.col("text") != ""), "establishment_id", "text")
     remover = StopWordsRemover(inputCol="terms", outputCol="words", stopWords=stop_words, caseSensitive=True)
     words = remover.transform(texts.select("establishment_id", terms("text").alias("terms"))).drop("terms")
 
-    with cached(words):
-        vectorizer = CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=_MOST_TOPIC_WORDS, minDF=_LEAST_REVIEWS_PER_WORD
-        ).fit(words)
+    with cached(words.withColumn("buckets", F.transform("words", _bucket))) as hashed:
+        vectorizer = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=_WORD_BUCKETS).fit(hashed)
         vocabulary = vectorizer.vocabulary
         if not vocabulary:
             return no_rows(reviews.sparkSession, _TOPIC_SCHEMA)
-        counts = vectorizer.transform(words)
-        batch_share = min(max(1 / _TOPIC_STEPS, _LEAST_REVIEWS_PER_STEP / words.count()), 1.0)
-        allocation = LDA(k=topics, maxIter=_TOPIC_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=1)
-        model = allocation.setOptimizeDocConcentration(False).fit(counts)
+        counts = vectorizer.transform(hashed)
+        priors = {"docConcentration": [_CONCENTRATION], "topicConcentration": _CONCENTRATION}
+        allocation = LDA(k=topics, optimizer="em", maxIter=_TOPIC_PASSES, keepLastCheckpoint=False, seed=1, **priors)
+        model = allocation.setCheckpointInterval(-1).fit(counts).toLocal()
+        labels = F.lit(_topic_labels(model.topicsMatrix().toArray(), vocabulary, hashed))
         shares = materialize(
             model.transform(counts)
             .select("establishment_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
@@ -76,15 +74,21 @@ def topic_mixes(reviews: DataFrame, topics: int) -> DataFrame:
             .groupBy("establishment_id", "topic")
             .agg(F.count("*").alias("reviews"), F.avg("share").alias("share"))
         )
-    labels = F.lit(_topic_labels(model.topicsMatrix().toArray(), vocabulary))
     return shares.select("establishment_id", "topic", labels[F.col("topic")].alias("top_terms"), "reviews", "share")
 
 
-def _topic_labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """From a matrix of words by topics, each topic's leading words. A word that all topics use leads none."""
+def _bucket(word: Column) -> Column:
+    return term_bucket(word, _WORD_BUCKETS)
+
+
+def _topic_labels(weights: np.ndarray, vocabulary: list[str], reviews: DataFrame) -> list[str]:
+    """From a matrix of buckets by topics, the commonest word of each leading bucket. What all topics use leads none."""
     distinctive = weights * weights / weights.sum(axis=1, keepdims=True)
-    leading = np.argsort(-distinctive, axis=0)[:_WORDS_PER_LABEL]
-    return [", ".join(vocabulary[index] for index in topic) for topic in leading.T]
+    leading = np.array(vocabulary)[np.argsort(-distinctive, axis=0)[:_WORDS_PER_LABEL]].T
+    words = reviews.select(F.explode("words").alias("word")).withColumn("bucket", _bucket(F.col("word")))
+    counts = words.where(F.col("bucket").isin(leading.ravel().tolist())).groupBy("bucket", "word").count()
+    word_of = dict(counts.groupBy("bucket").agg(F.max_by("word", F.struct("count", "word"))).collect())
+    return [", ".join(word_of[bucket] for bucket in topic) for topic in leading]
 
 
 def review_topics(spark: SparkSession, data_dir: str, output: str | None = None, topics: int = 8) -> DataFrame:

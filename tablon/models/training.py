@@ -20,6 +20,15 @@ def is_held_out(row_id: str) -> Column:
     return F.col(row_id) % 5 == 0
 
 
+def term_bucket(term: Column, buckets: int) -> Column:
+    """The number that stands for a term of an open vocabulary.
+
+    A ``CountVectorizer`` over such numbers has a column for each one in use. So no term is ever left out, a small
+    vocabulary makes a small model, and a huge one a model of bounded size.
+    """
+    return F.pmod(F.xxhash64(term), F.lit(buckets)).cast("string")
+
+
 def new_model_path(folder: str) -> str:
     """A fresh place for a model. Earlier models stay, and the names sort by time."""
     return f"{folder}/models/{datetime.now(timezone.utc):%Y-%m-%d_%H-%M-%S}-{uuid.uuid4().hex[:8]}"

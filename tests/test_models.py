@@ -5,6 +5,7 @@ import math
 import statistics
 from decimal import Decimal
 from operator import itemgetter
+from random import Random
 
 import numpy as np
 import pytest
@@ -14,7 +15,13 @@ from tablon.jobs import JOBS
 from tablon.models.advertisers import OFFER_COUNTS, advertiser_segments, with_segment
 from tablon.models.pricing import PriceModel, value_with_hold_out
 from tablon.models.reviews import review_topics, sentiment_scores, topic_mixes
-from tablon.models.valuations import advertiser_value_profiles, value_breakdowns, value_by_advertiser, vehicle_examples
+from tablon.models.valuations import (
+    advertiser_value_profiles,
+    property_examples,
+    value_breakdowns,
+    value_by_advertiser,
+    vehicle_examples,
+)
 from tablon.sinks.versioned import read_published
 from tablon.sources.tables import read_table
 from tests.support.brute_force import grouped, latest_sightings
@@ -86,6 +93,20 @@ def test_a_breakdown_recovers_planted_factors_and_multiplies_to_the_value(spark)
         assert row["value"] == pytest.approx(row["price"], rel=0.03)
 
 
+def test_among_thousands_of_tags_a_rare_type_and_a_rare_tag_are_priced_rightly(spark, tmp_path):
+    random = Random(1)
+    rare = [("GARAGE", [], 50_000), ("BUILDING", [], 800_000), ("FLAT", ["helipad"], 400_000)]
+    offers = [offer for offer in rare for _ in range(15)] + [("FLAT", [], 200_000)] * 12_000
+    adverts = [
+        {"advert_id": no, "seen_at": after(), "operation": "BUY", "area_m2": 80, "unit_type": unit_type}
+        | {"price": Decimal(price), "features": [*tags, *(f"tag{tag}" for tag in random.sample(range(3000), 6))]}
+        for no, (unit_type, tags, price) in enumerate(offers)
+    ]
+    valued = value_with_hold_out(property_examples(table(spark, "property_adverts", adverts)), str(tmp_path))
+    prices, predicted = zip(*tuples(valued.where("held_out"), "price", "predicted"))
+    assert predicted == pytest.approx(prices, rel=0.1)
+
+
 def test_asking_prices_are_mostly_near_the_learned_values(spark, large_sample_dir):
     profiles = rows_of(advertiser_value_profiles(spark, large_sample_dir))
     ratios = [row["asking_ratio"] for row in profiles if row["asking_ratio"] is not None]
@@ -152,6 +173,14 @@ def test_topics_separate_unrelated_subjects(spark):
     assert leading == {key: set(text.split()) - {"para"} for key, text in subjects.items()}
 
 
+def test_a_single_review_with_words_of_its_own_enters_the_fit_and_gets_its_rows(spark):
+    texts = ["cama ducha"] * 3000 + ["xilófono"]
+    reviews = [{"review_id": no, "establishment_id": no // 3000, "text": text} for no, text in enumerate(texts)]
+    mixes = topic_mixes(table(spark, "reviews", reviews), topics=2)
+    assert tuples(mixes, "establishment_id", "reviews") == [(0, 3000), (0, 3000), (1, 1), (1, 1)]
+    assert any("xilófono" in words for (words,) in tuples(mixes, "top_terms"))
+
+
 def test_an_establishments_topic_shares_add_up_to_one(spark, awkward_dir):
     totals = tuples(review_topics(spark, awkward_dir).groupBy("establishment_id").sum("share"))
     assert totals
