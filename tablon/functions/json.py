@@ -1,15 +1,25 @@
 """Numbers and types of JSON values that were read as text. :mod:`tablon.operators.documents` does the reading."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\r\n"
 
-_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
-_JAVA_EXPONENT_FORM = r"\A-?[1-9]\.[0-9]+E(-[4-6]|[7-9]|1[0-9])\z"
+_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+_NUMBER = rf"\A{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 
+# The numbers that Java would spell with an exponent, or that have one already.
+_EXTREME_NUMBER = (
+    rf"(?:{_INTEGER}(?:\.[0-9]++)?[eE][+-]?[0-9]++|-?0\.000[0-9]*+|-?[1-9][0-9]{{6,}}+\.[0-9]++)(?=\s*+[,\]}}])"
+)
+_UP_TO_EXTREME_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|(?!{_EXTREME_NUMBER})[0-9.eE+-]++)*+)({_EXTREME_NUMBER})'
+# Drawn anew by each process, so that no document can hold it.
+_MARK = secrets.token_hex(8)
+
 
 def is_blank(text: Column) -> Column:
     """Whether a text is null or holds nothing but JSON's white space."""
@@ -24,10 +34,31 @@ def json_number(text: Column, data_type: str = "double") -> Column:
     return number
 
 
-def plain_number_text(text: Column) -> Column:
-    """Undo the parser's spelling of small and large numbers, which turns ``0.0005`` into ``5.0E-4``."""
-    plain = F.call_function("format_number", text.try_cast("double"), F.lit("0.0" + "#" * 24))
-    return F.when(text.contains("E") & text.rlike(_JAVA_EXPONENT_FORM), plain).otherwise(text)
+def mark_numbers(text: Column) -> Column:
+    """Prepare a JSON text for :func:`value_text`. A valid text stays valid, and an invalid one invalid.
+
+    Read as a string field, the number ``0.0005`` comes out as ``5.0E-4``, just like the string ``"5.0E-4"``.
+    Such numbers are therefore turned into marked strings first. Most texts have none, which is quick to see.
+    """
+    marked = F.regexp_replace(text, _UP_TO_EXTREME_NUMBER, f'$1"<{_MARK}$2{_MARK}>"')
+    return F.when(text.rlike(rf"[:,\[]\s*+(?=[0-9-]){_EXTREME_NUMBER}"), marked).otherwise(text)
+
+
+def value_text(value: Column) -> Column:
+    """A string field that was read after :func:`mark_numbers`: a string unchanged, anything else as JSON text.
+
+    A number with a point or an exponent is the shortest plain decimal of its double, also inside a nested value.
+    One below 1e-7 or from 1e20 on keeps its spelling.
+    """
+
+    def spelled(piece: Column, place: Column) -> Column:
+        number = piece.try_cast("double")
+        is_moderate = (number == 0) | ((F.abs(number) >= 1e-7) & (F.abs(number) < 1e20))
+        plain = F.call_function("format_number", number, F.lit("0.0" + "#" * 24))
+        return F.when((place % 2 == 1) & is_moderate, plain).otherwise(piece)
+
+    respelled = F.array_join(F.transform(F.split(value, f'"?<{_MARK}|{_MARK}>"?'), spelled), "")
+    return F.when(value.contains(f"<{_MARK}"), respelled).otherwise(value)
 
 
 def empty_strings(text: Column) -> Column:

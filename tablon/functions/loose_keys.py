@@ -1,12 +1,13 @@
 """Matching the keys of a JSON object by substring, which still finds a field after the portal renames it."""
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablon.functions.binding import let
-from tablon.functions.json import plain_number_text
+from tablon.functions.json import value_text
 
 
 @dataclass(frozen=True)
@@ -24,20 +25,30 @@ class KeyPatterns:
         containing = [F.when(key.contains(name), name) for name in self.names if name not in self.whole]
         return F.coalesce(F.when(key.isin(*self.names), key), *containing)
 
+    @functools.lru_cache(maxsize=65_536)
+    def name_of(self, key: str) -> str | None:
+        """As :meth:`pattern_of`, for a key in Python."""
+        return next((name for name in self.names if (key == name if name in self.whole else name in key)), None)
+
     def pick(self, members: Column) -> Column:
-        """An array with, for each pattern, the value of the last key of a map that belongs to it."""
+        """An array with, for each pattern, the value of the last key of a map that belongs to it.
+
+        A repeated key has its first position and its last value.
+        """
 
-        def values(last_first: Column) -> Column:
+        def values(keys: Column, patterns: Column) -> Column:
             def value_of(pattern: Column) -> Column:
-                index = F.array_size(last_first) - F.array_position(last_first, pattern).cast("int")
-                return F.get(F.map_values(members), index)
+                key = F.get(keys, F.array_position(patterns, pattern).cast("int") - 1)
+                from_the_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
+                return F.get(F.map_values(members), F.size(members) - from_the_end)
 
-            return F.transform(F.transform(F.lit(list(self.names)), value_of), plain_number_text)
+            return F.transform(F.transform(F.lit(list(self.names)), value_of), value_text)
 
-        return let(F.reverse(F.transform(F.map_keys(members), self.pattern_of)), values)
+        last_first = F.reverse(F.array_distinct(F.map_keys(members)))
+        return let(last_first, lambda keys: let(F.transform(keys, self.pattern_of), lambda found: values(keys, found)))
 
 
-# The fields of a listing, of its owner and of its price quote.
+# The fields of a listing, of its owner, of its price quote and of a rate.
 LISTING_KEYS = KeyPatterns(
     (
         "bathrooms",
@@ -65,3 +76,4 @@ OWNER_KEYS = KeyPatterns(("first_name", "id"), whole=("id",))
 QUOTE_KEYS = KeyPatterns(
     ("rate_type", "weekly_price_factor", "monthly_price_factor", "rate", "rate_with_service_fee"), whole=("rate",)
 )
+AMOUNT_KEYS = KeyPatterns(("amount",), whole=("amount",))

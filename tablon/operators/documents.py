@@ -10,6 +10,8 @@ A repeated key keeps its last value, and a string field takes any value, as JSON
 a schema must hold strings.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
@@ -17,7 +19,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringT
 from tablon.functions.binding import let
 from tablon.functions.json import WHITE_SPACE, empty_strings, is_blank
 
-_SEAL_KEY = "tablon_end_of_text"
+# Drawn anew by each process, so that no text can close the envelope and open another, or forge the seal.
+_ENVELOPE_KEY, _SEAL_KEY = (f"{name}_{secrets.token_hex(8)}" for name in ("values", "seal"))
 _SEAL = f'{{"{_SEAL_KEY}":true}}'
 _MISFIT = "tablon_misfit"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISFIT}
@@ -60,13 +63,13 @@ def _parse_sealed(text: Column, value_type: StructType | StringType) -> Column:
     """The comma-separated values in a text; null unless all of them are valid and fit ``value_type``."""
 
     def unsealed(parsed: Column) -> Column:
-        values = parsed["values"]
+        values = parsed[_ENVELOPE_KEY]
         last = F.try_element_at(values, F.lit(-1))
         ends_in_seal = last[_SEAL_KEY] if isinstance(value_type, StructType) else last == _SEAL
         return F.when(parsed[_MISFIT].isNull() & ends_in_seal, F.slice(values, 1, F.array_size(values) - 1))
 
-    envelope = StructType().add("values", ArrayType(value_type)).add(_MISFIT, StringType())
-    sealed = F.concat(F.lit('{"values":['), text, F.lit(f",{_SEAL}]}}"))
+    envelope = StructType().add(_ENVELOPE_KEY, ArrayType(value_type)).add(_MISFIT, StringType())
+    sealed = F.concat(F.lit(f'{{"{_ENVELOPE_KEY}":['), text, F.lit(f",{_SEAL}]}}"))
     return let(F.from_json(sealed, envelope, _STRICT), unsealed)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
-from tablon.functions.json import empty_strings, json_type, plain_number_text
+from tablon.functions.json import empty_strings, json_type, mark_numbers, value_text
 from tablon.functions.loose_keys import LISTING_KEYS, OWNER_KEYS, QUOTE_KEYS
 from tablon.functions.status import is_ok
 from tablon.sources.responses import explode_elements, parse_responses
@@ -36,7 +36,7 @@ def loose_quote_fields(responses: DataFrame) -> DataFrame:
         return F.concat(QUOTE_KEYS.pick(element["pricing_quote"]), OWNER_KEYS.pick(element["listing"]["user"]))
 
     def amount(rate: str) -> Column:
-        return plain_number_text(F.from_json(rate, "amount string")["amount"])
+        return value_text(F.from_json(mark_numbers(F.col(rate)), "amount string")["amount"])
 
     schema = StructType().add("pricing_quote", _ANY_OBJECT).add("listing", StructType().add("user", _ANY_OBJECT))
     names = [*QUOTE_KEYS.names, *(f"user_{name}" for name in OWNER_KEYS.names)]

@@ -51,8 +51,6 @@ HEADINGS = tuple(field.heading for field in FIELDS)
 
 # Result files write these with a decimal comma.
 COORDINATES = ("lat", "lng")
-# Texts that the portal usually sends as JSON numbers.
-IDENTIFIERS = ("id", "owner_id")
 
 
 def fields_named(names: Sequence[str]) -> list[Field]:

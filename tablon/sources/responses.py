@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from tablon.functions.cells import decimal_comma
-from tablon.functions.json import is_blank, json_number, plain_number_text
+from tablon.functions.json import is_blank, json_number, mark_numbers, value_text
 from tablon.functions.status import is_ok
 from tablon.operators.documents import with_document
-from tablon.sources.listing_fields import COORDINATES, IDENTIFIERS, LISTING_URL_PREFIX, SOURCE_NAME, Field, fields_named
+from tablon.sources.listing_fields import COORDINATES, LISTING_URL_PREFIX, SOURCE_NAME, Field, fields_named
 
 LINEAGE = ("request_id", "item_no", "run_id", "region", "fetched_at")
 QUARANTINE_SCHEMA = "request_id bigint, run_id bigint, region string, page_no int, reason string, body string"
@@ -49,12 +49,14 @@ def parse_responses(responses: DataFrame, element: StructType | None = None) ->
     * ``reason``: why a body cannot be read, ``empty``, ``malformed`` or ``no_tabs``; else null.
     * ``body``: kept only where there is a reason.
     * ``elements``: all listings elements in document order, null ones too; only if ``element`` is given.
+      Their values are to be read with :func:`tablon.functions.json.value_text`.
     """
     tab = StructType().add("pagination_metadata", StructType().add("has_next_page", BooleanType()))
     if element is not None:
         tab.add("sections", ArrayType(StructType().add("listings", ArrayType(element))))
     body, tabs = F.col("body"), F.col("document.explore_tabs")
-    parsed = with_document(responses, F.when(is_ok(), body), StructType().add("explore_tabs", ArrayType(tab)))
+    text = body if element is None else mark_numbers(body)
+    parsed = with_document(responses, F.when(is_ok(), text), StructType().add("explore_tabs", ArrayType(tab)))
 
     unreadable = is_ok() & tabs.isNull()
     reason = F.when(F.col("valid_json"), "no_tabs").when(is_blank(body), "empty").otherwise("malformed")
@@ -105,8 +107,6 @@ def sighted_listings(responses: DataFrame, names: Sequence[str]) -> DataFrame:
 def result_cell(field: Field) -> Column:
     """A field of ``element`` as a result file spells it, empty if it is missing."""
     text = _field_text(field)
-    if field.data_type != "string":
-        text = plain_number_text(text)
     if field.name in COORDINATES:
         text = decimal_comma(text)
     return F.coalesce(text, F.lit(""))
@@ -116,8 +116,8 @@ def _field_text(field: Field) -> Column:
     if field.name == "source":
         return F.lit(SOURCE_NAME)
     if field.name == "url":
-        return F.concat_ws("", F.lit(LISTING_URL_PREFIX), plain_number_text(F.col("element.listing.id")), F.lit("?"))
-    text = F.col(f"element.{field.path}")
+        return F.concat_ws("", F.lit(LISTING_URL_PREFIX), value_text(F.col("element.listing.id")), F.lit("?"))
+    text = value_text(F.col(f"element.{field.path}"))
     if field.name == "owner_pic":
         return F.replace(text, F.lit("profile_x_medium"), F.lit("profile_x_large"))
-    return plain_number_text(text) if field.name in IDENTIFIERS else text
+    return text

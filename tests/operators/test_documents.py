@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from tablon.operators.documents import with_document, with_elements
 from tests.support.rows import tuples
 
+ESCAPES = ('1],"values":[{"a":1}', '{"a":1},{"seal":true}]}')
 INVALID = ('{"a":1} x', '{"a":1}]}', '{"a":"1"', "{'a':1}", '{"a":NaN}', '{"a":1,}', "{},{}", '{"z":"\t"}', "", None)
 
 
@@ -14,8 +15,8 @@ def texts(spark, values):
 
 
 def test_nothing_is_read_from_an_invalid_text(spark):
-    parsed = with_document(texts(spark, INVALID), F.col("text"), StructType.fromDDL("a string"))
-    assert tuples(parsed, "valid_json", "document") == [(False, None)] * len(INVALID)
+    parsed = with_document(texts(spark, INVALID + ESCAPES), F.col("text"), StructType.fromDDL("a string"))
+    assert tuples(parsed, "valid_json", "document") == [(False, None)] * len(INVALID + ESCAPES)
 
 
 def test_a_wrong_type_nulls_only_itself(spark):

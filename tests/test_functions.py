@@ -9,7 +9,7 @@ from tablon.functions.cells import cell_number
 from tablon.functions.contacts import contact
 from tablon.functions.domains import STREET_TYPES, street_type
 from tablon.functions.html import first_text, tags_for
-from tablon.functions.json import empty_strings, json_number, plain_number_text
+from tablon.functions.json import empty_strings, json_number, mark_numbers, value_text
 from tablon.functions.numbers import floor_div
 from tablon.functions.status import error_tier, is_handled_error
 from tablon.functions.text import first_token, place_slug, terms
@@ -61,8 +61,10 @@ def test_json_number(check):
     check(lambda text: json_number(text, "int"), {"4": 4, "4.0": 4, "4.5": None, "3000000000": None, "1e999": None})
 
 
-def test_plain_number_text(check):
-    check(plain_number_text, {"5.0E-4": "0.0005", "-1.25E7": "-12500000.0", "2.5": "2.5", "Entire": "Entire"})
+def test_marked_numbers_are_spelled_plainly_unless_they_are_extreme(check):
+    examples = {"[5e-4]": "0.0005", "[-1.25E7]": "-12500000.0", '["1.25E7"]': "1.25E7"}
+    examples |= {"[1e999]": "1e999", "[01e3]": None}
+    check(lambda text: value_text(F.from_json(mark_numbers(text), "array<string>")[0]), examples)
 
 
 def test_empty_strings(check):
