@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablon.scratch import materialize
+from tablon.operators.partitioning import task_size
+from tablon.scratch import Passes, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -37,9 +38,10 @@ def with_component(
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component``, its smallest connected node, for each node with an edge to another."""
-    moves = []
+    edges_per_task = task_size(edges.sparkSession, edges_per_task, least=8)
+    moves, passes = [], Passes()
     for seed in itertools.count():
-        edges = materialize(_undirected(edges))
+        edges = passes.store(_undirected(edges))
         tasks = max(math.ceil(edges.count() / edges_per_task), 1)
         logger.info("pass %d merges edges in %d tasks", seed + 1, tasks)
         offers = _merge_within_tasks(edges.repartitionByRange(tasks, "src", "dst"), seed)

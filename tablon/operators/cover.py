@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablon.operators.groups import attach
-from tablon.scratch import materialize
+from tablon.scratch import Passes, materialize
 
 # Preferring large sets keeps the cover small, but sizes that rise along a chain of sets would settle
 # it one link per pass. After this many passes the preference is by hash alone.
@@ -23,10 +23,10 @@ def irredundant_cover(memberships: DataFrame, set_name: str, item: str) -> DataF
     of the name, so the same input gives the same cover.
     """
     candidates = memberships.select(set_name, item)
-    chosen = []
+    chosen, passes = [], Passes()
     for seed in itertools.count():
         votes = _votes(candidates, set_name, item, seed)
-        candidates = materialize(attach(candidates, votes, [set_name], "left_semi"))
+        candidates = passes.store(attach(candidates, votes, [set_name], "left_semi"))
         needed = materialize(
             candidates.groupBy(item)
             .agg(F.min(set_name).alias(set_name), F.count("*").alias("sets"))
@@ -36,7 +36,7 @@ def irredundant_cover(memberships: DataFrame, set_name: str, item: str) -> DataF
         )
         chosen.append(needed)
         covered = attach(candidates, needed, [set_name], "left_semi").select(item).distinct()
-        candidates = materialize(attach(candidates, covered, [item], "left_anti"))
+        candidates = passes.store(attach(candidates, covered, [item], "left_anti"))
         if candidates.isEmpty():
             break
     return reduce(DataFrame.union, chosen)

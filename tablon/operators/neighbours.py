@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablon.functions.geo import AXES, cartesian, chord_m, great_circle_m, z_order
 from tablon.operators.groups import attach, top_per_group
-from tablon.operators.partitioning import before_fan_out, with_slice
+from tablon.operators.partitioning import before_fan_out, task_size, with_slice
 from tablon.scratch import materialize
 
 # More sites than this in a cell of the finest grid are a crowd.
@@ -54,14 +54,14 @@ def with_nearest(
     members = top_per_group(members, site, ["id"], wanted, "member_no")
     members = materialize(_with_reach(members, keys, wanted, radius_m))
 
-    widths = _grid_widths(radius_m)
+    widths, sites_per_cell = _grid_widths(radius_m), task_size(points.sparkSession, sites_per_cell)
     sites = members.where(F.col("member_no") == 1).withColumn("home", F.when(F.col("reach") < 1, _cell(widths[0])))
     crowds = sites.dropna(subset="home").groupBy(*keys, "home").count().where(F.col("count") > sites_per_cell)
     lists = []
     if not crowds.isEmpty():
         crowded, sites = (attach(sites, crowds, [*keys, "home"], how) for how in ("left_semi", "left_anti"))
         lists += _search_crowds(_probes(crowded, site, widths), members, keys, wanted, widths[0])
-    lists.append(_search_grids(_probes(sites, site, widths), members, keys, wanted, widths))
+    lists.append(_search_grids(_probes(sites, site, widths), members, keys, wanted))
 
     others = F.filter("nearest", lambda entry: (entry["id"] != F.col(point_id)) & (entry["metres"] <= radius_m))
     return attach(points, reduce(DataFrame.union, lists), site).withColumn("nearest", F.slice(others, 1, k))
@@ -103,12 +103,11 @@ def _probes(sites: DataFrame, site: Sequence[str], widths: list[float]) -> DataF
     return probes.withColumn("cell", F.struct(*AXES))
 
 
-def _search_grids(
-    probes: DataFrame, members: DataFrame, keys: Sequence[str], wanted: int, widths: list[float]
-) -> DataFrame:
+def _search_grids(probes: DataFrame, members: DataFrame, keys: Sequence[str], wanted: int) -> DataFrame:
     """Each site's ``nearest``, by measuring the distance to every member of the cells that it probes."""
     site = [*keys, "lat", "lng"]
-    residents = members.select(*keys, "id", "value", "position", F.explode(F.lit(widths)).alias("width"))
+    probed_widths = F.lit([width for (width,) in probes.select("width").distinct().collect()]).cast("array<double>")
+    residents = members.select(*keys, "id", "value", "position", F.explode(probed_widths).alias("width"))
     in_reach = (
         probes.join(residents.withColumn("cell", _cell(F.col("width"))), [*keys, "width", "cell"])
         .where(chord_m(F.col("origin"), F.col("position")) <= F.col("reach"))

@@ -1,10 +1,19 @@
 """Dividing rows among tasks where Spark's own choice would leave cores idle."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Scales the sizes up to which an operator does its work in one task or one row. Results do not depend on it.
+TASK_SIZE_SETTING = "spark.tablon.taskSizeFactor"
+
+
+def task_size(spark: SparkSession, usual: int, least: int = 1) -> int:
+    """A ``usual`` limit on the work done in one place, as this session scales it. Scaling stops at ``least``."""
+    return max(math.ceil(usual * float(spark.conf.get(TASK_SIZE_SETTING, "1"))), min(least, usual))
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which a shuffle divides its rows."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablon.functions.geo import AXES, cartesian, chord_m, chord_of_arc
 from tablon.operators.components import connected_components
 from tablon.operators.groups import attach
-from tablon.operators.partitioning import before_fan_out
+from tablon.operators.partitioning import before_fan_out, task_size
 from tablon.scratch import materialize
 from tablon.session import no_rows
 
@@ -75,7 +75,7 @@ def proximity_edges(
         (open_pairs,) = undecided.agg(F.sum("point_pairs")).first()
         if open_pairs is None:
             break
-        if open_pairs > many_pairs:
+        if open_pairs > task_size(points.sparkSession, many_pairs):
             undecided = _not_yet_connected(undecided, between_clumps)
         members, pairs = _split(members, undecided, width / _SPLIT**depth)
     return between_clumps.union(in_clumps)

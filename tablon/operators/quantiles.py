@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablon.operators.groups import attach
+from tablon.operators.partitioning import task_size
 from tablon.operators.running import running_in_slices, sum_before
 from tablon.scratch import materialize
 
@@ -32,6 +33,7 @@ def exact_quantiles(
     always one of the values and the median of an even number is the lower middle one. Values must fit a
     double, as decimals of up to 15 digits do.
     """
+    accuracy = task_size(rows.sparkSession, accuracy, least=4)
     margin = 4 / accuracy
     points = [min(max(share + offset, 0.0), 1.0) for share in shares.values() for offset in (-margin, 0, margin)]
     sketch = F.percentile_approx(value, points, accuracy)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablon.operators.groups import attach
+from tablon.operators.partitioning import task_size
 from tablon.operators.running import running_in_groups, running_in_slices, sum_before
 from tablon.scratch import materialize
 
@@ -28,7 +29,7 @@ def trimmed_summary(
     more than one and a half interquartile ranges outside the quartiles of those still there.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("value")).count()
-    is_small = F.count("value") <= entries_per_row
+    is_small = F.count("value") <= task_size(rows.sparkSession, entries_per_row)
     sizes = counts.groupBy(*keys).agg(F.sum("count").alias("total"), is_small.alias("is_small"))
     counts = materialize(attach(counts, sizes, keys))
 

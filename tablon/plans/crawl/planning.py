@@ -8,6 +8,7 @@ from tablon.functions.numbers import floor_div, ratio
 from tablon.functions.status import is_ok
 from tablon.functions.text import place_name, place_slug
 from tablon.operators.groups import attach, latest
+from tablon.operators.partitioning import before_fan_out
 from tablon.scratch import materialize
 from tablon.sinks.versioned import publish
 from tablon.sources.places import read_place_list
@@ -36,7 +37,7 @@ def request_plan(
     url = F.concat(
         F.lit(f"{search_url}?query="), "slug", F.lit(f"&items_per_grid={page_size}&items_offset="), "item_offset"
     )
-    pages = _pages_of(_planned_blocks(attach(named, totals, ["region"]), page_size), page_size)
+    pages = _pages_of(_planned_blocks(attach(named, totals, ["region"]), page_size, "line_no"), page_size)
     return pages.select("line_no", "page_no", "item_offset", "slug", url.alias("url"))
 
 
@@ -58,7 +59,7 @@ def unanswered_pages(request_log: DataFrame, page_size: int = PAGE_SIZE) -> Data
     )
     totals = request_log.groupBy(*CRAWL).agg(F.max(F.when(is_ok(), F.col("total_items"))).alias("total_items"))
     missing = materialize(
-        _pages_of(_planned_blocks(totals, page_size).join(answered, [*CRAWL, "block"], "left"), page_size)
+        _pages_of(_planned_blocks(totals, page_size, *CRAWL).join(answered, [*CRAWL, "block"], "left"), page_size)
         .where(~word_holds("answered", "index"))
         .join(tried_in_vain, [*CRAWL, "item_offset"], "left")
         .select(*CRAWL, "item_offset", "attempts", "last_status", "planned_pages")
@@ -69,13 +70,14 @@ def unanswered_pages(request_log: DataFrame, page_size: int = PAGE_SIZE) -> Data
     return attach(missing, coverage, CRAWL)
 
 
-def _planned_blocks(totals: DataFrame, page_size: int) -> DataFrame:
+def _planned_blocks(totals: DataFrame, page_size: int, *keys: str) -> DataFrame:
     """A row per block of the ``planned_pages`` that ``total_items`` calls for; the first page is always planned.
 
-    Going by way of blocks keeps a wild total from becoming one huge array of pages.
+    Going by way of blocks keeps a wild total from becoming one huge array of pages, or one task's work.
     """
     planned = totals.withColumn("planned_pages", F.greatest(F.ceil(F.col("total_items") / page_size), F.lit(1)))
-    return planned.withColumn("block", F.explode(F.sequence(F.lit(0), block_of(F.col("planned_pages") - 1))))
+    blocks = planned.withColumn("block", F.explode(F.sequence(F.lit(0), block_of(F.col("planned_pages") - 1))))
+    return before_fan_out(blocks, *keys, "block")
 
 
 def _pages_of(blocks: DataFrame, page_size: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablon.functions.contacts import folded_assets, is_unknown_asset
 from tablon.functions.domains import HOME_TYPES
 from tablon.functions.text import folded, folded_name, look_up
+from tablon.operators.fan_out import join_many_to_many
 from tablon.sinks.versioned import publish
 from tablon.sources.adverts import current_adverts, with_contact
 from tablon.sources.tables import read_tables
@@ -31,7 +32,7 @@ def match_unknown(adverts: DataFrame, customers: DataFrame) -> DataFrame:
     """
     known = folded_assets("known_assets").alias("known")
     owners = with_contact(customers).select("contact", "customer_id", "sector", known)
-    matches = adverts.withColumn("asset", folded("asset_ref")).join(owners, "contact")
+    matches = join_many_to_many(adverts.withColumn("asset", folded("asset_ref")), owners, "contact", "customer_id")
     return matches.where(is_unknown_asset("asset", "known")).drop("contact", "asset", "known")
 
 

@@ -23,6 +23,18 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, which may be a pattern."""
+    file_system, location = hadoop_path(spark, path)
+    return bool(file_system.globStatus(location))
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, in alphabetical order."""
+    file_system, location = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -58,8 +70,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, location = hadoop_path(spark, folder)
-            file_system.delete(location, True)
+            _remove_scratch(spark, folder)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -73,10 +84,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and fixes nondeterministic columns. Unlike a checkpoint it also gives the
     optimizer a true size, so that estimates do not multiply up from one pass of a loop to the next.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+class Passes:
+    """The state of a loop in which each pass needs only the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialize`, but the rows that were stored before these are then gone."""
+        finished, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        stored = _write_and_read(rows, self._folder)
+        if finished:
+            _remove_scratch(rows.sparkSession, finished)
+        return stored
 
 
 @contextmanager
@@ -87,3 +110,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _remove_scratch(spark: SparkSession, made_here: str) -> None:
+    file_system, location = hadoop_path(spark, made_here)
+    file_system.delete(location, True)

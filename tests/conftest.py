@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tablon.operators.ordered import HOT_ROWS_SETTING
+from tablon.operators.partitioning import TASK_SIZE_SETTING
 from tablon.session import build_session
 from tablon.sources.tables import SCHEMAS
 from tests.support.awkward_tables import AwkwardTables
@@ -56,16 +57,30 @@ def as_if_huge(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def tiny_tasks(spark):
+    """Makes the operators that finish small work in one place take their distributed ways."""
+    spark.conf.set(TASK_SIZE_SETTING, "0.000001")
+    yield
+    spark.conf.unset(TASK_SIZE_SETTING)
+
+
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables like those of everyday work."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """As ``sample_dir``, with enough rows to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

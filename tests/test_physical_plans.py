@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablon.jobs import JOBS
+from tablon.plans.crawl.planning import request_plan
 from tablon.plans.customers.retention import match_unknown
-from tests.support.rows import table
+from tests.support.rows import request, table
 
 
 @pytest.fixture
@@ -59,6 +60,27 @@ def test_the_join_on_an_agencys_phone_is_split(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_phone_with_many_customers_and_many_adverts_is_spread_over_the_tasks(spark):
+    # The phone is made up for the test.
+    customers = table(spark, "crm_customers", [{"customer_id": no, "phone": "000 000 000"} for no in range(2000)])
+    adverts = spark.range(500, numPartitions=1).selectExpr("'000000000' AS contact", "string(id) AS asset_ref")
+    counts = rows_per_task(match_unknown(adverts, customers))
+    assert sum(counts) == 1_000_000
+    assert max(counts) < 300_000
+
+
+def test_the_pages_of_a_wild_total_are_spread_over_the_tasks(spark):
+    places = table(spark, "places", [{"line_no": 1, "line": "Sol"}])
+    counts = rows_per_task(request_plan(places, table(spark, "request_log", [request(1, total_items=50_000_000)])))
+    assert sum(counts) == 1_000_000
+    assert max(counts) < 200_000
+
+
 @pytest.mark.parametrize("job", ["nearest_comparables", "place_overlap", "approx_portal_overlap", "launch_price_check"])
 def test_pairs_are_found_by_equi_joins(plan_of, job):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan_of(job)))

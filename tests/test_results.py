@@ -21,6 +21,13 @@ JOBS_ON_ORDERED_GROUPS = [
     "stream_failure_runs",
     "used_supply_demand",
 ]
+JOBS_WITH_A_WAY_FOR_SMALL_WORK = [
+    "advertiser_identity_groups",
+    "nearest_comparables",
+    "property_comparables",
+    "same_dwelling_groups",
+    "trimmed_reference_prices",
+]
 
 
 @pytest.fixture(scope="module")
@@ -59,5 +66,13 @@ def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, job):
     assert_same_rows(rows_of(JOBS[job](spark, awkward_dir)), expected_rows(job, awkward_dir))
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_the_distributed_ways_change_no_result(spark, awkward_dir):
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda job: rows_of(JOBS[job](spark, awkward_dir)), JOBS_WITH_A_WAY_FOR_SMALL_WORK)
+    for job, rows in zip(JOBS_WITH_A_WAY_FOR_SMALL_WORK, results):
+        assert_same_rows(rows, expected_rows(job, awkward_dir))
+
+
 def test_every_statement_belongs_to_a_job():
     assert set(STATEMENTS) <= set(JOBS)
