@@ -6,22 +6,35 @@ from pyspark.sql import functions as F
 from tablon.functions.contacts import contact, folded_assets
 from tablon.functions.numbers import positive
 from tablon.functions.text import folded_name
+from tablon.functions.utc import utc_date
 from tablon.operators.groups import attach
+from tablon.plans.market.supply import ENDED_AFTER_DAYS
 from tablon.sources.adverts import current_adverts
 from tablon.sources.tables import read_tables
 
 
-def known_assets_for_sale(customers: DataFrame, property_sightings: DataFrame, used_sightings: DataFrame) -> DataFrame:
-    """Per customer and known asset with a sale advert: its adverts, lowest asking price and last sighting.
+def known_assets_for_sale(
+    customers: DataFrame,
+    property_sightings: DataFrame,
+    used_sightings: DataFrame,
+    ended_after_days: int = ENDED_AFTER_DAYS,
+) -> DataFrame:
+    """Per customer and known asset with a running sale advert: its adverts, lowest asking price and last sighting.
 
+    An advert has ended if it went unseen for more than ``ended_after_days`` before the last sighting of its table.
     Assets are matched by their registry reference, which also finds sales through an agency. ``by_customer``
     says that one of the adverts gives the customer's own phone.
     """
-    columns = ("asset_ref", "phone", "price")
-    properties = current_adverts(property_sightings, *columns, "operation").where(F.col("operation") == "BUY")
+
+    def running(sightings: DataFrame, *more_columns: str) -> DataFrame:
+        last_day_of_data = sightings.agg(utc_date(F.max("seen_at"))).scalar()
+        recent = sightings.where(F.datediff(last_day_of_data, utc_date("seen_at")) <= ended_after_days)
+        return current_adverts(recent, "asset_ref", "phone", "price", *more_columns)
+
+    properties = running(property_sightings, "operation").where(F.col("operation") == "BUY")
     sales = (
         properties.drop("operation")
-        .union(current_adverts(used_sightings, *columns))
+        .union(running(used_sightings))
         .select(folded_name("asset_ref").alias("asset"), contact().alias("contact"), "price", "seen_at")
         .dropna(subset="asset")
     )
@@ -36,6 +49,7 @@ def known_assets_for_sale(customers: DataFrame, property_sightings: DataFrame, u
     return attach(for_sale, sellers, ["asset", "contact"]).drop("contact").fillna({"by_customer": False})
 
 
-def churn_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_warnings(spark: SparkSession, data_dir: str, ended_after_days: int = ENDED_AFTER_DAYS) -> DataFrame:
     """Warn a company when a home, vehicle or product that it has on record for a customer is advertised for sale."""
-    return known_assets_for_sale(*read_tables(spark, data_dir, "crm_customers", "property_adverts", "used_adverts"))
+    tables = read_tables(spark, data_dir, "crm_customers", "property_adverts", "used_adverts")
+    return known_assets_for_sale(*tables, ended_after_days)

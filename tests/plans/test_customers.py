@@ -9,6 +9,7 @@ import pytest
 
 from tablon.jobs import JOBS
 from tablon.plans.customers.acquisition import acquisition_leads, customer_prescreen
+from tablon.plans.customers.churn import known_assets_for_sale
 from tablon.plans.customers.quotes import Tariff, insurance_quotes, photo_adjusted_quote
 from tests.support.brute_force import contact, latest_sightings
 from tests.support.expected import expected_rows
@@ -87,3 +88,11 @@ def test_quotes_are_for_unrecorded_homes_only(spark, data_dir):
     assert quotes
     assert all((row["customer_id"], row["advert_id"]) in homes for row in quotes)
     assert all(row["yearly_premium"] >= Tariff().least_premium for row in quotes)
+
+
+def test_an_advert_that_has_ended_gives_no_warning(spark):
+    last_seen = {"today": 0, "a month ago": -30, "ended": -31}
+    sightings = [{"advert_id": days, "seen_at": after(days=days), "asset_ref": ref} for ref, days in last_seen.items()]
+    customers = table(spark, "crm_customers", [{"customer_id": 1, "known_assets": list(last_seen)}])
+    adverts = table(spark, "property_adverts", []), table(spark, "used_adverts", sightings)
+    assert tuples(known_assets_for_sale(customers, *adverts), "asset") == [("a month ago",), ("today",)]
