@@ -32,13 +32,15 @@ class CurrentListings:
     """The current table and the record of the lines and responses that are merged into it.
 
     Each row keeps the full rank of the sighting that it shows, so the order of merges does not matter.
-    A merge writes a new version that counts once its inputs are on record, so one that is stopped leaves
-    the table as it was and one that is repeated changes nothing.
+    A merge writes only the listings that it saw, and counts once its inputs are on record. So one that is
+    stopped leaves the table as it was, and one that is repeated writes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._merged = VersionedTable(spark, f"{folder}/merged_sources", "origin int, source_id bigint")
-        self._table = VersionedTable(spark, f"{folder}/current_listings", _SCHEMA, confirmed_by=self._merged)
+        self._table = VersionedTable(
+            spark, f"{folder}/current_listings", _SCHEMA, merge=_per_listing, confirmed_by=self._merged
+        )
 
     def merge_exports(self, exports: DataFrame) -> None:
         """Merge in the lines of result files."""
@@ -68,25 +70,25 @@ class CurrentListings:
         return unseen(rows, merged, source_id)
 
     def _commit(self, sightings: DataFrame, origin: int, source_ids: DataFrame) -> None:
+        if source_ids.isEmpty():
+            return
         singles = sightings.where(F.col("id").isNotNull()).select(
-            "id", F.col("recency.seen_at").alias("first_seen"), F.lit(1).alias("sightings"), "recency", *_VALUES
-        )
-        merged = (
-            self._table.read()
-            .unionByName(singles)
-            .groupBy("id")
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.sum("sightings").alias("sightings"),
-                F.max(F.struct("recency", *_VALUES)).alias("latest"),
-            )
-            .select("id", "first_seen", "sightings", "latest.*")
+            "id", F.col("recency.seen_at").alias("first_seen"), F.expr("1L AS sightings"), "recency", *_VALUES
         )
         merge_id = uuid.uuid4().hex
-        self._table.replace(merged, merge_id)
+        self._table.add(_per_listing(singles), merge_id)
         self._merged.add(source_ids.toDF("source_id").distinct().withColumn("origin", F.lit(origin)), merge_id)
 
 
+def _per_listing(states: DataFrame) -> DataFrame:
+    merged = states.groupBy("id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.sum("sightings").alias("sightings"),
+        F.max(F.struct("recency", *_VALUES)).alias("latest"),
+    )
+    return merged.select("id", "first_seen", "sightings", "latest.*")
+
+
 def _recency(seen_at: str, origin: int, source_id: str, item_no: Column) -> Column:
     return F.struct(
         F.col(seen_at).alias("seen_at"),

@@ -1,57 +1,69 @@
 """Parquet tables that change by gaining a folder.
 
-Every write goes to a new ``table_version=...`` folder, which counts once Spark has marked it ``_SUCCESS``.
-A job that dies half way therefore leaves the table as it was, and readers never see a mix of old and
-new. Nothing is overwritten or removed; :meth:`VersionedTable.superseded` lists what a retention policy
-may clear. A table has one writer at a time.
+Every write goes to a new ``table_version=...`` folder, and counts once a small numbered manifest in ``_log`` lists
+it. A job that dies half way therefore leaves the table as it was, and readers never see a mix of old and new.
+Additions are folded together as they pile up, so a table has few live folders however long its past.
+Nothing is overwritten or removed; :meth:`VersionedTable.superseded` lists what a retention policy may clear.
+A table has one writer at a time.
 """
 
+import bisect
+import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import secrets
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablon.functions.numbers import floor_div
 from tablon.operators.groups import latest
-from tablon.scratch import hadoop_path, output_folder
+from tablon.scratch import exists, glob, hadoop_path, output_folder
 from tablon.session import no_rows
 
 logger = logging.getLogger(__name__)
 
 VERSION = "table_version"
-WHOLE, ADDED = "whole", "added"
+MOST_LIVE_VERSIONS = 16
 
-_MIN_VERSIONS_TO_COMPACT = 16
-_MAX_VERSIONS = 500
+_BUCKET, _BUCKETS = "table_bucket", 1024
+# Only the last writes are ever repeated or still await their confirmation.
+_REMEMBERED_LABELS = 64
 
 
-class Version(NamedTuple):
-    """One write: the ``whole`` table or rows ``added`` to it, under a label of letters and digits."""
+class Buckets(NamedTuple):
+    """A subfolder for each ``span`` consecutive values of an integer column. Ids that are close in time share one."""
 
-    number: int
-    kind: str
-    label: str
+    column: str
+    span: int
 
-    @classmethod
-    def parse(cls, folder: str) -> "Version":
-        number, kind, label = folder.removeprefix(f"{VERSION}=").split("-", 2)
-        return cls(int(number), kind, label)
+    def number(self) -> Column:
+        """A row's bucket. The numbers wrap around, so scattered ids cannot make more than a fixed number of them."""
+        return F.pmod(floor_div(F.col(self.column), self.span), F.lit(_BUCKETS)).alias(_BUCKET)
 
-    @property
-    def folder(self) -> str:
-        return f"{VERSION}={self.number:09d}-{self.kind}-{self.label}"
+
+RUN_BUCKETS = Buckets("run_id", 32)
+
+
+@dataclass(frozen=True)
+class _State:
+    """The live ``folders`` with their bytes, and the ``labels`` of the last writes, both the oldest first."""
+
+    folders: dict[str, int] = field(default_factory=dict)
+    labels: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table made of its last whole version and the rows added since.
 
-    ``merge`` turns adding into an upsert: it folds the rows of several versions, which sort by their
+    ``merge`` turns adding into an upsert: it folds the rows of any consecutive versions, which sort by their
     ``table_version``, into one row per key. An upsert so costs as much as its own rows, not as much as
-    the table. With ``confirmed_by``, a version only counts once that other table has one of the same
-    label, which makes a write to both of them all or nothing.
+    the table. With ``confirmed_by``, a write only counts once that other table has one of the same
+    label, which makes a write to both of them all or nothing. The column of ``buckets`` must be part of the key.
     """
 
     spark: SparkSession
@@ -61,100 +73,113 @@ class VersionedTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     confirmed_by: "VersionedTable | None" = None
     file_format: str = "parquet"
+    buckets: Buckets | None = None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
-        return self._read(self._current())
+        return self._read(list(self._current()[1].folders))
 
-    def read_added(self, label: str) -> DataFrame:
-        """The rows that were added under a label."""
-        return self._read([next(self._finished(f"*-{ADDED}-{label}"))])
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`read`, but only the buckets that ``rows`` would fall into. No other file is even listed."""
+        touched = [bucket for (bucket,) in rows.select(self.buckets.number()).distinct().collect()]
+        return self._read(list(self._current()[1].folders), touched)
 
     def replace(self, rows: DataFrame, label: str = "table") -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, WHOLE, label)
+        number, before = self._current()
+        self._commit(number + 1, before, self._write(rows, f"{number + 1:09d}-{label}"), label)
 
     def add(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows``, unless a write with this label is done. With ``merge``, give one row per key."""
-        if not self._has(label):
-            self._write(rows, ADDED, label)
-            if self.merge:
-                self.compact()
-
-    def compact(self) -> None:
-        """Fold the additions into a whole version once they outweigh the last one, or are very many.
-
-        Waiting that long keeps the rewriting in proportion to what was added.
-        """
-        current = self._current()
-        if len(current) >= _MIN_VERSIONS_TO_COMPACT:
-            first, *later = (self._bytes_of(version) for version in current)
-            if sum(later) >= first or len(current) >= _MAX_VERSIONS:
-                self.replace(self.read(), current[-1].label)
+        """Add ``rows``, unless a recent write had this label. With ``merge``, give one row per key."""
+        number, before = self._current()
+        if label not in before.labels:
+            folders = self._compacted(before.folders, number) | self._write(rows, f"{number + 1:09d}-{label}")
+            self._commit(number + 1, before, folders, label)
 
     def superseded(self) -> list[str]:
-        """The folders whose data files no new reader needs. Their ``_SUCCESS`` markers record labels and must stay."""
-        current = self._current()
-        return [self._path_of(version) for version in self._started() if current and version < current[0]]
+        """The folders that no new reader needs, those of failed writes included. Ask between writes."""
+        live = self._current()[1].folders
+        return [path for path in glob(self.spark, f"{self.path}/{VERSION}=*") if path.rpartition("/")[2] not in live]
 
-    def _read(self, versions: list[Version]) -> DataFrame:
-        if not versions:
+    def _compacted(self, folders: dict[str, int], number: int) -> dict[str, int]:
+        """Fold the newest folders into one, from the first on that the later ones outweigh.
+
+        A row is thus only rewritten when its folder at least doubles, which happens a logarithmic number of times.
+        """
+        names, sizes = list(folders), list(folders.values())
+        first = next((index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :])), None)
+        if len(folders) < MOST_LIVE_VERSIONS or first is None:
+            return folders
+        return dict(zip(names[:first], sizes)) | self._write(self._read(names[first:]), f"{number:09d}-compacted", True)
+
+    def _read(self, folders: list[str], buckets: list[int] | None = None) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if buckets is not None:
+            chosen = f"{_BUCKET}={{{','.join(map(str, buckets))}}}"
+            paths = [found for path in paths for found in glob(self.spark, f"{path}/{chosen}")]
+        if not paths:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is not None:
             reader = reader.schema(f"{self.schema}, {VERSION} string")
-        rows = reader.load([self._path_of(version) for version in versions], self.file_format)
-        if self.merge and len(versions) > 1:
+        rows = reader.load(paths, self.file_format).drop(_BUCKET)
+        if self.merge and len(folders) > 1:
             rows = self.merge(rows)
         return rows.drop(VERSION) if self.schema is None else rows.select(StructType.fromDDL(self.schema).names)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = next((version.number for version in self._started()), 0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        path = self._path_of(Version(number, kind, label))
-        writer.save(path, self.file_format, partitionBy=list(self.partition_by) or None)
-        logger.info("wrote %s", path)
-
-    def _has(self, label: str) -> bool:
-        return any(self._finished(f"*-{label}")) and (self.confirmed_by is None or self.confirmed_by._has(label))
-
-    def _current(self) -> list[Version]:
-        """The versions that make up the table, the oldest first."""
-        confirmed = self.confirmed_by and {version.label for version in self.confirmed_by._finished()}
-        last_tries = {}
-        for version in self._finished():
-            if self.confirmed_by is None or version.label in confirmed:
-                # A write that was stopped before its confirmation is done again under the same label.
-                last_tries.setdefault((version.kind, version.label), version)
-                if version.kind == WHOLE:
-                    break
-        return sorted(last_tries.values())
-
-    def _started(self, pattern: str = "*") -> Iterator[Version]:
-        """The newest first, and one at a time, so that a write to a table with a long past need not look at it all."""
-        file_system, location = hadoop_path(self.spark, f"{self.path}/{VERSION}={pattern}")
-        for folder in reversed(file_system.globStatus(location) or ()):
-            yield Version.parse(folder.getPath().getName())
-
-    def _finished(self, pattern: str = "*") -> Iterator[Version]:
-        for version in self._started(pattern):
-            file_system, marker = hadoop_path(self.spark, f"{self._path_of(version)}/_SUCCESS")
-            if file_system.exists(marker):
-                yield version
-
-    def _bytes_of(self, version: Version) -> int:
-        file_system, location = hadoop_path(self.spark, self._path_of(version))
-        return file_system.getContentSummary(location).getLength()
-
-    def _path_of(self, version: Version) -> str:
-        return f"{self.path}/{version.folder}"
-
-
-def keyed_table(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> VersionedTable:
+    def _write(self, rows: DataFrame, version: str, rebalance: bool = False) -> dict[str, int]:
+        folder, partition_by = f"{VERSION}={version}-{secrets.token_hex(4)}", list(self.partition_by)
+        if self.buckets:
+            rows, partition_by = rows.select("*", self.buckets.number()), [_BUCKET, *partition_by]
+        if self.buckets or rebalance:
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=partition_by or None)
+        logger.info("wrote %s/%s", self.path, folder)
+        file_system, location = hadoop_path(self.spark, f"{self.path}/{folder}")
+        return {folder: file_system.getContentSummary(location).getLength()}
+
+    def _commit(self, number: int, before: _State, folders: dict[str, int], label: str) -> None:
+        after = _State(folders, [*before.labels, label][-_REMEMBERED_LABELS:])
+        file_system, draft = hadoop_path(self.spark, f"{self._manifest(number)}.{secrets.token_hex(4)}")
+        stream = file_system.create(draft, False)
+        stream.write(json.dumps({"before": asdict(before), "after": asdict(after)}).encode())
+        stream.close()
+        manifest = hadoop_path(self.spark, self._manifest(number))[1]
+        if file_system.exists(manifest) or not file_system.rename(draft, manifest):
+            raise RuntimeError(f"another job is writing to {self.path}")
+
+    def _current(self) -> tuple[int, _State]:
+        """The number of the last manifest, found by bisection since they have no gaps, and the state that counts."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, self._manifest(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        number = bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        if number == 0:
+            return 0, _State()
+        file_system, location = hadoop_path(self.spark, self._manifest(number))
+        stream = file_system.open(location)
+        try:
+            states = json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+        counts = self.confirmed_by is None or states["after"]["labels"][-1] in self.confirmed_by._current()[1].labels
+        return number, _State(**states["after" if counts else "before"])
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/_log/{number:09d}.json"
+
+
+def keyed_table(
+    spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: Buckets | None = None
+) -> VersionedTable:
     """A table in which an added row replaces the older row with its key."""
-    return VersionedTable(spark, path, schema, merge=lambda rows: latest(rows, key, [VERSION]))
+    return VersionedTable(spark, path, schema, merge=lambda rows: latest(rows, key, [VERSION]), buckets=buckets)
 
 
 def publish(rows: DataFrame, output: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

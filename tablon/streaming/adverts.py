@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tablon.operators.groups import earliest
 from tablon.plans.customers.retention import match_unknown
-from tablon.scratch import output_folder
-from tablon.sinks.versioned import VersionedTable
+from tablon.scratch import materialize, output_folder
+from tablon.sinks.versioned import Buckets, VersionedTable
 from tablon.sources.adverts import with_contact
 from tablon.sources.tables import read_table
 from tablon.streaming.runner import follow, read_stream
@@ -21,6 +21,7 @@ _CURRENT_SCHEMA = (
     "operation string, unit_type string, city string, area_m2 int, price decimal(12,2)"
 )
 _ALERT = ("customer_id", "advert_id")
+_ALERT_BUCKETS = Buckets("advert_id", 2**16)
 _ALERT_SCHEMA = (
     "customer_id bigint, advert_id bigint, alerted_at timestamp, sector string, vertical string, price decimal(12,2)"
 )
@@ -81,12 +82,13 @@ def stream_retention_alerts(
     Later sightings write nothing. An earlier one that arrives late corrects the alert.
     """
     folder = output_folder(spark, output)
-    alerts = VersionedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, merge=_earliest_alerts)
+    alerts = VersionedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, merge=_earliest_alerts, buckets=_ALERT_BUCKETS)
     customers = read_table(spark, data_dir, "crm_customers")
 
     def store(sightings: DataFrame, label: str) -> None:
-        raised = alerts.read().select(*_ALERT, F.col("alerted_at").alias("raised_at"))
-        compared = first_alerts(sightings, customers).join(raised, list(_ALERT), "left")
+        found = materialize(first_alerts(sightings, customers))
+        raised = alerts.read_near(found).select(*_ALERT, F.col("alerted_at").alias("raised_at"))
+        compared = found.join(raised, list(_ALERT), "left")
         is_news = F.col("raised_at").isNull() | (F.col("alerted_at") < F.col("raised_at"))
         alerts.add(compared.where(is_news).drop("raised_at"), label)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablon.operators.batching import BATCH_SIZE, in_batches, json_array
 from tablon.operators.groups import attach
 from tablon.scratch import materialize, output_folder
-from tablon.sinks.versioned import VersionedTable, keyed_table
+from tablon.sinks.versioned import RUN_BUCKETS, VersionedTable, keyed_table
 from tablon.sources.outbox import queued_texts, rows_without_text
 from tablon.sources.tables import SCHEMAS
 from tablon.streaming.runner import follow, read_stream
@@ -26,7 +26,7 @@ class Batcher:
 
     def __init__(self, spark: SparkSession, folder: str, size: int = BATCH_SIZE):
         self.size = size
-        self.waiting = keyed_table(spark, f"{folder}/waiting", _WAITING_SCHEMA, ["run_id"])
+        self.waiting = keyed_table(spark, f"{folder}/waiting", _WAITING_SCHEMA, ["run_id"], RUN_BUCKETS)
         self.batches = VersionedTable(spark, f"{folder}/batches", _BATCH_SCHEMA, confirmed_by=self.waiting)
         self.without_text = VersionedTable(spark, f"{folder}/adverts_without_text", SCHEMAS["advert_outbox"])
 
@@ -34,7 +34,7 @@ class Batcher:
         """Add newly queued rows to those waiting, and write every batch that is then full."""
         self.without_text.add(rows_without_text(outbox), label)
         new = queued_texts(outbox)
-        waiting = self.waiting.read().join(new.select("run_id").distinct(), "run_id", "left_semi")
+        waiting = self.waiting.read_near(new).join(new.select("run_id").distinct(), "run_id", "left_semi")
         groups = in_batches(waiting.select("run_id", F.inline("members")).union(new), ["run_id"], "seq", self.size)
         groups = materialize(
             attach(groups, waiting.select("run_id", F.col("batch_no").alias("first_no")), ["run_id"])

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from tablon.functions.numbers import floor_div
 from tablon.functions.status import is_error, is_ok
-from tablon.operators.groups import attach, latest
-from tablon.operators.increments import within_range_of
+from tablon.operators.groups import attach
 from tablon.operators.ordered import OrderedGroups
 from tablon.operators.running import rows_before, streak
 from tablon.plans.crawl.paging import FAILURE_LIMIT
 from tablon.scratch import cached, materialize, output_folder
-from tablon.sinks.versioned import VERSION, VersionedTable, keyed_table
+from tablon.sinks.versioned import RUN_BUCKETS, VersionedTable, keyed_table
 from tablon.sources.requests import CRAWL, PAGE_ORDER
 from tablon.sources.responses import parse_responses
 from tablon.streaming.runner import follow, read_stream
@@ -44,24 +43,23 @@ class CrawlHistory:
         summary_columns: str,
         summarise: Callable[[DataFrame], DataFrame],
     ):
-        self._pages = VersionedTable(spark, f"{folder}/pages", f"{_PAGE}, {page_columns}")
+        self._pages = VersionedTable(spark, f"{folder}/pages", f"{_PAGE}, {page_columns}", buckets=RUN_BUCKETS)
         self._stretches = keyed_table(
-            spark, f"{folder}/stretches", f"{_CRAWL}, stretch bigint, {summary_columns}", _STRETCH
+            spark, f"{folder}/stretches", f"{_CRAWL}, stretch bigint, {summary_columns}", _STRETCH, RUN_BUCKETS
         )
         self._summarise = summarise
 
     def update(self, pages: DataFrame, label: str) -> DataFrame:
         """Take in a micro-batch, and return the summaries of all stretches of the crawls in it."""
-        self._pages.add(pages.withColumn("stretch", floor_div(F.col("page_no"), PAGES_PER_STRETCH)), label)
-        self._pages.compact()
-        touched = materialize(self._pages.read_added(label).select(*_STRETCH).distinct())
+        pages = materialize(pages.withColumn("stretch", floor_div(F.col("page_no"), PAGES_PER_STRETCH)))
+        self._pages.add(pages, label)
+        touched = pages.select(*_STRETCH).distinct()
         self._stretches.add(self._summarise(_matching(self._pages, touched, _STRETCH)), label)
         return _matching(self._stretches, touched, CRAWL)
 
 
 def _matching(table: VersionedTable, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    numbers = [key for key in keys if key != "region"]
-    return attach(within_range_of(table.read(), touched, *numbers), touched.select(*keys), keys, "left_semi")
+    return attach(table.read_near(touched), touched.select(*keys), keys, "left_semi")
 
 
 def failures_by_stretch(requests: DataFrame, limit: int = FAILURE_LIMIT) -> DataFrame:
@@ -138,13 +136,14 @@ def progress_by_crawl(stretches: DataFrame) -> DataFrame:
     )
 
 
-def stop_alerts(spark: SparkSession, output: str) -> VersionedTable:
-    """The crawls that have to stop. A later row without a ``stop_page`` withdraws a crawl's alert."""
+def stop_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """From the job's output folder, the crawls that have to stop and their ``stop_page``."""
+    return _alerts_table(spark, output).read().where(F.col("stop_page").isNotNull())
 
-    def standing(rows: DataFrame) -> DataFrame:
-        return latest(rows, CRAWL, [VERSION]).where(F.col("stop_page").isNotNull())
 
-    return VersionedTable(spark, f"{output}/alerts", f"{_CRAWL}, stop_page int", merge=standing)
+def _alerts_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """A later row without a ``stop_page`` withdraws a crawl's alert."""
+    return keyed_table(spark, f"{folder}/alerts", f"{_CRAWL}, stop_page int", CRAWL, RUN_BUCKETS)
 
 
 def stream_failure_runs(
@@ -160,12 +159,13 @@ def stream_failure_runs(
     summary = f"{_FAILURES}, opening_run int, opening_pages array<int>"
     history = CrawlHistory(spark, folder, "status int", summary, lambda pages: failures_by_stretch(pages, limit))
     crawls = keyed_table(spark, f"{folder}/crawls", f"{_CRAWL}, {_FAILURES}", CRAWL)
-    alerts = stop_alerts(spark, folder)
+    alerts = _alerts_table(spark, folder)
 
     def store(requests: DataFrame, label: str) -> None:
         with cached(failures_by_crawl(history.update(requests, label), limit)) as states:
             crawls.add(states, label)
-            compared = states.join(alerts.read().withColumnRenamed("stop_page", "alerted_page"), list(CRAWL), "left")
+            alerted = alerts.read_near(states).withColumnRenamed("stop_page", "alerted_page")
+            compared = states.join(alerted, list(CRAWL), "left")
             changed = compared.where(~F.col("stop_page").eqNullSafe(F.col("alerted_page")))
             alerts.add(changed.select(*CRAWL, "stop_page"), label)
 

@@ -1,58 +1,50 @@
 """Watching the error rates of the request log live.
 
 Lateness is a row's own landing time against its fetch time, so it does not depend on where batches are cut.
-Copies of a request share their landing time, so a watermark on that lets the stream forget old requests.
+The counted requests are stored as one bit each. Setting a bit again changes nothing, so files may come in any order
+and with any repeats, and the stream needs neither a watermark nor state of its own.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.functions.bitmaps import block_of, word_of
 from tablon.functions.numbers import floor_div
-from tablon.operators.increments import within_range_of
 from tablon.plans.crawl.health import WINDOW_MINUTES, error_rating, request_counts
-from tablon.scratch import output_folder
-from tablon.sinks.versioned import keyed_table
+from tablon.scratch import materialize, output_folder
+from tablon.sinks.versioned import RUN_BUCKETS, VersionedTable, keyed_table
 from tablon.sources.tables import SCHEMAS
-from tablon.streaming.runner import follow_stateful, read_stream
+from tablon.streaming.runner import follow, read_stream
 
 LATENESS_LIMIT = timedelta(hours=24)
-LANDING_DISORDER = "7 days"
 
 _WINDOW_SECONDS = WINDOW_MINUTES * 60
-_SUBTOTAL = ("run_id", "window_no", "status", "block", "landing_day")
-_SUBTOTAL_SCHEMA = (
-    "run_id bigint, window_no bigint, status int, block bigint, "
-    "landing_day struct<start: timestamp, end: timestamp>, requests int"
-)
+_WINDOW = ["run_id", "window_start"]
+_COUNTED_SCHEMA = "run_id bigint, window_start timestamp, status int, block bigint, word bigint"
 _HEALTH_SCHEMA = "run_id bigint, window_start timestamp, requests bigint, errors bigint, error_pct double, tier int"
 
 
-def request_subtotals(request_log: DataFrame, disorder: str) -> DataFrame:
-    """Distinct ``requests`` per run, window of the fetch, status, block of ids and day of landing.
+def is_too_late() -> Column:
+    """Whether a request landed more than :data:`LATENESS_LIMIT` after its fetch."""
+    return F.unix_micros("landed_at") - F.unix_micros("fetched_at") > LATENESS_LIMIT // timedelta(microseconds=1)
 
-    A request that landed too late gets a row of its own, which holds it whole as ``late_request``.
-    """
-    delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
-    keys = {
-        "window_no": floor_div(F.unix_seconds("fetched_at"), _WINDOW_SECONDS),
-        "block": block_of("request_id"),
-        "landing_day": F.window("landed_at", "1 day"),
-        "late_request": F.when(delay > LATENESS_LIMIT // timedelta(microseconds=1), F.struct(*request_log.columns)),
-    }
-    return (
-        request_log.withWatermark("landed_at", disorder)
-        .groupBy("run_id", "status", *[key.alias(name) for name, key in keys.items()])
-        .agg(F.bit_count(word_of("request_id")).alias("requests"))
-    )
 
+def counted_requests(request_log: DataFrame) -> DataFrame:
+    """Per run, window of the fetch, status and block of ids, the ``word`` with a bit for each request."""
+    window_start = F.timestamp_seconds(floor_div(F.unix_seconds("fetched_at"), _WINDOW_SECONDS) * _WINDOW_SECONDS)
+    groups = request_log.groupBy("run_id", window_start.alias("window_start"), "status", block_of("request_id"))
+    return groups.agg(word_of("request_id").alias("word"))
 
-def window_ratings(subtotals: DataFrame) -> DataFrame:
+
+def window_ratings(counted: DataFrame) -> DataFrame:
     """Requests, errors, their percentage and its tier per run and window."""
-    window_start = F.timestamp_seconds(F.col("window_no") * _WINDOW_SECONDS).alias("window_start")
-    return subtotals.groupBy("run_id", window_start).agg(*request_counts(F.col("requests"))).withColumns(error_rating())
+    return counted.groupBy(_WINDOW).agg(*request_counts(F.bit_count("word"))).withColumns(error_rating())
+
+
+def _unite(counted: DataFrame) -> DataFrame:
+    return counted.groupBy(*_WINDOW, "status", "block").agg(F.bit_or("word").alias("word"))
 
 
 def stream_health_windows(
@@ -61,24 +53,18 @@ def stream_health_windows(
     output: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    disorder: str = LANDING_DISORDER,
 ) -> DataFrame:
-    """Keep each run's error rate per UTC quarter hour in ``health``; requests that land a day late go to ``too_late``.
-
-    Files that are read further than ``disorder`` out of their landing order stop the job with an error.
-    """
+    """Keep each run's error rate per UTC quarter hour in ``health``; requests landing a day late go to ``too_late``."""
     folder = output_folder(spark, output)
-    subtotals = keyed_table(spark, f"{folder}/subtotals", _SUBTOTAL_SCHEMA, _SUBTOTAL)
-    health = keyed_table(spark, f"{folder}/health", _HEALTH_SCHEMA, ["run_id", "window_start"])
+    counted = VersionedTable(spark, f"{folder}/counted", _COUNTED_SCHEMA, merge=_unite, buckets=RUN_BUCKETS)
+    health = keyed_table(spark, f"{folder}/health", _HEALTH_SCHEMA, _WINDOW)
     too_late = keyed_table(spark, f"{folder}/too_late", SCHEMAS["request_log"], ["request_id"])
-    is_late = F.col("late_request").isNotNull()
 
-    def store(changed: DataFrame, label: str) -> None:
-        in_time = changed.where(~is_late).drop("late_request")
-        too_late.add(changed.where(is_late).select("late_request.*"), label)
-        subtotals.add(in_time, label)
-        health.add(window_ratings(within_range_of(subtotals.read(), in_time, "window_no")), label)
+    def store(requests: DataFrame, label: str) -> None:
+        too_late.add(requests.where(is_too_late()).distinct(), label)
+        new = materialize(counted_requests(requests.where(~is_too_late())))
+        counted.add(new, label)
+        health.add(window_ratings(counted.read_near(new).join(new, _WINDOW, "left_semi")), label)
 
-    log = read_stream(spark, data_dir, "request_log", files_per_batch)
-    follow_stateful(request_subtotals(log, disorder), store, folder, interval, output_mode="update")
+    follow(read_stream(spark, data_dir, "request_log", files_per_batch), store, folder, interval)
     return health.read()

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tablon.scratch import cached, hadoop_path, scratch_scope
 from tablon.sources.tables import SCHEMAS, table_path
@@ -11,8 +10,6 @@ from tablon.sources.tables import SCHEMAS, table_path
 # Without a limit, the first micro-batch would be the whole backlog.
 BYTES_PER_BATCH = 256 * 2**30
 
-_SECONDS_BETWEEN_CHECKS = 10
-
 Store = Callable[[DataFrame, str], None]
 
 
@@ -45,10 +42,7 @@ def follow(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     query = writer.foreachBatch(each_batch).trigger(**trigger).start()
     try:
-        finished = False
-        while not finished:
-            finished = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
-            _refuse_dropped_rows(query)
+        query.awaitTermination()
     finally:
         query.stop()
 
@@ -59,7 +53,7 @@ def follow_stateful(
     """As :func:`follow`, for a stream that keeps state. ``store`` may read its rows any number of times.
 
     State is saved as a batch is computed, so each is computed in full even if ``store`` then skips a replay.
-    Batches without rows, which Spark runs to move a watermark on, are not stored.
+    Batches without rows are not stored.
     """
 
     def compute_and_store(batch: DataFrame, label: str) -> None:
@@ -68,10 +62,3 @@ def follow_stateful(
                 store(rows, label)
 
     follow(stream, compute_and_store, folder, interval, output_mode)
-
-
-def _refuse_dropped_rows(query: StreamingQuery) -> None:
-    """Spark silently drops rows that are behind a watermark, which would leave the stored tables short."""
-    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped:
-        raise RuntimeError(f"{dropped} rows came too far out of order; allow more disorder and use a new output folder")

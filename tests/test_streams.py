@@ -8,14 +8,13 @@ from random import Random
 import pytest
 
 from tablon.jobs import JOBS
-from tablon.sinks.versioned import read_published
+from tablon.sinks.versioned import VersionedTable, read_published
 from tablon.streaming.adverts import stream_current_adverts
 from tablon.streaming.batches import stream_advert_batches
 from tablon.streaming.crawls import PAGES_PER_STRETCH, stop_alerts, stream_crawl_progress, stream_failure_runs
-from tablon.streaming.health import request_subtotals, stream_health_windows
+from tablon.streaming.health import stream_health_windows
 from tablon.streaming.listings import stream_listings
 from tablon.streaming.reconciliation import lost_requests, stream_response_reconciliation
-from tablon.streaming.runner import read_stream
 from tests.support import brute_force
 from tests.support.crashes import crash_at_write
 from tests.support.expected import expected_rows
@@ -42,8 +41,6 @@ def in_thirds(rows: list[dict]) -> list[list[dict]]:
 def test_batches_restarts_and_crashes_change_no_result(spark, awkward_dir, tmp_path, job):
     names, last_table = STREAMS[job]
     tables = {name: landed(awkward_dir, name) for name in names}
-    if job == "stream_health_windows":
-        tables["request_log"].sort(key=itemgetter("landed_at"))
     land(tmp_path, "crm_customers", landed(awkward_dir, "crm_customers"))
 
     def land_and_run(*parts: int):
@@ -86,7 +83,7 @@ def test_an_alert_is_withdrawn_when_a_late_success_splits_the_series(spark, tmp_
     for requests, alerts in arrivals:
         land(tmp_path, "request_log", requests)
         stream_failure_runs(spark, str(tmp_path), f"{tmp_path}/out")
-        assert tuples(stop_alerts(spark, f"{tmp_path}/out").read(), "stop_page") == alerts
+        assert tuples(stop_alerts(spark, f"{tmp_path}/out"), "stop_page") == alerts
 
 
 def test_series_of_errors_continue_across_stretches(spark, tmp_path):
@@ -130,22 +127,29 @@ def test_requests_that_land_over_a_day_late_are_stored_apart(spark, tmp_path):
     assert tuples(read_published(spark, f"{tmp_path}/out", "too_late"), "request_id") == [(2,)]
 
 
-def test_the_health_stream_forgets_old_requests(spark, tmp_path):
-    days = range(1, 100)
-    land(tmp_path, "request_log", [request(day, fetched_at=after(days=day), landed_at=after(days=day)) for day in days])
-    subtotals = request_subtotals(read_stream(spark, str(tmp_path), "request_log"), disorder="2 days")
-    writer = subtotals.writeStream.outputMode("update").option("checkpointLocation", f"{tmp_path}/checkpoint")
-    query = writer.format("noop").trigger(availableNow=True).start()
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+def test_a_file_from_long_ago_still_counts_and_its_repeats_do_not(spark, tmp_path):
+    recent = request(3, fetched_at=after(days=300), landed_at=after(days=300))
+    for requests in ([request(1), recent], [request(1), request(2, status=500)]):
+        land(tmp_path, "request_log", requests)
+        health = stream_health_windows(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(health, "window_start", "requests", "errors") == [(after(), 2, 1), (after(days=300), 1, 0)]
+
+
+@pytest.mark.parametrize("job", [stream_health_windows, stream_failure_runs])
+def test_a_batch_with_one_very_old_row_reads_only_what_it_touches(spark, tmp_path, monkeypatch, job):
+    land(tmp_path, "request_log", [request(no, run_id=no // 6, status=503) for no in range(4000)])
+    job(spark, str(tmp_path), f"{tmp_path}/out")
+    read_near, buckets = VersionedTable.read_near, set()
 
+    def recording(table, rows):
+        near = read_near(table, rows)
+        buckets.update(file.split("/")[-2] for file in near.inputFiles())
+        return near
 
-def test_rows_behind_the_watermark_are_not_dropped_in_silence(spark, tmp_path):
-    land(tmp_path, "request_log", [request(1, fetched_at=after(days=30), landed_at=after(days=30))])
-    stream_health_windows(spark, str(tmp_path), f"{tmp_path}/out")
-    land(tmp_path, "request_log", [request(2)])
-    with pytest.raises(RuntimeError, match="out of order"):
-        stream_health_windows(spark, str(tmp_path), f"{tmp_path}/out")
+    monkeypatch.setattr(VersionedTable, "read_near", recording)
+    land(tmp_path, "request_log", [request(5000, run_id=0), request(5001, run_id=666)])
+    assert job(spark, str(tmp_path), f"{tmp_path}/out").groupBy().sum("requests").first()[0] == 4002
+    assert len(buckets) == 2
 
 
 def test_the_lost_pages_can_be_listed(spark, tmp_path):
