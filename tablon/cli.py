@@ -4,12 +4,16 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from tablon.jobs import JOBS
 from tablon.session import build_session
 from tablon.sinks.versioned import publish
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 OPTION_HELP = {
     "area_gap_m2": "greatest difference in area between adverts for one dwelling",
     "batch_size": "adverts per batch",
@@ -18,9 +22,9 @@ OPTION_HELP = {
     "comparables": "number of neighbours to value from",
     "complete_pct": "percentage of the announced listings that makes a crawl complete",
     "deep_cut_pct": "percentage off the first price from which a cut is deep",
-    "disorder": "how far out of their landing order files may be read",
     "ended_after_days": "days unseen after which an advert has ended",
     "epoch_hours": "hours between a run's planned restarts",
+    "fetcher_folder": "folder that holds the fetcher's own results folder",
     "files_per_batch": "most input files per micro-batch",
     "interval": "keep running and look for new files this often, such as '1 minute'",
     "least_evidence": "priced adverts that a group needs to be a basis",
@@ -44,11 +48,11 @@ OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, option_help: Mapping[str, str] = OPTION_HELP) -> argparse.ArgumentParser:
     """The parser for ``tablon JOB DATA_DIR [options]``."""
     parser = argparse.ArgumentParser(prog="tablon", description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "'")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -56,24 +60,26 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="store the returned rows as a table named after the job")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+            _add_option(command, parameter, option_help[parameter.name])
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, option_help: Mapping[str, str] = OPTION_HELP
+) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, option_help).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tablon").setLevel(logging.INFO)
     name, save, show = (options.pop(key) for key in ("job", "save", "show"))
-    result = JOBS[name](build_session(), **options)
+    result = jobs[name](build_session(), **options)
     if save:
         result = publish(result, save, name)
     if show:
         result.show(show, truncate=40)
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, meaning: str) -> None:
     value_type = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
     kind = {"action": argparse.BooleanOptionalAction} if value_type is bool else {"type": value_type}
     command.add_argument(
@@ -82,5 +88,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         # Without an output folder a job writes to scratch space, which is gone when the command ends.
         required=parameter.name == "output",
         default=parameter.default,
-        help=OPTION_HELP[parameter.name] + ("" if parameter.default is None else " (default: %(default)s)"),
+        help=meaning + ("" if parameter.default is None else " (default: %(default)s)"),
     )

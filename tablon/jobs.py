@@ -31,14 +31,16 @@ from tablon.plans.delivery.batches import (
     replay_failed_batches,
 )
 from tablon.plans.delivery.documents import advert_missing_keys, load_advert_documents
+from tablon.plans.delivery.refusals import resend_refused_adverts
 from tablon.plans.listings.changes import crawl_listing_changes, recrawl_priorities
 from tablon.plans.listings.coverage import crawl_capture_ratio, minimal_place_cover, place_overlap
 from tablon.plans.listings.current import upsert_current_listings
 from tablon.plans.listings.exports import export_field_completeness, pseudonymous_listings, reload_listing_exports
-from tablon.plans.listings.harvest import harvest_listings_csv
+from tablon.plans.listings.harvest import harvest_listings_csv, harvest_renamed_listings
 from tablon.plans.listings.keys import listing_key_census, loose_key_conflicts, loose_key_listings, loose_key_quotes
 from tablon.plans.listings.load import load_listings_table, load_new_responses
 from tablon.plans.listings.quarantine import unreadable_responses
+from tablon.plans.listings.takeover import import_results_folder
 from tablon.plans.market.demand import price_cut_response, used_supply_demand
 from tablon.plans.market.estimates import (
     approx_distinct_listings,
@@ -84,6 +86,8 @@ JOBS_BY_SUBJECT = {
     ],
     "Holiday listings": [
         harvest_listings_csv,
+        harvest_renamed_listings,
+        import_results_folder,
         load_listings_table,
         load_new_responses,
         unreadable_responses,
@@ -106,6 +110,7 @@ JOBS_BY_SUBJECT = {
         advert_missing_keys,
         deliver_advert_batches,
         replay_failed_batches,
+        resend_refused_adverts,
         delivery_efficiency,
         advert_json_batches,
     ],

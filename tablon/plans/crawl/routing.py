@@ -7,7 +7,7 @@ from tablon.functions.status import NOT_FOUND, is_error, is_ok
 from tablon.functions.text import look_up
 from tablon.functions.utc import utc_text
 from tablon.scratch import output_folder
-from tablon.sinks.run_files import RunFiles, with_run_name
+from tablon.sinks.run_files import RunFiles, RunLedger, digest_by_run, request_blocks, with_run_name
 from tablon.sources.tables import read_tables
 
 # The folder that reports name for each kind of request.
@@ -19,25 +19,27 @@ def request_kind() -> Column:
     return F.when(is_ok(), "results").when(F.col("status") == NOT_FOUND, "notfound").when(is_error(), "captcha")
 
 
-def file_requests(request_log: DataFrame, runs: DataFrame, path: str) -> DataFrame:
-    """File the requests that are not filed yet by ``kind`` and run ``name``; return all that the folders hold."""
-    requests = request_log.withColumn("kind", request_kind()).where(F.col("kind").isNotNull()).distinct()
-    named = with_run_name(requests, runs, "items")
-    files = RunFiles(request_log.sparkSession, path, named.schema.toDDL(), folders=["kind", "name"])
-    files.append_missing(named)
+def file_requests(request_log: DataFrame, runs: DataFrame, output: str) -> DataFrame:
+    """File the requests of each run that has changed by ``kind`` and run ``name``; return all that the folders hold."""
+    ledger = RunLedger(request_log.sparkSession, output)
+    requests = request_log.withColumn("kind", request_kind()).where(F.col("kind").isNotNull())
+    files = RunFiles(ledger, "requests", f"{requests.schema.toDDL()}, name string", folders=["kind", "name"])
+    landed = with_run_name(request_blocks(requests), runs, "items")
+    with ledger.revise(digest_by_run(landed, "block", "word", "name")) as revision:
+        if revision.runs:
+            files.write(with_run_name(revision.select(requests).distinct(), runs, "items"), revision)
     return files.read()
 
 
 def route_run_outputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """File each run's requests as results, not found or captcha, and count what the folders hold.
 
-    The folder ``results/captcha/items2024-05-01_09-30-00`` lies in ``requests`` as the partition
-    ``kind=captcha/name=items2024-05-01_09-30-00``. Runs that started in the same second share it, and
-    their rows are told apart by ``run_id``.
+    A run's part of the folder ``results/captcha/items2024-05-01_09-30-00`` lies in ``requests``, under its revision,
+    as the partition ``run_id=7/kind=captcha/name=items2024-05-01_09-30-00``.
     """
     request_log, runs = read_tables(spark, data_dir, "request_log", "crawl_runs")
     return (
-        file_requests(request_log, runs, f"{output_folder(spark, output)}/requests")
+        file_requests(request_log, runs, output_folder(spark, output))
         .groupBy("run_id", "kind", F.concat(look_up(FOLDERS, "kind"), "name").alias("folder"))
         .agg(
             F.count("*").alias("requests"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tablon.functions.json import mark_numbers, value_text
 from tablon.functions.numbers import floor_div, percentage
 from tablon.functions.status import is_ok
 from tablon.functions.text import single_line
@@ -15,14 +16,17 @@ from tablon.operators.batching import BATCH_SIZE, all_in_batches, in_batches, js
 from tablon.operators.documents import with_elements
 from tablon.operators.groups import attach
 from tablon.scratch import cached, materialize, output_folder
-from tablon.sinks.run_files import RunFiles, with_run_name
+from tablon.sinks.run_files import RunFiles, RunLedger, digest_by_run, with_run_name
 from tablon.sinks.versioned import VersionedTable, publish
 from tablon.sources.adverts import current_adverts
 from tablon.sources.outbox import queued_texts, rows_without_text
-from tablon.sources.tables import read_table, read_tables
+from tablon.sources.results_folder import list_files, read_error_lines
+from tablon.sources.tables import read_optional_table, read_table, read_tables
 
 BATCH = ("run_id", "batch_no")
 
+_LINE_SCHEMA = "run_id bigint, name string, line string"
+
 
 def latest_receipts(receipts: DataFrame) -> DataFrame:
     """Per batch: its ``attempts``, and the ``status`` and number of ids ``refused`` of the latest one."""
@@ -55,12 +59,13 @@ def split_batch_lines(lines: DataFrame) -> DataFrame:
     A line that is no valid array keeps one row, at position 0, which is not ``readable``; only there
     does ``line`` stay.
     """
-    parsed = with_elements(lines, F.col("line"), StructType().add("id", StringType()))
+    line = mark_numbers(F.col("line"))
+    parsed = with_elements(lines, line, StructType().add("id", StringType()))
     readable = F.col("elements").isNotNull()
     adverts = F.zip_with(
-        F.from_json("line", "array<string>"),
+        F.from_json(line, "array<string>"),
         "elements",
-        lambda advert, fields: F.struct(advert.alias("advert"), fields["id"].alias("advert_key")),
+        lambda text, fields: F.struct(value_text(text).alias("advert"), value_text(fields["id"]).alias("advert_key")),
     )
     return (
         parsed.select(*lines.columns, readable.alias("readable"), F.when(readable, adverts).alias("adverts"))
@@ -125,25 +130,33 @@ class ErrorFiles:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._lines = RunFiles(
-            spark, f"{folder}/failed_batches", "run_id bigint, name string, line string", file_format="text"
-        )
-        self._numbers = RunFiles(
-            spark, f"{folder}/failed_batch_numbers", "run_id bigint, batch_no int, digest string", folders=[]
-        )
+        self._ledger = RunLedger(spark, folder)
+        self._lines = RunFiles(self._ledger, "failed_batches", _LINE_SCHEMA, ["name"], "text")
+        self._numbers = RunFiles(self._ledger, "failed_batch_numbers", "run_id bigint, batch_no int, digest string")
 
     def keep_failed(self, batches: DataFrame, runs: DataFrame) -> None:
-        """Add the failed ones among :func:`run_batches` that are not there yet."""
-        with cached(batches.where("failed").select(*BATCH, single_line("payload").alias("line"))) as failed:
-            self._numbers.append_missing(failed.withColumn("digest", F.sha2("line", 256)))
-            self._lines.append_missing(with_run_name(failed, runs, "jsonError"))
+        """Make the failed ones among :func:`run_batches` the error files of their runs, where they are not already."""
+        line = F.when(F.col("failed"), single_line("payload"))
+        named = with_run_name(batches.select(*BATCH, line.alias("line")), runs, "jsonError")
+        with cached(named.withColumn("digest", F.sha2("line", 256))) as lines:
+            with self._ledger.revise(digest_by_run(lines, "batch_no", "name", "digest")) as revision:
+                if revision.runs:
+                    for files in (self._lines, self._numbers):
+                        files.write(revision.select(lines).dropna(subset="line"), revision)
 
     def read(self) -> DataFrame:
-        """``run_id``, ``batch_no`` and ``line`` of every batch. Lines from another program have no number."""
+        """``run_id``, ``batch_no`` and ``line`` of every batch."""
         lines = self._lines.read().withColumn("digest", F.sha2("line", 256)).dropDuplicates(["run_id", "digest"])
         return lines.join(self._numbers.read(), ["run_id", "digest"], "left").select(*BATCH, "line")
 
 
+def fetcher_error_lines(folder: str, runs: DataFrame) -> DataFrame:
+    """As :meth:`ErrorFiles.read`, for the error files in the fetcher's own folder. Their lines have no number."""
+    files = list_files(folder, runs).where(F.col("kind") == "jsonError")
+    lines = read_error_lines(runs.sparkSession, [f"{folder}/{file.path}" for file in files.collect()])
+    return lines.join(files, "file_id").select("run_id", F.lit(None).cast("int").alias("batch_no"), "line")
+
+
 def deliver_advert_batches(
     spark: SparkSession, data_dir: str, output: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
@@ -160,19 +173,24 @@ def deliver_advert_batches(
 
 
 def replay_failed_batches(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_size: int = BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    fetcher_folder: str | None = None,
 ) -> DataFrame:
     """Bring ``failed_batches`` up to date, read its lines back and store their adverts as ``resend``.
 
-    A line that is no valid JSON goes whole to the table ``unreadable_batches``.
+    The error files that the fetcher left under ``fetcher_folder`` are replayed too. A line that is no valid JSON
+    goes whole to the table ``unreadable_batches``.
     """
     folder = output_folder(spark, output)
     outbox, receipts = read_tables(spark, data_dir, "advert_outbox", "delivery_receipts")
+    runs = read_optional_table(spark, data_dir, "crawl_runs")
     files = ErrorFiles(spark, folder)
-    files.keep_failed(run_batches(outbox, receipts, batch_size), read_table(spark, data_dir, "crawl_runs"))
+    files.keep_failed(run_batches(outbox, receipts, batch_size), runs)
 
-    delivered_since = latest_receipts(receipts).where(is_ok())
-    lines = files.read().join(delivered_since, list(BATCH), "left_anti")
+    lines = files.read().union(fetcher_error_lines(fetcher_folder, runs)) if fetcher_folder else files.read()
     with cached(split_batch_lines(lines)) as rows:
         resend = publish(rows.where("readable").drop("line"), folder, "resend")
         unreadable = publish(rows.where(~F.col("readable")).drop("advert"), folder, "unreadable_batches")

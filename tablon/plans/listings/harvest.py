@@ -1,39 +1,63 @@
 """The main job: from a run's landed search pages to its result file."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablon.operators.partitioning import spread
 from tablon.plans.crawl.paging import FAILURE_LIMIT, followed_pages
 from tablon.scratch import cached, output_folder
-from tablon.sinks.run_files import EXCEL_CSV, RUN_FOLDERS, RunFiles, with_run_name
+from tablon.sinks.excel_csv import EXCEL_CSV, csv_record, write_records
+from tablon.sinks.run_files import RUN_FOLDERS, RunFiles, RunLedger, digest_by_run, request_blocks, with_run_name
 from tablon.sources.listing_fields import FIELD_NAMES, FIELDS, HEADINGS
+from tablon.sources.renamed import parse_renamed_responses
 from tablon.sources.responses import (
     QUARANTINE_SCHEMA,
-    distinct_responses,
     element_schema,
     explode_elements,
+    parse_responses,
     quarantined,
     result_cell,
 )
-from tablon.sources.tables import read_documents, read_table
+from tablon.sources.tables import read_tables
+
+_LINE_SCHEMA = ", ".join(["run_id bigint", *(f"`{heading}` string" for heading in HEADINGS)])
+# The listings of up to 2 ** 12 consecutive requests of a run share a file.
+_REQUEST_BITS_PER_FILE = 12
+
 
-# Lines end in LF: asked for CRLF, Spark's writer would also rewrite the line breaks inside cells.
-RESULT_CSV = {**EXCEL_CSV, "lineSep": "\n"}
+def parse_exact_keys(responses: DataFrame) -> DataFrame:
+    """Parse all 27 fields from responses whose keys have their usual names."""
+    return parse_responses(responses, element_schema(FIELD_NAMES))
 
 
-def harvest(responses: DataFrame, runs: DataFrame, output: str, limit: int = FAILURE_LIMIT) -> DataFrame:
+def harvest(
+    responses: DataFrame,
+    runs: DataFrame,
+    output: str,
+    limit: int = FAILURE_LIMIT,
+    parse: Callable[[DataFrame], DataFrame] = parse_exact_keys,
+) -> DataFrame:
     """Write the listings of the followed pages to ``results``, and unreadable bodies to ``unreadable``.
 
-    Returns ``run_id`` and the 27 cells of all lines in the result files.
+    Only the runs with a new response or a new start time are parsed and written.
+    Returns ``run_id`` and the 27 cells of all lines in the current result files.
     """
-    spark = responses.sparkSession
-    with cached(distinct_responses(responses, element_schema(FIELD_NAMES))) as parsed:
-        RunFiles(spark, f"{output}/unreadable", QUARANTINE_SCHEMA, folders=[]).append_missing(quarantined(parsed))
-
-        elements = explode_elements(with_run_name(followed_pages(parsed, limit), runs, "items"))
-        lines = elements.select(*RUN_FOLDERS, *[result_cell(field).alias(field.heading) for field in FIELDS])
-        results = RunFiles(spark, f"{output}/results", lines.schema.toDDL(), RUN_FOLDERS, "csv", RESULT_CSV)
-        results.append_missing(lines)
-    return results.read().select("run_id", *HEADINGS).toDF("run_id", *FIELD_NAMES)
+    ledger = RunLedger(responses.sparkSession, output)
+    results = RunFiles(ledger, "results", _LINE_SCHEMA, ["name"], "csv", EXCEL_CSV)
+    landed = with_run_name(request_blocks(responses), runs, "items")
+    with ledger.revise(digest_by_run(landed, "block", "word", "name", F.lit(limit))) as revision:
+        if revision.runs:
+            with cached(parse(spread(revision.select(responses))).dropDuplicates(["request_id"])) as parsed:
+                RunFiles(ledger, "unreadable", QUARANTINE_SCHEMA).write(quarantined(parsed), revision)
+                records = explode_elements(with_run_name(followed_pages(parsed, limit), runs, "items")).select(
+                    *RUN_FOLDERS,
+                    F.shiftright("request_id", _REQUEST_BITS_PER_FILE).alias("portion"),
+                    csv_record([result_cell(field) for field in FIELDS]).alias("record"),
+                )
+                write_records(records, results.path_of(revision), HEADINGS, RUN_FOLDERS)
+    return results.read().toDF("run_id", *FIELD_NAMES).fillna("")
 
 
 def harvest_listings_csv(
@@ -41,8 +65,18 @@ def harvest_listings_csv(
 ) -> DataFrame:
     """Follow each crawl until paging ends or keeps failing, and write every run's listings as CSV.
 
-    A listing that several places return has several lines. Running the job again adds only the lines
-    that the files lack.
+    A listing that several places return has several lines.
     """
-    responses, runs = read_documents(spark, data_dir, "search_responses"), read_table(spark, data_dir, "crawl_runs")
+    responses, runs = read_tables(spark, data_dir, "search_responses", "crawl_runs")
     return harvest(responses, runs, output_folder(spark, output), limit)
+
+
+def harvest_renamed_listings(
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: int = FAILURE_LIMIT
+) -> DataFrame:
+    """Write every run's listings as CSV from responses whose keys the portal keeps renaming.
+
+    Paging flags, containers and fields are all found by substrings of their keys.
+    """
+    responses, runs = read_tables(spark, data_dir, "renamed_responses", "crawl_runs")
+    return harvest(responses, runs, output_folder(spark, output), limit, parse_renamed_responses)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tablon.operators.increments import unseen
 from tablon.scratch import cached, output_folder
-from tablon.sinks.versioned import VersionedTable, keyed_table
+from tablon.sinks.run_files import RunFiles, RunLedger
+from tablon.sinks.versioned import VersionedTable
 from tablon.sources.listing_fields import FIELD_NAMES
 from tablon.sources.responses import (
     QUARANTINE_SCHEMA,
@@ -28,35 +29,28 @@ class RunLoader:
     """A listings table in which loading a run again replaces that run's rows, and no others."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._loads = keyed_table(spark, f"{folder}/loads", "run_id bigint, load_id string", ["run_id"])
-        self._listings = VersionedTable(spark, f"{folder}/listings", f"{listings_schema(FIELD_NAMES)}, load_id string")
-        self._quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{QUARANTINE_SCHEMA}, load_id string")
+        self._ledger = RunLedger(spark, folder)
+        self._listings = RunFiles(self._ledger, "listings", listings_schema(FIELD_NAMES))
+        self._quarantine = RunFiles(self._ledger, "quarantine", QUARANTINE_SCHEMA)
 
     def load(self, responses: DataFrame) -> None:
         """Make ``responses`` the whole content of the runs that occur in them."""
-        load_id = uuid.uuid4().hex
-        tag = {"load_id": F.lit(load_id)}
-        with cached(distinct_responses(responses, element_schema(FIELD_NAMES))) as parsed:
-            self._listings.add(typed_listings(parsed, FIELD_NAMES).withColumns(tag), load_id)
-            self._quarantine.add(quarantined(parsed).withColumns(tag), load_id)
-            self._loads.add(parsed.select("run_id").distinct().withColumns(tag), load_id)
+        with self._ledger.revise(responses.select("run_id", F.lit(None).alias("digest")).distinct()) as revision:
+            with cached(distinct_responses(responses, element_schema(FIELD_NAMES))) as parsed:
+                self._listings.write(typed_listings(parsed, FIELD_NAMES), revision)
+                self._quarantine.write(quarantined(parsed), revision)
 
     def listings(self) -> DataFrame:
         """The listings of each run's last load."""
-        return self._of_last_loads(self._listings)
+        return self._listings.read()
 
     def quarantine(self) -> DataFrame:
         """The unreadable responses of each run's last load."""
-        return self._of_last_loads(self._quarantine)
-
-    def _of_last_loads(self, table: VersionedTable) -> DataFrame:
-        rows = table.read()
-        current = rows.join(self._loads.read(), ["run_id", "load_id"], "left_semi")
-        return current.select(rows.columns).drop("load_id")
+        return self._quarantine.read()
 
 
 class IncrementalLoader:
-    """A listings table that takes each response once, however often it is offered."""
+    """A listings table, and a quarantine for unreadable bodies, that take each response once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.processed = VersionedTable(
@@ -65,24 +59,28 @@ class IncrementalLoader:
         self.listings = VersionedTable(
             spark, f"{folder}/listings", listings_schema(FIELD_NAMES), confirmed_by=self.processed
         )
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, confirmed_by=self.processed)
 
     def load(self, responses: DataFrame) -> None:
         """Append the listings of the responses that are not on record, then put those on record."""
         new = self.unprocessed(responses)
-        self.record(new, self.write_rows(new))
+        if not new.isEmpty():
+            self.record(new, self.write_rows(new))
 
     def unprocessed(self, responses: DataFrame) -> DataFrame:
         """The responses that are not on record now."""
         return unseen(responses, self.processed.read(), "request_id")
 
     def write_rows(self, new: DataFrame) -> str:
-        """First half of a load: write the listings, as yet unseen by readers, and return the load's id."""
+        """First half of a load: write the rows, as yet unseen by readers, and return the load's id."""
         load_id = uuid.uuid4().hex
-        self.listings.add(typed_listings(distinct_responses(new, element_schema(FIELD_NAMES)), FIELD_NAMES), load_id)
+        with cached(distinct_responses(new, element_schema(FIELD_NAMES))) as parsed:
+            self.listings.add(typed_listings(parsed, FIELD_NAMES), load_id)
+            self.quarantine.add(quarantined(parsed), load_id)
         return load_id
 
     def record(self, new: DataFrame, load_id: str) -> None:
-        """Second half of a load: record its responses, which makes its listings count."""
+        """Second half of a load: record its responses, which makes its rows count."""
         self.processed.add(new.select("request_id", "run_id", "landed_at").distinct(), load_id)
 
     def progress(self) -> DataFrame:

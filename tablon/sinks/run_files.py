@@ -1,34 +1,28 @@
-"""Plain files named after runs, for people and programs that know nothing of this library."""
+"""Outputs that are rewritten run by run, and only for the runs whose input has changed.
+
+Each write is a new ``revision=...`` folder with the whole output of some runs. A ledger then records for each of these
+runs the revision, and a digest of the input behind it. Readers take every run from its recorded revision alone. So a
+job that is run again, stopped, or given late rows always leaves what a fresh run would, and removes nothing.
+"""
 
-import logging
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablon.functions.bitmaps import block_of, word_of
 from tablon.functions.utc import UNKNOWN_STAMP, run_stamp
-from tablon.operators.increments import within_range_of
-from tablon.scratch import hadoop_path
+from tablon.scratch import exists, glob
 from tablon.session import no_rows
-
-logger = logging.getLogger(__name__)
+from tablon.sinks.versioned import keyed_table
 
 RUN_FOLDERS = ("run_id", "name")
 
-# Commas, minimal quoting and doubled quotes; outer spaces belong to the value.
-EXCEL_CSV = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "emptyValue": "",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def with_run_name(rows: DataFrame, runs: DataFrame, prefix: str) -> DataFrame:
     """Add ``name``: the prefix followed by the start time of the row's run, or by ``unknown``."""
@@ -37,47 +31,98 @@ def with_run_name(rows: DataFrame, runs: DataFrame, prefix: str) -> DataFrame:
     return rows.join(stamps, "run_id", "left").withColumn("name", name)
 
 
+def digest_by_run(rows: DataFrame, *values: Column | str) -> DataFrame:
+    """Per ``run_id``, a ``digest`` of the values of its distinct rows that does not depend on their order."""
+    return rows.groupBy("run_id").agg(F.bit_xor(F.xxhash64(*values)).alias("digest"))
+
+
+def request_blocks(requests: DataFrame) -> DataFrame:
+    """Each run's request ids as ``block`` and ``word``. Rows with one id are copies, so the ids stand for the rows."""
+    return requests.groupBy("run_id", block_of("request_id")).agg(word_of("request_id").alias("word"))
+
+
+@dataclass(frozen=True)
+class Revision:
+    """One write: its ``name``, and the runs whose output it replaces."""
+
+    name: str
+    key: str
+    runs: list[int]
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows of these runs, by a filter that reaches the scan."""
+        return rows.where(f"{self.key} IN ({', '.join(f'{run}L' for run in self.runs)})")
+
+
+class RunLedger:
+    """Which revision holds each run's output, kept in ``revisions`` in a job's output folder.
+
+    The runs are known by the bigint column ``key``. Their ids pass through the application, as their folders do.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str = "run_id"):
+        self.spark, self.folder, self.key = spark, folder, key
+        self._schema = f"{key} bigint, digest bigint, revision string, runs_in_revision int"
+        self._table = keyed_table(spark, f"{folder}/revisions", self._schema, [key])
+
+    @contextmanager
+    def revise(self, digests: DataFrame) -> Iterator[Revision]:
+        """Begin a revision of the runs whose ``digest`` is null or not on record. It counts when the block ends."""
+        changed = digests.join(self._table.read(), [self.key, "digest"], "left_anti")
+        changed = changed.select(self.key, F.col("digest").cast("bigint")).toArrow()
+        name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}{secrets.token_hex(2)}"
+        yield Revision(name, self.key, changed[self.key].to_pylist())
+        if len(changed):
+            entry = {"revision": F.lit(name), "runs_in_revision": F.lit(len(changed))}
+            self._table.add(self.spark.createDataFrame(changed).coalesce(1).withColumns(entry), name)
+
+    def current_folders(self, name: str) -> list[str]:
+        """The folders under the output ``name`` that hold all current files, and no others."""
+        revisions = self._table.read().groupBy("revision", "runs_in_revision").agg(F.collect_list(self.key))
+        folders = []
+        for revision, written, runs in revisions.collect():
+            whole = f"{self.folder}/{name}/revision={revision}"
+            if len(runs) < written:
+                folders += [own for run in runs if exists(self.spark, own := f"{whole}/{self.key}={run}")]
+            elif exists(self.spark, f"{whole}/{self.key}=*"):
+                folders.append(whole)
+        return sorted(folders)
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of runs under the output ``name`` that no new reader needs. Ask between writes."""
+        current = {(f"revision={row.revision}", f"{self.key}={row[0]}") for row in self._table.read().collect()}
+        found = glob(self.spark, f"{self.folder}/{name}/revision=*/{self.key}=*")
+        return [folder for folder in found if tuple(folder.split("/")[-2:]) not in current]
+
+
 @dataclass(frozen=True)
 class RunFiles:
-    """Files of rows with a ``run_id`` that only ever gain rows, in a level of folders per column of ``folders``.
+    """The output ``name`` of a job: plain files in a folder per run, and in a further level per column of ``folders``.
 
     A large run is written by many tasks, as many files.
     """
 
-    spark: SparkSession
-    path: str
+    ledger: RunLedger
+    name: str
     schema: str
-    folders: Sequence[str] = RUN_FOLDERS
+    folders: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        """All rows in the files. CSV knows no null, so its empty cells are empty texts."""
-        if self._is_empty():
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).options(**self.options)
-        rows = reader.load(self.path, self.file_format).select(self._columns)
-        return rows.fillna("") if self.file_format == "csv" else rows
-
-    def append_missing(self, rows: DataFrame) -> None:
-        """Append the rows that the files lack, counting equal rows one by one.
-
-        Running a job again thus adds nothing, and after a crash it adds just the rest.
-        """
-        rows = rows.select(self._columns)
-        if not self._is_empty():
-            of_these_runs = within_range_of(self.read(), rows, "run_id")
-            rows = rows if of_these_runs.isEmpty() else rows.exceptAll(of_these_runs)
-        writer = rows.hint("rebalance", *self.folders).write.options(**self.options)
-        # Under the usual attempt number, the commit would also take in what a killed write had prepared.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.save(self.path, self.file_format, "append", list(self.folders) or None)
-        logger.info("brought %s up to date", self.path)
-
-    @property
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def _is_empty(self) -> bool:
-        file_system, not_hidden = hadoop_path(self.spark, f"{self.path}/[^_.]*")
-        return not file_system.globStatus(not_hidden)
+        """The current rows of all runs. Later writes do not change the result."""
+        spark, folders = self.ledger.spark, self.ledger.current_folders(self.name)
+        if not folders:
+            return no_rows(spark, self.schema)
+        reader = spark.read.schema(self.schema).options(basePath=f"{self.ledger.folder}/{self.name}", **self.options)
+        return reader.load(folders, self.file_format).select(StructType.fromDDL(self.schema).names)
+
+    def write(self, rows: DataFrame, revision: Revision) -> None:
+        """Write all rows that the runs of ``revision`` have."""
+        levels = [self.ledger.key, *self.folders]
+        gathered = rows.select(StructType.fromDDL(self.schema).names).hint("rebalance", *levels)
+        gathered.write.options(**self.options).save(self.path_of(revision), self.file_format, partitionBy=levels)
+
+    def path_of(self, revision: Revision) -> str:
+        """The folder for the files of a revision."""
+        return f"{self.ledger.folder}/{self.name}/revision={revision.name}"

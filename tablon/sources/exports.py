@@ -7,7 +7,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tablon.functions.cells import cell_number, cell_text, decimal_point, is_missing
 from tablon.operators.groups import latest
 from tablon.operators.running import rows_before, running_in_slices
-from tablon.sinks.run_files import EXCEL_CSV
+from tablon.sinks.excel_csv import EXCEL_CSV
+from tablon.sinks.run_files import RunLedger
 from tablon.sources.listing_fields import COORDINATES, FIELD_NAMES, HEADINGS, Field, fields_named
 
 _RUN_FOLDER = r"/run_id=(-?[0-9]+)/"
@@ -44,11 +45,13 @@ def read_result_files(spark: SparkSession, path: str) -> DataFrame:
 
     Lines are numbered from 1 in the order of the file names. ``run_id`` comes from a ``run_id=`` folder,
     if any; ``written_at`` is the start time in the path or else the file's modification time. The
-    lines of all files must end alike, in LF or in CRLF.
+    lines of all files must end alike, in LF or in CRLF. Of a harvest's ``results``, only the current files are read.
     """
+    output, _, name = path.rstrip("/").rpartition("/")
+    paths = RunLedger(spark, output or ".").current_folders(name) or [path]
     schema = StructType([StructField(heading, StringType()) for heading in HEADINGS])
     reader = spark.read.schema(schema).options(**EXCEL_CSV)
-    files = reader.csv(path, enforceSchema=False, recursiveFileLookup=True, lineSep=_line_ending(spark, path))
+    files = reader.csv(paths, enforceSchema=False, recursiveFileLookup=True, lineSep=_line_ending(spark, paths))
     lines = files.select(
         *[F.col(heading).alias(name) for heading, name in zip(HEADINGS, FIELD_NAMES)],
         "_metadata.file_path",
@@ -65,8 +68,8 @@ def read_result_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _line_ending(spark: SparkSession, path: str) -> str:
+def _line_ending(spark: SparkSession, paths: list[str]) -> str:
     """How a heading ends. If the CSV reader finds out by itself, it drops the CR of a CRLF inside a cell."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     heading = lines.where("_metadata.file_block_start = 0").first()
     return "\r\n" if heading and heading.value.endswith("\r") else "\n"

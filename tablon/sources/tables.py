@@ -6,6 +6,8 @@ Schemas are declared, so that no job starts by inspecting files and a stream can
 from pyspark.sql import DataFrame, SparkSession
 
 from tablon.operators.partitioning import spread
+from tablon.scratch import exists
+from tablon.session import no_rows
 from tablon.sources.listing_fields import FIELD_NAMES
 
 _REQUEST = (
@@ -19,6 +21,7 @@ SCHEMAS = {
     "crawl_runs": "run_id bigint, portal string, started_at timestamp, ended_at timestamp",
     "request_log": f"{_REQUEST}, total_items int, elapsed_ms int",
     "search_responses": f"{_REQUEST}, body string",
+    "renamed_responses": f"{_REQUEST}, body string",
     "pages": "page_id bigint, url string, html string",
     "listing_exports": f"line_id bigint, run_id bigint, written_at timestamp, {_CELLS}",
     "advert_outbox": "seq bigint, run_id bigint, queued_at timestamp, advert_json string, advert_bytes binary",
@@ -61,6 +64,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As :func:`read_table`, with no rows if the data folder lacks the table."""
+    is_there = exists(spark, table_path(data_dir, name))
+    return read_table(spark, data_dir, name) if is_there else no_rows(spark, SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -9,6 +9,7 @@ import pytest
 
 from tablon.plans.delivery.batches import advert_json_batches, deliver_advert_batches, replay_failed_batches
 from tablon.plans.delivery.documents import load_advert_documents
+from tablon.plans.delivery.refusals import resend_refused_adverts
 from tablon.sinks.versioned import read_published
 from tests.support import brute_force
 from tests.support.rows import after, land, rows_of, tuples
@@ -42,12 +43,14 @@ def test_equal_batches_are_replayed_until_they_are_delivered(spark, tmp_path):
         assert tuples(resend, "batch_no", "advert_key", "advert") == [(no, "7", '{"id":7}') for no in waiting]
 
 
-def test_error_files_of_other_programs_are_replayed_too(spark, empty_dir, tmp_path):
-    folder = tmp_path / "failed_batches/run_id=4/name=jsonError2023-01-01_00-00-00"
+def test_error_files_of_the_fetcher_are_replayed_too(spark, tmp_path):
+    for name, rows in {"advert_outbox": [], "delivery_receipts": [], "crawl_runs": [{"run_id": 4}]}.items():
+        land(tmp_path, name, [row | {"started_at": after()} for row in rows])
+    folder = tmp_path / "results/notfound"
     folder.mkdir(parents=True)
     # The cut-off line is made up for the test.
-    (folder / "old.csv").write_text('[{"id":"a"},5]\n[{"id":\n', "utf-8")
-    replayed = replay_failed_batches(spark, empty_dir, str(tmp_path))
+    (folder / "jsonError2024-05-01_09-30-00.csv").write_text('[{"id":"a"},5]\n[{"id":\n', "utf-8")
+    replayed = replay_failed_batches(spark, str(tmp_path), str(tmp_path), fetcher_folder=str(tmp_path))
     assert tuples(replayed) == [(4, None, 0, False, None), (4, None, 1, True, "a"), (4, None, 2, True, None)]
     assert tuples(read_published(spark, str(tmp_path), "unreadable_batches"), "line") == [('[{"id":',)]
 
@@ -84,3 +87,21 @@ def test_every_document_is_either_loaded_or_quarantined_as_it_came(spark, awkwar
     adverts, quarantine = (read_published(spark, str(tmp_path), name) for name in ("adverts", "quarantine"))
     assert tuples(adverts, "seq") == [(row["seq"],) for row in by_verdict[True]]
     assert tuples(quarantine, *original) == [itemgetter(*original)(row) for row in by_verdict[False]]
+
+
+def test_only_what_the_latest_receipt_of_its_own_batch_refuses_is_sent_again(spark, tmp_path):
+    def run(*receipts: tuple):
+        names = ("receipt_id", "batch_no", "status", "rejected_ids")
+        land(tmp_path, "delivery_receipts", [dict(zip(names, row), run_id=1, sent_at=after()) for row in receipts])
+        resent = resend_refused_adverts(spark, str(tmp_path), f"{tmp_path}/out", batch_size=2)
+        return tuples(resent, "seq", "receipt_id", "advert_key", "resend_batch_no")
+
+    # The cut-off document is made up for the test.
+    texts = ['{"id": "a"}', None, '{"id":"b","id":"a"}', '{"id":7}', '{"id":"a"}', '{"id":"c"', '{"id":null}']
+    land(tmp_path, "advert_outbox", [{"seq": seq, "run_id": 1, "advert_json": text} for seq, text in enumerate(texts)])
+    refused = run((1, 0, 200, ["a", "a"]), (2, 1, 200, ["7", "A"]), (3, 2, 200, ["c", None]))
+    assert refused == [(0, 1, "a", 0), (2, 1, "a", 0), (3, 2, "7", 1)]
+    payloads = tuples(read_published(spark, f"{tmp_path}/out", "resend_batches"), "resend_batch_no", "payload")
+    assert payloads == [(0, f"[{texts[0]},{texts[2]}]"), (1, '[{"id":7}]')]
+    assert tuples(read_published(spark, f"{tmp_path}/out", "unmatched_refusals"), "advert_key") == [("A",), ("c",)]
+    assert run((4, 0, 500, ["a"])) == [(3, 2, "7", 0)]

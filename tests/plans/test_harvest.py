@@ -2,14 +2,14 @@
 
 import csv
 import io
-from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from tablon.plans.listings.exports import reload_listing_exports
-from tablon.plans.listings.harvest import harvest_listings_csv
-from tablon.sources.listing_fields import FIELD_NAMES, HEADINGS
+from tablon.plans.listings.harvest import harvest_listings_csv, harvest_renamed_listings
+from tablon.plans.listings.keys import loose_key_listings
 from tests.support import brute_force
+from tests.support.layouts import COLUMNS, HEADINGS
 from tests.support.rows import after, assert_same_rows, land, response, rows_of, tuples
 
 AWKWARD_TEXTS = (' say "hi", twice ', "two\nlines", "cr\rlf\r\n", "back\\", "#1", "ñ😀", '"', "\t")
@@ -24,14 +24,14 @@ def test_files_are_in_the_excel_dialect_with_one_heading_each(spark, awkward_dir
         assert tuple(heading) == HEADINGS
         assert text == "".join(excel_line(cells) for cells in [heading, *lines])
         run_id = int(path.parents[1].name.removeprefix("run_id="))
-        found += [{"run_id": run_id, **dict(zip(FIELD_NAMES, cells))} for cells in lines]
+        found += [{"run_id": run_id, **dict(zip(COLUMNS, cells))} for cells in lines]
     assert_same_rows(found, brute_force.harvest_listings_csv(awkward_dir))
 
 
 def excel_line(cells: list[str]) -> str:
     line = io.StringIO()
     csv.writer(line, dialect="excel").writerow(cells)
-    return line.getvalue().removesuffix("\r\n") + "\n"
+    return line.getvalue()
 
 
 def test_a_second_run_adds_no_line_and_no_unreadable_body(spark, awkward_dir, tmp_path):
@@ -55,9 +55,9 @@ def test_a_crawl_ends_at_its_last_page_or_its_sixth_error_in_a_row(spark, tmp_pa
     land(tmp_path, "crawl_runs", [{"run_id": 1, "started_at": after()}])
     lines = harvest_listings_csv(spark, str(tmp_path), str(tmp_path))
     assert tuples(lines, "run_id", "id") == [(1, "last"), (2, "after five")]
-    assert {path.parent.relative_to(tmp_path) for path in tmp_path.rglob("*.csv")} == {
-        Path("results/run_id=1/name=items2024-05-01_09-30-00"),
-        Path("results/run_id=2/name=itemsunknown"),
+    assert {path.parts[-3:-1] for path in tmp_path.rglob("*.csv")} == {
+        ("run_id=1", "name=items2024-05-01_09-30-00"),
+        ("run_id=2", "name=itemsunknown"),
     }
 
 
@@ -81,3 +81,25 @@ def test_files_of_other_programs_load_too(spark, tmp_path):
     assert tuples(typed, "line_id", "written_at", "city", "url", "bad_cells") == [
         (no, after(), text, "end", ["beds"]) for no, text in enumerate(AWKWARD_TEXTS, 1)
     ]
+
+
+def test_renamed_containers_fields_and_flags_are_found(spark, tmp_path):
+    first = """{"explore_tabs": [{"top_sections": [{"all_listings_v2": [null, {
+        "listing": {"id": 1, "beds": 1, "extra_beds": 2, "beds": 3, "lat": 1.5, "user": {"id": 5, "first_name": "A"}},
+        "my_listing": {"listing_id": 9, "cancellation_policy": "v.1", "user": {"first_name_en": null}, "Beds": 4},
+        "pricing_quote": {"rate": {"amount": 10}, "base_rate": {"amount": 11}, "xrate_with_service_fee": 12}
+    }], "listings": {"id": 2}}], "pagination_metadata": {"has_next_page": false, "x_has_next_page": "no"}}]}"""
+    last = '{"explore_tabs": [{"sections": [{"listings": [7]}], "a_pagination_metadata": {"has_next_page": 0}}]}'
+    land(tmp_path, "renamed_responses", [response(no, body=body) for no, body in enumerate([first, "{", last, first])])
+    land(tmp_path, "crawl_runs", [])
+    lines = harvest_renamed_listings(spark, str(tmp_path), f"{tmp_path}/out")
+    cells = tuples(lines, "id", "beds", "lat", "owner_id", "owner_name", "price", "price_with_fee")
+    assert cells == [("",) * 7, ("",) * 7, ("1", "2", "v,1", "5", "", "10", "")]
+    assert pq.read_table(tmp_path / "out/unreadable")["body"].to_pylist() == ["{"]
+
+
+def test_a_repeated_key_keeps_its_first_position_and_its_last_value(spark, tmp_path):
+    element = '{"listing": {"beds": 1, "extra_beds": 2, "beds": 3, "lat": 1, "lat": 2}}'
+    body = f'{{"explore_tabs": [{{"sections": [{{"listings": [{element}]}}]}}]}}'
+    land(tmp_path, "search_responses", [response(1, body=body)])
+    assert tuples(loose_key_listings(spark, str(tmp_path)), "beds", "lat") == [("2", "2")]

@@ -20,6 +20,7 @@ def test_loading_a_run_again_replaces_that_run_only(spark, tmp_path):
     loader.load(table(spark, "search_responses", [response(1, [{"id": "new"}]), response(3, run_id=3, status=500)]))
     assert tuples(loader.listings(), "run_id", "id") == [(1, "new"), (2, "old")]
     assert tuples(loader.quarantine(), "request_id", "reason") == [(12, "malformed")]
+    assert tuples(spark.read.parquet(*loader.listings().inputFiles()), "id") == [("new",), ("old",)]
 
 
 def test_a_stopped_load_loses_and_doubles_nothing(spark, awkward_dir, tmp_path):
@@ -34,6 +35,8 @@ def test_a_stopped_load_loses_and_doubles_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         IncrementalLoader(spark, str(tmp_path)).load(responses)
     assert_same_rows(rows_of(loader.progress()), brute_force.load_new_responses(awkward_dir))
+    unreadable = sorted((row["request_id"], row["reason"]) for row in brute_force.unreadable_responses(awkward_dir))
+    assert tuples(loader.quarantine.read(), "request_id", "reason") == unreadable
     assert_same_rows(
         rows_of(loader.listings.read().select("request_id", "item_no", "id")),
         [brute_force.only(row, "request_id", "item_no", "id") for row in brute_force.load_listings_table(awkward_dir)],

@@ -4,10 +4,10 @@ import json
 from collections.abc import Callable
 from random import Random
 
-WRONG_VALUES = ("null", "7", "-2.5", "true", '"dos"', '""', "[]", "{}", '[1,"a"]', '{"id":3}', '"{\\"id\\":4}"')
+WRONG_VALUES = ("null", "7", "-5e-4", "true", '"5.0E-4"', '""', "[]", "{}", '[1,"a"]', '{"id":3}', '"{\\"id\\":4}"')
 TEXTS = ("Sol", " Sol ", "None", "", "a,b", 'say "hi"', "two\nlines", "cr\rlf\r\n", "ñ😀", "#1", "back\\slash\\", '"')
-QUOTED_NUMBERS = ('"4"', '"4.5"', '"04"', '" 4"', '"1e2"', '"NaN"')
-NUMBERS = ("1", "2", "2.0", "2.5", "0", "-3.75", "0.0005", "12345678.5", *QUOTED_NUMBERS)
+QUOTED_NUMBERS = ('"4"', '"1.5E7"', '"4.5"', '"04"', '" 4"', '"1e2"', '"NaN"')
+NUMBERS = ("1", "2", "2.0", "2.5", "0", "-3.75", "0.0005", "12345678.5", "1e3", "1.50", *QUOTED_NUMBERS)
 BROKEN_BODIES = (None, "", " \t\r\n", "<html>busy</html>", "null", "[]", "7", '"text"', "{}", '{"explore_tabs":{}}')
 
 _LISTING_TEXTS = (
@@ -27,10 +27,11 @@ _LISTING_NUMBERS = ("bathrooms", "bedrooms", "beds", "lat", "lng", "person_capac
 
 
 class AwkwardJson:
-    """Writes response bodies and advert documents that are mostly right."""
+    """Writes response bodies and advert documents that are mostly right. With ``renames``, keys gain affixes."""
 
-    def __init__(self, random: Random):
+    def __init__(self, random: Random, renames: bool = False):
         self.random = random
+        self._key_forms = ["{}"] * 20 + ["v2_{}", "{}_\\u0065n", "{}_listing_sections"] if renames else None
 
     def response_body(self) -> str | None:
         if self.random.random() < 0.1:
@@ -78,6 +79,9 @@ class AwkwardJson:
         return self._object(listing=listing, pricing_quote=quote)
 
     def _object(self, **members: Callable[[], str]) -> str:
+        if self._key_forms:
+            twice = [*members, self.random.choice(list(members))]
+            members = {self.random.choice(self._key_forms).format(key): members[key] for key in twice}
         keys = [key for key in members for _ in range(self.random.choices([0, 1, 2], [1, 40, 2])[0])]
         self.random.shuffle(keys)
         comma = self.random.choice([",", ", ", ",\r\n\t"])

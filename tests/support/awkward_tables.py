@@ -66,6 +66,11 @@ class AwkwardTables:
     def search_responses(self) -> Rows:
         return self._with_repeats([{**self._request(no), "body": self.json.response_body()} for no in range(600, 1000)])
 
+    def renamed_responses(self) -> Rows:
+        other_service = AwkwardTables(seed=2)
+        other_service.json = AwkwardJson(other_service.random, renames=True)
+        return other_service.search_responses()
+
     def pages(self) -> Rows:
         texts = [None, "", *("".join(self.random.choices(HTML_PARTS, k=6)) for _ in range(80))]
         return [{"page_id": page_id, "html": html} for page_id, html in enumerate(texts)]
@@ -112,7 +117,7 @@ class AwkwardTables:
                     "batch_no": self.pick([-1, 0, 0, 1, 1, 2, LARGEST_INT]),
                     "sent_at": after(minutes=self.pick([1, 2])),
                     "status": self.pick([200, 200, 201, 500, None]),
-                    "rejected_ids": self.pick([None, [], [None], ["a", "a", None, "b"], ["a", "b", "c"]]),
+                    "rejected_ids": self.pick([None, [], [None], ["A1", "A1", None, "3"], ["a1", "A2", "3"]]),
                 }
                 for receipt_id in range(60)
             ]

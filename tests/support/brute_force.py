@@ -14,9 +14,7 @@ from operator import itemgetter
 import numpy as np
 
 from tablon.functions.domains import ADVERT_KEYS, OPERATIONS, UNIT_TYPES
-from tablon.functions.loose_keys import LISTING_KEYS, OWNER_KEYS, QUOTE_KEYS, KeyPatterns
-from tablon.sources.listing_fields import FIELDS
-from tablon.streaming.listings import LIVE_FIELDS
+from tests.support.layouts import CELLS, LISTING_KEYS, LIVE_COLUMNS, NUMERIC_COLUMNS, OWNER_KEYS, QUOTE_KEYS
 from tests.support.rows import Rows, landed
 
 INVALID = object()
@@ -73,14 +71,14 @@ def is_irredundant_cover(chosen: list[str], sets: dict[str, set]) -> bool:
     return all_needed and set(holders) == set().union(*sets.values())
 
 
-def parse(text: str | None):
-    """A text's JSON value, or ``INVALID``. Of a repeated key, the last value and the last position count."""
+def in_last_position(pairs: list[tuple]) -> dict:
+    return {key: value for index, (key, value) in enumerate(pairs) if key not in dict(pairs[index + 1 :])}
 
-    def last_of_each(pairs: list[tuple]) -> dict:
-        return {key: value for index, (key, value) in enumerate(pairs) if key not in dict(pairs[index + 1 :])}
 
+def parse(text: str | None, make_object: Callable = dict):
+    """A text's JSON value, or ``INVALID``. A repeated key has its last value and, by default, its first position."""
     try:
-        return json.loads(text or "", object_pairs_hook=last_of_each, parse_constant=int)
+        return json.loads(text or "", object_pairs_hook=make_object, parse_constant=int)
     except ValueError:
         return INVALID
 
@@ -106,11 +104,11 @@ def as_number(value) -> float | None:
     return float(value) if is_number else None
 
 
-def responses(data_dir: str) -> Rows:
+def responses(data_dir: str, make_object: Callable = dict) -> Rows:
     """The distinct responses, with their parsed ``document``, ``own_flag`` and ``elements``."""
     distinct = list({row["request_id"]: row for row in landed(data_dir, "search_responses")}.values())
     for row in distinct:
-        row["document"] = parse(row["body"]) if row["status"] == 200 else INVALID
+        row["document"] = parse(row["body"], make_object) if row["status"] == 200 else INVALID
         tabs = items(row["document"], "explore_tabs")
         flags = [dig(tab, "pagination_metadata", "has_next_page") for tab in reversed(tabs)]
         row["good"] = isinstance(dig(row["document"], "explore_tabs"), list)
@@ -119,15 +117,15 @@ def responses(data_dir: str) -> Rows:
     return distinct
 
 
-def elements(data_dir: str) -> Iterator[tuple[dict, object]]:
+def elements(data_dir: str, make_object: Callable = dict) -> Iterator[tuple[dict, object]]:
     """The lineage and value of each listings element."""
-    for response in responses(data_dir):
+    for response in responses(data_dir, make_object):
         for item_no, element in enumerate(response["elements"], 1):
             yield only({**response, "item_no": item_no}, *LINEAGE), element
 
 
 def field_texts(element) -> dict:
-    texts = {field.name: field.path and as_text(dig(element, *field.path.split("."))) for field in FIELDS}
+    texts = {name: path and as_text(dig(element, *path.split("."))) for name, _, path in CELLS}
     picture = texts["owner_pic"] and texts["owner_pic"].replace("profile_x_medium", "profile_x_large")
     url = f"https://portal.example/rooms/{texts['id'] or ''}?"
     return texts | {"source": "PORTAL", "owner_pic": picture, "url": url}
@@ -137,14 +135,14 @@ def load_listings_table(data_dir: str) -> Rows:
     rows = []
     for lineage, element in elements(data_dir):
         row = lineage | field_texts(element)
-        row |= {field.name: as_number(row[field.name]) for field in FIELDS if field.data_type != "string"}
+        row |= {name: as_number(row[name]) for name in NUMERIC_COLUMNS}
         capacity = row["person_capacity"]
         rows.append(row | {"person_capacity": int(capacity) if capacity is not None and capacity % 1 == 0 else None})
     return rows
 
 
 def stream_listings(data_dir: str) -> Rows:
-    return [only(row, *LINEAGE, *LIVE_FIELDS) for row in load_listings_table(data_dir)]
+    return [only(row, *LINEAGE, *LIVE_COLUMNS) for row in load_listings_table(data_dir)]
 
 
 def load_new_responses(data_dir: str) -> Rows:
@@ -162,8 +160,41 @@ def load_new_responses(data_dir: str) -> Rows:
 
 
 def harvest_listings_csv(data_dir: str) -> Rows:
+    return result_lines(responses(data_dir))
+
+
+def harvest_renamed_listings(data_dir: str) -> Rows:
+    lines = {"listing": [*LISTING_KEYS, "user"], "user": OWNER_KEYS, "pricing_quote": QUOTE_KEYS}
+
+    def under(parents: list, name: str, line: list[str]) -> list:
+        members = [member for parent in parents if isinstance(parent, dict) for member in parent.items()]
+        return [value for key, value in members if entry_of(key, line) == name]
+
+    def inside(arrays: list) -> list:
+        return [one for array in arrays if isinstance(array, list) for one in array]
+
+    def with_exact_keys(parents: list, line: list[str]) -> dict:
+        reached = {name.lstrip("~"): under(parents, name.lstrip("~"), line) for name in line}
+        return {
+            name: with_exact_keys(values, lines.get(name, ["amount"]))
+            if name in (*lines, "rate", "rate_with_service_fee")
+            else [None, *values][-1]
+            for name, values in reached.items()
+        }
+
+    pages = list({row["request_id"]: row for row in landed(data_dir, "renamed_responses")}.values())
+    for page in pages:
+        tabs = items(parse(page["body"]), "explore_tabs") if page["status"] == 200 else []
+        flags = under(under(tabs, "pagination_metadata", ["~pagination_metadata"]), "has_next_page", ["~has_next_page"])
+        page["own_flag"] = not flags or flags[-1] not in (False, None, 0, "", [], {})
+        found = inside(under(inside(under(tabs, "sections", ["~sections"])), "listings", ["~listings"]))
+        page["elements"] = [with_exact_keys([element], ["~listing", "~pricing_quote"]) for element in found]
+    return result_lines(pages)
+
+
+def result_lines(parsed: Rows) -> Rows:
     rows = []
-    for (run_id, _), pages in grouped(responses(data_dir), CRAWL).items():
+    for (run_id, _), pages in grouped(parsed, CRAWL).items():
         errors = 0
         for page in sorted(pages, key=PAGE_ORDER):
             for element in page["elements"]:
@@ -210,18 +241,20 @@ def unreadable_responses(data_dir: str) -> Rows:
     return rows
 
 
-def winning_keys(members, patterns: KeyPatterns) -> dict[str, str]:
+def entry_of(key: str, patterns: list[str]) -> str | None:
+    fitting = [name for name in patterns if (name[1:] in key if name[0] == "~" else name == key)]
+    return fitting[0].lstrip("~") if fitting else None
+
+
+def winning_keys(members, patterns: list[str]) -> dict[str, str]:
     """For each pattern, the last key of an object that belongs to it."""
-    winners = {}
-    for key in members if isinstance(members, dict) else ():
-        matching = [name for name in patterns.names if (key == name if name in patterns.whole else name in key)]
-        winners |= dict.fromkeys(matching[:1], key)
-    return winners
+    keys = members if isinstance(members, dict) else ()
+    return {entry: key for key in keys if (entry := entry_of(key, patterns))}
 
 
-def loose_values(members, patterns: KeyPatterns) -> dict:
+def loose_values(members, patterns: list[str]) -> dict:
     winners = winning_keys(members, patterns)
-    return {name: as_text(dig(members, winners.get(name))) for name in patterns.names}
+    return {name: as_text(dig(members, winners.get(name))) for name in (pattern.lstrip("~") for pattern in patterns)}
 
 
 def loose_key_listings(data_dir: str) -> Rows:
@@ -244,7 +277,7 @@ def loose_key_quotes(data_dir: str) -> Rows:
 def loose_key_conflicts(data_dir: str) -> Rows:
     conflicts = [
         (pattern, key, pattern in element["listing"], lineage["fetched_at"])
-        for lineage, element in elements(data_dir)
+        for lineage, element in elements(data_dir, in_last_position)
         for pattern, key in winning_keys(dig(element, "listing"), LISTING_KEYS).items()
         if key != pattern
     ]
@@ -424,6 +457,21 @@ def advert_missing_keys(data_dir: str) -> Rows:
     ]
 
 
+def resend_refused_adverts(data_dir: str) -> Rows:
+    receipts = sorted(landed(data_dir, "delivery_receipts"), key=itemgetter("sent_at", "receipt_id"))
+    last = {(receipt["run_id"], receipt["batch_no"]): receipt for receipt in receipts}
+    rows = []
+    for run_id, own in grouped(queued(data_dir), itemgetter("run_id")).items():
+        refused = []
+        for place, row in enumerate(sorted((row for row in own if row["text"] is not None), key=itemgetter("seq"))):
+            receipt, key = last.get((run_id, place // 100), {}), as_text(dig(row["document"], "id"))
+            if receipt.get("status") == 200 and key is not None and key in (receipt["rejected_ids"] or []):
+                origin = only(row, "seq", "run_id") | only(receipt, "batch_no", "receipt_id")
+                refused.append(dict(origin, advert_key=key, document=row["text"], resend_batch_no=len(refused) // 100))
+        rows += refused
+    return rows
+
+
 def failed_lines(data_dir: str) -> dict[tuple[int, int], str]:
     """The line of each undelivered batch, by run and batch number."""
     receipts = sorted(landed(data_dir, "delivery_receipts"), key=itemgetter("sent_at", "receipt_id"))

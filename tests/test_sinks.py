@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tablon.sinks.run_files import RunFiles
-from tablon.sinks.versioned import VersionedTable, keyed_table, publish, read_published
+from tablon.sinks.run_files import RunFiles, RunLedger
+from tablon.sinks.versioned import MOST_LIVE_VERSIONS, RUN_BUCKETS, VersionedTable, keyed_table, publish, read_published
 from tests.support.rows import tuples
 
 LINES = "run_id bigint, name string, line string"
@@ -60,19 +60,38 @@ def test_many_upserts_are_compacted_without_changing_the_table(spark, tmp_path):
     assert len(table.superseded()) == 16
 
 
-def test_run_files_ignore_what_a_killed_write_left_behind(spark, tmp_path):
-    left_behind = tmp_path / "_temporary/0/task_1_0001_m_000000/run_id=1/name=x/part-00000.txt"
-    left_behind.parent.mkdir(parents=True)
-    left_behind.write_text("a\n")
-    files = RunFiles(spark, str(tmp_path), LINES, file_format="text")
-    files.append_missing(spark.createDataFrame([(1, "x", "a")], LINES))
-    assert tuples(files.read()) == [(1, "x", "a")]
-
-
-def test_run_files_gain_only_the_rows_that_they_lack(spark, tmp_path):
-    files = RunFiles(spark, f"{tmp_path}/lines", LINES, file_format="text")
-    first = [(1, "x", "a"), (1, "x", "a"), (2, "y", "b")]
-    second = [(1, "x", "a")] * 3 + [(1, "x", "c")]
-    for rows in (first, second, second, []):
-        files.append_missing(spark.createDataFrame(rows, LINES))
-    assert tuples(files.read()) == [*second, (2, "y", "b")]
+def test_an_appended_table_keeps_few_live_folders_and_rewrites_no_large_one(spark, tmp_path):
+    record = VersionedTable(spark, f"{tmp_path}/record", "id bigint")
+    table = VersionedTable(spark, f"{tmp_path}/rows", "id bigint", confirmed_by=record)
+    for step, rows in enumerate([100_000] + [1] * 35):
+        for target in (table, record):
+            target.add(spark.range(rows, numPartitions=1), f"step{step}")
+    live = sorted({Path(file).parent.name for file in table.read().inputFiles()})
+    assert table.read().count() == 100_035
+    assert len(live) <= MOST_LIVE_VERSIONS
+    assert "step0" in live[0]
+
+
+def test_a_very_old_key_does_not_pull_in_all_that_lies_between(spark, tmp_path):
+    table = keyed_table(spark, str(tmp_path), "run_id bigint", ["run_id"], RUN_BUCKETS)
+    table.add(spark.range(1000).toDF("run_id"), "history")
+    near = table.read_near(spark.createDataFrame([(0,), (999,), (5000,)], "run_id bigint"))
+    assert len(near.inputFiles()) == 2
+    assert {(0,), (999,)} <= set(tuples(near))
+    assert table.read_near(near.limit(0)).count() == 0
+
+
+def test_only_runs_with_a_new_digest_are_replaced_and_only_by_a_whole_write(spark, tmp_path):
+    ledger = RunLedger(spark, str(tmp_path))
+    files = RunFiles(ledger, "lines", LINES, ["name"], "text")
+
+    def write(digests: list[tuple], lines: list[tuple], dies: bool = False):
+        with ledger.revise(spark.createDataFrame(digests, "run_id bigint, digest bigint")) as revision:
+            files.write(revision.select(spark.createDataFrame(lines, LINES)), revision)
+            assert not dies
+
+    write([(1, 10), (2, 20), (3, 30)], [(1, "x", "a"), (1, "x", "a"), (2, "y", "b"), (3, "z", "c")])
+    with pytest.raises(AssertionError):
+        write([(1, 11)], [(1, "x", "lost")], dies=True)
+    write([(1, 10), (2, 21), (3, 31)], [(1, "x", "ignored"), (2, "w", "d")])
+    assert tuples(files.read()) == [(1, "x", "a"), (1, "x", "a"), (2, "w", "d")]
