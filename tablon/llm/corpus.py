@@ -32,6 +32,11 @@ def held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def text_draw() -> Column:
+    """A uniform number from 0 to 1 that depends only on ``text``, for samples that no retry changes."""
+    return F.pmod(F.xxhash64("text"), F.lit(1 << 48)) / (1 << 48)
+
+
 def row_key(docs: DataFrame) -> Column:
     """A digest of ``doc_id`` and ``text``, which identifies a document even where ids are null or repeated."""
     return F.md5(F.concat_ws(":", F.coalesce(docs["doc_id"].cast("string"), F.lit("")), docs["text"]))

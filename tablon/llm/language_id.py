@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablon.llm.arrays import offsets_of, owners, ranks, segment_sums
+from tablon.llm.corpus import text_draw
 from tablon.llm.tasks import Columns, annotate, map_batches, sorted_groups, valid_text
 from tablon.llm.words import lowered_bytes
 
@@ -71,7 +72,7 @@ def fit_language_model(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES_PER
     Rows without a language or without a letter teach nothing. If no row is left, the model knows no language.
     """
     usable = labelled.select("lang", valid_text()).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 48)) / (1 << 48)
+    draw = text_draw()
     per_language = usable.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"), F.min(draw).alias("least"))
     sizes = sorted(per_language.limit(MOST_LANGUAGES + 1).collect())
     if len(sizes) > MOST_LANGUAGES:

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablon.llm.arrays import list_array, owners, run_starts
+from tablon.llm.corpus import text_draw
 from tablon.llm.crf import FEATURES, SpanTagger, train_tagger, word_features
 from tablon.llm.tasks import Columns, annotate, fit_in_task, map_texts, store, valid_text
 from tablon.llm.words import Words
 
 THRESHOLD = 0.3
 SAMPLE_ROWS_PER_LABEL = 10_000
+SAMPLE_BYTES = 128 << 20
 
 _SPANS = "array<struct<start: int, end: int>>"
 _CUE_CANDIDATES = 20_000
@@ -38,11 +40,14 @@ class ToxicityModel:
     coefficients: np.ndarray
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS_PER_LABEL) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS_PER_LABEL, sample_bytes: int = SAMPLE_BYTES
+) -> ToxicityModel:
     """Learn from the whole texts of at most ``sample_rows`` toxic and as many clean documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either teach nothing, and a repeated text
-    counts once. Without any toxic example, no text scores as toxic.
+    counts once. Without any toxic example, no text scores as toxic. Where the texts are so long that they exceed
+    ``sample_bytes``, fewer are drawn.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     population = dict(labels.groupBy("toxic").count().collect())
@@ -52,6 +57,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SA
     )
     chosen = docs.select("doc_id", valid_text()).join(F.broadcast(toxic.union(clean).distinct()), "doc_id")
     sample = store(chosen.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    drawn_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if drawn_bytes > sample_bytes:
+        sample = store(sample.where(text_draw() < sample_bytes / drawn_bytes))
     tagger = fit_span_tagger(spans_from_document_labels(sample))
     return ToxicityModel(tagger, _calibrate(sample, tagger, population))
 
