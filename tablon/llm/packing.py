@@ -19,6 +19,7 @@ from tablon.llm.arrays import offsets_of, owners, ranks
 from tablon.llm.corpus import spare_name
 from tablon.llm.tasks import Columns, map_batches, map_texts, sorted_groups, store, valid_text
 from tablon.llm.tokenizing import shared_encoder
+from tablon.operators.partitioning import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
 PIECES_PER_SHARD = 65_536
@@ -132,7 +133,8 @@ def pack_pieces(
                 }
 
     dealt = numbered.withColumn(shard, F.pmod(F.xxhash64(shard), F.lit(shards)).cast("int"))
-    ordered = dealt.repartitionById(shards, shard).sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece")
+    tasks = min(shards, shuffle_partitions(pieces.sparkSession))
+    ordered = dealt.repartitionById(tasks, shard).sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece")
     return map_batches(ordered, place, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint")
 
 
