@@ -2,6 +2,8 @@
 
 import itertools
 import pickle
+import threading
+import weakref
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from operator import itemgetter
@@ -25,6 +27,9 @@ Result = TypeVar("Result")
 TEXT_BYTES_AT_ONCE = 2 << 20
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Jobs may share a session from several threads; whichever block ends last restores the session's own setting.
+_cleanup_before: weakref.WeakKeyDictionary[SparkSession, list[str]] = weakref.WeakKeyDictionary()
+_cleanup_lock = threading.Lock()
 
 
 def valid_text() -> Column:
@@ -124,9 +129,11 @@ def store(rows: DataFrame) -> DataFrame:
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action in the block when it ends, not at some later time."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _cleanup_lock:
+        _cleanup_before.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _cleanup_before[spark].pop())
