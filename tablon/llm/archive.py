@@ -1,10 +1,12 @@
 """A content-addressed store for WARC records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.llm.tasks import freeing_shuffles
-from tablon.llm.warc import RECORD_END, content_key, page_headers, page_payload
+from tablon.llm.warc import RECORD_END, content_key, page_headers, page_payload, record_id
 from tablon.scratch import hadoop_path
 from tablon.session import no_rows
 
@@ -24,15 +26,16 @@ class ContentArchive:
         self.folder = folder.rstrip("/")
 
     def add_pages(self, pages: DataFrame, captured_at: str) -> None:
-        """Add a record for each page, as :func:`tablon.llm.warc.page_headers` defines it. No rows add nothing."""
+        """Add the record that :func:`tablon.llm.warc.page_headers` defines for each page that has none yet."""
         self._add_payloads(pages.select(page_payload().alias("payload")))
-        self._append("headers", page_headers(pages, captured_at))
+        self._add_headers(page_headers(pages, captured_at), record_id)
 
     def add_records(self, records: DataFrame) -> None:
-        """Add existing records (``header``, ``payload``) unchanged. Identical records are kept once."""
+        """Add existing records (``header``, ``payload``) unchanged. A header that is there already is skipped."""
         records = records.select("header", "payload").where(F.col("header").isNotNull())
         self._add_payloads(records.select("payload").dropna())
-        self._append("headers", records.select("header", content_key(F.col("payload")).alias("content_key")).distinct())
+        headers = records.select("header", content_key(F.col("payload")).alias("content_key"))
+        self._add_headers(headers.distinct(), content_key)
 
     def records(self) -> DataFrame:
         """``header``, ``payload`` and the whole original ``record``. A lost or altered payload is an error."""
@@ -55,9 +58,9 @@ class ContentArchive:
         if clash:
             raise ValueError(f"{self.folder} holds several payloads with the digest {clash.content_key.hex()}")
 
-    def _append(self, name: str, rows: DataFrame) -> None:
-        known = self._table(name)
-        self._write(name, rows.join(known, [rows[key].eqNullSafe(known[key]) for key in known.columns], "left_anti"))
+    def _add_headers(self, headers: DataFrame, identity: Callable[[Column], Column]) -> None:
+        known = self._table("headers").select(identity(F.col("header")).alias("known"))
+        self._write("headers", headers.join(known, identity(F.col("header")) == F.col("known"), "left_anti"))
 
     def _write(self, name: str, rows: DataFrame) -> None:
         with freeing_shuffles(self.spark):

@@ -32,6 +32,11 @@ def content_key(payload: Column) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
+def record_id(header: Column) -> Column:
+    """The ``WARC-Record-ID`` in a header of :func:`page_headers`. It does not depend on the time of the capture."""
+    return F.regexp_extract(header.cast("string"), "\r\nWARC-Record-ID: (<[^>]+>)", 1)
+
+
 def page_headers(pages: DataFrame, captured_at: str) -> DataFrame:
     """The ``header`` of each page (``page_id``, ``url``, ``html``), and the ``content_key`` of the payload after it.
 
@@ -49,8 +54,8 @@ def page_headers(pages: DataFrame, captured_at: str) -> DataFrame:
         F.length(payload).alias("size"),
     )
     capture = F.md5(F.concat(F.col("url").cast("binary"), "content_key"))
-    record_id = F.format_string("<urn:page:%s:%s>", "page_id", capture)
-    captures = store(described.distinct().withColumn("record_id", record_id))
+    own_id = F.format_string("<urn:page:%s:%s>", "page_id", capture)
+    captures = store(described.distinct().withColumn("record_id", own_id))
     precedence = F.struct(F.col("page_id").isNull(), "page_id", "url")
     firsts = store(captures.groupBy("content_key").agg(F.min_by("record_id", precedence).alias("first_id")))
 

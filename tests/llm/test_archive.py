@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -34,7 +35,6 @@ def record(kind: str, block: bytes, content_type: str = "application/http") -> b
 
 
 def test_pages_are_read_back_with_their_digests_however_often_they_are_added(spark, tmp_path):
-    data_dir = corpus_folder(tmp_path, pages=PAGES + PAGES[3:5])
     first_of = {None: 9, 2: 1, 10: 9}
     expected = []
     for page_id, _, html in PAGES:
@@ -42,7 +42,9 @@ def test_pages_are_read_back_with_their_digests_however_often_they_are_added(spa
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = "revisit" if page_id in first_of else "response"
         expected.append((page_id, len(payload), digest, kind, first_of.get(page_id)))
-    for _ in range(2):
+    for modified_at in (0, 86_400):
+        data_dir = corpus_folder(tmp_path, pages=PAGES + PAGES[3:5])
+        os.utime(tmp_path / "pages.parquet", (modified_at, modified_at))
         assert tuples(archive_pages(spark, data_dir, f"{tmp_path}/archive")) == expected
     assert pq.read_table(tmp_path / "archive/payloads").num_rows == 4
 
