@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tablon.llm.corpus import SCHEMAS
 
-ODD_TEXTS = (None, "", " \t\r\n", "x", "ÀÉ ñ😀 \x00 İ", "w" * 5000)
+ODD_TEXTS = (None, "", " \t\r\n", "x", "ÀÉ ñ😀\u00a0\x00 İ", "w" * 5000)
 
 
 def prose(random: Random, words: int, vocabulary: int = 5000) -> list[str]:

@@ -1,7 +1,5 @@
 """Near-duplicate embeddings against all pairs."""
 
-from collections import Counter
-
 import numpy as np
 import pytest
 

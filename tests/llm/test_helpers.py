@@ -16,7 +16,7 @@ from tests.support.rows import tuples
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aAbé😀\x00 \t\x0b\x1c ", max_size=40), min_size=1))
+@given(st.lists(st.none() | st.text("aAbé😀\x00 \t\x0b\x1c\u00a0", max_size=40), min_size=1))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     expected = [list(re.finditer(r"[^\x20\x09-\x0d]+", (text or "").replace("A", "a"))) for text in texts]
     words = Words.between_spaces(pa.array(["before", *texts], pa.string())[1:])

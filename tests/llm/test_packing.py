@@ -45,7 +45,7 @@ def test_the_tree_finds_the_tightest_sequence(case):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     random = Random(1)
-    parts = ["It", "'s", "e", "́", "Σ", "İ", " ", "\t", "\x0b", "\x1c", " ", "\r\n", "42", "!", "😀"]
+    parts = ["It", "'s", "e", "\u0301", "Σ", "İ", " ", "\t", "\x0b", "\x1c", "\u00a0", "\r\n", "42", "!", "😀"]
     encoder = Encoder(Path(tokenizer_file(name)).read_text("utf-8"), remembered_words=150)
     for _ in range(4):
         texts = [*ODD_TEXTS, *("".join(random.choices(parts, k=20)) for _ in range(60))]
