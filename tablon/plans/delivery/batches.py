@@ -190,7 +190,10 @@ def replay_failed_batches(
     files = ErrorFiles(spark, folder)
     files.keep_failed(run_batches(outbox, receipts, batch_size), runs)
 
-    lines = files.read().union(fetcher_error_lines(fetcher_folder, runs)) if fetcher_folder else files.read()
+    delivered_since = latest_receipts(receipts).where(is_ok())
+    lines = files.read().join(delivered_since, list(BATCH), "left_anti")
+    if fetcher_folder:
+        lines = lines.union(fetcher_error_lines(fetcher_folder, runs))
     with cached(split_batch_lines(lines)) as rows:
         resend = publish(rows.where("readable").drop("line"), folder, "resend")
         unreadable = publish(rows.where(~F.col("readable")).drop("advert"), folder, "unreadable_batches")

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tablon-"))
+    temporary = Path(tempfile.mkdtemp(prefix="tablon-")).as_uri()
+    file_system, location = hadoop_path(spark, temporary)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
