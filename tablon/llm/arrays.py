@@ -21,10 +21,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_fields(fields) -> np.ndarray:
     """One hash for each position of several equally long arrays of 64-bit integers. Their order counts."""
-    hashes = GOLDEN
-    for field in fields:
-        hashes = mix(field.view(np.uint64) + hashes)
-    return hashes
+    first, *others = fields
+    hashes = first.view(np.uint64) + GOLDEN
+    for field in others:
+        hashes *= GOLDEN
+        hashes ^= hashes >> np.uint64(32)
+        hashes += field.view(np.uint64)
+    return mix(hashes)
 
 
 def sort_order(hashes: np.ndarray) -> np.ndarray:

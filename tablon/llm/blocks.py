@@ -5,6 +5,7 @@ same shard travel as one compressed binary value. Records are the columns of an
 """
 
 import math
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +23,8 @@ from tablon.operators.partitioning import shuffle_partitions
 BLOCKS = "shard int, block binary"
 RECORDS_PER_SHARD = 1_200_000
 
+_HEADER = struct.Struct("<II?B")
+
 
 def shard_bits(spark: SparkSession, records: int) -> int:
     """The binary logarithm of a number of shards that keeps each small and every core busy."""
@@ -81,11 +84,21 @@ class Sharding:
         shards = (self.route(records) >> np.uint64(64 - bits)).astype(np.min_scalar_type((1 << bits) - 1))
         order = np.argsort(shards, kind="stable")
         starts = run_starts(shards[order])
-        compressor = zstandard.ZstdCompressor(level=1)
-        blocks = [_pack(records.take(part, axis=1), compressor) for part in np.split(order, starts)[1:]]
+        compressor, ordered = zstandard.ZstdCompressor(level=1), records.take(order, axis=1)
+        blocks = [_pack(part, compressor) for part in np.split(ordered, starts, axis=1)[1:]]
         return {"shard": shards[order[starts]].astype(np.int32), "block": blocks}
 
 
+def pack(records: np.ndarray) -> bytes:
+    """At least one record as a block."""
+    return _pack(records, zstandard.ZstdCompressor(level=1))
+
+
+def unpack(block: bytes) -> np.ndarray:
+    """The records of a block, in their order."""
+    return _unpack(block, zstandard.ZstdDecompressor())
+
+
 def _portions(batches: Iterator[pa.RecordBatch], records_at_once: int) -> Iterator[np.ndarray]:
     decompressor = zstandard.ZstdDecompressor()
     held, count = [], 0
@@ -107,12 +120,14 @@ def _drain(held: list[np.ndarray]) -> np.ndarray:
 
 
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The first field as runs and their differences; then each byte of each field as a compressed block of its own."""
+    """The first field as runs, by their differences if they ascend. Each byte of each field is compressed apart."""
     starts = run_starts(records[0])
-    fields = [np.diff(records[0, starts], prepend=0), run_lengths(starts, records.shape[1]), *records[1:]]
+    heads = records[0, starts]
+    ascends = bool((heads[1:] > heads[:-1]).all())
+    fields = [np.diff(heads, prepend=0) if ascends else heads, run_lengths(starts, records.shape[1]), *records[1:]]
     widths = [(int(field.view(np.uint64).max()).bit_length() + 7) // 8 for field in fields]
     stream = compressor.compressobj()
-    parts = [np.array([len(starts), records.shape[1]], np.uint32).tobytes(), bytes([len(widths), *widths])]
+    parts = [_HEADER.pack(len(starts), records.shape[1], ascends, len(widths)), bytes(widths)]
     for field, width in zip(fields, widths):
         for plane in field.view(np.uint8).reshape(-1, 8).T[:width]:
             parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
@@ -120,13 +135,13 @@ def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
 
 
 def _unpack(block: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    runs, count = np.frombuffer(block, np.uint32, 2).tolist()
-    widths, body = block[9 : 9 + block[8]], block[9 + block[8] :]
+    runs, count, ascends, fields = _HEADER.unpack_from(block)
+    widths, body = block[_HEADER.size : _HEADER.size + fields], block[_HEADER.size + fields :]
     records = np.zeros((len(widths) - 1, count), np.int64)
-    steps, lengths = np.zeros((2, runs), np.int64)
+    heads, lengths = np.zeros((2, runs), np.int64)
     planes = np.frombuffer(decompressor.decompressobj().decompress(body), np.uint8)
-    for field, width in zip([steps, lengths, *records[1:]], widths):
+    for field, width in zip([heads, lengths, *records[1:]], widths):
         for plane in field.view(np.uint8).reshape(-1, 8).T[:width]:
             plane[:], planes = planes[: len(field)], planes[len(field) :]
-    records[0] = np.repeat(np.cumsum(steps), lengths)
+    records[0] = np.repeat(np.cumsum(heads) if ascends else heads, lengths)
     return records

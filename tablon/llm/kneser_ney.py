@@ -10,7 +10,7 @@ A text's tokens are its runs of anything but ASCII white space, with A-Z in lowe
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 
@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.llm.arrays import GOLDEN, hash_fields, offsets_of, owners, run_lengths, run_starts, segment_sums, sort_order
-from tablon.llm.blocks import BLOCKS, Sharding, shard_bits
+from tablon.llm.blocks import BLOCKS, Sharding, pack, shard_bits, unpack
 from tablon.llm.hash_arrays import HashArray, encode_shard, make_mappable, write_shards
-from tablon.llm.tasks import Columns, annotate, freeing_shuffles, map_texts, valid_text
+from tablon.llm.tasks import Columns, annotate, freeing_shuffles, map_batches, map_texts, valid_text
 from tablon.llm.words import Words
-from tablon.scratch import output_folder
+from tablon.scratch import output_folder, scratch_folder, scratch_scope
 
 ORDER = 3
 BASELINE_SMOOTHING = 0.1
@@ -37,6 +37,7 @@ _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _FIELDS = 5
 _TEXT_BYTES_PER_WORD_RECORD = 24
 _COUNTED_TEXT_BYTES = 4 << 20
+_SHARDS_PER_FILE = 4
 _SHARD_FILES = "table string, shard int, content binary, census array<bigint>"
 
 
@@ -89,7 +90,8 @@ def fit_ngram_model(docs: DataFrame, order: int = ORDER, output: str | None = No
 
     vocabulary = partial(HashArray, make_mappable(spark, f"{stem}-vocabulary"), "words", vocabulary_bits, 2)
     bits = [vocabulary_bits] + [shard_bits(spark, tokens)] * (order - 1)
-    census = _write(_counts(texts, vocabulary, bits), f"{stem}-counts", [str(n) for n in range(1, order + 1)])
+    with scratch_scope(spark):
+        census = _write(_counts(texts, vocabulary, bits), f"{stem}-counts", [str(n) for n in range(1, order + 1)])
     return NgramModel(f"{stem}-vocabulary", f"{stem}-counts", vocabulary_bits, bits, tokens, distinct, census)
 
 
@@ -144,8 +146,8 @@ def _vocabulary(texts: DataFrame, bits: int) -> DataFrame:
     return sharding.map_shards(map_texts(texts, count_batch, BLOCKS, _COUNTED_TEXT_BYTES), encode, _SHARD_FILES, merge)
 
 
-def _counts(texts: DataFrame, vocabulary: partial, bits: list[int]) -> DataFrame:
-    """The shard files of all orders. Each shuffle is read twice: for its own files, and for the next shorter order."""
+def _counts(texts: DataFrame, vocabulary: Callable[[], HashArray], bits: list[int]) -> DataFrame:
+    """The shard files of all orders. Each order's counts are stored, and its shuffle freed, before the next begins."""
     levels = [_Level(order, bits[order - 1]) for order in range(len(bits), 0, -1)]
 
     def count_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -153,11 +155,11 @@ def _counts(texts: DataFrame, vocabulary: partial, bits: list[int]) -> DataFrame
         stream, places = _with_starts(vocabulary().lookup(hashes)[:, 0], lengths, len(bits) - 1)
         yield levels[0].blocks(np.stack([*_grams(stream, places, len(bits)), np.ones_like(places)]))
 
-    blocks = map_texts(texts, count_batch, BLOCKS, _COUNTED_TEXT_BYTES)
-    files = levels[0].files(blocks)
+    counted = levels[0].count(map_texts(texts, count_batch, BLOCKS, _COUNTED_TEXT_BYTES))
+    files = levels[0].files(counted)
     for longer, shorter in zip(levels, levels[1:]):
-        blocks = longer.pass_down(blocks, shorter)
-        files = files.union(shorter.files(blocks))
+        counted = shorter.count(longer.pass_down(counted, shorter))
+        files = files.union(shorter.files(counted))
     return files
 
 
@@ -177,22 +179,32 @@ class _Level:
         by_first_word = (records[0].view(np.uint64) << np.uint64(40)) | (self._hashes(records) >> np.uint64(24))
         return self._sharding.blocks(_sum_equal(records, self.order, by_first_word))
 
-    def files(self, blocks: DataFrame) -> DataFrame:
+    def count(self, blocks: DataFrame) -> DataFrame:
+        """Sum up each shard and store it as one block, in the order of its hashes."""
+
+        def total(shard: int, records: np.ndarray) -> Iterator[Columns]:
+            yield {"shard": [shard], "block": [pack(self._merge(records))]}
+
+        spark = blocks.sparkSession
+        path, totals = f"{scratch_folder(spark)}/counts", self._sharding.map_shards(blocks, total, BLOCKS, self._merge)
+        with freeing_shuffles(spark):
+            totals.write.option("maxRecordsPerFile", _SHARDS_PER_FILE).parquet(path, compression="none")
+        return spark.read.schema(BLOCKS).parquet(path)
+
+    def files(self, counted: DataFrame) -> DataFrame:
         """The file of each shard."""
 
         def encode(shard: int, records: np.ndarray) -> Iterator[Columns]:
-            records = self._merge(records)
             content = encode_shard(self._hashes(records), records[self.order :], self.bits)
             yield _shard_file(str(self.order), shard, content, records[self.order])
 
-        return self._sharding.map_shards(blocks, encode, _SHARD_FILES, self._merge)
+        return _each_shard(counted, encode, _SHARD_FILES)
 
-    def pass_down(self, blocks: DataFrame, shorter: "_Level") -> DataFrame:
+    def pass_down(self, counted: DataFrame, shorter: "_Level") -> DataFrame:
         """The blocks of the next shorter order."""
 
         def suffixes_and_prefixes(_: int, records: np.ndarray) -> Iterator[Columns]:
-            records = self._merge(records[: self.order + 1])
-            *words, counts = records.compress(records[self.order] > 0, axis=1)
+            *words, counts = records[: self.order + 1].compress(records[self.order] > 0, axis=1)
             for as_context in (False, True):
                 told = np.zeros((shorter.order + _FIELDS, len(counts)), np.int64)
                 told[: shorter.order] = words[:-1] if as_context else words[1:]
@@ -202,7 +214,7 @@ class _Level:
                     told[shorter.order] = 1
                 yield shorter.blocks(told)
 
-        return self._sharding.map_shards(blocks, suffixes_and_prefixes, BLOCKS, self._merge)
+        return _each_shard(counted, suffixes_and_prefixes, BLOCKS)
 
     def _hashes(self, records: np.ndarray) -> np.ndarray:
         return hash_fields(records[: self.order])
@@ -259,6 +271,15 @@ class _Scorer:
         return probability
 
 
+def _each_shard(counted: DataFrame, function: Callable[[int, np.ndarray], Iterator[Columns]], schema: str) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for shard, block in zip(batch["shard"], batch["block"]):
+                yield from function(shard.as_py(), unpack(block.as_py()))
+
+    return map_batches(counted, apply, schema)
+
+
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.between_spaces(texts)
     return np.insert(words.hashes(), words.offsets[1:], _END_HASH), words.counts + 1
