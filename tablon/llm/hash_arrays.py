@@ -6,8 +6,9 @@ lot, so each entry holds the number of its row in a list of the distinct ones. N
 """
 
 import functools
+from collections.abc import Callable
+from dataclasses import dataclass
 from pathlib import Path
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from tablon.llm.arrays import hash_fields, offsets_of, owners, run_lengths, run_starts, sort_order
 from tablon.scratch import hadoop_path
 
-MOST_COPIED_BYTES = 64 << 30
+Shard = dict[str, np.ndarray]
 
 _ENTRIES_PER_BUCKET_BITS = 5
+_MAPPED_SHARDS = 8192
 
 
 def encode_shard(hashes: np.ndarray, values: np.ndarray, shard_bits: int, exact: bool = False) -> bytes:
@@ -57,29 +59,19 @@ def write_shards(shards: DataFrame, folder: str) -> None:
     shards.select("table", "shard", F.col("content").cast("string")).write.partitionBy("table", "shard").text(folder)
 
 
-def make_mappable(spark: SparkSession, folder: str, most_copied_bytes: int = MOST_COPIED_BYTES) -> str:
-    """Give the workers access to a shared folder, and return the name under which :class:`HashArray` finds it.
-
-    A mounted folder is mapped in place, whatever its size. From any other store Spark copies the folder to each
-    executor once, which is refused beyond ``most_copied_bytes``.
-    """
-    file_system, location = hadoop_path(spark, folder)
-    qualified = file_system.makeQualified(location)
-    if urlsplit(qualified.toString()).scheme == "file":
-        return qualified.toUri().getPath()
-    if file_system.getContentSummary(location).getLength() > most_copied_bytes:
-        raise ValueError(f"{folder} is too large to copy to each executor; mount it and name it by its file: path")
-    spark.sparkContext.addFile(qualified.toString(), recursive=True)
-    return qualified.getName()
-
-
+@dataclass(frozen=True)
 class HashArray:
-    """One table, in a worker. Its shards are mapped when they are first needed, and share the page cache."""
+    """A table in a worker. ``shard`` gives the arrays of a shard, or none if no key fell into it."""
+
+    shard: Callable[[int], Shard]
+    shard_bits: int
+    fields: int
 
-    def __init__(self, folder: str, table: str, shard_bits: int, fields: int) -> None:
-        self._folder = Path(folder if Path(folder).is_absolute() else SparkFiles.get(folder), f"table={table}")
-        self._shard_bits, self._fields = shard_bits, fields
-        self._shard = functools.lru_cache(maxsize=4096)(functools.partial(_map_shard, self._folder))
+    @classmethod
+    def of_one_shard(cls, content: pa.Buffer | None, shard_bits: int, fields: int) -> "HashArray":
+        """For looking up hashes that all belong to the shard with this file."""
+        arrays = _decode_shard(content) if content else {}
+        return cls(lambda _: arrays, shard_bits, fields)
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The values of each hash, of shape (hashes, fields); zeros for one that is absent."""
@@ -87,37 +79,75 @@ class HashArray:
         ordered = hashes[order]
         starts = run_starts(ordered)
         distinct = ordered[starts]
-        values = np.zeros((len(distinct), self._fields), np.int64)
-        shards = distinct >> np.uint64(64 - self._shard_bits)
+        values = np.zeros((len(distinct), self.fields), np.int64)
+        shards = distinct >> np.uint64(64 - self.shard_bits)
         begins = run_starts(shards)
         for begin, end in zip(begins, [*begins[1:], len(distinct)]):
-            if arrays := self._shard(int(shards[begin])):
-                self._search(distinct[begin:end], values[begin:end], **arrays)
+            if arrays := self.shard(int(shards[begin])):
+                hits, rows = self._search(distinct[begin:end], arrays)
+                values[begin + hits] = arrays["values"].reshape(-1, self.fields).take(rows, axis=0)
         places = np.empty(len(hashes), np.int64)
         places[order] = owners(run_lengths(starts, len(hashes)))
         return values.take(places, axis=0)
 
-    def _search(self, hashes, found, bucket_starts, fingerprints, rows, values) -> None:
-        bucket_bits = (len(bucket_starts) - 1).bit_length() - 1
-        buckets, wanted = _locate(hashes, self._shard_bits, bucket_bits, fingerprints.dtype)
-        at, last = bucket_starts[buckets].astype(np.int64), bucket_starts[buckets + 1].astype(np.int64) - 1
+    def _search(self, hashes: np.ndarray, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes the shard has, and their rows."""
+        starts, fingerprints = shard["bucket_starts"], shard["fingerprints"]
+        buckets, wanted = _locate(hashes, self.shard_bits, (len(starts) - 1).bit_length() - 1, fingerprints.dtype)
+        at, last = starts[buckets].astype(np.int64), starts[buckets + 1].astype(np.int64) - 1
         filled = at <= last
         for power in reversed(range(int((last - at).max(initial=0)).bit_length())):
             further = np.minimum(at + (1 << power), last)
             at += (further - at) * (fingerprints.take(further, mode="clip") <= wanted)
         hits = np.flatnonzero(filled & (fingerprints.take(at, mode="clip") == wanted))
-        found[hits] = values.reshape(-1, self._fields).take(rows[at[hits]], axis=0)
-
-
-def _map_shard(table: Path, shard: int) -> dict[str, np.ndarray]:
-    """The arrays of a shard; none if no key fell into it."""
-    if not table.parent.is_dir():
-        raise FileNotFoundError(f"this worker cannot reach {table.parent}")
-    for path in (table / f"shard={shard}").glob("part-*"):
-        with pa.memory_map(str(path)) as mapped:
-            batch = pa.ipc.open_stream(mapped).read_next_batch()
-        return {name: batch[name].values.to_numpy() for name in batch.column_names}
-    return {}
+        return hits, shard["rows"][at[hits]]
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """The table ``name`` among those that :func:`write_shards` wrote to ``folder``."""
+
+    folder: str
+    name: str
+    shard_bits: int
+    fields: int
+
+    def mapper(self, spark: SparkSession) -> Callable[[], HashArray]:
+        """A function with which a worker maps the table. Spark copies a folder that is not mounted to each executor."""
+        file_system, location = hadoop_path(spark, self.folder)
+        qualified = file_system.makeQualified(location)
+        if qualified.toUri().getScheme() == "file":
+            return functools.partial(self._map, qualified.toUri().getPath())
+        spark.sparkContext.addFile(qualified.toString(), recursive=True)
+        return functools.partial(self._map, qualified.getName())
+
+    def folder_bytes(self, spark: SparkSession) -> int:
+        """The size of all tables in the folder."""
+        file_system, location = hadoop_path(spark, self.folder)
+        return file_system.getContentSummary(location).getLength()
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """``shard`` and ``content`` of each file."""
+        return spark.read.format("binaryFile").load(f"{self.folder}/table={self.name}").select("shard", "content")
+
+    def _map(self, reachable_as: str) -> HashArray:
+        folder = Path(reachable_as if Path(reachable_as).is_absolute() else SparkFiles.get(reachable_as))
+        if not folder.is_dir():
+            raise FileNotFoundError(f"this worker cannot reach {folder}")
+
+        @functools.lru_cache(maxsize=_MAPPED_SHARDS)
+        def mapped(shard: int) -> Shard:
+            for path in folder.glob(f"table={self.name}/shard={shard}/part-*"):
+                with pa.memory_map(str(path)) as content:
+                    return _decode_shard(content)
+            return {}
+
+        return HashArray(mapped, self.shard_bits, self.fields)
+
+
+def _decode_shard(content: pa.Buffer | pa.NativeFile) -> Shard:
+    batch = pa.ipc.open_stream(content).read_next_batch()
+    return {name: batch[name].values.to_numpy() for name in batch.column_names}
 
 
 def _locate(hashes: np.ndarray, shard_bits: int, bucket_bits: int, width: np.dtype) -> tuple[np.ndarray, np.ndarray]:

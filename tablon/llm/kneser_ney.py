@@ -3,7 +3,8 @@
 Spark counts every n-gram of the corpus; none is pruned. The longest n-grams are counted first. Each distinct one then
 gives its suffix a continuation count, and tells its prefix how often and by how many words that is followed, so each
 shorter order is one more aggregation. Every shuffle is by a whole n-gram and after summing, so no word is a hot key.
-The counts are stored as sorted hash arrays. Scoring maps those into memory and needs no shuffle.
+The counts are stored as sorted hash arrays. Scoring maps those into memory and needs no shuffle. A model that is too
+large for one worker gives the same scores through :mod:`tablon.llm.excerpts`.
 
 A text's tokens are its runs of anything but ASCII white space, with A-Z in lower case, and then an end token.
 """
@@ -12,22 +13,25 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablon.llm.arrays import GOLDEN, hash_fields, offsets_of, owners, run_lengths, run_starts, segment_sums, sort_order
 from tablon.llm.blocks import BLOCKS, Sharding, pack, shard_bits, unpack
-from tablon.llm.hash_arrays import HashArray, encode_shard, make_mappable, write_shards
+from tablon.llm.excerpts import Chunk, in_chunks, map_chunks, with_excerpts
+from tablon.llm.hash_arrays import HashArray, StoredTable, encode_shard, write_shards
 from tablon.llm.tasks import Columns, annotate, freeing_shuffles, map_batches, map_texts, valid_text
 from tablon.llm.words import Words
 from tablon.scratch import output_folder, scratch_folder, scratch_scope
 
 ORDER = 3
 BASELINE_SMOOTHING = 0.1
+MAPPED_BYTES = 16 << 30
 
 _END_HASH = ~GOLDEN
 _START_ID = 1
@@ -39,20 +43,19 @@ _TEXT_BYTES_PER_WORD_RECORD = 24
 _COUNTED_TEXT_BYTES = 4 << 20
 _SHARDS_PER_FILE = 4
 _SHARD_FILES = "table string, shard int, content binary, census array<bigint>"
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
 
 
 @dataclass(frozen=True)
 class NgramModel:
     """Where a model's arrays are, and the few numbers that belong to them.
 
-    ``census`` has an entry for each order from 1: the sum of its counts, the number of its n-grams, and how many of
-    these have the counts 1 to 4.
+    ``counts`` has a table for each order from 1. ``census`` has for each the sum of its counts, the number of its
+    n-grams, and how many of these have the counts 1 to 4.
     """
 
-    vocabulary_folder: str
-    counts_folder: str
-    vocabulary_bits: int
-    bits: list[int]
+    vocabulary: StoredTable
+    counts: list[StoredTable]
     train_tokens: int
     distinct_tokens: int
     census: list[list[int]]
@@ -73,49 +76,76 @@ class NgramModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
         """The model whose description was saved in ``folder``."""
-        return cls(**json.loads(spark.read.text(folder).first().value))
+        saved = json.loads(spark.read.text(folder).first().value)
+        vocabulary, *counts = (StoredTable(**table) for table in [saved.pop("vocabulary"), *saved.pop("counts")])
+        return cls(vocabulary, counts, **saved)
 
 
-def fit_ngram_model(docs: DataFrame, order: int = ORDER, output: str | None = None) -> NgramModel:
+def fit_ngram_model(
+    docs: DataFrame, order: int = ORDER, output: str | None = None, mapped_bytes: int = MAPPED_BYTES
+) -> NgramModel:
     """Count all of every ``text``, and store the arrays under ``output`` or, for this application, in scratch space.
 
     A null or empty text is an end token alone. Repeated rows count each time. An empty table gives a model that
     knows no token, and under which every text has the probability 1.
+    Workers map the vocabulary if it has at most ``mapped_bytes``.
     """
     spark, texts = docs.sparkSession, docs.select(valid_text())
     stem = f"{output_folder(spark, output)}/{uuid.uuid4().hex}"
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    vocabulary_bits = shard_bits(spark, text_bytes // _TEXT_BYTES_PER_WORD_RECORD)
-    tokens, distinct = _write(_vocabulary(texts, vocabulary_bits), f"{stem}-vocabulary", ["words"])[0][:2]
+    words = StoredTable(f"{stem}-vocabulary", "words", shard_bits(spark, text_bytes // _TEXT_BYTES_PER_WORD_RECORD), 2)
+    tokens, distinct = _write(_vocabulary(texts, words.shard_bits), [words])[0][:2]
 
-    vocabulary = partial(HashArray, make_mappable(spark, f"{stem}-vocabulary"), "words", vocabulary_bits, 2)
-    bits = [vocabulary_bits] + [shard_bits(spark, tokens)] * (order - 1)
+    bits = [words.shard_bits] + [shard_bits(spark, tokens)] * (order - 1)
+    counts = [StoredTable(f"{stem}-counts", str(n), own, _FIELDS if n < order else 1) for n, own in enumerate(bits, 1)]
     with scratch_scope(spark):
-        census = _write(_counts(texts, vocabulary, bits), f"{stem}-counts", [str(n) for n in range(1, order + 1)])
-    return NgramModel(f"{stem}-vocabulary", f"{stem}-counts", vocabulary_bits, bits, tokens, distinct, census)
+        levels = [_Level(n, bits[n - 1]) for n in range(order, 0, -1)]
+        census = _write(_all_orders(_longest_grams(texts, words, levels[0], mapped_bytes), levels), counts)
+    return NgramModel(words, counts, tokens, distinct, census)
 
 
-def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, mapped_bytes: int = MAPPED_BYTES) -> DataFrame:
     """Add ``score``, the decimal logarithm of each whole text's probability, and its ``perplexity`` per token.
 
     Also adds ``n_tokens``, the ``n_known`` of them that occur in training, and ``base_score``, which is the score
     under unigrams with additive smoothing. All unknown words share the probability of one unseen word. A null or
     empty text is an end token alone. Each row is scored by itself; an empty table gives no rows.
+    Workers map the model if it has at most ``mapped_bytes``.
     """
-    folders = [make_mappable(docs.sparkSession, folder) for folder in (model.vocabulary_folder, model.counts_folder)]
-    schema = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
-    return annotate(docs, _Scorer(model, *folders), schema)
+    spark = docs.sparkSession
+    if model.vocabulary.folder_bytes(spark) + model.counts[0].folder_bytes(spark) <= mapped_bytes:
+        mappers = [table.mapper(spark) for table in (model.vocabulary, *model.counts)]
+        return annotate(docs, _MappedScorer(model, mappers), _SCORES)
 
+    def wanted_grams(chunk: Chunk, table: StoredTable) -> np.ndarray:
+        tokens = _Tokens(chunk.texts, chunk.excerpt_of(model.vocabulary), len(model.counts))
+        return tokens.hashes(model.counts.index(table) + 1)
 
-def _write(shards: DataFrame, folder: str, tables: list[str]) -> list[list[int]]:
-    """Write the shards' files, and sum up each table's census on the way."""
+    def score_chunk(chunk: Chunk) -> Columns:
+        excerpts = map(chunk.excerpt_of, (model.vocabulary, *model.counts))
+        return {"document": chunk.documents, **_scores(model, chunk.texts, *excerpts)}
+
+    chunks = with_excerpts(_with_words(docs, model.vocabulary), model.counts, wanted_grams)
+    document = F.col("document")
+    for name in StructType.fromDDL(_SCORES).names:
+        document = document.withField(name, F.col(name))
+    scored = map_chunks(chunks, score_chunk, f"document struct<{docs.schema.toDDL()}>, {_SCORES}")
+    return scored.select(document.alias("document")).select("document.*")
+
+
+def _with_words(docs: DataFrame, vocabulary: StoredTable) -> DataFrame:
+    return with_excerpts(in_chunks(docs), [vocabulary], lambda chunk, _: _token_hashes(chunk.texts)[0])
+
+
+def _write(shards: DataFrame, tables: list[StoredTable]) -> list[list[int]]:
+    """Write the files of tables that share a folder, and sum up each one's census on the way."""
     totals = Observation()
     sums = [
-        F.array(*(F.sum(F.when(F.col("table") == table, F.col("census")[entry])) for entry in range(6))).alias(table)
+        F.array(*(F.sum(F.when(F.col("table") == table.name, F.col("census")[entry])) for entry in range(6)))
         for table in tables
     ]
     with freeing_shuffles(shards.sparkSession):
-        write_shards(shards.observe(totals, F.to_json(F.array(*sums)).alias("census")), folder)
+        write_shards(shards.observe(totals, F.to_json(F.array(*sums)).alias("census")), tables[0].folder)
     return [[entry or 0 for entry in census] for census in json.loads(totals.get["census"])]
 
 
@@ -146,16 +176,21 @@ def _vocabulary(texts: DataFrame, bits: int) -> DataFrame:
     return sharding.map_shards(map_texts(texts, count_batch, BLOCKS, _COUNTED_TEXT_BYTES), encode, _SHARD_FILES, merge)
 
 
-def _counts(texts: DataFrame, vocabulary: Callable[[], HashArray], bits: list[int]) -> DataFrame:
-    """The shard files of all orders. Each order's counts are stored, and its shuffle freed, before the next begins."""
-    levels = [_Level(order, bits[order - 1]) for order in range(len(bits), 0, -1)]
+def _longest_grams(texts: DataFrame, vocabulary: StoredTable, level: "_Level", mapped_bytes: int) -> DataFrame:
+    def count(batch: pa.Array, words: HashArray) -> Columns:
+        tokens = _Tokens(batch, words, level.order)
+        return level.blocks(np.stack([*tokens.grams(level.order, tokens.places), np.ones_like(tokens.places)]))
+
+    if vocabulary.folder_bytes(texts.sparkSession) <= mapped_bytes:
+        mapped = vocabulary.mapper(texts.sparkSession)
+        return map_texts(texts, lambda batch: [count(batch["text"], mapped())], BLOCKS, _COUNTED_TEXT_BYTES)
+    chunks = _with_words(texts, vocabulary)
+    return map_chunks(chunks, lambda chunk: count(chunk.texts, chunk.excerpt_of(vocabulary)), BLOCKS)
 
-    def count_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
-        hashes, lengths = _token_hashes(batch["text"])
-        stream, places = _with_starts(vocabulary().lookup(hashes)[:, 0], lengths, len(bits) - 1)
-        yield levels[0].blocks(np.stack([*_grams(stream, places, len(bits)), np.ones_like(places)]))
 
-    counted = levels[0].count(map_texts(texts, count_batch, BLOCKS, _COUNTED_TEXT_BYTES))
+def _all_orders(longest_grams: DataFrame, levels: list["_Level"]) -> DataFrame:
+    """The shard files of all orders. Each order's counts are stored, and its shuffle freed, before the next begins."""
+    counted = levels[0].count(longest_grams)
     files = levels[0].files(counted)
     for longer, shorter in zip(levels, levels[1:]):
         counted = shorter.count(longer.pass_down(counted, shorter))
@@ -223,52 +258,67 @@ class _Level:
         return _sum_equal(records, self.order, self._hashes(records))
 
 
+class _Tokens:
+    """The ids of a batch of texts as one ``stream``, with start tokens before each text, and their ``places`` in it."""
+
+    def __init__(self, texts: pa.Array, vocabulary: HashArray, order: int) -> None:
+        hashes, self.lengths = _token_hashes(texts)
+        ids, self.counts = vocabulary.lookup(hashes).T
+        self.places = np.arange(len(ids)) + (owners(self.lengths) + 1) * (order - 1)
+        self.stream = np.full(len(ids) + len(texts) * (order - 1), _START_ID)
+        self.stream[self.places] = ids
+
+    def grams(self, order: int, ends: np.ndarray) -> list[np.ndarray]:
+        return [self.stream.take(ends - back, mode="clip") for back in reversed(range(order))]
+
+    def hashes(self, order: int) -> np.ndarray:
+        """Of the n-gram that ends at each position of the stream."""
+        return hash_fields(self.grams(order, np.arange(len(self.stream))))
+
+
 @dataclass
-class _Scorer:
-    model: NgramModel
-    vocabulary_folder: str
-    counts_folder: str
+class _MappedScorer:
+    """Maps the model once per task."""
 
-    @cached_property
-    def _vocabulary(self) -> HashArray:
-        return HashArray(self.vocabulary_folder, "words", self.model.vocabulary_bits, 2)
+    model: NgramModel
+    mappers: list[Callable[[], HashArray]]
 
     @cached_property
     def _tables(self) -> list[HashArray]:
-        return [
-            HashArray(self.counts_folder, str(order), bits, _FIELDS if order < len(self.model.bits) else 1)
-            for order, bits in enumerate(self.model.bits, 1)
-        ]
+        return [mapper() for mapper in self.mappers]
 
     def __call__(self, texts: pa.Array) -> Columns:
-        hashes, lengths = _token_hashes(texts)
-        ids, counts = self._vocabulary.lookup(hashes).T
-        offsets = offsets_of(lengths)
-        smoothed_total = self.model.train_tokens + BASELINE_SMOOTHING * (self.model.distinct_tokens + 1)
-        score = segment_sums(np.log10(self._probabilities(ids, lengths)), offsets)
-        return {
-            "n_tokens": lengths,
-            "n_known": segment_sums(np.sign(counts), offsets),
-            "base_score": segment_sums(np.log10((counts + BASELINE_SMOOTHING) / smoothed_total), offsets),
-            "score": score,
-            "perplexity": 10 ** (-score / lengths),
-        }
-
-    def _probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """From the uniform distribution up: each order keeps its discounted counts and hands the rest down."""
-        stream, places = _with_starts(ids, lengths, len(self._tables) - 1)
-        probability = np.full(len(ids), 1 / (self.model.distinct_tokens + 1))
-        total, kinds, once, twice = self.model.census[0][:4]
-        followers = [once, twice, kinds - once - twice]
-        for order, table in enumerate(self._tables, 1):
-            entries = table.lookup(hash_fields(_grams(stream, np.arange(len(stream)), order)))
-            count, discounts = entries[places, 0], self.model.discounts(order)
-            kept = count - np.array([0, *discounts]).take(count, mode="clip")
-            freed = sum(discount * number for discount, number in zip(discounts, followers))
-            probability = np.where(total > 0, (kept + freed * probability) / np.maximum(total, 1), probability)
-            if order < len(self._tables):
-                _, total, *followers = entries.take(places - 1, axis=0).T
-        return probability
+        return _scores(self.model, texts, *self._tables)
+
+
+def _scores(model: NgramModel, texts: pa.Array, vocabulary: HashArray, *tables: HashArray) -> Columns:
+    tokens = _Tokens(texts, vocabulary, len(tables))
+    offsets = offsets_of(tokens.lengths)
+    smoothed_total = model.train_tokens + BASELINE_SMOOTHING * (model.distinct_tokens + 1)
+    score = segment_sums(np.log10(_probabilities(model, tokens, tables)), offsets)
+    return {
+        "n_tokens": tokens.lengths,
+        "n_known": segment_sums(np.sign(tokens.counts), offsets),
+        "base_score": segment_sums(np.log10((tokens.counts + BASELINE_SMOOTHING) / smoothed_total), offsets),
+        "score": score,
+        "perplexity": 10 ** (-score / tokens.lengths),
+    }
+
+
+def _probabilities(model: NgramModel, tokens: _Tokens, tables: tuple[HashArray, ...]) -> np.ndarray:
+    """From the uniform distribution up: each order keeps its discounted counts and hands the rest down."""
+    probability = np.full(len(tokens.places), 1 / (model.distinct_tokens + 1))
+    total, kinds, once, twice = model.census[0][:4]
+    followers = [once, twice, kinds - once - twice]
+    for order, table in enumerate(tables, 1):
+        entries = table.lookup(tokens.hashes(order))
+        count, discounts = entries[tokens.places, 0], model.discounts(order)
+        kept = count - np.array([0, *discounts]).take(count, mode="clip")
+        freed = sum(discount * number for discount, number in zip(discounts, followers))
+        probability = np.where(total > 0, (kept + freed * probability) / np.maximum(total, 1), probability)
+        if order < len(tables):
+            _, total, *followers = entries.take(tokens.places - 1, axis=0).T
+    return probability
 
 
 def _each_shard(counted: DataFrame, function: Callable[[int, np.ndarray], Iterator[Columns]], schema: str) -> DataFrame:
@@ -285,18 +335,6 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], _END_HASH), words.counts + 1
 
 
-def _with_starts(ids: np.ndarray, lengths: np.ndarray, starts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids with start tokens before each text, and the places of the ids among them."""
-    places = np.arange(len(ids)) + (owners(lengths) + 1) * starts
-    stream = np.full(len(ids) + starts * len(lengths), _START_ID)
-    stream[places] = ids
-    return stream, places
-
-
-def _grams(stream: np.ndarray, ends: np.ndarray, order: int) -> list[np.ndarray]:
-    return [stream.take(ends - back, mode="clip") for back in reversed(range(order))]
-
-
 def _sum_equal(records: np.ndarray, key_fields: int, sort_key: np.ndarray) -> np.ndarray:
     """One record for each run of equal keys in the order of ``sort_key``, with the sums of the other fields."""
     order = sort_order(sort_key)

@@ -8,9 +8,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from tablon.llm.hash_arrays import make_mappable
 from tablon.llm.jobs import document_perplexity
-from tablon.llm.kneser_ney import NgramModel, fit_ngram_model, score_texts
+from tablon.llm.kneser_ney import MAPPED_BYTES, NgramModel, fit_ngram_model, score_texts
 from tests.llm.support import ODD_TEXTS, corpus_folder, documents, prose, with_clashes
 from tests.support.rows import assert_same_rows, rows_of, tuples
 
@@ -77,11 +76,13 @@ def test_the_job_scores_as_the_plain_model(spark, texts, tmp_path):
     assert_same_rows(rows_of(result.drop("perplexity")), expected)
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_a_saved_model_of_any_order_scores_as_the_plain_one(spark, texts, tmp_path, order):
-    fit_ngram_model(documents(spark, texts[:100]), order, str(tmp_path)).save(spark, f"{tmp_path}/description")
-    docs = with_clashes(documents(spark, texts), "score", "n_tokens")
-    scored = score_texts(docs, NgramModel.load(spark, f"{tmp_path}/description"))
+@pytest.mark.parametrize(("order", "mapped_bytes"), [(1, MAPPED_BYTES), (4, MAPPED_BYTES), (2, 0)])
+def test_a_saved_model_scores_as_the_plain_one_mapped_or_not(spark, texts, tmp_path, order, mapped_bytes):
+    model = fit_ngram_model(documents(spark, texts[:100]), order, str(tmp_path), mapped_bytes)
+    model.save(spark, f"{tmp_path}/description")
+    docs = with_clashes(documents(spark, texts), "score", "n_tokens", "chunk")
+    scored = score_texts(docs, NgramModel.load(spark, f"{tmp_path}/description"), mapped_bytes)
+    assert scored.columns == [*docs.columns, "n_known", "base_score", "perplexity"]
     plain = PlainModel(texts[:100], order)
     assert [score for _, score in tuples(scored, "doc_id", "score")] == pytest.approx(list(map(plain.score, texts)))
 
@@ -96,11 +97,9 @@ def test_a_model_of_nothing_gives_every_text_the_probability_one(spark):
     assert tuples(scored, "n_tokens", "n_known", "score") == [(1, 0, 0.0), (3, 0, 0.0)]
 
 
-def test_a_model_in_a_store_that_is_not_mounted_is_copied_if_it_is_small(spark, tmp_path):
+def test_a_model_in_a_store_that_is_not_mounted_is_copied_to_the_workers(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
     docs = documents(spark, ["a b a", "b a"])
     model = fit_ngram_model(docs, 2, "viewfs://models/shared")
     plain = PlainModel(["a b a", "b a"], 2)
     assert tuples(score_texts(docs, model), "doc_id", "score")[0] == (0, pytest.approx(plain.score("a b a")))
-    with pytest.raises(ValueError, match="too large"):
-        make_mappable(spark, model.counts_folder, most_copied_bytes=10)
