@@ -69,7 +69,7 @@ class Sharding:
 
         tasks = shuffle_partitions(blocks.sparkSession)
         for settled in range(self.bits_per_hop, self.bits, self.bits_per_hop):
-            share = F.pmod(F.crc32("block"), F.lit(max(tasks >> settled, 1)))
+            share = F.pmod(F.spark_partition_id(), F.lit(max(tasks >> settled, 1)))
             coarse = blocks.repartition(tasks, "shard", share).sortWithinPartitions("shard")
             blocks = map_batches(coarse, partial(self._redeal, min(self.bits, settled + self.bits_per_hop)), BLOCKS)
         gathered = blocks.repartitionById(min(tasks, 1 << self.bits), "shard").sortWithinPartitions("shard")
