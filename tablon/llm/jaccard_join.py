@@ -19,6 +19,7 @@ from tablon.llm.shingles import shared_tokens, describe_sets, token_order
 from tablon.llm.tasks import store
 from tablon.llm.tiles import compare_in_tiles
 from tablon.operators.components import connected_components, with_component
+from tablon.operators.groups import attach
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -83,10 +84,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
 
 def _links(sets: DataFrame, percent: int, sets_per_part: int) -> DataFrame:
     """Edges (``src``, ``dst``) between nodes that connect exactly what the links connect."""
-    own = sets.select("node", F.col("group").alias("bucket"), F.lit(True).alias("is_member"))
-    foreign = _qualifying_groups(sets, percent).toDF("node", "bucket").withColumn("is_member", F.lit(False))
-    load = F.greatest(F.col("size") / _TOKENS_PER_PLACE, F.lit(1.0)) / sets_per_part
-    visits = store(own.union(foreign).join(sets.select("node", load.alias("load")), "node"))
+    visits = _visits(sets, percent, sets_per_part)
 
     def compare(roles: DataFrame) -> DataFrame:
         """Open each bucket of at least two sets, with the queries and targets that ``roles`` name."""
@@ -99,16 +97,18 @@ def _links(sets: DataFrame, percent: int, sets_per_part: int) -> DataFrame:
         filled = rows.join(sets.select("node", "size", "tokens"), "node")
         return compare_in_tiles(filled, partial(_link_tile, percent), "src bigint, dst bigint")
 
-    crowded = store(visits.groupBy("bucket").agg(_parts(F.lit(True)).alias("parts")).where(F.col("parts") > 1))
+    centre = F.max_by("node", "typicality").alias("centre")
+    crowded = store(visits.groupBy("bucket").agg(_parts(F.lit(True)).alias("parts"), centre).where(F.col("parts") > 1))
     plain = visits.withColumns({"is_query": F.lit(True), "is_target": F.col("is_member")})
     if crowded.isEmpty():
         return compare(plain)
 
-    # A crowd is mostly one family of copies. Random, overlapping slices of it connect that family at linear cost.
-    # Its sets then need not be compared with each other any more, only with the rest of the group.
-    crowd = visits.join(crowded, "bucket")
-    slices = [F.xxhash64("bucket", F.pmod(F.xxhash64("node", F.lit(draw)), 2 * F.col("parts"))) for draw in range(2)]
-    sliced = crowd.select("node", "load", F.explode(F.array_distinct(F.array(*slices))).alias("bucket"))
+    # A crowd is mostly one family of copies. Random, overlapping slices of it that all hold its most typical set
+    # connect that family at linear cost. Its sets then need only be compared with the rest of the group.
+    crowd, slices = visits.join(crowded, "bucket"), 2 * F.col("parts")
+    drawn = F.array_distinct(F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), slices) for draw in range(2))))
+    own_slices = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), slices - 1)).otherwise(drawn)
+    sliced = crowd.withColumn("slice", F.explode(own_slices)).withColumn("bucket", F.xxhash64("bucket", "slice"))
     early = store(compare(sliced.withColumns({"is_query": F.lit(True), "is_target": F.lit(True)})))
     families = store(with_component(crowd, "node", early, "family"))
     largest = families.groupBy("bucket", "family").count().groupBy("bucket").agg(F.max_by("family", "count"))
@@ -120,6 +120,23 @@ def _links(sets: DataFrame, percent: int, sets_per_part: int) -> DataFrame:
     return early.union(compare(store(roles)))
 
 
+def _visits(sets: DataFrame, percent: int, sets_per_part: int) -> DataFrame:
+    """Each ``node`` with each group, as ``bucket``, in which it may have a link, and its ``load`` on a part there."""
+    own = sets.select("node", F.col("group").alias("bucket"), F.lit(True).alias("is_member"))
+    foreign = _qualifying_groups(sets, percent).toDF("node", "bucket").withColumn("is_member", F.lit(False))
+    measures = sets.select("node", "size", "typicality", F.size("tokens").cast("bigint").alias("shared"))
+    visits = store(own.union(foreign).join(measures, "node"))
+    bounded = attach(visits, visits.groupBy("bucket").agg(F.min("size").alias("smallest")), ["bucket"])
+    load = F.greatest(F.col("size") / _TOKENS_PER_PLACE, F.lit(1.0)) / sets_per_part
+    hopeful = bounded.where(_leaves_room(F.col("shared"), percent))
+    return store(hopeful.select("node", "bucket", "is_member", "typicality", load.alias("load")))
+
+
+def _leaves_room(overlap: Column, percent: int) -> Column:
+    """Whether a set of ``size`` with at most this overlap can link to one of at least the size ``smallest``."""
+    return 100 * overlap >= percent * (F.col("size") + F.greatest(F.col("smallest") - overlap, F.lit(0)))
+
+
 def _parts(is_counted: Column) -> Column:
     return F.ceil(F.sum(F.when(is_counted, F.col("load"))))
 
@@ -142,7 +159,7 @@ def _qualifying_groups(sets: DataFrame, percent: int) -> DataFrame:
     probes = asking.join(groups.select("group", F.col("rank").alias("own_rank")), "group").select(
         "node", "size", "own_rank", F.explode("tokens").alias("token")
     )
-    size, smallest, overlap = F.col("size"), F.col("smallest"), F.col("count")
+    size, smallest = F.col("size"), F.col("smallest")
     may_link = (100 * F.col("largest") >= percent * size) & (100 * size >= percent * smallest)
     reached = probes.join(matrix.where("leads").join(groups, "group"), "token")
     pairs = reached.where((F.col("own_rank") < F.col("rank")) & may_link).select("node", "group", "smallest").distinct()
@@ -151,8 +168,7 @@ def _qualifying_groups(sets: DataFrame, percent: int) -> DataFrame:
     wanted = pairs.join(sets.select("node", "size", "tokens"), "node").withColumn("token", F.explode("tokens"))
     unions = matrix.join(pairs.select("group").distinct(), "group", "left_semi")
     overlaps = wanted.drop("tokens").join(unions, ["group", "token"]).groupBy("node", "group", size, smallest).count()
-    least_union = size + F.greatest(smallest - overlap, F.lit(0))
-    return overlaps.where(100 * overlap >= percent * least_union).select("node", "group")
+    return overlaps.where(_leaves_room(F.col("count"), percent)).select("node", "group")
 
 
 def _link_tile(percent: int, tile: pa.RecordBatch, queries: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:

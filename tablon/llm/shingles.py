@@ -103,6 +103,7 @@ def shared_tokens(docs: DataFrame, width: int, percent: int, frequent: np.ndarra
     A row has ``set_key``, ``size`` and the shared ``tokens``, rarest first in an order that all sets agree on. Two
     similar sets have one of their first ``leading`` tokens in common. ``group`` is the least of the tokens that are
     about as frequent as the last leading one: a min-hash that neither a copy's edits nor a site's boilerplate decide.
+    ``typicality`` is highest for the original among its edited copies, since even its rarest token is common.
     """
     bits = shard_bits(docs.sparkSession, total_size)
     by_token, by_set = Sharding(bits, _route_to_count), Sharding(bits, lambda records: mix(records[0]))
@@ -129,13 +130,20 @@ def shared_tokens(docs: DataFrame, width: int, percent: int, frequent: np.ndarra
         order = np.lexsort([tokens, holders, owners(counts)])
         tokens, holders, starts = tokens[order], holders[order], offsets_of(counts)[:-1]
         usual = np.repeat(holders[starts + leading - 1], counts)
-        is_typical = (holders <= _SIMILAR_FREQUENCY * usual) & (usual <= _SIMILAR_FREQUENCY * holders)
-        group = np.minimum.reduceat(np.where(is_typical, tokens, np.iinfo(np.int64).max), starts)
-        yield {"set_key": keys, "size": sizes, "leading": leading, "group": group, "tokens": list_array(tokens, counts)}
+        is_usual = (holders <= _SIMILAR_FREQUENCY * usual) & (usual <= _SIMILAR_FREQUENCY * holders)
+        group = np.minimum.reduceat(np.where(is_usual, tokens, np.iinfo(np.int64).max), starts)
+        yield {
+            "set_key": keys,
+            "size": sizes,
+            "leading": leading,
+            "group": group,
+            "typicality": np.where(counts == sizes, holders[starts], counts / sizes),
+            "tokens": list_array(tokens, counts),
+        }
 
     sent = map_texts(docs.select(valid_text()), postings, BLOCKS, _TEXT_BYTES_AT_ONCE)
     returned = by_token.map_shards(sent, count_holders, BLOCKS, _distinct_postings)
-    schema = "set_key bigint, size bigint, leading int, group bigint, tokens array<bigint>"
+    schema = "set_key bigint, size bigint, leading int, group bigint, typicality double, tokens array<bigint>"
     return by_set.map_shards(returned, gather_sets, schema)
 
 
