@@ -1,5 +1,7 @@
 """Kinds of advertisers: professional or private, and segments by what they offer."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +20,7 @@ OFFER_COUNTS = ("for_sale", "for_rent", "vehicles", "goods")
 # Words are hashed into this many buckets, which bounds the vocabulary of even the largest advertiser.
 _WORD_BUCKETS = 4096
 _VARIETIES = ("city", "unit_type", "portal")
-_CLUSTERING_PARTITIONS = 8
+_POINTS_PER_TASK = 20_000
 
 
 def advertiser_examples(sightings: DataFrame) -> DataFrame:
@@ -75,15 +77,11 @@ def with_segment(advertisers: DataFrame, segments: int) -> DataFrame:
     """
     point = array_to_vector(F.array(*[F.log1p(name) for name in OFFER_COUNTS]))
     advertisers = materialize(advertisers)
-    if advertisers.isEmpty():
+    distinct = advertisers.groupBy(*OFFER_COUNTS).count()
+    tasks = math.ceil(distinct.count() / _POINTS_PER_TASK)
+    if tasks == 0:
         return advertisers.withColumn("segment", F.lit(0))
-    points = (
-        advertisers.groupBy(*OFFER_COUNTS)
-        .count()
-        .repartition(_CLUSTERING_PARTITIONS, *OFFER_COUNTS)
-        .sortWithinPartitions(*OFFER_COUNTS)
-        .withColumn("point", point)
-    )
+    points = distinct.repartition(tasks, *OFFER_COUNTS).sortWithinPartitions(*OFFER_COUNTS).withColumn("point", point)
     # The default solver fails if there are fewer distinct points than segments.
     k_means = KMeans(featuresCol="point", weightCol="count", predictionCol="segment", k=segments, solver="row", seed=1)
     return k_means.fit(points).transform(advertisers.withColumn("point", point)).drop("point")

@@ -23,7 +23,7 @@ def file_requests(request_log: DataFrame, runs: DataFrame, output: str) -> DataF
     """File the requests of each run that has changed by ``kind`` and run ``name``; return all that the folders hold."""
     ledger = RunLedger(request_log.sparkSession, output)
     requests = request_log.withColumn("kind", request_kind()).where(F.col("kind").isNotNull())
-    files = RunFiles(ledger, "requests", f"{requests.schema.toDDL()}, name string", folders=["kind", "name"])
+    files = RunFiles(ledger, "requests", f"{requests.schema.toDDL()}, name string", folders=["kind", "name", "run_id"])
     landed = with_run_name(request_blocks(requests), runs, "items")
     with ledger.revise(digest_by_run(landed, "block", "word", "name")) as revision:
         if revision.runs:
@@ -34,8 +34,9 @@ def file_requests(request_log: DataFrame, runs: DataFrame, output: str) -> DataF
 def route_run_outputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """File each run's requests as results, not found or captcha, and count what the folders hold.
 
-    A run's part of the folder ``results/captcha/items2024-05-01_09-30-00`` lies in ``requests``, under its revision,
-    as the partition ``run_id=7/kind=captcha/name=items2024-05-01_09-30-00``.
+    The folder ``results/captcha/items2024-05-01_09-30-00`` lies in each revision of ``requests`` as the partition
+    ``kind=captcha/name=items2024-05-01_09-30-00``. Runs that started in the same second share it, each with a
+    subfolder of its own.
     """
     request_log, runs = read_tables(spark, data_dir, "request_log", "crawl_runs")
     return (

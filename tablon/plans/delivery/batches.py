@@ -16,7 +16,7 @@ from tablon.operators.batching import BATCH_SIZE, all_in_batches, in_batches, js
 from tablon.operators.documents import with_elements
 from tablon.operators.groups import attach
 from tablon.scratch import cached, materialize, output_folder
-from tablon.sinks.run_files import RunFiles, RunLedger, digest_by_run, with_run_name
+from tablon.sinks.run_files import RUN_FOLDERS, RunFiles, RunLedger, digest_by_run, with_run_name
 from tablon.sinks.versioned import VersionedTable, publish
 from tablon.sources.adverts import current_adverts
 from tablon.sources.outbox import queued_texts, rows_without_text
@@ -131,7 +131,7 @@ class ErrorFiles:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._ledger = RunLedger(spark, folder)
-        self._lines = RunFiles(self._ledger, "failed_batches", _LINE_SCHEMA, ["name"], "text")
+        self._lines = RunFiles(self._ledger, "failed_batches", _LINE_SCHEMA, RUN_FOLDERS, "text")
         self._numbers = RunFiles(self._ledger, "failed_batch_numbers", "run_id bigint, batch_no int, digest string")
 
     def keep_failed(self, batches: DataFrame, runs: DataFrame) -> None:

@@ -45,7 +45,7 @@ def harvest(
     Returns ``run_id`` and the 27 cells of all lines in the current result files.
     """
     ledger = RunLedger(responses.sparkSession, output)
-    results = RunFiles(ledger, "results", _LINE_SCHEMA, ["name"], "csv", EXCEL_CSV)
+    results = RunFiles(ledger, "results", _LINE_SCHEMA, RUN_FOLDERS, "csv", EXCEL_CSV)
     landed = with_run_name(request_blocks(responses), runs, "items")
     with ledger.revise(digest_by_run(landed, "block", "word", "name", F.lit(limit))) as revision:
         if revision.runs:

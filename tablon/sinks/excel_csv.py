@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablon.operators.partitioning import shuffle_partitions
-from tablon.scratch import glob, hadoop_path
+from tablon.sinks.run_files import change_suffix
 
 RECORD_END = "\r\n"
 
@@ -51,7 +51,4 @@ def write_records(records: DataFrame, path: str, headings: Sequence[str], folder
     lines = heads.withColumn("rank", F.lit(0)).union(dealt.withColumn("rank", F.lit(1)))
     ordered = lines.repartitionById(tasks, "task").sortWithinPartitions(*folders, "rank").drop("task", "rank")
     ordered.write.option("maxRecordsPerFile", 0).partitionBy(*folders).text(path, lineSep=RECORD_END)
-
-    file_system, make_path = hadoop_path(spark, path)[0], spark._jvm.org.apache.hadoop.fs.Path
-    for written in glob(spark, f"{path}{'/*' * len(folders)}/part-*.txt"):
-        file_system.rename(make_path(written), make_path(f"{written.removesuffix('.txt')}.csv"))
+    change_suffix(spark, f"{path}{'/*' * len(folders)}", ".txt", ".csv")

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tablon.functions.bitmaps import block_of, word_of
 from tablon.functions.utc import UNKNOWN_STAMP, run_stamp
-from tablon.scratch import exists, glob
+from tablon.scratch import exists, glob, hadoop_path
 from tablon.session import no_rows
 from tablon.sinks.versioned import keyed_table
 
@@ -31,6 +32,13 @@ def with_run_name(rows: DataFrame, runs: DataFrame, prefix: str) -> DataFrame:
     return rows.join(stamps, "run_id", "left").withColumn("name", name)
 
 
+def change_suffix(spark: SparkSession, folders: str, written: str, wanted: str) -> None:
+    """Give the part files that Spark's text writer has just made the suffix of what they hold."""
+    file_system, make_path = hadoop_path(spark, folders)[0], spark._jvm.org.apache.hadoop.fs.Path
+    for part in glob(spark, f"{folders}/part-*{written}"):
+        file_system.rename(make_path(part), make_path(part.removesuffix(written) + wanted))
+
+
 def digest_by_run(rows: DataFrame, *values: Column | str) -> DataFrame:
     """Per ``run_id``, a ``digest`` of the values of its distinct rows that does not depend on their order."""
     return rows.groupBy("run_id").agg(F.bit_xor(F.xxhash64(*values)).alias("digest"))
@@ -76,30 +84,35 @@ class RunLedger:
             entry = {"revision": F.lit(name), "runs_in_revision": F.lit(len(changed))}
             self._table.add(self.spark.createDataFrame(changed).coalesce(1).withColumns(entry), name)
 
-    def current_folders(self, name: str) -> list[str]:
-        """The folders under the output ``name`` that hold all current files, and no others."""
+    def current_folders(self, name: str, depth: int = 0) -> list[str]:
+        """The folders under the output ``name`` that hold all current files, and no others.
+
+        ``depth`` is the number of levels between a revision and the folders of its runs.
+        """
         revisions = self._table.read().groupBy("revision", "runs_in_revision").agg(F.collect_list(self.key))
         folders = []
         for revision, written, runs in revisions.collect():
-            whole = f"{self.folder}/{name}/revision={revision}"
             if len(runs) < written:
-                folders += [own for run in runs if exists(self.spark, own := f"{whole}/{self.key}={run}")]
-            elif exists(self.spark, f"{whole}/{self.key}=*"):
-                folders.append(whole)
+                folders += glob(self.spark, self._run_folders(name, revision, depth, f"{{{','.join(map(str, runs))}}}"))
+            elif exists(self.spark, self._run_folders(name, revision, depth, "*")):
+                folders.append(f"{self.folder}/{name}/revision={revision}")
         return sorted(folders)
 
-    def superseded(self, name: str) -> list[str]:
+    def superseded(self, name: str, depth: int = 0) -> list[str]:
         """The folders of runs under the output ``name`` that no new reader needs. Ask between writes."""
         current = {(f"revision={row.revision}", f"{self.key}={row[0]}") for row in self._table.read().collect()}
-        found = glob(self.spark, f"{self.folder}/{name}/revision=*/{self.key}=*")
-        return [folder for folder in found if tuple(folder.split("/")[-2:]) not in current]
+        found = glob(self.spark, self._run_folders(name, "*", depth, "*"))
+        return [folder for folder in found if itemgetter(-2 - depth, -1)(folder.split("/")) not in current]
+
+    def _run_folders(self, name: str, revision: str, depth: int, runs: str) -> str:
+        return f"{self.folder}/{name}/revision={revision}/{'*/' * depth}{self.key}={runs}"
 
 
 @dataclass(frozen=True)
 class RunFiles:
-    """The output ``name`` of a job: plain files in a folder per run, and in a further level per column of ``folders``.
+    """The output ``name`` of a job: plain files in a level of folders per column of ``folders``.
 
-    A large run is written by many tasks, as many files.
+    The ledger's key is one of these, and by default the only one. A large run is written by many tasks, as many files.
     """
 
     ledger: RunLedger
@@ -111,7 +124,7 @@ class RunFiles:
 
     def read(self) -> DataFrame:
         """The current rows of all runs. Later writes do not change the result."""
-        spark, folders = self.ledger.spark, self.ledger.current_folders(self.name)
+        spark, folders = self.ledger.spark, self.ledger.current_folders(self.name, self._levels.index(self.ledger.key))
         if not folders:
             return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema).options(basePath=f"{self.ledger.folder}/{self.name}", **self.options)
@@ -119,10 +132,13 @@ class RunFiles:
 
     def write(self, rows: DataFrame, revision: Revision) -> None:
         """Write all rows that the runs of ``revision`` have."""
-        levels = [self.ledger.key, *self.folders]
-        gathered = rows.select(StructType.fromDDL(self.schema).names).hint("rebalance", *levels)
-        gathered.write.options(**self.options).save(self.path_of(revision), self.file_format, partitionBy=levels)
+        gathered = rows.select(StructType.fromDDL(self.schema).names).hint("rebalance", *self._levels)
+        gathered.write.options(**self.options).save(self.path_of(revision), self.file_format, partitionBy=self._levels)
 
     def path_of(self, revision: Revision) -> str:
         """The folder for the files of a revision."""
         return f"{self.ledger.folder}/{self.name}/revision={revision.name}"
+
+    @property
+    def _levels(self) -> list[str]:
+        return list(self.folders) or [self.ledger.key]

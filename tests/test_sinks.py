@@ -83,7 +83,7 @@ def test_a_very_old_key_does_not_pull_in_all_that_lies_between(spark, tmp_path):
 
 def test_only_runs_with_a_new_digest_are_replaced_and_only_by_a_whole_write(spark, tmp_path):
     ledger = RunLedger(spark, str(tmp_path))
-    files = RunFiles(ledger, "lines", LINES, ["name"], "text")
+    files = RunFiles(ledger, "lines", LINES, ["run_id", "name"], "text")
 
     def write(digests: list[tuple], lines: list[tuple], dies: bool = False):
         with ledger.revise(spark.createDataFrame(digests, "run_id bigint, digest bigint")) as revision:
