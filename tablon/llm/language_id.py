@@ -13,11 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.llm.arrays import offsets_of, owners, ranks, segment_sums
 from tablon.llm.corpus import text_draw
+from tablon.llm.model_files import load_arrays, save_arrays
 from tablon.llm.tasks import Columns, annotate, map_batches, sorted_groups, valid_text
 from tablon.llm.words import lowered_bytes
 
@@ -48,6 +49,16 @@ class LanguageModel:
     weights: np.ndarray
     trust: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder."""
+        save_arrays(spark, folder, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that was saved in ``folder``."""
+        arrays = load_arrays(spark, folder)
+        return cls(arrays.pop("languages").tolist(), **arrays)
+
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Each classifier's margin on each whole text."""
         grams, offsets = _last_bytes(texts)

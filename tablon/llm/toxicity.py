@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.llm.arrays import list_array, owners, run_starts
 from tablon.llm.corpus import text_draw
 from tablon.llm.crf import FEATURES, SpanTagger, train_tagger, word_features
+from tablon.llm.model_files import load_arrays, save_arrays
 from tablon.llm.tasks import Columns, annotate, fit_in_task, map_texts, store, valid_text
 from tablon.llm.words import Words
 
@@ -39,6 +40,16 @@ class ToxicityModel:
     tagger: SpanTagger
     coefficients: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder."""
+        save_arrays(spark, folder, coefficients=self.coefficients, **vars(self.tagger))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that was saved in ``folder``."""
+        arrays = load_arrays(spark, folder)
+        return cls(coefficients=arrays.pop("coefficients"), tagger=SpanTagger(**arrays))
+
 
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS_PER_LABEL, sample_bytes: int = SAMPLE_BYTES

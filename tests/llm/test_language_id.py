@@ -21,10 +21,13 @@ def made_up_text(language: int, words: int, random: Random) -> str:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def model(spark, tmp_path_factory):
     random = Random(1)
     rows = [(no, made_up_text(no % 3, 40, random), f"l{no % 3}") for no in range(90)]
-    return fit_language_model(frame(spark, "documents", [*rows, (90, None, "none"), (91, "12", "digits"), (92, "ba")]))
+    labelled = frame(spark, "documents", [*rows, (90, None, "none"), (91, "12", "digits"), (92, "ba")])
+    folder = f"{tmp_path_factory.mktemp('languages')}/model"
+    fit_language_model(labelled).save(spark, folder)
+    return LanguageModel.load(spark, folder)
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 
 from tablon.llm.crf import FEATURES, SpanTagger, word_features
 from tablon.llm.jobs import document_toxicity
-from tablon.llm.toxicity import drop_toxic, fit_span_tagger, fit_toxicity_model, score_toxicity
+from tablon.llm.toxicity import ToxicityModel, drop_toxic, fit_span_tagger, fit_toxicity_model, score_toxicity
 from tablon.llm.words import Words
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_clashes
 from tests.support.rows import landed, rows_of, tuples
@@ -31,13 +31,16 @@ def random_tagger():
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def model(spark, tmp_path_factory):
     random = Random(1)
     insults = [[random.choice(["grubnik", "Snörflax!"])] * (no % 5 == 0) for no in range(400)]
     texts = [" ".join(prose(random, 20) + insult + prose(random, random.randrange(200))) for insult in insults]
     labels = [(no, None, len(insult)) for no, insult in enumerate(insults)]
     odd_labels = [labels[0], (None, None, 1), (1, None, None), (400, None, 0), (999, None, 1)]
-    return fit_toxicity_model(documents(spark, [*texts, None]), frame(spark, "labels", labels + odd_labels))
+    fitted = fit_toxicity_model(documents(spark, [*texts, None]), frame(spark, "labels", labels + odd_labels))
+    folder = f"{tmp_path_factory.mktemp('toxicity')}/model"
+    fitted.save(spark, folder)
+    return ToxicityModel.load(spark, folder)
 
 
 def test_marginals_are_sums_over_all_taggings(random_tagger):
