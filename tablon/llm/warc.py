@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.llm.tasks import Columns, map_batches, store
+from tablon.sinks.run_files import change_suffix
 
 RECORD_END = b"\r\n\r\n"
 
@@ -105,6 +106,7 @@ def write_warc_files(records: DataFrame, folder: str) -> None:
     """Write the records as gzipped WARC files into a new folder, in no particular order."""
     content = F.concat("header", F.coalesce("payload", F.lit(b""))).cast("string")
     records.select(content).write.text(folder, compression="gzip", lineSep=RECORD_END.decode())
+    change_suffix(records.sparkSession, folder, ".txt.gz", ".warc.gz")
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:

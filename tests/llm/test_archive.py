@@ -53,7 +53,7 @@ def test_exported_files_hold_exactly_the_records(spark, tmp_path):
     archive = ContentArchive(spark, f"{tmp_path}/archive")
     archive.add_pages(with_clashes(frame(spark, "pages", PAGES), "payload", "content_key", "size"), CAPTURED_AT)
     write_warc_files(archive.records(), f"{tmp_path}/files")
-    content = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "files").glob("part-*"))
+    content = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "files").glob("*.warc.gz"))
     records = [whole for (whole,) in tuples(archive.records(), "record")]
     assert len(content) == sum(map(len, records))
     assert all(whole in content for whole in records)
