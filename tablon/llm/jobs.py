@@ -49,19 +49,16 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Lay the documents out in training sequences of 2048 tokens."""
-    return packing_plan(read_corpus(spark, data_dir, "documents"), tokenizer_file)
-
+    """Lay the documents out in training sequences of 2048 tokens, and give the CRC-32 of each piece's ids."""
+    pieces = cut_into_pieces(read_corpus(spark, data_dir, "documents"), tokenizer_file or default_tokenizer())
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
-def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Each piece's place in a sequence, with the CRC-32 of its ids in place of the ids.
 
-    The tokenizer defaults to :data:`TOKENIZER_FILE` in the folder that ``TOKENIZER_DIR`` names.
-    """
-    if not tokenizer_file and "TOKENIZER_DIR" not in os.environ:
+def default_tokenizer() -> str:
+    """:data:`TOKENIZER_FILE` in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
         raise ValueError("name a tokenizer file, or its folder in TOKENIZER_DIR")
-    pieces = cut_into_pieces(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

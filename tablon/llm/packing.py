@@ -114,28 +114,27 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, each piece's place in a sequence that is filled from 0 without gaps.
 
-    Needs ``doc_id``, ``piece`` and ``length``; other columns travel along. Pieces of equal length are placed in the
+    Needs ``doc_id``, ``piece`` and ``length``; other columns are kept. Pieces of equal length are placed in the
     order of ``doc_id`` and ``piece``. Sequence ids are not consecutive.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    columns, shard = pieces.columns, spare_name(pieces, "shard")
-    numbered = store(pieces.withColumn(shard, F.monotonically_increasing_id()))
+    row = spare_name(pieces, "row")
+    numbered = store(pieces.withColumn(row, F.monotonically_increasing_id()))
     shards = max(math.ceil(numbered.count() / pieces_per_shard), 1)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for (number,), parts in sorted_groups(batches, [shard]):
+        for (shard,), parts in sorted_groups(batches, ["shard"]):
             sequences = OpenSequences(sequence_length)
             for part in parts:
                 sequence, offset = np.array([sequences.place(length) for length in part["length"].to_pylist()]).T
-                yield {name: part[name] for name in columns} | {
-                    "sequence_id": sequence * shards + number,
-                    "offset": offset,
-                }
+                yield {row: part[row], "sequence_id": sequence * shards + shard, "offset": offset}
 
-    dealt = numbered.withColumn(shard, F.pmod(F.xxhash64(shard), F.lit(shards)).cast("int"))
+    drawn = F.pmod(F.xxhash64(row), F.lit(shards)).cast("int").alias("shard")
     tasks = min(shards, shuffle_partitions(pieces.sparkSession))
-    ordered = dealt.repartitionById(tasks, shard).sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece")
-    return map_batches(ordered, place, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint")
+    dealt = numbered.select(drawn, "length", "doc_id", "piece", row).repartitionById(tasks, "shard")
+    ordered = dealt.sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece", row)
+    places = map_batches(ordered, place, f"`{row}` bigint, sequence_id bigint, offset bigint")
+    return numbered.join(places, row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

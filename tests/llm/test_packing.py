@@ -77,8 +77,8 @@ def test_sequences_from_many_shards_give_the_documents_back(spark):
     random = Random(2)
     texts = [" ".join(prose(random, random.randrange(12))) for _ in range(300)]
     pieces = cut_into_pieces(with_clashes(documents(spark, texts), "ids", "length"), tokenizer_file(), 64)
-    packed = pack_pieces(with_clashes(pieces, "shard", "offset"), 64, pieces_per_shard=50)
-    assert {row["shard"] for row in rows_of(packed)} == {"mine"}
+    packed = pack_pieces(with_clashes(pieces, "shard", "row", "offset"), 64, pieces_per_shard=50)
+    assert {(row["shard"], row["row"]) for row in rows_of(packed)} == {("mine", "mine")}
     found = {}
     for sequence in rows_of(assemble_sequences(packed)):
         ids = np.frombuffer(sequence["ids"], "<u4")
