@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tablon.llm.corpus import read_corpus
 from tablon.llm.decontamination import drop_contaminated
 from tablon.llm.jaccard_join import drop_near_duplicates
-from tablon.llm.jobs import packing_plan, toxicity_model
+from tablon.llm.jobs import default_tokenizer, toxicity_model
+from tablon.llm.packing import cut_into_pieces, pack_pieces
 from tablon.llm.secret_scan import redact_secrets
 from tablon.llm.tasks import store
 from tablon.llm.toxicity import drop_toxic
@@ -40,8 +41,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2048 tokens. A null or empty text is its end token alone."""
-    return packing_plan(docs)
+    """Give each piece its token ids and its place in a sequence. A null or empty text is its end token alone."""
+    return pack_pieces(cut_into_pieces(docs, default_tokenizer()))
 
 
 STAGES = [
