@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from tablon.functions.domains import ADVERT_KEYS, OPERATIONS, UNIT_TYPES
+from tablon.functions.json import mark_numbers, value_text
 from tablon.operators.documents import with_document
 from tablon.scratch import cached, output_folder
 from tablon.sinks.versioned import publish
@@ -40,7 +41,7 @@ def with_verdict(outbox: DataFrame) -> DataFrame:
     def lowest_price(operation: str) -> Column:
         return F.array_min(F.filter(transactions, lambda transaction: transaction["operation"] == operation)["price"])
 
-    loaded = [document["id"], document["typeId"], document["address"]["city"], *map(lowest_price, OPERATIONS)]
+    loaded = [_text_at("id"), document["typeId"], _text_at("address", "city"), *map(lowest_price, OPERATIONS)]
     is_good = F.col("verdict") == "ok"
     return (
         _with_document_and_keys(outbox, _LOADED_PARTS)
@@ -73,6 +74,14 @@ def key_gaps(outbox: DataFrame) -> DataFrame:
     return per_run.select("run_id", F.inline("gaps"))
 
 
+def _text_at(*path: str) -> Column:
+    """A value of ``document`` as text. Prices need their numbers unmarked, so one that may hold any is read again."""
+    value, marked = F.col(".".join(["document", *path])), mark_numbers(advert_text())
+    for key in path:
+        marked = F.from_json(marked, f"{key} string")[key]
+    return F.when(value.rlike("[0-9]E|Infinity"), value_text(marked)).otherwise(value)
+
+
 def _with_document_and_keys(outbox: DataFrame, schema: StructType) -> DataFrame:
     """Add ``document``, null unless the text is a valid JSON object, and its top-level ``keys``."""
     parsed = with_document(outbox, advert_text(), schema)

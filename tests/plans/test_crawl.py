@@ -1,7 +1,5 @@
 """What the crawl jobs read and write besides their results."""
 
-import pyarrow.parquet as pq
-
 from tablon.plans.crawl.planning import plan_place_requests
 from tablon.plans.crawl.routing import file_requests
 from tablon.sinks.versioned import read_published
@@ -28,16 +26,15 @@ def test_a_wild_total_is_planned_in_full(spark, tmp_path):
 
 
 def test_filing_again_doubles_nothing_and_leaves_other_runs_alone(spark, tmp_path):
-    folder = tmp_path / "requests"
     runs = table(spark, "crawl_runs", [{"run_id": run_id, "started_at": after()} for run_id in (1, 2)])
     first_run = [request(1), request(1), request(2, status=404), request(3, status=302)]
     for log in (first_run, [request(4, run_id=2), request(5, run_id=3, status=None)], first_run):
-        filed = file_requests(table(spark, "request_log", log), runs, str(folder))
+        filed = file_requests(table(spark, "request_log", log), runs, str(tmp_path))
     assert tuples(filed, "request_id", "kind", "name") == [
         (1, "results", "items2024-05-01_09-30-00"),
         (2, "notfound", "items2024-05-01_09-30-00"),
         (4, "results", "items2024-05-01_09-30-00"),
         (5, "captcha", "itemsunknown"),
     ]
-    shared = pq.read_table(folder / "kind=results" / "name=items2024-05-01_09-30-00")
-    assert sorted(shared["run_id"].to_pylist()) == [1, 2]
+    shared = tmp_path.glob("requests/*/kind=results/name=items2024-05-01_09-30-00/*")
+    assert sorted(folder.name for folder in shared) == ["run_id=1", "run_id=2"]
