@@ -19,6 +19,12 @@ _EXTREME_NUMBER = (
 _UP_TO_EXTREME_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|(?!{_EXTREME_NUMBER})[0-9.eE+-]++)*+)({_EXTREME_NUMBER})'
 # Drawn anew by each process, so that no document can hold it.
 _MARK = secrets.token_hex(8)
+_SPELL_EVERY_SECOND_PIECE = f"""(piece, place) -> CASE
+    WHEN place % 2 = 0 THEN piece
+    WHEN double(piece) = 0 OR abs(double(piece)) >= 1e-7 AND abs(double(piece)) < 1e20
+        THEN format_number(double(piece), '0.0{"#" * 24}')
+    ELSE piece
+END"""
 
 
 def is_blank(text: Column) -> Column:
@@ -50,14 +56,8 @@ def value_text(value: Column) -> Column:
     A number with a point or an exponent is the shortest plain decimal of its double, also inside a nested value.
     One below 1e-7 or from 1e20 on keeps its spelling.
     """
-
-    def spelled(piece: Column, place: Column) -> Column:
-        number = piece.try_cast("double")
-        is_moderate = (number == 0) | ((F.abs(number) >= 1e-7) & (F.abs(number) < 1e20))
-        plain = F.call_function("format_number", number, F.lit("0.0" + "#" * 24))
-        return F.when((place % 2 == 1) & is_moderate, plain).otherwise(piece)
-
-    respelled = F.array_join(F.transform(F.split(value, f'"?<{_MARK}|{_MARK}>"?'), spelled), "")
+    pieces = F.split(value, f'"?<{_MARK}|{_MARK}>"?')
+    respelled = F.array_join(F.call_function("transform", pieces, F.expr(_SPELL_EVERY_SECOND_PIECE)), "")
     return F.when(value.contains(f"<{_MARK}"), respelled).otherwise(value)
 
 

@@ -30,7 +30,7 @@ class RunLoader:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._ledger = RunLedger(spark, folder)
-        self._listings = RunFiles(self._ledger, "listings", listings_schema(FIELD_NAMES))
+        self._listings = RunFiles(self._ledger, "listings", listings_schema(FIELD_NAMES), ["run_id"])
         self._quarantine = RunFiles(self._ledger, "quarantine", QUARANTINE_SCHEMA)
 
     def load(self, responses: DataFrame) -> None:

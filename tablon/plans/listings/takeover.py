@@ -11,6 +11,7 @@ from tablon.sources.results_folder import list_files, read_error_lines, read_res
 from tablon.sources.tables import read_table
 
 _ORIGIN = "file_id bigint, path string, run_id bigint"
+_ADVERT_SCHEMA = f"{_ORIGIN}, position int, advert_key string, advert string"
 
 
 class ImportedFolder:
@@ -22,8 +23,8 @@ class ImportedFolder:
     def __init__(self, spark: SparkSession, output: str):
         self._ledger = RunLedger(spark, output, key="file_id")
         cells = ", ".join(f"{name} string" for name in FIELD_NAMES)
-        self.listings = RunFiles(self._ledger, "listings", f"{_ORIGIN}, {cells}")
-        self.adverts = RunFiles(self._ledger, "adverts", f"{_ORIGIN}, position int, advert_key string, advert string")
+        self.listings = RunFiles(self._ledger, "listings", f"{_ORIGIN}, {cells}", ["file_id"])
+        self.adverts = RunFiles(self._ledger, "adverts", _ADVERT_SCHEMA, ["file_id"])
         self.unreadable = RunFiles(self._ledger, "unreadable", f"{_ORIGIN}, line string")
         self._line_counts = RunFiles(self._ledger, "line_counts", "file_id bigint, count bigint")
 

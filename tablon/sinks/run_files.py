@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,25 +83,35 @@ class RunLedger:
             entry = {"revision": F.lit(name), "runs_in_revision": F.lit(len(changed))}
             self._table.add(self.spark.createDataFrame(changed).coalesce(1).withColumns(entry), name)
 
+    def live_revisions(self) -> dict[str, list[int] | None]:
+        """The revisions that hold a current run, each with those runs, or with ``None`` if that is all of its runs."""
+        revisions = self._table.read().groupBy("revision", "runs_in_revision").agg(F.collect_list(self.key))
+        return {revision: runs if len(runs) < written else None for revision, written, runs in revisions.collect()}
+
     def current_folders(self, name: str, depth: int = 0) -> list[str]:
         """The folders under the output ``name`` that hold all current files, and no others.
 
         ``depth`` is the number of levels between a revision and the folders of its runs.
         """
-        revisions = self._table.read().groupBy("revision", "runs_in_revision").agg(F.collect_list(self.key))
         folders = []
-        for revision, written, runs in revisions.collect():
-            if len(runs) < written:
+        for revision, runs in self.live_revisions().items():
+            if runs:
                 folders += glob(self.spark, self._run_folders(name, revision, depth, f"{{{','.join(map(str, runs))}}}"))
             elif exists(self.spark, self._run_folders(name, revision, depth, "*")):
                 folders.append(f"{self.folder}/{name}/revision={revision}")
         return sorted(folders)
 
     def superseded(self, name: str, depth: int = 0) -> list[str]:
-        """The folders of runs under the output ``name`` that no new reader needs. Ask between writes."""
-        current = {(f"revision={row.revision}", f"{self.key}={row[0]}") for row in self._table.read().collect()}
-        found = glob(self.spark, self._run_folders(name, "*", depth, "*"))
-        return [folder for folder in found if itemgetter(-2 - depth, -1)(folder.split("/")) not in current]
+        """The folders of revisions and runs under the output ``name`` that no new reader needs. Ask between writes."""
+        live, folders = self.live_revisions(), []
+        for folder in glob(self.spark, f"{self.folder}/{name}/revision=*"):
+            revision = folder.rpartition("=")[2]
+            if revision not in live:
+                folders.append(folder)
+            elif current := set(live[revision] or ()):
+                of_runs = glob(self.spark, self._run_folders(name, revision, depth, "*"))
+                folders += [own for own in of_runs if int(own.rpartition("=")[2]) not in current]
+        return folders
 
     def _run_folders(self, name: str, revision: str, depth: int, runs: str) -> str:
         return f"{self.folder}/{name}/revision={revision}/{'*/' * depth}{self.key}={runs}"
@@ -112,7 +121,8 @@ class RunLedger:
 class RunFiles:
     """The output ``name`` of a job: plain files in a level of folders per column of ``folders``.
 
-    The ledger's key is one of these, and by default the only one. A large run is written by many tasks, as many files.
+    The ledger's key is one of these, and a large run is written by many tasks, as many files. Without ``folders``,
+    which suits small outputs, the runs of a revision share its files.
     """
 
     ledger: RunLedger
@@ -124,21 +134,27 @@ class RunFiles:
 
     def read(self) -> DataFrame:
         """The current rows of all runs. Later writes do not change the result."""
-        spark, folders = self.ledger.spark, self.ledger.current_folders(self.name, self._levels.index(self.ledger.key))
-        if not folders:
-            return no_rows(spark, self.schema)
-        reader = spark.read.schema(self.schema).options(basePath=f"{self.ledger.folder}/{self.name}", **self.options)
-        return reader.load(folders, self.file_format).select(StructType.fromDDL(self.schema).names)
+        ledger, is_current = self.ledger, F.lit(True)
+        if self.folders:
+            paths = ledger.current_folders(self.name, self.folders.index(ledger.key))
+        else:
+            live = ledger.live_revisions()
+            paths = [f"{ledger.folder}/{self.name}/revision={revision}" for revision in live]
+            if partly := {revision: runs for revision, runs in live.items() if runs}:
+                current = [f"{revision}/{run}" for revision, runs in partly.items() for run in runs]
+                is_current = ~F.col("revision").isin(*partly) | F.concat_ws("/", "revision", ledger.key).isin(current)
+        if not paths:
+            return no_rows(ledger.spark, self.schema)
+        reader = ledger.spark.read.schema(f"{self.schema}, revision string").options(**self.options)
+        rows = reader.load(paths, self.file_format, basePath=f"{ledger.folder}/{self.name}")
+        return rows.where(is_current).select(StructType.fromDDL(self.schema).names)
 
     def write(self, rows: DataFrame, revision: Revision) -> None:
         """Write all rows that the runs of ``revision`` have."""
-        gathered = rows.select(StructType.fromDDL(self.schema).names).hint("rebalance", *self._levels)
-        gathered.write.options(**self.options).save(self.path_of(revision), self.file_format, partitionBy=self._levels)
+        gathered = rows.select(StructType.fromDDL(self.schema).names).hint("rebalance", *self.folders)
+        writer = gathered.write.options(**self.options)
+        writer.save(self.path_of(revision), self.file_format, partitionBy=list(self.folders) or None)
 
     def path_of(self, revision: Revision) -> str:
         """The folder for the files of a revision."""
         return f"{self.ledger.folder}/{self.name}/revision={revision.name}"
-
-    @property
-    def _levels(self) -> list[str]:
-        return list(self.folders) or [self.ledger.key]
