@@ -4,6 +4,7 @@ import base64
 import hashlib
 import re
 import string
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -86,10 +87,16 @@ def test_the_battery_finds_unknown_keys_and_spares_names(spark):
 
 
 def test_a_flood_of_names_raises_the_bar_only_for_their_length(spark):
-    short_key, long_key = ("".join(Random(4).choices(BASE62, k=length)) for length in (28, 40))
-    for flood, expected in [(0, {short_key, long_key}), (5000, {long_key})]:
-        found = find_secrets(documents(spark, [short_key, long_key, "getElementsByTagName2 " * flood]))
-        assert {text for (text,) in tuples(found.where(F.size("secrets") > 0), "text")} == expected
+    random = Random(4)
+    keys = ["".join(random.choices(BASE62, k=length)) for length in (22, 40) * 100]
+
+    def found_by_length(names: int) -> dict[int, int]:
+        found = find_secrets(documents(spark, [*keys, "getElementsByTagName2 " * names]))
+        return Counter(len(text) for (text,) in tuples(found.where(F.size("secrets") > 0), "text"))
+
+    alone, flooded = found_by_length(0), found_by_length(20_000)
+    assert alone[22] > 75 and flooded[22] < 10
+    assert alone[40] == flooded[40] > 95
 
 
 def test_benjamini_hochberg_steps_up():
