@@ -3,7 +3,7 @@
 Sets are partitioned into groups of similar ones by a min-hash, and the matrix holds each group's union of tokens.
 A set overlaps no member of a group by more than it overlaps that union. So each set opens only its own group and the
 few others whose union is close enough, and there it is compared with the members exactly. A poor partition would
-cost time, but never a link. Links are reduced to spanning forests where they are found.
+cost time, but never a link. Links are counted, or reduced to spanning forests, where they are found.
 """
 
 from functools import partial
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablon.llm.arrays import mix, owners, roots, run_lengths, run_starts
 from tablon.llm.corpus import row_key, spare_name
-from tablon.llm.shingles import shared_tokens, describe_sets, token_order
+from tablon.llm.shingles import describe_sets, shared_tokens, token_order
 from tablon.llm.tasks import store
 from tablon.llm.tiles import compare_in_tiles
 from tablon.operators.components import connected_components, with_component
@@ -45,10 +45,7 @@ def near_duplicate_classes(
     are each returned, and rows that share only their id are different documents. A row without an id links as usual,
     but names no class and is kept only if no row of its class has an id. An empty table gives no rows.
     """
-    rows, frequent = describe_sets(docs, width)
-    total_size = rows.agg(F.sum("size")).first()[0] or 0
-    candidates = shared_tokens(docs, width, percent, frequent, total_size)
-    sets = store(candidates.withColumn("node", F.monotonically_increasing_id()))
+    rows, sets = _rows_and_sets(docs, width, percent)
     components = connected_components(store(_links(sets, percent, sets_per_part)))
 
     precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
@@ -82,24 +79,64 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     return numbered.where(F.col(copy) == 1).join(kept.distinct(), key, "left_semi").drop(key, copy)
 
 
+def count_links(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, sets_per_part: int = SETS_PER_PART
+) -> DataFrame:
+    """For each row: ``doc_id``, ``n_links`` (the other rows linked directly) and the highest ``similarity`` of these.
+
+    Links and odd rows are as in :func:`near_duplicate_classes`. Repeated rows link with each other, and a row without
+    links has a null similarity. Exact copies cost nothing, but all distinct sets of a crowd of near copies have to
+    meet, in tiles of a bounded size. Classes alone need no such meeting.
+    """
+    rows, sets = _rows_and_sets(docs, width, percent)
+    copies = store(rows.where(F.col("size") > 0).groupBy(_SET).agg(F.count("*").alias("copies")))
+    weighted = sets.join(copies, _SET).select("node", "size", "tokens", "copies")
+    opened = _opened(_usual_roles(_visits(sets, percent, sets_per_part)), weighted)
+    found = compare_in_tiles(opened, partial(_count_tile, percent), "node bigint, links bigint, similarity double")
+    per_node = found.groupBy("node").agg(F.sum("links").alias("links"), F.max("similarity").alias("similarity"))
+    per_set = copies.join(sets.select(*_SET, "node").join(per_node, "node"), _SET, "left").select(
+        *_SET,
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.when(F.col("copies") > 1, 1.0).otherwise(F.col("similarity")).alias("similarity"),
+    )
+    return rows.join(store(per_set), _SET, "left").select("doc_id", "n_links", "similarity").fillna(0, "n_links")
+
+
+def _rows_and_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Which set each row has, and each set that may link to another as a ``node`` with its shared tokens."""
+    rows, frequent = describe_sets(docs, width)
+    total_size = rows.agg(F.sum("size")).first()[0] or 0
+    candidates = shared_tokens(docs, width, percent, frequent, total_size)
+    return rows, store(candidates.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _usual_roles(visits: DataFrame) -> DataFrame:
+    """Every set in a bucket is compared with the members of that group."""
+    return visits.withColumns({"is_query": F.lit(True), "is_target": F.col("is_member")})
+
+
+def _opened(roles: DataFrame, contents: DataFrame) -> DataFrame:
+    """The queries and targets of each bucket of at least two sets, with the ``contents`` of their nodes."""
+    loads = roles.groupBy("bucket").agg(
+        F.count("*").alias("sets"),
+        *(_parts(F.col(f"is_{role}")).alias(f"{role}_parts") for role in ("query", "target")),
+    )
+    opened = loads.where((F.col("sets") > 1) & (F.col("query_parts") > 0) & (F.col("target_parts") > 0))
+    rows = roles.select("node", "bucket", "is_member", "is_query", "is_target")
+    return rows.join(store(opened.drop("sets")), "bucket").join(contents, "node")
+
+
 def _links(sets: DataFrame, percent: int, sets_per_part: int) -> DataFrame:
     """Edges (``src``, ``dst``) between nodes that connect exactly what the links connect."""
     visits = _visits(sets, percent, sets_per_part)
 
     def compare(roles: DataFrame) -> DataFrame:
-        """Open each bucket of at least two sets, with the queries and targets that ``roles`` name."""
-        loads = roles.groupBy("bucket").agg(
-            F.count("*").alias("sets"),
-            *(_parts(F.col(f"is_{role}")).alias(f"{role}_parts") for role in ("query", "target")),
-        )
-        opened = loads.where((F.col("sets") > 1) & (F.col("query_parts") > 0) & (F.col("target_parts") > 0))
-        rows = roles.select("node", "bucket", "is_query", "is_target").join(store(opened.drop("sets")), "bucket")
-        filled = rows.join(sets.select("node", "size", "tokens"), "node")
-        return compare_in_tiles(filled, partial(_link_tile, percent), "src bigint, dst bigint")
+        opened = _opened(roles, sets.select("node", "size", "tokens")).drop("is_member")
+        return compare_in_tiles(opened, partial(_link_tile, percent), "src bigint, dst bigint")
 
     centre = F.max_by("node", "typicality").alias("centre")
     crowded = store(visits.groupBy("bucket").agg(_parts(F.lit(True)).alias("parts"), centre).where(F.col("parts") > 1))
-    plain = visits.withColumns({"is_query": F.lit(True), "is_target": F.col("is_member")})
+    plain = _usual_roles(visits)
     if crowded.isEmpty():
         return compare(plain)
 
@@ -172,14 +209,31 @@ def _qualifying_groups(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _link_tile(percent: int, tile: pa.RecordBatch, queries: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    node, size = tile["node"].to_numpy(), tile["size"].to_numpy()
-    overlap = _intersection_sizes(tile["tokens"], queries, targets)
-    query, target = np.nonzero(100 * overlap >= percent * (size[queries, None] + size[targets] - overlap))
+    node = tile["node"].to_numpy()
+    overlap, union = _overlaps_and_unions(tile, queries, targets)
+    query, target = np.nonzero(100 * overlap >= percent * union)
     root = roots(len(tile), np.stack([queries[query], targets[target]]))
     joined = np.flatnonzero(root != np.arange(len(tile)))
     return {"src": node[joined], "dst": node[root[joined]]}
 
 
+def _count_tile(percent: int, tile: pa.RecordBatch, queries: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+    """Members meet each other from both sides. A visitor is never a target, so its links count for both ends."""
+    node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    overlap, union = _overlaps_and_unions(tile, queries, targets)
+    is_link = (100 * overlap >= percent * union) & (node[queries, None] != node[targets])
+    is_visitor, jaccard = ~tile["is_member"].to_numpy(False)[queries], is_link * overlap / union
+    ends = np.concatenate([queries, targets])
+    links = np.concatenate([is_link @ copies[targets], (copies[queries] * is_visitor) @ is_link])
+    highest = np.concatenate([jaccard.max(axis=1), jaccard.max(axis=0)])
+    return {"node": node[ends[links > 0]], "links": links[links > 0], "similarity": highest[links > 0]}
+
+
+def _overlaps_and_unions(tile: pa.RecordBatch, queries: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+    size, overlap = tile["size"].to_numpy(), _intersection_sizes(tile["tokens"], queries, targets)
+    return overlap, size[queries, None] + size[targets] - overlap
+
+
 def _intersection_sizes(sets: pa.ListArray, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """A product of incidence matrices, in which the tokens that the same sets hold are one weighted column."""
     tokens = sets.flatten().to_numpy()

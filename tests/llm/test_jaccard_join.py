@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from tablon.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from tablon.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_classes
 from tablon.llm.jobs import near_duplicate_documents
 from tests.llm.support import documents, frame, prose, with_clashes
 from tests.support.brute_force import components
@@ -14,14 +14,23 @@ from tests.support.rows import landed, tuples
 COLUMNS = ("doc_id", "n_shingles", "component_id")
 
 
-def by_all_pairs(texts: list[str]) -> list[tuple]:
+def shingle_sets(texts: list[str]) -> list[set]:
     word_lists = [text.encode().lower().split() for text in texts]
-    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in word_lists]
-    least = components(
-        (one, other)
+    return [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in word_lists]
+
+
+def links_of(sets: list[set]) -> dict[tuple[int, int], float]:
+    """The similarity of each linked pair."""
+    return {
+        (one, other): shared / len(mine | theirs)
         for (one, mine), (other, theirs) in itertools.combinations(enumerate(sets), 2)
         if (shared := len(mine & theirs)) and 100 * shared >= 75 * (len(mine) + len(theirs) - shared)
-    )
+    }
+
+
+def by_all_pairs(texts: list[str]) -> list[tuple]:
+    sets = shingle_sets(texts)
+    least = components(list(links_of(sets)))
     return [(no, len(own), least.get(no, no)) for no, own in enumerate(sets)]
 
 
@@ -52,6 +61,36 @@ def test_classes_are_those_of_all_pairs(spark, sets_per_part):
     assert tuples(result, *COLUMNS) == by_all_pairs(texts)
 
 
+def test_link_counts_are_those_of_all_pairs(spark):
+    texts = tangled_texts()
+    similarities = [[] for _ in texts]
+    for pair, similarity in links_of(shingle_sets(texts)).items():
+        for end in pair:
+            similarities[end].append(similarity)
+    result = count_links(documents(spark, texts).repartition(5), sets_per_part=6)
+    assert tuples(result, "doc_id", "n_links", "similarity") == [
+        (no, len(own), max(own, default=None)) for no, own in enumerate(similarities)
+    ]
+
+
+def test_link_counts_of_odd_rows_and_of_none(spark):
+    # Each row with its number of links and its highest similarity.
+    rows = [
+        (None, "a b", 2, 1.0),
+        (0, None, 0, None),
+        (1, "", 0, None),
+        (2, "", 0, None),
+        (3, "A\tb", 2, 1.0),
+        (3, "A\tb", 2, 1.0),
+        (4, "1 2 3 4 5 6 7", 1, 0.75),
+        (5, "1 2 3 4 5 6 7 8", 1, 0.75),
+        (6, " ".join(f"w{number}" for number in range(100_000)), 0, None),
+    ]
+    docs = with_clashes(frame(spark, "documents", [row[:2] for row in rows]), "n_links", "copies", "size")
+    assert tuples(count_links(docs), "doc_id", "n_links", "similarity") == [(row[0], *row[2:]) for row in rows]
+    assert count_links(documents(spark, [])).isEmpty()
+
+
 def test_the_samples_are_classed_as_by_all_pairs(spark, sample_dir):
     texts = [row["text"] for row in sorted(landed(sample_dir, "documents"), key=lambda row: row["doc_id"])]
     assert tuples(near_duplicate_documents(spark, sample_dir), *COLUMNS) == by_all_pairs(texts)
