@@ -245,6 +245,45 @@ EXAMPLES = {
         "month new_adverts views",
         [(month(5), 1, 10), (month(6), 0, 9)],
     ),
+    # A cut of exactly a tenth is deep, a day without a price is passed over, and the last counter has restarted.
+    "price_cut_response": Example(
+        {
+            "used_adverts": rows(
+                "seen_at price view_count",
+                (after(), 100, 10),
+                (after(days=1), 0, 12),
+                (after(days=2), 91, 16),
+                (after(days=3), 90, 21),
+                (after(days=5), 101, 41),
+                (after(days=9), 50, 2),
+                advert_id=1,
+            )
+        },
+        "price_move days views views_per_day",
+        [("unchanged", 2.0, 6, 3.0), ("cut", 1.0, 5, 5.0), ("deep_cut", 2.0, 20, 10.0), ("raised", 4.0, 2, 0.5)],
+    ),
+    # From the first listing it is 1,000 m to the second and 1,001 m to the third. The last has more bedrooms.
+    "holiday_let_comparables": Example(
+        {
+            "listing_exports": rows(
+                "id price lat bedrooms",
+                ("a", "100", "10", "1"),
+                ("b", "50", "10,008997", "1"),
+                ("c", "300", "10.009002", "1"),
+                ("d", "70", "10", "2"),
+                room_type_category="entire_home",
+                rate_type="nightly",
+                lng="0",
+            )
+        },
+        "id comparable_ids farthest_m estimate ratio",
+        [
+            ("a", ["b"], 1000, 50.0, 2.0),
+            ("b", ["c", "a"], 1000, 200.0, 0.25),
+            ("c", ["b"], 1, 50.0, 6.0),
+            ("d", [], None, None, None),
+        ],
+    ),
     "amenity_premiums": Example(LETS, "amenity listings price_ratio", [("wifi", 1, 1 / 3)]),
     "stay_costs": Example(LETS, "listings week_cost month_cost fee_ratio", [(2, 1225.0, 6000.0, 1.1)]),
     "owner_concentration": Example(LETS, "owners multi_share concentration", [(2, 2 / 3, 5 / 9)]),
