@@ -23,6 +23,7 @@ from tablon.sources.responses import (
 from tablon.sources.tables import read_tables
 
 _LINE_SCHEMA = ", ".join(["run_id bigint", *(f"`{heading}` string" for heading in HEADINGS)])
+_LINE_KEY = ("request_id", "item_no")
 # The listings of up to 2 ** 12 consecutive requests of a run share a file.
 _REQUEST_BITS_PER_FILE = 12
 
@@ -41,7 +42,8 @@ def harvest(
 ) -> DataFrame:
     """Write the listings of the followed pages to ``results``, and unreadable bodies to ``unreadable``.
 
-    Only the runs with a new response or a new start time are parsed and written.
+    Only the runs with a new response or a new start time are parsed and written. A file's lines are in the order
+    of their requests and of their places on the page, and a response that landed twice gives its lines once.
     Returns ``run_id`` and the 27 cells of all lines in the current result files.
     """
     ledger = RunLedger(responses.sparkSession, output)
@@ -49,14 +51,15 @@ def harvest(
     landed = with_run_name(request_blocks(responses), runs, "items")
     with ledger.revise(digest_by_run(landed, "block", "word", "name", F.lit(limit))) as revision:
         if revision.runs:
-            with cached(parse(spread(revision.select(responses))).dropDuplicates(["request_id"])) as parsed:
-                RunFiles(ledger, "unreadable", QUARANTINE_SCHEMA).write(quarantined(parsed), revision)
+            with cached(parse(spread(revision.select(responses)))) as parsed:
+                RunFiles(ledger, "unreadable", QUARANTINE_SCHEMA).write(quarantined(parsed).distinct(), revision)
                 records = explode_elements(with_run_name(followed_pages(parsed, limit), runs, "items")).select(
                     *RUN_FOLDERS,
+                    *_LINE_KEY,
                     F.shiftright("request_id", _REQUEST_BITS_PER_FILE).alias("portion"),
                     csv_record([result_cell(field) for field in FIELDS]).alias("record"),
                 )
-                write_records(records, results.path_of(revision), HEADINGS, RUN_FOLDERS)
+                write_records(records, results.path_of(revision), HEADINGS, RUN_FOLDERS, _LINE_KEY)
     return results.read().toDF("run_id", *FIELD_NAMES).fillna("")
 
 

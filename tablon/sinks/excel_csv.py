@@ -39,16 +39,27 @@ def csv_record(cells: Sequence[Column]) -> Column:
     return F.array_join(F.transform(F.array(*cells), field), ",", "")
 
 
-def write_records(records: DataFrame, path: str, headings: Sequence[str], folders: Sequence[str]) -> None:
+def write_records(
+    records: DataFrame, path: str, headings: Sequence[str], folders: Sequence[str], key: Sequence[str]
+) -> None:
     """Write the column ``record`` to a new folder, in a level per column of ``folders`` and with headings in each file.
 
-    The records of a folder that are equal in the column ``portion`` go to the same file.
+    The records of a folder that are equal in the column ``portion`` go to the same file. A file is in the order of
+    the columns ``key``, and its records that are equal in them are copies and are written once.
     """
-    spark = records.sparkSession
-    tasks = shuffle_partitions(spark)
-    dealt = records.select(F.pmod(F.hash(*folders, "portion"), F.lit(tasks)).alias("task"), *folders, "record")
-    heads = dealt.drop("record").distinct().withColumn("record", csv_record([F.lit(text) for text in headings]))
-    lines = heads.withColumn("rank", F.lit(0)).union(dealt.withColumn("rank", F.lit(1)))
-    ordered = lines.repartitionById(tasks, "task").sortWithinPartitions(*folders, "rank").drop("task", "rank")
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy(*folders).text(path, lineSep=RECORD_END)
-    change_suffix(spark, f"{path}{'/*' * len(folders)}", ".txt", ".csv")
+    writer = file_lines(records, headings, folders, key).write.option("maxRecordsPerFile", 0)
+    writer.partitionBy(*folders).text(path, lineSep=RECORD_END)
+    change_suffix(records.sparkSession, f"{path}{'/*' * len(folders)}", ".txt", ".csv")
+
+
+def file_lines(records: DataFrame, headings: Sequence[str], folders: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """What each task of :func:`write_records` writes. One shuffle and one sort also serve to drop the copies."""
+    tasks = shuffle_partitions(records.sparkSession)
+    task = F.pmod(F.hash(*folders, "portion"), F.lit(tasks)).alias("task")
+    dealt = records.select(task, *folders, F.lit(1).alias("rank"), *key, "record")
+    head = {"rank": F.lit(0), "record": csv_record([F.lit(text) for text in headings])}
+    heads = dealt.select("task", *folders).distinct().withColumns(head)
+    lines = heads.unionByName(dealt, allowMissingColumns=True).repartitionById(tasks, "task")
+    order = [*folders, "task", "rank", *key]
+    once = lines.groupBy(order).agg(F.first("record").alias("record"))
+    return once.sortWithinPartitions(order).select(*folders, "record")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablon.jobs import JOBS
 from tablon.plans.crawl.planning import request_plan
 from tablon.plans.customers.retention import match_unknown
+from tablon.sinks.excel_csv import file_lines
 from tests.support.rows import request, table
 
 
@@ -29,6 +30,16 @@ def test_ordinary_crawls_are_shuffled_and_sorted_once(plan_of):
     assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
 
 
+def test_copies_of_a_line_are_dropped_in_the_shuffle_for_the_files(spark, capsys):
+    records = spark.range(6).selectExpr("id DIV 6 AS run", "0 AS portion", "id % 3 AS line", "string(id % 3) AS record")
+    lines = file_lines(records, ["heading"], ["run"], ["line"])
+    lines.explain("formatted")
+    steps = operators(capsys.readouterr().out)
+    # The other shuffle holds one row for each file's headings.
+    assert (steps.count("Exchange"), steps.count("Sort")) == (2, 1)
+    assert [line.record for line in lines.collect()] == ["heading", "0", "1", "2"]
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<advert_id:bigint,seen_at:timestamp,address:string>" in plan_of("street_types")
 
