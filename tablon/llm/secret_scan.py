@@ -8,7 +8,8 @@ Failing to reject randomness proves little for a short token, so the burden of p
 vector of scores stays near 1.6 for noise, but grows with the root of a token's length for words, names and paths.
 The null hypothesis is that a token is such ordinary text, and its p-value is the chance that this would score as low.
 The Benjamini-Hochberg procedure then runs over the whole corpus in each class of lengths, so that a flood of short
-identifiers neither hides long keys nor gets through on their strength.
+identifiers neither hides long keys nor gets through on their strength. Copies of a token all score the same, so they
+are one test: a path in every page's footer weighs no more than a name that occurs once.
 """
 
 import itertools
@@ -58,8 +59,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     value given to a password, secret, token or API key), ``access`` (an ``AKIA`` key), ``hex`` (24 or more
     hexadecimal digits) and ``random`` (any other token that the battery takes for noise).
 
-    A null or empty text has no spans, and an empty table gives no rows. Repeated rows are each returned, and each
-    counts towards the thresholds. No other column is read.
+    A null or empty text has no spans, and an empty table gives no rows. Repeated rows are each returned, but a token
+    counts once towards the thresholds, however often it occurs. No other column is read.
     """
     thresholds = evidence_thresholds(docs, false_discovery_rate)
     text = F.coalesce("text", F.lit(""))
@@ -92,10 +93,10 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate
 
 
 def evidence_thresholds(docs: DataFrame, false_discovery_rate: float) -> dict[int, int]:
-    """For each class of lengths with any discovery, the least evidence that makes one, from all tokens of ``docs``."""
+    """For each class of lengths with any discovery, the least evidence that makes one, from all distinct tokens."""
     token = F.col("token")
     tokens = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_LONG_TOKEN), 0)).alias("token"))
-    histogram = tokens.where(_is_encoded(token)).groupBy(_length_class(token), _evidence(token)).count()
+    histogram = tokens.where(_is_encoded(token)).distinct().groupBy(_length_class(token), _evidence(token)).count()
     thresholds = {
         length_class: benjamini_hochberg([cell[1:] for cell in cells], false_discovery_rate)
         for length_class, cells in itertools.groupby(sorted(histogram.collect()), lambda cell: cell[0])

@@ -86,12 +86,31 @@ def test_the_battery_finds_unknown_keys_and_spares_names(spark):
     assert [name for name in ORDINARY if any(span["kind"] == "random" for span in found[f"é {name}."])] == []
 
 
-def test_a_flood_of_names_raises_the_bar_only_for_their_length(spark):
+@pytest.mark.parametrize(
+    "token", ["getElementsByTagName2", "org/licenses/by-nc-sa/4", "".join(Random(6).choices(BASE62, k=30))]
+)
+def test_copies_of_a_token_do_not_change_which_keys_are_found(spark, token):
+    # The keys are made up for the test.
+    random = Random(5)
+    keys = ["".join(random.choices(BASE62, k=length)) for length in (22, 24) * 100]
+
+    def found_beside(*texts: str) -> set[str]:
+        found = find_secrets(documents(spark, [*keys, *texts])).where(F.size("secrets") > 0)
+        return {text for (text,) in tuples(found.where(F.col("doc_id") < len(keys)), "text")}
+
+    beside_one = found_beside(token)
+    assert len(beside_one) > 150
+    assert found_beside(f"{token} " * 20_000) == beside_one
+    assert found_beside(*(f"page {number} {token}" for number in range(3000))) == beside_one
+
+
+def test_a_flood_of_distinct_names_raises_the_bar_only_for_their_length(spark):
     random = Random(4)
     keys = ["".join(random.choices(BASE62, k=length)) for length in (22, 40) * 100]
 
     def found_by_length(names: int) -> dict[int, int]:
-        found = find_secrets(documents(spark, [*keys, "getElementsByTagName2 " * names]))
+        flood = " ".join(f"getElementsByTagName{number}" for number in range(names))
+        found = find_secrets(documents(spark, [*keys, flood]))
         return Counter(len(text) for (text,) in tuples(found.where(F.size("secrets") > 0), "text"))
 
     alone, flooded = found_by_length(0), found_by_length(20_000)
