@@ -46,27 +46,7 @@ def near_duplicate_classes(
     but names no class and is kept only if no row of its class has an id. An empty table gives no rows.
     """
     rows, sets = _rows_and_sets(docs, width, percent)
-    components = connected_components(store(_links(sets, percent, sets_per_part)))
-
-    precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
-    worded = rows.where(F.col("size") > 0)
-    linked = sets.select(*_SET, "node").join(components, "node")
-    per_set = store(worded.groupBy(_SET).agg(F.min(precedence).alias("first_copy")).join(linked, _SET, "left"))
-    in_class = per_set.where(F.col("component").isNotNull())
-    per_class = store(in_class.groupBy("component").agg(F.min("first_copy").alias("first")))
-    firsts = in_class.join(per_class, "component").select(*_SET, "first")
-    firsts = firsts.union(per_set.where(F.col("component").isNull()).select(*_SET, "first_copy"))
-    return (
-        worded.join(firsts, _SET)
-        .unionByName(rows.where(F.col("size") == 0).withColumn("first", precedence))
-        .select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.col("first.doc_id").alias("component_id"),
-            "row_key",
-            (F.col("first.row_key") == F.col("row_key")).alias("kept"),
-        )
-    )
+    return _classes(rows, sets, store(_links(sets, percent, sets_per_part)))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -89,17 +69,65 @@ def count_links(
     meet, in tiles of a bounded size. Classes alone need no such meeting.
     """
     rows, sets = _rows_and_sets(docs, width, percent)
+    counted, _ = _counts_and_edges(rows, sets, percent, sets_per_part)
+    return counted.select("doc_id", "n_links", "similarity")
+
+
+def classes_with_link_counts(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, sets_per_part: int = SETS_PER_PART
+) -> DataFrame:
+    """The rows of :func:`near_duplicate_classes`, each with the ``n_links`` of :func:`count_links`.
+
+    The comparisons that count the links also connect the classes, so the join runs once.
+    """
+    rows, sets = _rows_and_sets(docs, width, percent)
+    counted, edges = _counts_and_edges(rows, sets, percent, sets_per_part)
+    return _classes(store(counted.drop("similarity")), sets, edges, "n_links")
+
+
+def _classes(rows: DataFrame, sets: DataFrame, edges: DataFrame, *further: str) -> DataFrame:
+    """Each row with the class that the ``edges`` between nodes put it in, and with its ``further`` columns."""
+    components = connected_components(edges)
+
+    precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
+    worded = rows.where(F.col("size") > 0)
+    linked = sets.select(*_SET, "node").join(components, "node")
+    per_set = store(worded.groupBy(_SET).agg(F.min(precedence).alias("first_copy")).join(linked, _SET, "left"))
+    in_class = per_set.where(F.col("component").isNotNull())
+    per_class = store(in_class.groupBy("component").agg(F.min("first_copy").alias("first")))
+    firsts = in_class.join(per_class, "component").select(*_SET, "first")
+    firsts = firsts.union(per_set.where(F.col("component").isNull()).select(*_SET, "first_copy"))
+    return (
+        worded.join(firsts, _SET)
+        .unionByName(rows.where(F.col("size") == 0).withColumn("first", precedence))
+        .select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.col("first.doc_id").alias("component_id"),
+            "row_key",
+            (F.col("first.row_key") == F.col("row_key")).alias("kept"),
+            *further,
+        )
+    )
+
+
+def _counts_and_edges(
+    rows: DataFrame, sets: DataFrame, percent: int, sets_per_part: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with ``n_links`` and ``similarity``, and edges between nodes that connect what the links connect."""
     copies = store(rows.where(F.col("size") > 0).groupBy(_SET).agg(F.count("*").alias("copies")))
     weighted = sets.join(copies, _SET).select("node", "size", "tokens", "copies")
     opened = _opened(_usual_roles(_visits(sets, percent, sets_per_part)), weighted)
-    found = compare_in_tiles(opened, partial(_count_tile, percent), "node bigint, links bigint, similarity double")
+    schema = "node bigint, root bigint, links bigint, similarity double"
+    found = store(compare_in_tiles(opened, partial(_count_tile, percent), schema))
     per_node = found.groupBy("node").agg(F.sum("links").alias("links"), F.max("similarity").alias("similarity"))
     per_set = copies.join(sets.select(*_SET, "node").join(per_node, "node"), _SET, "left").select(
         *_SET,
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.when(F.col("copies") > 1, 1.0).otherwise(F.col("similarity")).alias("similarity"),
     )
-    return rows.join(store(per_set), _SET, "left").select("doc_id", "n_links", "similarity").fillna(0, "n_links")
+    counted = rows.join(store(per_set), _SET, "left").fillna(0, "n_links")
+    return counted, found.select("node", "root").toDF("src", "dst")
 
 
 def _rows_and_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -226,7 +254,11 @@ def _count_tile(percent: int, tile: pa.RecordBatch, queries: np.ndarray, targets
     ends = np.concatenate([queries, targets])
     links = np.concatenate([is_link @ copies[targets], (copies[queries] * is_visitor) @ is_link])
     highest = np.concatenate([jaccard.max(axis=1), jaccard.max(axis=0)])
-    return {"node": node[ends[links > 0]], "links": links[links > 0], "similarity": highest[links > 0]}
+    linked = np.concatenate([is_link.any(axis=1), is_link.any(axis=0)])
+    query, target = np.nonzero(is_link)
+    root = roots(len(tile), np.stack([queries[query], targets[target]]))
+    ends = ends[linked]
+    return {"node": node[ends], "root": node[root[ends]], "links": links[linked], "similarity": highest[linked]}
 
 
 def _overlaps_and_unions(tile: pa.RecordBatch, queries: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -13,7 +13,7 @@ from tablon.llm.archive import ContentArchive
 from tablon.llm.corpus import held_out, read_corpus
 from tablon.llm.decontamination import contamination_report
 from tablon.llm.embedding_dedup import group_similar_vectors
-from tablon.llm.jaccard_join import near_duplicate_classes
+from tablon.llm.jaccard_join import classes_with_link_counts
 from tablon.llm.kneser_ney import fit_ngram_model, score_texts
 from tablon.llm.language_id import fit_language_model, identify_languages
 from tablon.llm.packing import cut_into_pieces, pack_pieces
@@ -118,8 +118,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose five-word shingles have a Jaccard similarity of at least 0.75."""
-    return near_duplicate_classes(read_corpus(spark, data_dir, "documents")).drop("row_key")
+    """Group the documents whose five-word shingles have a Jaccard similarity of at least 0.75.
+
+    ``n_links`` is the number of other rows that are so similar to the row itself.
+    """
+    return classes_with_link_counts(read_corpus(spark, data_dir, "documents")).drop("row_key")
 
 
 JOBS = {

@@ -1,13 +1,14 @@
 """The Jaccard join against all pairs."""
 
 import itertools
+from collections import Counter
 from random import Random
 
 import pytest
 
-from tablon.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_classes
+from tablon.llm.jaccard_join import classes_with_link_counts, count_links, drop_near_duplicates, near_duplicate_classes
 from tablon.llm.jobs import near_duplicate_documents
-from tests.llm.support import documents, frame, prose, with_clashes
+from tests.llm.support import corpus_folder, documents, frame, prose, with_clashes
 from tests.support.brute_force import components
 from tests.support.rows import landed, tuples
 
@@ -73,6 +74,31 @@ def test_link_counts_are_those_of_all_pairs(spark):
     ]
 
 
+def test_classes_and_counts_from_the_same_tiles_are_those_of_all_pairs(spark):
+    texts = tangled_texts()
+    ends = Counter(itertools.chain(*links_of(shingle_sets(texts))))
+    result = classes_with_link_counts(documents(spark, texts).repartition(5), sets_per_part=6)
+    assert tuples(result, *COLUMNS, "n_links") == [(*row, ends[row[0]]) for row in by_all_pairs(texts)]
+
+
+def test_the_job_gives_each_row_its_class_and_its_number_of_links(spark, tmp_path):
+    # Each row with its class and its number of links. The last three are a chain.
+    rows = [
+        (None, "a b", 3, 2),
+        (0, None, 0, 0),
+        (1, "", 1, 0),
+        (3, "another text", 3, 0),
+        (3, "A\tb", 3, 2),
+        (3, "A\tb", 3, 2),
+        (4, "1 2 3 4 5 6 7", 4, 1),
+        (5, "1 2 3 4 5 6 7 8", 4, 2),
+        (6, "1 2 3 4 5 6 7 8 9", 4, 1),
+    ]
+    result = near_duplicate_documents(spark, corpus_folder(tmp_path, documents=[row[:2] for row in rows]))
+    assert result.columns == [*COLUMNS, "kept", "n_links"]
+    assert tuples(result, "doc_id", "component_id", "n_links") == [(row[0], *row[2:]) for row in rows]
+
+
 def test_link_counts_of_odd_rows_and_of_none(spark):
     # Each row with its number of links and its highest similarity.
     rows = [
@@ -89,6 +115,7 @@ def test_link_counts_of_odd_rows_and_of_none(spark):
     docs = with_clashes(frame(spark, "documents", [row[:2] for row in rows]), "n_links", "copies", "size")
     assert tuples(count_links(docs), "doc_id", "n_links", "similarity") == [(row[0], *row[2:]) for row in rows]
     assert count_links(documents(spark, [])).isEmpty()
+    assert classes_with_link_counts(documents(spark, [])).isEmpty()
 
 
 def test_the_samples_are_classed_as_by_all_pairs(spark, sample_dir):
