@@ -30,7 +30,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in each document.
 
-    ``spans`` lists all as ``kind:start:end``. ``base_sha256`` digests those that the fixed patterns find.
+    ``spans`` lists all as ``kind:start:end``. ``base_sha256`` digests those that the fixed patterns find. A span
+    covers its pattern's whole match, so that of an assignment starts at the keyword.
     """
 
     def listed(spans: Column) -> Column:
@@ -39,7 +40,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return find_secrets(read_corpus(spark, data_dir, "documents")).select(
+    return find_secrets(read_corpus(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         F.sha2(listed(F.filter("secrets", lambda span: span.kind != "random")), 256).alias("base_sha256"),

@@ -52,12 +52,13 @@ _LONGEST_CLASS = 8
 _SUMS_PER_BLOCK = 512
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``, the spans (``kind``, ``start``, ``end``) in each whole ``text``, by start and then by kind.
 
     Positions count code points from 0, and ``end`` is exclusive. The kinds, which may overlap, are ``assign`` (the
     value given to a password, secret, token or API key), ``access`` (an ``AKIA`` key), ``hex`` (24 or more
-    hexadecimal digits) and ``random`` (any other token that the battery takes for noise).
+    hexadecimal digits) and ``random`` (any other token that the battery takes for noise). With ``whole_matches``, an
+    ``assign`` span starts at the keyword, not at the value.
 
     A null or empty text has no spans, and an empty table gives no rows. Repeated rows are each returned, but a token
     counts once towards the thresholds, however often it occurs. No other column is read.
@@ -67,7 +68,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     assigned = F.filter(_matches(text, _ASSIGNMENT, 2), lambda match: F.length(match.token) >= _SHORTEST_ASSIGNED)
     noise = F.filter(_matches(text, _LONG_TOKEN), lambda match: _is_noise(match.token, thresholds))
     by_kind = [assigned, _matches(text, _ACCESS_KEY), _matches(text, _HEX_RUN), noise]
-    spans = F.sort_array(F.concat(*(_ranked(matches, rank) for rank, matches in enumerate(by_kind))))
+    spans = F.sort_array(F.concat(*(_ranked(found, rank, whole_matches) for rank, found in enumerate(by_kind))))
     return docs.withColumn("secrets", let(spans, _named_spans))
 
 
@@ -187,15 +188,19 @@ def _is_noise(token: Column, thresholds: Mapping[int, int]) -> Column:
 
 
 def _matches(text: Column, pattern: str, last_group: int = 0) -> Column:
-    """``token`` and ``end`` of the leftmost matches that do not overlap, or of the group with which they end."""
+    """``start``, ``end`` and ``token`` of the leftmost matches that do not overlap.
+
+    The token is the match, or the group with which it ends.
+    """
+
+    def locate(match: Column, end: Column) -> Column:
+        token = F.regexp_extract(match, pattern, last_group) if last_group else match
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"), token.alias("token"))
 
     def placed(matched: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matched))
         advances = F.zip_with(gaps, matched, lambda gap, match: F.length(gap) + F.length(match))
-        tokens = F.regexp_extract_all(text, F.lit(pattern), last_group) if last_group else matched
-        located = F.zip_with(
-            tokens, let(advances, _running_sums), lambda token, end: F.struct(token.alias("token"), end.alias("end"))
-        )
+        located = F.zip_with(matched, let(advances, _running_sums), locate)
         return F.when(F.size(matched) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
@@ -217,24 +222,28 @@ def _append_sum(sums: Column, value: Column) -> Column:
     return F.concat(sums, F.array(F.element_at(sums, -1) + value))
 
 
-def _ranked(matches: Column, rank: int) -> Column:
+def _ranked(matches: Column, rank: int, whole_matches: bool) -> Column:
     def span(match: Column) -> Column:
-        start = match.end - F.length(match.token)
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), match.end.alias("end"))
+        token_start = match.end - F.length(match.token)
+        start = (match.start if whole_matches else token_start).alias("start")
+        return F.struct(token_start.alias("token_start"), F.lit(rank).alias("rank"), start, match.end.alias("end"))
 
     return F.transform(matches, span)
 
 
 def _named_spans(spans: Column) -> Column:
-    """Name the kinds of sorted spans, and leave out noise that a pattern has found as well."""
+    """Of spans in the order of their tokens, leave out noise that a pattern has found too; sort and name the rest."""
 
     def is_new(span: Column, place: Column) -> Column:
         before = F.get(spans, place - 1)
-        is_known = before.start.eqNullSafe(span.start) & (before.end >= span.end)
+        is_known = before.token_start.eqNullSafe(span.token_start) & (before.end >= span.end)
         return (span.rank != KINDS.index("random")) | ~is_known
 
+    def start_first(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("start", "rank", "end")))
+
     def named(span: Column) -> Column:
         kind = F.get(F.lit(list(KINDS)), span.rank)
         return F.struct(kind.alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
-    return F.transform(F.filter(spans, is_new), named)
+    return F.transform(F.sort_array(F.transform(F.filter(spans, is_new), start_first)), named)

@@ -38,7 +38,7 @@ ORDINARY = (
 
 def by_patterns(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, shortest)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -64,6 +64,15 @@ def test_the_patterns_agree_with_python(spark, sample_dir, tmp_path):
     assert not runs_python(result)
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_masked_from_its_value(spark, tmp_path):
+    text = f"😀 token = '{'0f' * 12}' secret:{''.join(Random(2).choices(BASE62, k=50))} passwd=short"
+    report = scan_secrets(spark, corpus_folder(tmp_path, documents=[(1, text)]))
+    spans = "assign:2:35,hex:11:35,assign:37:94"
+    assert tuples(report, "spans", "base_sha256") == [(spans, hashlib.sha256(spans.encode()).hexdigest())]
+    masked = "😀 token = '[SECRET]' secret:[SECRET] passwd=short"
+    assert tuples(redact_secrets(documents(spark, [text])), "text") == [(masked,)]
+
+
 def test_the_scores_are_those_of_the_textbook(spark):
     token = "".join(Random(2).choices(BASE62, k=50))
     symbols = np.array([BASE62.index(letter) for letter in token])
