@@ -26,6 +26,12 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned
 
 
+def bundle(scanned: DataFrame) -> DataFrame:
+    """Read very many small files in about as many tasks as a shuffle has. Spark would start one for every few files."""
+    spark = scanned.sparkSession
+    return scanned.coalesce(max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism))
+
+
 def before_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Divide rows among all tasks by ``keys``, however few they are, because each is about to become many.
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tablon.plans.delivery.batches import split_batch_lines
 from tablon.scratch import cached, materialize, output_folder
-from tablon.sinks.run_files import RunFiles, RunLedger
+from tablon.sinks.run_files import Revision, RunFiles, RunLedger
 from tablon.sources.listing_fields import FIELD_NAMES
-from tablon.sources.results_folder import list_files, read_error_lines, read_result_records
+from tablon.sources.results_folder import file_pattern, list_files, read_error_lines, read_result_records
 from tablon.sources.tables import read_table
 
 _ORIGIN = "file_id bigint, path string, run_id bigint"
@@ -18,13 +18,14 @@ class ImportedFolder:
     """The ``listings``, ``adverts`` and ``unreadable`` lines of a results folder, each row with its file and run.
 
     A file is read again, and its rows replaced, only when it has changed or has come to belong to another run.
+    The rows of one import share a few large Parquet files, however many small files they came from.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self._ledger = RunLedger(spark, output, key="file_id")
         cells = ", ".join(f"{name} string" for name in FIELD_NAMES)
-        self.listings = RunFiles(self._ledger, "listings", f"{_ORIGIN}, {cells}", ["file_id"])
-        self.adverts = RunFiles(self._ledger, "adverts", _ADVERT_SCHEMA, ["file_id"])
+        self.listings = RunFiles(self._ledger, "listings", f"{_ORIGIN}, {cells}")
+        self.adverts = RunFiles(self._ledger, "adverts", _ADVERT_SCHEMA)
         self.unreadable = RunFiles(self._ledger, "unreadable", f"{_ORIGIN}, line string")
         self._line_counts = RunFiles(self._ledger, "line_counts", "file_id bigint, count bigint")
 
@@ -33,16 +34,19 @@ class ImportedFolder:
         spark, files = runs.sparkSession, materialize(list_files(folder, runs))
         with self._ledger.revise(files.withColumn("digest", F.xxhash64("digest", "run_id"))) as revision:
             if revision.runs:
-                changed = [(file.kind, f"{folder}/{file.path}") for file in revision.select(files).collect()]
-                results, errors = ([path for kind, path in changed if kind == one] for one in ("items", "jsonError"))
-                self.listings.write(read_result_records(spark, results).join(files, "file_id"), revision)
-                lines = read_error_lines(spark, errors)
-                self._line_counts.write(lines.groupBy("file_id").count(), revision)
-                with cached(split_batch_lines(lines).join(files, "file_id")) as elements:
-                    self.adverts.write(elements.where("readable"), revision)
-                    self.unreadable.write(elements.where(~F.col("readable")), revision)
+                changed = revision.select(files)
+                if results := _paths_to_read(folder, "items", files, changed):
+                    self.listings.write(read_result_records(spark, results).join(files, "file_id"), revision)
+                if errors := _paths_to_read(folder, "jsonError", files, changed):
+                    self._write_batches(read_error_lines(spark, errors), files, revision)
         return self._account_for(files)
 
+    def _write_batches(self, lines: DataFrame, files: DataFrame, revision: Revision) -> None:
+        self._line_counts.write(lines.groupBy("file_id").count().join(files, "file_id", "left_semi"), revision)
+        with cached(split_batch_lines(lines).join(files, "file_id")) as elements:
+            self.adverts.write(elements.where("readable"), revision)
+            self.unreadable.write(elements.where(~F.col("readable")), revision)
+
     def _account_for(self, files: DataFrame) -> DataFrame:
         ids = self.listings.read().select("file_id", "id").union(self.adverts.read().select("file_id", "advert_key"))
         loaded = ids.groupBy("file_id").agg(
@@ -56,6 +60,13 @@ class ImportedFolder:
         return report.fillna(0, totals)
 
 
+def _paths_to_read(folder: str, kind: str, files: DataFrame, changed: DataFrame) -> list[str]:
+    """The changed files of a kind. If that is all of them, their pattern, which Spark need not check path by path."""
+    is_of_kind = F.col("kind") == kind
+    paths = [f"{folder}/{path}" for (path,) in changed.where(is_of_kind).select("path").collect()]
+    return [file_pattern(folder, kind)] if paths and len(paths) == files.where(is_of_kind).count() else paths
+
+
 def import_results_folder(
     spark: SparkSession, data_dir: str, output: str | None = None, fetcher_folder: str | None = None
 ) -> DataFrame:

@@ -3,7 +3,9 @@
 Results do not depend on these settings: every job also runs in a session that the caller made.
 """
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_TASKS_PER_CORE = 4
+# Jobs may share a session from several threads; whichever block ends last restores the session's own setting.
+_earlier_values: dict[tuple[SparkSession, str], list[str]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies.
@@ -42,3 +49,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting, on which no result may depend, for the actions inside the block."""
+    with _settings_lock:
+        _earlier_values.setdefault((spark, name), []).append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(name, _earlier_values[spark, name].pop())
+            if not _earlier_values[spark, name]:
+                del _earlier_values[spark, name]
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the readers made inside the block list their paths in a few tasks per core, not in a task per path."""
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))

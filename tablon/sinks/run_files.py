@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,11 +19,14 @@ from pyspark.sql.types import StructType
 from tablon.functions.bitmaps import block_of, word_of
 from tablon.functions.utc import UNKNOWN_STAMP, run_stamp
 from tablon.scratch import exists, glob, hadoop_path
-from tablon.session import no_rows
+from tablon.session import listing_in_bulk, no_rows
 from tablon.sinks.versioned import keyed_table
 
 RUN_FOLDERS = ("run_id", "name")
 
+# More runs than this are joined, since a longer list makes every plan and every task large.
+_MOST_LISTED_RUNS = 1000
+
 
 def with_run_name(rows: DataFrame, runs: DataFrame, prefix: str) -> DataFrame:
     """Add ``name``: the prefix followed by the start time of the row's run, or by ``unknown``."""
@@ -57,8 +61,13 @@ class Revision:
     runs: list[int]
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """The rows of these runs, by a filter that reaches the scan."""
-        return rows.where(f"{self.key} IN ({', '.join(f'{run}L' for run in self.runs)})")
+        """The rows of these runs, without a shuffle. A filter on the runs, or on their range, reaches the scan."""
+        if len(self.runs) <= _MOST_LISTED_RUNS:
+            return rows.where(f"{self.key} IN ({', '.join(f'{run}L' for run in self.runs)})")
+        known = [run for run in self.runs if run is not None]
+        runs = rows.sparkSession.createDataFrame(pa.table({self.key: known}))
+        in_range = rows.where(F.col(self.key).between(min(known), max(known)))
+        return in_range.join(F.broadcast(runs), self.key, "left_semi").select(rows.columns)
 
 
 class RunLedger:
@@ -122,7 +131,7 @@ class RunFiles:
     """The output ``name`` of a job: plain files in a level of folders per column of ``folders``.
 
     The ledger's key is one of these, and a large run is written by many tasks, as many files. Without ``folders``,
-    which suits small outputs, the runs of a revision share its files.
+    which suits tables and small outputs, the runs of a revision share its files.
     """
 
     ledger: RunLedger
@@ -134,20 +143,21 @@ class RunFiles:
 
     def read(self) -> DataFrame:
         """The current rows of all runs. Later writes do not change the result."""
-        ledger, is_current = self.ledger, F.lit(True)
+        ledger, partly = self.ledger, {}
         if self.folders:
             paths = ledger.current_folders(self.name, self.folders.index(ledger.key))
         else:
             live = ledger.live_revisions()
             paths = [f"{ledger.folder}/{self.name}/revision={revision}" for revision in live]
-            if partly := {revision: runs for revision, runs in live.items() if runs}:
-                current = [f"{revision}/{run}" for revision, runs in partly.items() for run in runs]
-                is_current = ~F.col("revision").isin(*partly) | F.concat_ws("/", "revision", ledger.key).isin(current)
+            paths = [path for path in paths if exists(ledger.spark, path)]
+            partly = {revision: runs for revision, runs in live.items() if runs}
         if not paths:
             return no_rows(ledger.spark, self.schema)
         reader = ledger.spark.read.schema(f"{self.schema}, revision string").options(**self.options)
-        rows = reader.load(paths, self.file_format, basePath=f"{ledger.folder}/{self.name}")
-        return rows.where(is_current).select(StructType.fromDDL(self.schema).names)
+        with listing_in_bulk(ledger.spark):
+            rows = reader.load(paths, self.file_format, basePath=f"{ledger.folder}/{self.name}")
+        current = _without_superseded(rows, ledger.key, partly) if partly else rows
+        return current.select(StructType.fromDDL(self.schema).names)
 
     def write(self, rows: DataFrame, revision: Revision) -> None:
         """Write all rows that the runs of ``revision`` have."""
@@ -158,3 +168,10 @@ class RunFiles:
     def path_of(self, revision: Revision) -> str:
         """The folder for the files of a revision."""
         return f"{self.ledger.folder}/{self.name}/revision={revision.name}"
+
+
+def _without_superseded(rows: DataFrame, key: str, partly: Mapping[str, list[int]]) -> DataFrame:
+    """Of the revisions in ``partly``, keep only the rows of the runs that it names."""
+    pairs = [{"revision": revision, key: run, "_current": True} for revision, runs in partly.items() for run in runs]
+    current = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(pairs)))
+    return rows.join(current, ["revision", key], "left").where(~F.col("revision").isin(*partly) | F.col("_current"))

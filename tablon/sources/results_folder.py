@@ -1,18 +1,29 @@
 """The fetcher's own output: result files and error files, named after the start time of the run that wrote them."""
 
+import json
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablon.functions.text import look_up
 from tablon.functions.utc import run_stamp
-from tablon.scratch import hadoop_path
-from tablon.session import no_rows
+from tablon.operators.partitioning import bundle
+from tablon.scratch import exists
+from tablon.session import listing_in_bulk, no_rows
 from tablon.sinks.excel_csv import EXCEL_CSV
 from tablon.sources.listing_fields import FIELD_NAMES, HEADINGS
 
 # The subfolder of each kind of file. A file's name is its kind, a run's stamp and ".csv".
 SUBFOLDERS = {"items": "results", "jsonError": "results/notfound"}
+_FILE_NAME = rf"(?s)\A({'|'.join(SUBFOLDERS)})(.*)\.csv\z"
+
+
+def file_pattern(folder: str, kind: str) -> str:
+    """The pattern that all files of a kind match."""
+    return f"{folder}/{SUBFOLDERS[kind]}/{kind}*.csv"
 
 
 def list_files(folder: str, runs: DataFrame) -> DataFrame:
@@ -20,20 +31,17 @@ def list_files(folder: str, runs: DataFrame) -> DataFrame:
 
     ``run_id`` is that of the only run with the file's stamp, and null if there are several or none.
     """
-    spark, found = runs.sparkSession, []
-    for kind, subfolder in SUBFOLDERS.items():
-        file_system, pattern = hadoop_path(spark, f"{folder}/{subfolder}/{kind}*.csv")
-        for status in file_system.globStatus(pattern) or ():
-            name = status.getPath().getName()
-            stamp = name.removeprefix(kind).removesuffix(".csv")
-            found.append((f"{subfolder}/{name}", name, kind, stamp, status.getLen(), status.getModificationTime()))
-    schema = "path string, name string, kind string, stamp string, length bigint, modified bigint"
+    spark = runs.sparkSession
+    patterns = [file_pattern(folder, kind) for kind in SUBFOLDERS]
+    files = _matching_files(spark, [pattern for pattern in patterns if exists(spark, pattern)])
+    kind, stamp = (F.regexp_extract("name", _FILE_NAME, group) for group in (1, 2))
     only_run = F.when(F.count("*") == 1, F.min("run_id")).alias("run_id")
     stamps = runs.groupBy(run_stamp("started_at").alias("stamp")).agg(only_run)
     return (
-        spark.createDataFrame(found, schema)
+        files.where(F.col("name").rlike(_FILE_NAME))
+        .withColumns({"kind": kind, "stamp": stamp, "path": F.concat_ws("/", look_up(SUBFOLDERS, kind), "name")})
         .join(stamps, "stamp", "left")
-        .select("path", "kind", "run_id", _file_id(F.col("name")), F.xxhash64("length", "modified").alias("digest"))
+        .select("path", "kind", "run_id", "file_id", "digest")
     )
 
 
@@ -42,15 +50,32 @@ def read_result_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         return no_rows(spark, ", ".join(["file_id bigint", *(f"{name} string" for name in FIELD_NAMES)]))
     reader = spark.read.schema(", ".join(f"`{heading}` string" for heading in HEADINGS)).options(**EXCEL_CSV)
-    records = reader.csv(list(paths), enforceSchema=False).select(_id_of_own_file(), *HEADINGS)
-    return records.toDF("file_id", *FIELD_NAMES).fillna("")
+    with listing_in_bulk(spark):
+        records = reader.csv(list(paths), enforceSchema=False).select(_id_of_own_file(), *HEADINGS)
+    return bundle(records).toDF("file_id", *FIELD_NAMES).fillna("")
 
 
 def read_error_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``file_id`` and ``line`` of each batch in some error files."""
     if not paths:
         return no_rows(spark, "file_id bigint, line string")
-    return spark.read.text(list(paths)).select(_id_of_own_file(), F.col("value").alias("line"))
+    with listing_in_bulk(spark):
+        return bundle(spark.read.text(list(paths)).select(_id_of_own_file(), F.col("value").alias("line")))
+
+
+def _matching_files(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """``file_id``, ``name`` and ``digest``, without opening any file. A scan skips empty files, but lists them."""
+    if not patterns:
+        return no_rows(spark, "file_id bigint, name string, digest bigint")
+    with listing_in_bulk(spark):
+        found = spark.read.load(patterns, "binaryFile")
+    # DataFrame.inputFiles would fetch each name from the JVM in a call of its own.
+    listed = found._jdf.inputFiles()
+    uris = json.loads(spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString(listed))
+    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in uris], pa.string())
+    files = spark.createDataFrame(pa.table({"name": names})).select("name", _file_id(F.col("name")))
+    digests = found.select(_id_of_own_file(), F.xxhash64("length", F.unix_millis("modificationTime")).alias("digest"))
+    return files.join(bundle(digests), "file_id", "left").fillna(0, "digest")
 
 
 def _id_of_own_file() -> Column:

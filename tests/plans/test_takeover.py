@@ -5,6 +5,7 @@ import csv
 from tablon.plans.listings.takeover import ImportedFolder, import_results_folder
 from tests.support.layouts import HEADINGS
 from tests.support.rows import after, land, tuples
+from tests.support.tasks import tasks_per_stage
 
 RESULTS = "results/items2024-05-01_09-30-00.csv"
 ERRORS = "results/notfound/jsonError2024-05-01_09-30-01.csv"
@@ -44,3 +45,22 @@ def test_every_file_is_accounted_for_and_a_grown_one_doubles_no_row(spark, tmp_p
     append_results(["9"])
     assert run()[1] == (RESULTS, "items", 0, 8, 0, 8, 6)
     assert set(imported.adverts.read().inputFiles()) == untouched
+
+
+def test_many_small_files_share_tasks_and_table_files_and_are_replaced_one_by_one(spark, tmp_path):
+    def run():
+        return tuples(import_results_folder(spark, str(tmp_path), f"{tmp_path}/out").groupBy("loaded").count())
+
+    errors = tmp_path / "results/notfound"
+    errors.mkdir(parents=True)
+    for number in range(1100):
+        (errors / f"jsonError{number}.csv").write_text(f'[{{"id":{number}}}]\n', "utf-8")
+    land(tmp_path, "crawl_runs", [])
+    with tasks_per_stage(spark) as tasks:
+        assert run() == [(1, 1100)]
+    assert max(tasks) < 1100
+    assert len(ImportedFolder(spark, f"{tmp_path}/out").adverts.read().inputFiles()) <= 8
+
+    (errors / "jsonError0.csv").write_text('[{"id":0}]\n[{"id":"late"}]\n', "utf-8")
+    (errors / "jsonError1.csv").write_text("", "utf-8")
+    assert run() == [(0, 1), (1, 1098), (2, 1)]
