@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablon.functions.status import NOT_FOUND, is_error, is_ok
 from tablon.functions.text import look_up
 from tablon.functions.utc import utc_text
+from tablon.operators.partitioning import bundle
 from tablon.scratch import output_folder
 from tablon.sinks.run_files import RunFiles, RunLedger, digest_by_run, request_blocks, with_run_name
 from tablon.sources.tables import read_tables
@@ -40,7 +41,7 @@ def route_run_outputs(spark: SparkSession, data_dir: str, output: str | None = N
     """
     request_log, runs = read_tables(spark, data_dir, "request_log", "crawl_runs")
     return (
-        file_requests(request_log, runs, output_folder(spark, output))
+        bundle(file_requests(request_log, runs, output_folder(spark, output)))
         .groupBy("run_id", "kind", F.concat(look_up(FOLDERS, "kind"), "name").alias("folder"))
         .agg(
             F.count("*").alias("requests"),

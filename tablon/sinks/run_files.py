@@ -20,6 +20,7 @@ from tablon.functions.bitmaps import block_of, word_of
 from tablon.functions.utc import UNKNOWN_STAMP, run_stamp
 from tablon.scratch import exists, glob, hadoop_path
 from tablon.session import listing_in_bulk, no_rows
+from tablon.sinks.parquet_folders import write_parquet_folders
 from tablon.sinks.versioned import keyed_table
 
 RUN_FOLDERS = ("run_id", "name")
@@ -106,7 +107,7 @@ class RunLedger:
         for revision, runs in self.live_revisions().items():
             if runs:
                 folders += glob(self.spark, self._run_folders(name, revision, depth, f"{{{','.join(map(str, runs))}}}"))
-            elif exists(self.spark, self._run_folders(name, revision, depth, "*")):
+            elif exists(self.spark, f"{self.folder}/{name}/revision={revision}/{'*' if depth else self.key}=*"):
                 folders.append(f"{self.folder}/{name}/revision={revision}")
         return sorted(folders)
 
@@ -162,8 +163,13 @@ class RunFiles:
     def write(self, rows: DataFrame, revision: Revision) -> None:
         """Write all rows that the runs of ``revision`` have."""
         gathered = rows.select(StructType.fromDDL(self.schema).names).hint("rebalance", *self.folders)
-        writer = gathered.write.options(**self.options)
-        writer.save(self.path_of(revision), self.file_format, partitionBy=list(self.folders) or None)
+        file_system, location = hadoop_path(self.ledger.spark, self.path_of(revision))
+        uri = file_system.makeQualified(location).toUri()
+        if self.folders and self.file_format == "parquet" and not self.options and uri.getScheme() == "file":
+            write_parquet_folders(gathered, uri.getPath(), list(self.folders))
+        else:
+            writer = gathered.write.options(**self.options)
+            writer.save(self.path_of(revision), self.file_format, partitionBy=list(self.folders) or None)
 
     def path_of(self, revision: Revision) -> str:
         """The folder for the files of a revision."""

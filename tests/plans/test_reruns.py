@@ -13,6 +13,7 @@ from tablon.sinks.run_files import RunLedger
 from tablon.sources.tables import read_tables
 from tests.support.crashes import crash_at_write
 from tests.support.rows import after, land, request, response, tuples
+from tests.support.tasks import tasks_per_stage
 
 LATE_RUN = [{"run_id": 1, "started_at": after()}]
 
@@ -63,6 +64,17 @@ def test_requests_move_to_the_folder_of_a_late_run(spark, tmp_path):
         assert tuples(routed, "folder", "requests") == expected
 
 
+def test_many_runs_get_a_folder_each_but_not_a_task_each(spark, tmp_path):
+    runs = range(1100)
+    land(tmp_path, "request_log", [request(no, run_id=no) for no in runs] * 2)
+    land(tmp_path, "crawl_runs", [{"run_id": no, "started_at": after(seconds=no // 2)} for no in runs])
+    with tasks_per_stage(spark) as tasks:
+        routed = tuples(route_run_outputs(spark, str(tmp_path), f"{tmp_path}/out"), "run_id", "requests")
+    assert routed == [(no, 1) for no in runs]
+    assert len(list(tmp_path.glob("out/requests/*/kind=results/name=items2024-*/run_id=*/*.parquet"))) == len(runs)
+    assert max(tasks) < len(runs) / 2
+
+
 def test_an_error_line_is_neither_doubled_by_a_late_run_nor_kept_after_delivery(spark, tmp_path):
     land(tmp_path, "advert_outbox", [{"seq": 1, "run_id": 1, "advert_json": "{}"}])
     receipt = {"receipt_id": 1, "run_id": 1, "batch_no": 0, "sent_at": after(), "status": 200}

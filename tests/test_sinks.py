@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tablon.sinks.parquet_folders import write_parquet_folders
 from tablon.sinks.run_files import RunFiles, RunLedger
 from tablon.sinks.versioned import MOST_LIVE_VERSIONS, RUN_BUCKETS, VersionedTable, keyed_table, publish, read_published
 from tests.support.rows import tuples
@@ -95,3 +96,19 @@ def test_only_runs_with_a_new_digest_are_replaced_and_only_by_a_whole_write(spar
         write([(1, 11)], [(1, "x", "lost")], dies=True)
     write([(1, 10), (2, 21), (3, 31)], [(1, "x", "ignored"), (2, "w", "d")])
     assert tuples(files.read()) == [(1, "x", "a"), (1, "x", "a"), (2, "w", "d")]
+
+
+def test_folders_written_by_tasks_equal_those_of_spark_even_if_every_task_is_repeated(spark, tmp_path):
+    name = F.get(F.lit(["a/b=c: 5%", "ñ+😀", "", None]), (F.col("id") % 4).cast("int")).alias("name")
+    rows = spark.range(25_000, numPartitions=2).select(
+        "id", name, (F.col("id") % 3).alias("run_id"), F.timestamp_micros("id").alias("at")
+    )
+    rows.write.parquet(f"{tmp_path}/spark", partitionBy=["name", "run_id"])
+    for _ in range(2):
+        write_parquet_folders(rows, f"{tmp_path}/tasks", ["name", "run_id"])
+
+    def content(root: Path):
+        folders = {file.parent.relative_to(root) for file in root.rglob("*.parquet")}
+        return folders, tuples(spark.read.schema(rows.schema).parquet(str(root)))
+
+    assert content(tmp_path / "tasks") == content(tmp_path / "spark")
