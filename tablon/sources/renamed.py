@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from tablon.functions.json import WHITE_SPACE
 from tablon.functions.loose_keys import AMOUNT_KEYS, LISTING_KEYS, OWNER_KEYS, QUOTE_KEYS, KeyPatterns
@@ -30,6 +30,8 @@ _INNER_KEYS = {
     "rate": AMOUNT_KEYS,
     "rate_with_service_fee": AMOUNT_KEYS,
 }
+# A decoded body is many times its text, so a piece is handed on once it has this many bodies or characters.
+_BODIES_PER_PIECE, _CHARACTERS_PER_PIECE = 1024, 1 << 20
 
 
 def parse_renamed_responses(responses: DataFrame) -> DataFrame:
@@ -39,21 +41,33 @@ def parse_renamed_responses(responses: DataFrame) -> DataFrame:
     position and its last value. The last paging flag ends paging if it is false, null, 0 or empty.
     """
     ship_library(responses.sparkSession)
-    elements = ArrayType(element_schema(FIELD_NAMES))
-    schema = StructType.fromDDL("own_flag boolean, reason string").add("elements", elements)
-    arrow_type = to_arrow_type(schema)
-
-    @F.arrow_udf(schema)
-    def read_bodies(bodies: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([_read_body(body.as_py() or "")], arrow_type) for body in bodies])
-
-    parsed = responses.withColumn("content", read_bodies(F.when(is_ok(), F.make_valid_utf8("body"))))
+    content = F.arrow_udf(read_bodies, _content_schema())
+    parsed = responses.withColumn("content", content(F.when(is_ok(), F.make_valid_utf8("body"))))
     reason = F.when(is_ok(), F.col("content.reason"))
     columns = {name: F.col("content")[name] for name in ("own_flag", "elements")}
     unreadable = {"reason": reason, "body": F.when(reason.isNotNull(), F.col("body"))}
     return parsed.withColumns(columns | unreadable).drop("content")
 
 
+def read_bodies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """What each body says, in order, in pieces whose size does not depend on that of the batches."""
+    arrow_type = to_arrow_type(_content_schema())
+    for bodies in batches:
+        piece, characters = [], 0
+        for number, body in enumerate(bodies, 1):
+            text = body.as_py() or ""
+            piece.append(_read_body(text))
+            characters += len(text)
+            if number == len(bodies) or len(piece) == _BODIES_PER_PIECE or characters >= _CHARACTERS_PER_PIECE:
+                yield pa.array(piece, arrow_type)
+                piece, characters = [], 0
+
+
+def _content_schema() -> StructType:
+    outcome = StructType().add("own_flag", BooleanType()).add("reason", StringType())
+    return outcome.add("elements", ArrayType(element_schema(FIELD_NAMES)))
+
+
 def _read_body(body: str) -> dict:
     try:
         document = json.loads(body, parse_constant=_refuse)

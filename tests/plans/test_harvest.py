@@ -3,11 +3,13 @@
 import csv
 import io
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tablon.plans.listings.exports import reload_listing_exports
 from tablon.plans.listings.harvest import harvest_listings_csv, harvest_renamed_listings
 from tablon.plans.listings.keys import loose_key_listings
+from tablon.sources.renamed import read_bodies
 from tests.support import brute_force
 from tests.support.layouts import COLUMNS, HEADINGS
 from tests.support.rows import after, assert_same_rows, land, response, rows_of, tuples
@@ -103,3 +105,21 @@ def test_a_repeated_key_keeps_its_first_position_and_its_last_value(spark, tmp_p
     body = f'{{"explore_tabs": [{{"sections": [{{"listings": [{element}]}}]}}]}}'
     land(tmp_path, "search_responses", [response(1, body=body)])
     assert tuples(loose_key_listings(spark, str(tmp_path)), "beds", "lat") == [("2", "2")]
+
+
+def test_a_large_batch_of_renamed_bodies_is_decoded_whole_in_little_memory():
+    bodies = pa.array([response(no, [{"id": no, "localized_city": "x" * 4000}])["body"] for no in range(5000)])
+    before, ids = pa.total_allocated_bytes(), []
+    for piece in read_bodies(iter([bodies])):
+        assert pa.total_allocated_bytes() - before < bodies.nbytes / 4
+        ids += [content["elements"][0]["listing"]["id"] for content in piece.to_pylist()]
+    assert ids == [str(no) for no in range(5000)]
+
+
+def test_renamed_bodies_keep_their_runs_across_pieces(spark, tmp_path):
+    padding = "x" * 400_000
+    responses = [response(no, [{"id": no, "notes": padding}], run_id=no) for no in range(60)]
+    land(tmp_path, "renamed_responses", responses)
+    land(tmp_path, "crawl_runs", [])
+    lines = harvest_renamed_listings(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(lines, "run_id", "id") == [(no, str(no)) for no in range(60)]
