@@ -1,15 +1,15 @@
 """Learning from the text of reviews: whether it is favourable, and what it is about."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablon.functions.text import terms
+from tablon.models.topics import fit_topics, topic_shares
 from tablon.models.training import classify, is_held_out, term_bucket
-from tablon.scratch import cached, materialize, output_folder
+from tablon.scratch import materialize, output_folder
 from tablon.session import no_rows
 from tablon.sinks.versioned import publish
 from tablon.sources.reviews import distinct_reviews, is_favourable
@@ -57,34 +57,29 @@ def topic_mixes(reviews: DataFrame, topics: int) -> DataFrame:
     remover = StopWordsRemover(inputCol="terms", outputCol="words", stopWords=stop_words, caseSensitive=True)
     words = remover.transform(texts.select("establishment_id", terms("text").alias("terms"))).drop("terms")
 
-    with cached(words.withColumn("buckets", F.transform("words", _bucket))) as hashed:
-        vectorizer = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=_WORD_BUCKETS).fit(hashed)
-        vocabulary = vectorizer.vocabulary
-        if not vocabulary:
-            return no_rows(reviews.sparkSession, _TOPIC_SCHEMA)
-        counts = vectorizer.transform(hashed)
-        priors = {"docConcentration": [_CONCENTRATION], "topicConcentration": _CONCENTRATION}
-        allocation = LDA(k=topics, optimizer="em", maxIter=_TOPIC_PASSES, keepLastCheckpoint=False, seed=1, **priors)
-        model = allocation.setCheckpointInterval(-1).fit(counts).toLocal()
-        labels = F.lit(_topic_labels(model.topicsMatrix().toArray(), vocabulary, hashed))
-        shares = materialize(
-            model.transform(counts)
-            .select("establishment_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
-            .where(F.col("share") > 0)
-            .groupBy("establishment_id", "topic")
-            .agg(F.count("*").alias("reviews"), F.avg("share").alias("share"))
-        )
+    stored = materialize(words.withColumn("buckets", F.transform("words", _bucket)))
+    hashed = stored.where(F.size("buckets") > 0).select("establishment_id", F.col("buckets").alias("words"))
+    if hashed.isEmpty():
+        return no_rows(reviews.sparkSession, _TOPIC_SCHEMA)
+    model = fit_topics(hashed, topics, _TOPIC_PASSES, _CONCENTRATION)
+    labels = F.lit(_topic_labels(model.counts.T, model.vocabulary, stored))
+    shares = materialize(
+        topic_shares(hashed, model)
+        .select("establishment_id", F.posexplode("shares").alias("topic", "share"))
+        .groupBy("establishment_id", "topic")
+        .agg(F.count("*").alias("reviews"), F.avg("share").alias("share"))
+    )
     return shares.select("establishment_id", "topic", labels[F.col("topic")].alias("top_terms"), "reviews", "share")
 
 
 def _bucket(word: Column) -> Column:
-    return term_bucket(word, _WORD_BUCKETS)
+    return term_bucket(word, _WORD_BUCKETS).cast("int")
 
 
-def _topic_labels(weights: np.ndarray, vocabulary: list[str], reviews: DataFrame) -> list[str]:
+def _topic_labels(weights: np.ndarray, vocabulary: np.ndarray, reviews: DataFrame) -> list[str]:
     """From a matrix of buckets by topics, the commonest word of each leading bucket. What all topics use leads none."""
     distinctive = weights * weights / weights.sum(axis=1, keepdims=True)
-    leading = np.array(vocabulary)[np.argsort(-distinctive, axis=0)[:_WORDS_PER_LABEL]].T
+    leading = vocabulary[np.argsort(-distinctive, axis=0)[:_WORDS_PER_LABEL]].T
     words = reviews.select(F.explode("words").alias("word")).withColumn("bucket", _bucket(F.col("word")))
     counts = words.where(F.col("bucket").isin(leading.ravel().tolist())).groupBy("bucket", "word").count()
     word_of = dict(counts.groupBy("bucket").agg(F.max_by("word", F.struct("count", "word"))).collect())

@@ -15,6 +15,7 @@ from tablon.jobs import JOBS
 from tablon.models.advertisers import OFFER_COUNTS, advertiser_segments, with_segment
 from tablon.models.pricing import PriceModel, value_with_hold_out
 from tablon.models.reviews import review_topics, sentiment_scores, topic_mixes
+from tablon.models.topics import fit_topics
 from tablon.models.valuations import (
     advertiser_value_profiles,
     property_examples,
@@ -185,3 +186,17 @@ def test_an_establishments_topic_shares_add_up_to_one(spark, awkward_dir):
     totals = tuples(review_topics(spark, awkward_dir).groupBy("establishment_id").sum("share"))
     assert totals
     assert all(total == pytest.approx(1) for _, total in totals)
+
+
+def test_topics_do_not_depend_on_how_the_reviews_are_divided(spark, sample_dir, request):
+    reviews = read_table(spark, sample_dir, "reviews")
+    in_one_task = rows_of(topic_mixes(reviews, topics=3))
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(rows_of(topic_mixes(reviews.repartition(5), topics=3)), in_one_task)
+
+
+def test_a_pass_deals_out_every_word_of_short_and_very_long_texts(spark):
+    texts = [([3, 70],)] * 9000 + [([70, 500] * 20_000,), ([9],)]
+    model = fit_topics(spark.createDataFrame(texts, "words array<int>"), topics=3, passes=1, concentration=1.01)
+    assert model.vocabulary.tolist() == [3, 9, 70, 500]
+    assert model.counts.sum(axis=0) == pytest.approx([9000, 1, 29_000, 20_000])
