@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tablon.llm.arrays import offsets_of, owners, ranks
 from tablon.llm.corpus import spare_name
-from tablon.llm.tasks import Columns, map_batches, map_texts, sorted_groups, store, valid_text
-from tablon.llm.tokenizing import shared_encoder
+from tablon.llm.tasks import Columns, map_batches, map_texts, release_memory, sorted_groups, store, valid_text
+from tablon.llm.tokenizing import Vocabulary
 from tablon.operators.partitioning import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
@@ -82,12 +82,12 @@ def cut_into_pieces(
     is a document, also a repeated one or one without an id, and an empty table gives no rows.
     ``tokenizer_file`` is read where the application starts.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(Path(tokenizer_file).read_text("utf-8")))
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[Columns]:
         # A task has one core, so the tokenizer must not start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoded = shared_encoder(definition.value).encode(batch["text"])
+        encoded = vocabulary.value.encoder.encode(batch["text"])
         ends = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy(), ends[1:], end_id).astype("<u4", copy=False)
         totals = np.diff(ends) + 1
@@ -103,6 +103,7 @@ def cut_into_pieces(
             "length": length,
             "ids": pa.Array.from_buffers(pa.large_binary(), len(length), buffers),
         }
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"

@@ -37,15 +37,17 @@ def valid_text() -> Column:
     return F.make_valid_utf8("text").alias("text")
 
 
-def annotate(docs: DataFrame, function: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
-    """Add or replace the columns of ``schema``, which ``function`` computes from a batch of texts."""
+def annotate(
+    docs: DataFrame, function: Callable[[pa.Array], Columns], schema: str, text_bytes: int = TEXT_BYTES_AT_ONCE
+) -> DataFrame:
+    """Add or replace the columns of ``schema``, which ``function`` computes from about ``text_bytes`` of texts."""
     ship_library(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
     def annotations(texts: pa.Array) -> pa.Array:
-        parts = (function(texts[part]) for part in text_slices(texts))
+        parts = (function(texts[part]) for part in text_slices(texts, text_bytes))
         return pa.concat_arrays([pa.RecordBatch.from_pydict(part, arrow_schema).to_struct_array() for part in parts])
 
     result = annotations(valid_text())
@@ -92,6 +94,12 @@ def text_slices(texts: pa.Array, text_bytes: int = TEXT_BYTES_AT_ONCE) -> list[s
     return [slice(*ends) for ends in itertools.pairwise([*starts, len(texts)])]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and numpy allocate apart, so neither can reuse the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sorted_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[tuple[int, ...], Iterator[pa.RecordBatch]]]:

@@ -1,7 +1,8 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
-import functools
 import itertools
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from tokenizers import Tokenizer
 from tablon.llm.arrays import list_array, offsets_of
 
 _REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_BYTES = 64 << 20
+_LEAST_PART_BYTES = 1 << 20
 _CHARACTERS_AT_ONCE = 50_000
 _PROBE = "It's  one\tword,\nor two:\r\nÉté 42 !"
 
@@ -29,8 +32,7 @@ class Encoder:
         whole, by_word = (self._encode_each(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
         self._ignores_spaces = whole.equals(by_word)
         self._remembered_words = remembered_words
-        self._words = pa.array([], pa.string())
-        self._ids = self._encode_each(self._words)
+        self._known = pa.Table.from_batches([self._entries(pa.array([], pa.string()))])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
@@ -43,18 +45,30 @@ class Encoder:
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.ListArray:
-        if len(self._words) > self._remembered_words:
-            # The words that were met first are the frequent ones.
-            self._words, self._ids = (known[: self._remembered_words // 2] for known in (self._words, self._ids))
-        wanted = pc.index_in(self._words, value_set=distinct_words)
+        wanted = pc.index_in(self._known["word"], value_set=distinct_words)
+        found = wanted.drop_null().to_numpy()
         places = np.full(len(distinct_words), -1)
-        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        places[found] = np.arange(len(found))
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = distinct_words.take(unknown)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
-        return self._ids.take(places)
+        places[unknown] = len(found) + np.arange(len(unknown))
+        new = self._entries(distinct_words.take(unknown))
+        ids = pa.concat_arrays([*self._known["ids"].filter(wanted.is_valid()).chunks, new["ids"]])
+        self._remember(new)
+        return ids.take(places)
+
+    def _entries(self, words: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"word": words, "ids": self._encode_each(words)})
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        """The known words stay in parts, so that adding some never copies them all."""
+        parts = self._known.to_batches()
+        if parts and parts[-1].nbytes < _LEAST_PART_BYTES:
+            new = pa.concat_batches([parts.pop(), new])
+        known = pa.Table.from_batches([*parts, new])
+        while len(known) > self._remembered_words or known.nbytes > _REMEMBERED_BYTES:
+            # The words that were met first are the frequent ones.
+            known = known[: len(known) // 2]
+        self._known = known
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         """A few texts at a time, since the tokenizer's results take a hundred bytes per token."""
@@ -68,7 +82,17 @@ class Encoder:
         return list_array(np.concatenate(ids), np.array(lengths, np.int64))
 
 
-@functools.lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """The encoder of this process, which keeps its words from one task to the next."""
-    return Encoder(definition)
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer's definition, to be broadcast.
+
+    A worker keeps a broadcast value while its tasks use it. So the encoder's words last from one task to the next,
+    and are freed when the worker turns to other work.
+    """
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        """Made where it is first used."""
+        return Encoder(self.definition)

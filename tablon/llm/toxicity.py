@@ -29,6 +29,8 @@ _SPANS = "array<struct<start: int, end: int>>"
 _CUE_CANDIDATES = 20_000
 _LEAST_CUE_DOCUMENTS, _LEAST_CUE_LIFT, _LEAST_CUE_SURPRISE, _LEAST_CUE_STRENGTH = 3, 4.0, 5.0, 0.05
 _LEAST_COUNTED_MARGINAL = 0.05
+# The field's passes take some forty times the memory of the texts that they tag.
+_TAGGED_TEXT_BYTES = 256 << 10
 # The regression's coefficients before any data: a document is rarely toxic unless some word in it is.
 _PRIOR_COEFFICIENTS = np.array([-3.0, 3.0, 0.0, 1.0, 0.0])
 
@@ -115,7 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
         predicted = (scores >= threshold).astype(np.int32)
         return {"score": scores, "predicted": predicted, "toxic_spans": _spans(words, marginals > 0.5)}
 
-    return annotate(docs, score, f"score double, predicted int, toxic_spans {_SPANS}")
+    return annotate(docs, score, f"score double, predicted int, toxic_spans {_SPANS}", _TAGGED_TEXT_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -205,7 +207,8 @@ def _calibrate(sample: DataFrame, tagger: SpanTagger, population: dict[bool, int
         stands_for = [population.get(label, 0) / max(np.count_nonzero(toxic == label), 1) for label in (False, True)]
         return _logistic_regression(evidence, toxic, np.where(toxic, stands_for[1], stands_for[0]))
 
-    coefficients = fit_in_task(map_texts(sample, evidence_of, "toxic boolean, evidence array<double>"), regress)
+    tagged = map_texts(sample, evidence_of, "toxic boolean, evidence array<double>", _TAGGED_TEXT_BYTES)
+    coefficients = fit_in_task(tagged, regress)
     shared.unpersist()
     return coefficients
 

@@ -1,5 +1,6 @@
 """Packing against a plain best fit, and tokens against the tokenizer's own."""
 
+import gc
 import os
 import zlib
 from collections import Counter
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tablon.llm.jobs import pack_documents
 from tablon.llm.packing import OpenSequences, assemble_sequences, cut_into_pieces, pack_pieces
+from tablon.llm.tasks import map_batches
 from tablon.llm.tokenizing import Encoder
 from tests.llm.support import ODD_TEXTS, corpus_folder, documents, prose, with_clashes
 from tests.support.brute_force import grouped
@@ -52,6 +54,28 @@ def test_remembering_words_changes_no_id(name):
         assert encoder.encode(pa.array(["before", *texts])[1:]).to_pylist() == ids_of(texts, name)
 
 
+def test_a_new_word_does_not_copy_the_remembered_ones():
+    texts = [" ".join(f"kr{no}" for no in range(start, start + 20_000)) for start in range(0, 200_000, 20_000)]
+    encoder = Encoder(Path(tokenizer_file()).read_text("utf-8"))
+    for text in texts:
+        encoder.encode(pa.array([text]))
+    pool, mixed = pa.default_memory_pool(), ["kr199999 unseen kr0 kr100000 kr0"]
+    before = pool.total_bytes_allocated()
+    assert encoder.encode(pa.array(mixed)).to_pylist() == ids_of(mixed)
+    assert pool.total_bytes_allocated() - before < 3 << 20
+
+
+def test_workers_forget_their_words_when_they_turn_to_other_work(spark):
+    def count_encoders(batches):
+        for _ in batches:
+            yield {"encoders": [sum(type(held) is Encoder for held in gc.get_objects())]}
+
+    cores = spark.sparkContext.defaultParallelism
+    assert cut_into_pieces(documents(spark, ["kr ki"] * 100).repartition(cores), tokenizer_file()).count() == 100
+    counts = map_batches(spark.range(4 * cores, numPartitions=4 * cores), count_encoders, "encoders int")
+    assert {row["encoders"] for row in rows_of(counts)} == {0}
+
+
 def test_every_token_is_in_one_piece_of_a_nearly_full_sequence(spark, sample_dir, tmp_path):
     samples = map(itemgetter("text"), landed(sample_dir, "documents"))
     texts = [*ODD_TEXTS, "a " * 2047, "a " * 2048, "é b " * 40_000, *samples]

@@ -1,6 +1,7 @@
 """The random field against sums over all taggings, and the scores on held-out documents. The insults are made up."""
 
 import itertools
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from tablon.llm.crf import FEATURES, SpanTagger, word_features
 from tablon.llm.jobs import document_toxicity
+from tablon.llm.tasks import annotate
 from tablon.llm.toxicity import ToxicityModel, drop_toxic, fit_span_tagger, fit_toxicity_model, score_toxicity
 from tablon.llm.words import Words
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_clashes
@@ -82,6 +84,23 @@ def test_offending_words_are_located_anywhere_in_a_text(spark, model):
     assert (long[1], long[2][0], len(long[2])) == (1, {"start": 150_000, "end": 150_007}, 20)
 
 
+def test_a_large_batch_is_scored_whole_in_little_memory(spark, model, monkeypatch):
+    def annotate_with_peak(docs, function, schema, *limits):
+        def measured(texts):
+            tracemalloc.start()
+            columns, peak = function(texts), tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            return {**columns, "peak": [peak] * len(texts)}
+
+        return annotate(docs, measured, f"{schema}, peak bigint", *limits)
+
+    monkeypatch.setattr("tablon.llm.toxicity.annotate", annotate_with_peak)
+    docs = documents(spark, ["kr " * 1000 + "grubnik ki" * (no % 2) for no in range(1000)]).repartition(1)
+    _, spans, peaks = zip(*tuples(score_toxicity(docs, model), "doc_id", "toxic_spans", "peak"))
+    assert spans == ([], [{"start": 3000, "end": 3007}]) * 500
+    assert max(peaks) < model.tagger.weights.nbytes + (32 << 20)
+
+
 def test_only_toxic_rows_are_dropped(spark, model):
     clean = [(None, "kr ki"), *enumerate(ODD_TEXTS), (7, "kr"), (7, "kr")]
     docs = frame(spark, "documents", [*clean, (7, "kr grubnik"), (None, "grubnik")])
