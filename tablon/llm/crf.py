@@ -39,6 +39,16 @@ class SpanTagger:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES, np.float32))
     transitions: np.ndarray = field(default_factory=lambda: np.array([[0.0, -5.0], [0.0, -5.0]]))
 
+    def __getstate__(self) -> tuple[np.ndarray, ...]:
+        """Training leaves nearly all weights at zero, so only the others are collected and broadcast."""
+        features = np.flatnonzero(self.weights).astype(np.int32)
+        return features, self.weights[features], self.transitions
+
+    def __setstate__(self, state: tuple[np.ndarray, ...]) -> None:
+        features, weights, self.transitions = state
+        self.weights = np.zeros(FEATURES, weights.dtype)
+        self.weights[features] = weights
+
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each word is inside a span, given its whole text."""
         return self._forward_backward(words, word_features(words))[1][1]

@@ -5,13 +5,14 @@ import pickle
 import threading
 import weakref
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from operator import itemgetter
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +27,7 @@ Result = TypeVar("Result")
 
 TEXT_BYTES_AT_ONCE = 2 << 20
 
+_TRIM_COMMAND = "systemTrimNativeHeap"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Jobs may share a session from several threads; whichever block ends last restores the session's own setting.
 _cleanup_before: weakref.WeakKeyDictionary[SparkSession, list[str]] = weakref.WeakKeyDictionary()
@@ -100,6 +102,22 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def release_jvm_memory(spark: SparkSession) -> None:
+    """Hand back what the session's JVM has freed outside its heap. A JVM without this command is left as it is.
+
+    Compiling the code of many plans leaves hundreds of megabytes with the C allocator, beyond any garbage collection.
+    """
+    jvm = spark._jvm
+    with suppress(Py4JError):
+        # The class behind the management interface is not exported, so Py4J cannot find the method by itself.
+        methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+        run_command = next(method for method in methods if method.getName() == "invoke")
+        arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, run_command.getParameterCount())
+        arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        arguments[1] = _TRIM_COMMAND
+        run_command.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 def sorted_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[tuple[int, ...], Iterator[pa.RecordBatch]]]:
@@ -129,9 +147,11 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Result]) -> Result:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them from there, freeing the shuffles that led to them."""
+    """Write ``rows`` to the shared folder and read them from there, freeing the shuffles and memory that they took."""
     with freeing_shuffles(rows.sparkSession):
-        return materialize(rows)
+        stored = materialize(rows)
+    release_jvm_memory(rows.sparkSession)
+    return stored
 
 
 @contextmanager

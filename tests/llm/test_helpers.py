@@ -1,6 +1,7 @@
 """The array code that several operators stand on."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tablon.llm.arrays import mix, sort_order
 from tablon.llm.blocks import BLOCKS, Sharding
-from tablon.llm.tasks import map_batches, text_slices
+from tablon.llm.tasks import map_batches, store, text_slices
 from tablon.llm.words import Words
 from tests.support.rows import tuples
 
@@ -41,6 +42,37 @@ def test_slices_cover_a_batch_and_never_cut_a_text():
     assert text_slices(pa.array(["aaa", None, "a" * 20, "aa", "a"]), 4) == [slice(0, 3), slice(3, 4), slice(4, 5)]
 
 
+def test_storing_hands_the_memory_that_the_jvm_has_freed_back(spark):
+    status = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/status")
+    native = spark._jvm.org.apache.spark.unsafe.Platform
+
+    def resident_bytes() -> int:
+        return int(re.search(r"RssAnon:\s+(\d+)", status.read_text())[1]) << 10
+
+    store(spark.range(3))
+    size = 100_000
+    blocks = [native.allocateMemory(size) for _ in range(3000)]
+    for block in blocks:
+        native.setMemory(block, 1, size)
+    # Blocks in use between the freed ones keep the allocator from shrinking by itself.
+    in_use = set(blocks[::50])
+    for block in set(blocks) - in_use:
+        native.freeMemory(block)
+
+    before = resident_bytes()
+    stored = store(spark.range(3))
+    released = before - resident_bytes()
+    for block in in_use:
+        native.freeMemory(block)
+    assert released > len(blocks) * size // 2
+    assert tuples(stored) == [(0,), (1,), (2,)]
+
+
+def test_rows_are_stored_where_the_jvm_cannot_hand_memory_back(spark, monkeypatch):
+    monkeypatch.setattr("tablon.llm.tasks._TRIM_COMMAND", "unknownCommand")
+    assert tuples(store(spark.range(3))) == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("bits_per_hop", [9, 2])
 def test_every_record_reaches_its_shard_unchanged(spark, bits_per_hop):
     sharding = Sharding(5, lambda records: mix(records[1]), bits_per_hop)

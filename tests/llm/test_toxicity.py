@@ -1,6 +1,7 @@
 """The random field against sums over all taggings, and the scores on held-out documents. The insults are made up."""
 
 import itertools
+import pickle
 import tracemalloc
 from random import Random
 
@@ -101,6 +102,15 @@ def test_a_large_batch_is_scored_whole_in_little_memory(spark, model, monkeypatc
     assert max(peaks) < model.tagger.weights.nbytes + (32 << 20)
 
 
+def test_a_model_travels_whole_without_its_unused_weights(model, random_tagger):
+    for tagger in (model.tagger, random_tagger, SpanTagger()):
+        received = pickle.loads(pickle.dumps(tagger))
+        np.testing.assert_array_equal(received.weights, tagger.weights, strict=True)
+        np.testing.assert_array_equal(received.transitions, tagger.transitions, strict=True)
+    sent_bytes = len(pickle.dumps(model))
+    assert sent_bytes < model.tagger.weights.nbytes // 100
+
+
 def test_only_toxic_rows_are_dropped(spark, model):
     clean = [(None, "kr ki"), *enumerate(ODD_TEXTS), (7, "kr"), (7, "kr")]
     docs = frame(spark, "documents", [*clean, (7, "kr grubnik"), (None, "grubnik")])
